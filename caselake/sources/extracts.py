@@ -1,0 +1,39 @@
+"""A data folder: Parquet extracts of the lake's inputs, each under ``<name>.parquet``. Named queries read these."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from caselake.operators.cleaning import clean
+from caselake.operators.decoding import Codebook
+from caselake.operators.validation import SchemaContract, read_contracts
+from caselake.sources.csv_lines import CsvLines
+
+
+def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def bronze_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed case records, cleaned as they are for bronze."""
+    return clean(load(spark, data_dir, "case_records"))
+
+
+def silver_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decoded records of the earlier releases, with their ``split``."""
+    return load(spark, data_dir, "silver_cases")
+
+
+def record_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The typed and the decoded records by name, with the columns they would be stored with."""
+    return {name: load(spark, data_dir, name).drop("split") for name in ("case_records", "silver_cases")}
+
+
+def csv_lines(spark: SparkSession, data_dir: str) -> CsvLines:
+    return CsvLines(load(spark, data_dir, "csv_lines"))
+
+
+def codebook(spark: SparkSession, data_dir: str) -> Codebook:
+    return Codebook.from_table(load(spark, data_dir, "codebook"))
+
+
+def schema_contracts(spark: SparkSession, data_dir: str) -> dict[str, SchemaContract]:
+    return read_contracts(load(spark, data_dir, "schema_contracts"))
