@@ -3,9 +3,8 @@
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +33,9 @@ def _category_encoder(training: DataFrame, factors: Sequence[str]) -> PipelineMo
     return PipelineModel([indexer, VectorAssembler(inputCols=indexes, outputCol="features")])
 
 
-def _rank_factors(cases: DataFrame, label: Column, factors: Sequence[str], forest: RandomForestClassifier) -> list[tuple]:
+def _rank_factors(
+    cases: DataFrame, label: Column, factors: Sequence[str], forest: RandomForestRegressor
+) -> list[tuple]:
     counts = (
         cases.where(label.isNotNull() & F.col("split").isin(TRAINING, VALIDATION))
         .groupBy("split", label.cast("double").alias("label"), *factors)
@@ -48,7 +49,7 @@ def _rank_factors(cases: DataFrame, label: Column, factors: Sequence[str], fores
         model = forest.copy().fit(encoder.transform(training))
         scored = model.transform(encoder.transform(examples.where(F.col("split") == VALIDATION))).select(
             "split",
-            F.round(vector_to_array(F.col("probability"))[1], 4).alias("score"),
+            F.round("prediction", 4).alias("score"),
             F.col("weight").alias("row_count"),
             (F.col("weight") * F.col("label")).alias("positives"),
         )
@@ -71,7 +72,9 @@ def factor_importance(
     vary in training has no rows. Trees differ by the factors they may use and not by resampled rows, which
     would depend on partitioning.
     """
-    forest = RandomForestClassifier(
+    # Regression trees on a 0/1 label estimate its chance. Classification trees would prune every split whose
+    # two sides favour the same label, which for a rare outcome is all of them.
+    forest = RandomForestRegressor(
         weightCol="weight",
         numTrees=trees,
         maxDepth=depth,

@@ -25,7 +25,8 @@ def count_patterns(cases: DataFrame, columns: Sequence[str], label: Column | Non
     """Count the rows by which of the columns hold code 1, in one scan."""
     if len(columns) > MAX_PATTERN_COLUMNS:
         raise ValueError(f"At most {MAX_PATTERN_COLUMNS} columns can form a pattern, not {len(columns)}")
-    counts = cases.groupBy(ones_mask(columns).alias("mask")).agg(F.count("*"), F.sum(F.lit(0) if label is None else label))
+    summed_label = F.sum(F.lit(0) if label is None else label)
+    counts = cases.groupBy(ones_mask(columns).alias("mask")).agg(F.count("*"), summed_label)
     masks, rows, successes = (values.to_numpy() for values in counts.toArrow().sort_by("mask").columns)
     indicators = (masks[:, None] >> np.arange(len(columns))) & 1
     return Patterns(indicators.astype(float), rows.astype(float), successes.astype(float))

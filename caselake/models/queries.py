@@ -6,6 +6,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caselake import extracts
 from caselake.functions import outcomes
 from caselake.models import predictors
 from caselake.models.evaluation import evaluate_baseline
@@ -16,7 +17,6 @@ from caselake.models.structure import latent_classes, principal_components
 from caselake.models.weighting import rake
 from caselake.records import FLAG_COLUMNS, SERVICE_COLUMNS, TESTING, TRAINING
 from caselake.runtime import new_folder
-from caselake.sources import extracts
 from caselake.sources.table import store
 
 

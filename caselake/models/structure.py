@@ -28,7 +28,8 @@ def principal_components(cases: DataFrame, flags: Sequence[str] = FLAG_COLUMNS,
             leading = np.flatnonzero(np.abs(vector) > np.abs(vector).max() - 1e-12)[0]
             signed = vector * np.sign(vector[leading]) + 0.0
             loadings += [(component, flag, loading, share) for flag, loading in zip(flags, signed, strict=True)]
-    return literal_table(cases.sparkSession, loadings, "component int, flag string, loading double, explained_share double")
+    fields = "component int, flag string, loading double, explained_share double"
+    return literal_table(cases.sparkSession, loadings, fields)
 
 
 class _Mixture(NamedTuple):

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -10,9 +10,13 @@ from caselake.functions.cells import to_number
 from caselake.functions.rows import column
 
 
+def _is_empty(rows: DataFrame) -> Column:
+    return F.least(F.lit(True), *(F.isnull(column(name)) for name in rows.columns))
+
+
 def drop_empty_rows(rows: DataFrame) -> DataFrame:
     """Remove the rows that are null in every column. Partly null rows stay."""
-    return rows.dropna(how="all")
+    return rows.where(~_is_empty(rows))
 
 
 def clean(rows: DataFrame) -> DataFrame:
@@ -27,7 +31,7 @@ def lowercase_columns(rows: DataFrame) -> DataFrame:
 def cast_to_double(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Convert columns to floating point. Text that is not a plain number becomes null."""
 
-    def converted(name: str):
+    def converted(name: str) -> Column:
         is_text = isinstance(rows.schema[name].dataType, StringType)
         return to_number(column(name)) if is_text else column(name).cast("double")
 
@@ -37,7 +41,7 @@ def cast_to_double(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def cleaning_losses(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, how many rows :func:`clean` drops as empty, drops as repeats, and keeps."""
     copies = rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))
-    empty = F.least(F.lit(True), *(column(name).isNull() for name in rows.columns))
+    empty = _is_empty(rows)
     return copies.groupBy(*by).agg(
         F.sum("_copies").alias("raw_rows"),
         F.sum(F.when(empty, F.col("_copies")).otherwise(0)).alias("empty_rows"),

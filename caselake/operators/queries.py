@@ -4,16 +4,17 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caselake import extracts
 from caselake.operators import balance, partitioning, profiling
-from caselake.operators.cleaning import cast_to_double, cleaning_losses
+from caselake.operators.cleaning import cast_to_double, clean, cleaning_losses
 from caselake.operators.combining import except_where
+from caselake.operators.decoding import decode
 from caselake.operators.revisions import conflicting_records
-from caselake.operators.sampling import DEFAULT_SPLIT, list_strata, sample_by_stratum
+from caselake.operators.sampling import DEFAULT_SPLIT, SplitRule, assign_splits, list_strata, sample_by_stratum
 from caselake.operators.scaling import normalize, standardize
 from caselake.operators.sketches import frequent_combinations
 from caselake.operators.validation import compare_schemas, nullability_violations
 from caselake.records import DELIVERY_COLUMNS, HEALTH_DAY_COLUMNS, RECORD_COLUMNS, STRATUM_COLUMNS, TRAINING
-from caselake.sources import extracts
 
 logger = logging.getLogger(__name__)
 
@@ -27,9 +28,25 @@ SILVER_LAYOUTS = {
 FOLDER_BUDGET = 3_150
 
 
+def dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the typed records without storing them: no empty rows, and each distinct row once."""
+    return clean(extracts.case_records(spark, data_dir))
+
+
+def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the typed records readable, with labels in every column that the codebook covers."""
+    records, codebook = extracts.case_records(spark, data_dir), extracts.codebook(spark, data_dir)
+    return decode(records, codebook, [name for name in records.columns if name in codebook.labels])
+
+
+def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the bronze records by patient, so that nobody's records are in both training and testing."""
+    return assign_splits(extracts.bronze_cases(spark, data_dir), SplitRule(keep_together="caseid"))
+
+
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for the rows that bronze cleaning removes, per year and state."""
-    return cleaning_losses(extracts.load(spark, data_dir, "case_records"), DELIVERY_COLUMNS)
+    return cleaning_losses(extracts.case_records(spark, data_dir), DELIVERY_COLUMNS)
 
 
 def cast_float(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +92,7 @@ def nullability_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def caseid_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find case numbers that keep several differing records after cleaning, and where these differ."""
-    return conflicting_records(extracts.load(spark, data_dir, "case_records"), "caseid")
+    return conflicting_records(extracts.case_records(spark, data_dir), "caseid")
 
 
 def strata_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +112,12 @@ def except_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return except_where(cases, cases["split"] == TRAINING, RECORD_COLUMNS)
 
 
+def group_proportions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the size and share of every stratum in the bronze records, before they are split."""
+    decoded = decode(extracts.bronze_cases(spark, data_dir), extracts.codebook(spark, data_dir), STRATUM_COLUMNS)
+    return balance.stratum_shares(decoded, STRATUM_COLUMNS)
+
+
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every stratum's count and percentage across the three splits."""
     return balance.balance_between_splits(extracts.silver_cases(spark, data_dir), STRATUM_COLUMNS)
@@ -123,6 +146,11 @@ def split_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance.overlap_between_splits(extracts.silver_cases(spark, data_dir), "caseid")
 
 
+def partition_advisor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every column of the typed records as a partition column, and mark the best."""
+    return partitioning.advise(extracts.case_records(spark, data_dir))
+
+
 def partition_layout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the folders that three layouts would give the silver tables, without writing any."""
     return partitioning.compare_layouts(extracts.silver_cases(spark, data_dir), SILVER_LAYOUTS, by=["split"])

@@ -86,7 +86,8 @@ def _versions_in_slices(changes: DataFrame, key: str, order: Sequence[str], cont
     the start of the next version. These are worked out on one summary row per key and slice.
     """
     # Range boundaries come from a sample, so the slice numbers are stored before anything relies on them.
-    sliced = materialize(changes.distinct().repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id()))
+    ranges = changes.distinct().repartitionByRange(key, *order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     slice_key = [key, "_slice"]
     within = Window.partitionBy(*slice_key).orderBy(*order)
     across = Window.partitionBy(key).orderBy("_slice")

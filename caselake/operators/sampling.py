@@ -29,13 +29,13 @@ class SplitRule:
     """``train_fraction`` of the rows form a pool and the rest is testing; ``validation_fraction`` of the pool
     is validation and the rest training. The defaults give 72% training, 20% testing and 8% validation.
 
-    Rows that agree in ``keep_together`` land in the same split; by default that takes all columns.
+    Rows that share a non-null value of the column ``keep_together``, such as a patient's, share a split.
     """
 
     train_fraction: float = 0.8
     validation_fraction: float = 0.1
     seed: int = DEFAULT_SEED
-    keep_together: tuple[str, ...] = ()
+    keep_together: str | None = None
 
     def __post_init__(self):
         _require_fraction(self.train_fraction)
@@ -47,7 +47,9 @@ DEFAULT_SPLIT = SplitRule()
 
 def assign_splits(rows: DataFrame, rule: SplitRule = DEFAULT_SPLIT) -> DataFrame:
     """Add a ``split`` column. Every stratum gets the rule's shares, up to chance."""
-    draw = seeded_draw(sorted(rule.keep_together or rows.columns), rule.seed, "split")
+    draw = seeded_draw(sorted(rows.columns), rule.seed, "split")
+    if key := rule.keep_together:
+        draw = F.when(F.isnull(key), draw).otherwise(seeded_draw([key], rule.seed, "split"))
     split = (
         F.when(draw < rule.train_fraction * (1 - rule.validation_fraction), TRAINING)
         .when(draw < rule.train_fraction, VALIDATION)

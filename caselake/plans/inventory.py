@@ -70,7 +70,7 @@ def gold_tables(lake: Lake) -> DataFrame:
     )
     declared = literal_table(
         lake.spark,
-        [(no, name.dataset, name.split, len(GOLD_DATASETS[name.dataset].columns)) for no, name in enumerate(GOLD_TABLES)],
+        [(no, name, split, len(GOLD_DATASETS[name].columns)) for no, (_, split, name) in enumerate(GOLD_TABLES)],
         "table_no int, dataset string, split string, column_count int",
     )
     complete = declared.join(measured, "table_no", "left").fillna(0)

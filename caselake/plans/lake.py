@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from caselake.operators.combining import union_all
 from caselake.plans.datasets import GOLD_DATASETS
 from caselake.records import RECORD_SCHEMA, SPLITS, STRATUM_COLUMNS, TRAINING
-from caselake.runtime import literal_table
+from caselake.runtime import literal_table, new_folder
 from caselake.schemas import with_text_columns
 from caselake.sources.table import Table
 
@@ -72,3 +72,8 @@ class Lake:
         """The three tables of silver, or of one gold dataset, as one with a ``split`` column."""
         _require("split layer", layer, (SILVER, GOLD))
         return union_all(self.load(layer, split, dataset).withColumn("split", F.lit(split)) for split in SPLITS)
+
+
+def flat_lake(spark: SparkSession, root: str | None = None) -> Lake:
+    """A lake whose silver tables are unpartitioned, so rows reach them without a shuffle; by default a new one."""
+    return Lake(spark, root or new_folder(spark, "lake"), silver_layout=())

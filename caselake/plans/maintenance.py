@@ -23,7 +23,8 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 
 def case_versions(revisions: DataFrame) -> DataFrame:
     """Each version of each case with all record columns, and the period in which it was valid."""
-    return version_history(revisions.fillna({"withdrawn": False}), "caseid", REVISION_ORDER, ["withdrawn", *RECORD_COLUMNS])
+    changes = revisions.fillna({"withdrawn": False})
+    return version_history(changes, "caseid", REVISION_ORDER, ["withdrawn", *RECORD_COLUMNS])
 
 
 def surviving_cases(table: Table, latest: DataFrame) -> DataFrame:

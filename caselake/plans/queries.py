@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselake import files
+from caselake import extracts, files
 from caselake.operators.combining import union_all
 from caselake.operators.validation import SchemaContract, SchemaMismatch
 from caselake.plans import inventory
@@ -15,27 +15,21 @@ from caselake.plans.bronze import admit_complete_deliveries, ingest_strictly, st
 from caselake.plans.datasets import DEMOGRAPHICS, DIAGNOSIS, GOLD_DATASETS, OUTCOMES, SERVICES
 from caselake.plans.gold import build_gold, case_view, store_gold
 from caselake.plans.inventory import TableName
-from caselake.plans.lake import BRONZE, GOLD, SILVER, Lake
+from caselake.plans.lake import BRONZE, GOLD, SILVER, Lake, flat_lake
 from caselake.plans.maintenance import apply_revisions, case_versions, replace_deliveries
 from caselake.plans.silver import append_release, build_silver, rows_of_split, store_silver
 from caselake.records import DELIVERY_COLUMNS, RECORD_SCHEMA, SPLITS, TESTING, TRAINING, VALIDATION
 from caselake.runtime import literal_table, materialize, new_folder, run_concurrently
-from caselake.sources import extracts
 from caselake.sources.table import Table, store
 
 
-def flat_lake(spark: SparkSession, target: str | None = None) -> Lake:
-    """A lake with unpartitioned silver tables, which an extract can be copied into without a shuffle."""
-    return Lake(spark, target or new_folder(spark, "lake"), silver_layout=())
-
-
 def _silver_splits(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     cases = extracts.silver_cases(spark, data_dir)
     return {split: rows_of_split(cases, split) for split in SPLITS}
 
 
 def _with_bronze(lake: Lake, data_dir: str) -> Lake:
-    store_bronze(lake, extracts.load(lake.spark, data_dir, "case_records"))
+    store_bronze(lake, extracts.case_records(lake.spark, data_dir))
     return lake
 
 
@@ -53,7 +47,7 @@ def csv_strict_quarantine(spark: SparkSession, data_dir: str, target: str | None
 
 def null_gate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Admit only the state years without any null to bronze, and give the verdict on each."""
-    return admit_complete_deliveries(flat_lake(spark, target), extracts.load(spark, data_dir, "case_records"))
+    return admit_complete_deliveries(flat_lake(spark, target), extracts.case_records(spark, data_dir))
 
 
 def layer_gate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -110,7 +104,7 @@ def silver_append_release(spark: SparkSession, data_dir: str, target: str | None
     """Add the new releases to stored silver, and count what each year and split gained."""
     lake = _with_silver(flat_lake(spark, target), data_dir)
     before = materialize(inventory.count_rows(lake.load_all_splits(SILVER), ["year", "split"]))
-    append_release(lake, extracts.load(spark, data_dir, "case_records"), extracts.codebook(spark, data_dir))
+    append_release(lake, extracts.case_records(spark, data_dir), extracts.codebook(spark, data_dir))
     return inventory.silver_growth(before, lake.load_all_splits(SILVER))
 
 

@@ -2,7 +2,9 @@
 
 from importlib.resources import files
 
-from caselake.schemas import parse_schema
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
+
+from caselake.schemas import parse_schema, with_text_columns
 
 RECORD_SCHEMA = parse_schema(files("caselake").joinpath("record_schema.json").read_text(encoding="utf-8"))
 RECORD_COLUMNS = tuple(RECORD_SCHEMA.names)
@@ -28,3 +30,17 @@ HEALTH_DAY_COLUMNS = ("menhlth", "phyhlth", "poorhlth")
 MAX_HEALTH_DAYS = 30
 
 TRAINING, TESTING, VALIDATION = SPLITS = ("training", "testing", "validation")
+
+# A decoded record with the name of its split.
+SILVER_CASE_SCHEMA = with_text_columns(RECORD_SCHEMA, STRATUM_COLUMNS).add("split", StringType())
+
+# A correction, late case or withdrawal: when the state made it, when it arrived, and the complete new record.
+REVISION_SCHEMA = StructType(
+    [
+        StructField("revision_id", LongType()),
+        StructField("changed_at", TimestampNTZType()),
+        StructField("received_at", TimestampNTZType()),
+        StructField("withdrawn", BooleanType()),
+        *RECORD_SCHEMA,
+    ]
+)

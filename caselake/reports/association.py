@@ -20,7 +20,8 @@ def chi_square_tests(
     cases: DataFrame, outcomes: Sequence[str] = OUTCOME_COLUMNS, factors: Sequence[str] = FACTOR_COLUMNS
 ) -> DataFrame:
     """Pearson's chi-square and Cramér's V for each outcome and factor, over the rows that have both."""
-    by_factor = value_counts(cases, factors, by=outcomes).withColumnsRenamed({"column_name": "factor", "value": "level"})
+    counts = value_counts(cases, factors, by=outcomes)
+    by_factor = counts.withColumnsRenamed({"column_name": "factor", "value": "level"})
     cells = (
         value_counts(by_factor, outcomes, by=["factor", "level"], weight="row_count")
         .withColumnsRenamed({"column_name": "outcome", "row_count": "observed"})

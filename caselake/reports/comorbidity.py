@@ -62,7 +62,8 @@ def association_rules(cases: DataFrame, min_support: float = 0.001) -> DataFrame
     items = [*FLAG_COLUMNS, *SERVICE_COLUMNS]
     patterns = flag_patterns(cases, *(F.count_if(is_one(item)).alias(item) for item in items))
 
-    bits = F.filter(F.lit([1 << bit for bit in range(len(FLAG_COLUMNS))]), lambda bit: bit.bitwiseAND(F.col("pattern")) > 0)
+    all_bits = F.lit([1 << bit for bit in range(len(FLAG_COLUMNS))])
+    bits = F.filter(all_bits, lambda bit: bit.bitwiseAND(F.col("pattern")) > 0)
     subsets = F.aggregate(bits, F.lit([0]), lambda found, bit: F.concat(found, F.transform(found, lambda s: s + bit)))
     antecedents = (
         patterns.withColumn("subset", F.explode(subsets))

@@ -29,8 +29,9 @@ def _two_by_two_tables(cases: DataFrame, strata: Sequence[str]) -> DataFrame:
         *(served(service).alias(service) for service in SERVICE_COLUMNS),
         *(good().alias(outcome) for outcome, good in GOOD_OUTCOMES.items()),
     ).agg(F.count("*").alias("row_count"))
-    per_outcome = patients.unpivot([*strata, *SERVICE_COLUMNS, "row_count"], list(GOOD_OUTCOMES), "outcome", "good")
-    per_service = per_outcome.unpivot([*strata, "outcome", "good", "row_count"], list(SERVICE_COLUMNS), "service", "used")
+    kept = [*strata, "row_count"]
+    per_outcome = patients.unpivot([*kept, *SERVICE_COLUMNS], list(GOOD_OUTCOMES), "outcome", "good")
+    per_service = per_outcome.unpivot([*kept, "outcome", "good"], list(SERVICE_COLUMNS), "service", "used")
     used, good = F.col("used") == 1, F.col("good") == 1
     return (
         per_service.dropna(subset=["used", "good"])
@@ -45,8 +46,9 @@ def _two_by_two_tables(cases: DataFrame, strata: Sequence[str]) -> DataFrame:
 
 
 def _for_every_comparison(results: DataFrame, counts: list[str]) -> DataFrame:
-    pairs = literal_table(results.sparkSession, product(SERVICE_COLUMNS, GOOD_OUTCOMES), "service string, outcome string")
-    return pairs.join(results, _COMPARISON, "left").fillna(0, counts)
+    pairs = product(SERVICE_COLUMNS, GOOD_OUTCOMES)
+    comparisons = literal_table(results.sparkSession, pairs, "service string, outcome string")
+    return comparisons.join(results, _COMPARISON, "left").fillna(0, counts)
 
 
 def adjusted_odds(cases: DataFrame, strata: Sequence[str] = ADJUSTED_FOR) -> DataFrame:

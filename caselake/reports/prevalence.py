@@ -78,7 +78,7 @@ def poor_health_days(cases: DataFrame, health_days: DataFrame) -> DataFrame:
         .groupBy("caseid", "measure", "days")
         .agg(F.count("*").alias("answers"))
     )
-    diagnoses = cases.select("caseid", "mh1").distinct()
-    histogram = answers.join(diagnoses, "caseid").groupBy("mh1", "measure", "days").agg(F.sum("answers").alias("answers"))
+    diagnosed = answers.join(cases.select("caseid", "mh1").distinct(), "caseid")
+    histogram = diagnosed.groupBy("mh1", "measure", "days").agg(F.sum("answers").alias("answers"))
     summary = summarize_histogram(histogram, ["mh1", "measure"], "days", "answers", bucket_width=2**-10)
     return summary.withColumnsRenamed({"count": "answer_count", "mean": "mean_days", "median": "median_days"})

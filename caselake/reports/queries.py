@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caselake import extracts
 from caselake.reports import association, comorbidity, demographics, effectiveness, prevalence, quality, services
 from caselake.runtime import new_folder
-from caselake.sources import extracts
 from caselake.sources.table import store
 
 
@@ -45,7 +45,7 @@ def demographic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_unique_patients(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store one small summary per year and state, and estimate unique patients for every roll-up from them."""
-    sketches = demographics.patient_sketches(extracts.load(spark, data_dir, "case_records"))
+    sketches = demographics.patient_sketches(extracts.case_records(spark, data_dir))
     stored = store(sketches, target or new_folder(spark, "sketches"), partition_by=())
     return demographics.estimated_patients(stored.read())
 

@@ -22,8 +22,8 @@ CASE_MIX = ("year", "age", "gender", "mh1")
 def users_by_area(cases: DataFrame) -> DataFrame:
     """Distinct patients, and distinct users of each service, per year at each geographic level."""
     users = {f"{service.removesuffix('service')}_cases": is_one(service) for service in SERVICE_COLUMNS}
-    counts = count_distinct_by_level(cases, "caseid", GEOGRAPHIC_LEVELS, "geo_level", {"case_count": F.lit(True), **users})
-    return counts.drop("row_count")
+    conditions = {"case_count": F.lit(True), **users}
+    return count_distinct_by_level(cases, "caseid", GEOGRAPHIC_LEVELS, "geo_level", conditions).drop("row_count")
 
 
 def service_combinations(cases: DataFrame) -> DataFrame:

@@ -22,7 +22,6 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # One machine sees small inputs, which Spark's cluster-sized defaults would leave to a single core.
 LOCAL_SETTINGS = {
-    "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "512k",
@@ -32,8 +31,8 @@ LOCAL_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Without ``master``, everything is left to ``spark-submit`` and the cluster."""
-    builder = SparkSession.builder.appName("caselake")
+    """Start a session without Spark's web page. With no ``master``, sizing is left to ``spark-submit``."""
+    builder = SparkSession.builder.appName("caselake").config("spark.ui.enabled", False)
     if master:
         builder = builder.master(master)
         if master.startswith("local"):

@@ -75,10 +75,9 @@ class UnpackedArchives:
     def _whole_archives(self, archive_folder: str, pending: DataFrame, oldest: int) -> DataFrame:
         found = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).load(archive_folder)
         # Both conditions are decided before a file is opened.
-        candidates = found.where(
-            (F.col("length") <= self._max_whole_bytes) & (F.col("modificationTime") >= F.timestamp_millis(F.lit(oldest)))
-        )
-        pieces = candidates.select(
+        small = F.col("length") <= self._max_whole_bytes
+        recent = F.col("modificationTime") >= F.timestamp_millis(F.lit(oldest))
+        pieces = found.where(small & recent).select(
             F.col("_metadata.file_path").alias("archive"), F.lit(None).cast("int").alias("member_no"), "content"
         )
         return pieces.join(pending, "archive", "semi")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caselake import extracts
 from caselake.records import RECORD_COLUMNS, RECORD_SCHEMA, STRATUM_COLUMNS, TRAINING
 from caselake.runtime import new_folder
-from caselake.sources import extracts
 from caselake.sources.inference import infer_types
 from caselake.sources.table import store
 
@@ -24,7 +24,7 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auto_partitioned_write(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the case records under the column the advisor picks, and count the rows of each partition."""
-    table = store(extracts.load(spark, data_dir, "case_records"), target or new_folder(spark, "records"))
+    table = store(extracts.case_records(spark, data_dir), target or new_folder(spark, "records"))
     if table.partition_by:
         (name,) = table.partition_by
         counts, value = table.read().groupBy(name), F.col(name)

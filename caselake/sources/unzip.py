@@ -8,7 +8,8 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -31,29 +32,32 @@ LINES = pa.schema(
 )
 
 
-@contextmanager
-def _open_archive(uri: str, content: bytes | None) -> Iterator[zipfile.ZipFile]:
-    if content is None:
-        system, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        source = system.open_input_file(path)
-    else:
-        source = io.BytesIO(content)
-    with source, zipfile.ZipFile(source) as archive:
-        for member in archive.infolist():
-            if member.compress_type not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED):
-                raise zipfile.BadZipFile(f"{member.filename} is neither stored nor deflated")
-        yield archive
+def _open_file(uri: str, content: bytes | None = None) -> BinaryIO:
+    if content is not None:
+        return io.BytesIO(content)
+    system, path = pyarrow.fs.FileSystem.from_uri(quote(uri, safe="%/:@").replace("s3a://", "s3://", 1))
+    return system.open_input_file(path)
+
+
+def _members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
+    """The members, once it is clear that damage in them cannot pass for a storage error."""
+    for member in archive.infolist():
+        if member.compress_type not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED):
+            raise zipfile.BadZipFile(f"{member.filename} is neither stored nor deflated")
+        if not 0 <= member.header_offset <= archive.start_dir:
+            raise zipfile.BadZipFile(f"{member.filename} lies outside the archive")
+    return archive.infolist()
 
 
 def list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per member of each archive. A damaged archive stays whole, to be reported when unpacked."""
     for batch in batches:
         for uri in batch["archive"].to_pylist():
-            try:
-                with _open_archive(uri, None) as archive:
-                    numbers = list(range(len(archive.infolist())))
-            except DAMAGE:
-                numbers = [None]
+            with _open_file(uri) as file:
+                try:
+                    numbers = list(range(len(_members(zipfile.ZipFile(file)))))
+                except DAMAGE:
+                    numbers = [None]
             yield pa.record_batch([[uri] * len(numbers), numbers], schema=PIECES)
 
 
@@ -75,11 +79,12 @@ def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in batch.to_pylist():
             uri, member_no = piece["archive"], piece["member_no"]
-            try:
-                with _open_archive(uri, piece["content"]) as archive:
-                    members = archive.infolist()
+            with _open_file(uri, piece["content"]) as file:
+                try:
+                    archive = zipfile.ZipFile(file)
+                    members = _members(archive)
                     for member in members if member_no is None else [members[member_no]]:
                         yield from _member_lines(uri, archive, member)
-            except DAMAGE as error:
-                failure = {"archive": uri, "error": f"{type(error).__name__}: {error}"}
-                yield pa.RecordBatch.from_pylist([failure], schema=LINES)
+                except DAMAGE as error:
+                    failure = {"archive": uri, "error": f"{type(error).__name__}: {error}"}
+                    yield pa.RecordBatch.from_pylist([failure], schema=LINES)
