@@ -47,6 +47,12 @@ def first_visible_entry(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
+def count_files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
+    system, location = _locate(spark, folder)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def partition_folder_name(spark: SparkSession, column: str, value: int | str | None) -> str:
     """The name Spark gives the folder of a partition value, such as ``statefip=27``."""
     names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils

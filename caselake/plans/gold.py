@@ -34,8 +34,20 @@ def build_gold(
     lake: Lake, datasets: Sequence[str] = ALL_DATASETS, splits: Sequence[str] = SPLITS, stamp: str | None = None
 ) -> None:
     """Overwrite the chosen gold tables from the stored silver splits. Other tables are not touched."""
-    silver = run_concurrently(lake.spark, lambda split: lake.silver(split).read(), splits)
-    store_gold(lake, dict(zip(splits, silver, strict=True)), datasets, stamp)
+    due = {split for dataset, split in product(datasets, splits) if not lake.gold(dataset, split).is_built_from(stamp)}
+
+    def build_split(split: str) -> None:
+        table = lake.silver(split)
+        rows = table.read()
+        # Each dataset scans just its own columns, which beats a cache unless opening files is the main cost.
+        if len(datasets) > 1 and table.is_fragmented():
+            rows.persist()
+        try:
+            store_gold(lake, {split: rows}, datasets, stamp)
+        finally:
+            rows.unpersist()
+
+    run_concurrently(lake.spark, build_split, due)
 
 
 def refresh_gold(lake: Lake, new_years: Collection[int | None]) -> dict[tuple[str, str], str]:
@@ -86,7 +98,7 @@ def case_view(lake: Lake) -> DataFrame:
     also leaves the four partitioned alike, and the joins need no shuffle of their own. The raw veteran code
     of the outcome table appears as ``veteran_code``.
     """
-    key = ["split", "caseid"]
+    key = ["caseid", "split"]
 
     def single_rows(dataset: str) -> DataFrame:
         rows = lake.load_all_splits(GOLD, dataset).where(F.col("caseid").isNotNull())
@@ -95,4 +107,5 @@ def case_view(lake: Lake) -> DataFrame:
         values = (F.first(name).alias(name) for name in rows.columns if name not in key)
         return rows.groupBy(*key).agg(F.count("*").alias("_rows"), *values).where(F.col("_rows") == 1).drop("_rows")
 
-    return reduce(lambda left, right: left.join(right, key), map(single_rows, ALL_DATASETS))
+    view = reduce(lambda left, right: left.join(right, key), map(single_rows, ALL_DATASETS))
+    return view.select("split", *view.drop("split").columns)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caselake.operators.cleaning import clean
-from caselake.operators.combining import except_keeping_repeats, possible_matches
+from caselake.operators.cleaning import clean, drop_empty_rows
+from caselake.operators.combining import except_distinct, except_keeping_repeats, possible_matches
 from caselake.operators.decoding import Codebook, decode
 from caselake.operators.sampling import DEFAULT_SPLIT, SplitRule, assign_splits
 from caselake.plans.lake import Lake
@@ -35,7 +35,7 @@ def build_silver(lake: Lake, codebook: Codebook, rule: SplitRule = DEFAULT_SPLIT
 def add_to_splits(lake: Lake, decoded: DataFrame, rule: SplitRule = DEFAULT_SPLIT) -> None:
     """Append each decoded row to its split. ``decoded`` may depend on silver: it is fixed before any write."""
     rows = assign_splits(lake.silver(TRAINING).check(decoded), rule)
-    with temporary_table(rows) as cases:
+    with temporary_table(rows, partition_by=["split"]) as cases:
         run_concurrently(lake.spark, lambda split: lake.silver(split).append(rows_of_split(cases, split)), SPLITS)
 
 
@@ -50,4 +50,9 @@ def append_release(lake: Lake, records: DataFrame, codebook: Codebook, rule: Spl
         return table.as_stored(table.check(decode(rows, codebook, STRATUM_COLUMNS)))
 
     stored = possible_matches(lake.load_all_splits().drop("split"), decoded(records), DELIVERY_COLUMNS)
-    add_to_splits(lake, except_keeping_repeats(decoded(clean(records)), stored), rule)
+    if any(codebook.ambiguous_codes(name) for name in STRATUM_COLUMNS):
+        # Distinct records may decode alike, so repeats must be removed before decoding, in a shuffle of their own.
+        new_rows = except_keeping_repeats(decoded(clean(records)), stored)
+    else:
+        new_rows = except_distinct(decoded(drop_empty_rows(records)), stored)
+    add_to_splits(lake, new_rows, rule)

@@ -60,7 +60,7 @@ def combination_outcomes(cases: DataFrame) -> DataFrame:
 def association_rules(cases: DataFrame, min_support: float = 0.001) -> DataFrame:
     """Every rule from a set of disorders to one more disorder or service that ``min_support`` of the rows meet."""
     items = [*FLAG_COLUMNS, *SERVICE_COLUMNS]
-    patterns = flag_patterns(cases, *(F.count_if(is_one(item)).alias(item) for item in items))
+    patterns = flag_patterns(cases, *(F.sum(is_one(item).cast("int")).alias(item) for item in items))
 
     all_bits = F.lit([1 << bit for bit in range(len(FLAG_COLUMNS))])
     bits = F.filter(all_bits, lambda bit: bit.bitwiseAND(F.col("pattern")) > 0)

@@ -9,6 +9,7 @@ from caselake.operators.counting import summarize_histogram
 from caselake.operators.decoding import Codebook
 from caselake.operators.profiling import measure_columns
 from caselake.records import DELIVERY_COLUMNS, FLAG_COLUMNS, HEALTH_DAY_COLUMNS
+from caselake.runtime import materialize
 
 FIRST_AGE_BAND, LAST_AGE_BAND = 1, 14
 
@@ -80,5 +81,5 @@ def poor_health_days(cases: DataFrame, health_days: DataFrame) -> DataFrame:
     )
     diagnosed = answers.join(cases.select("caseid", "mh1").distinct(), "caseid")
     histogram = diagnosed.groupBy("mh1", "measure", "days").agg(F.sum("answers").alias("answers"))
-    summary = summarize_histogram(histogram, ["mh1", "measure"], "days", "answers", bucket_width=2**-10)
+    summary = summarize_histogram(materialize(histogram), ["mh1", "measure"], "days", "answers", bucket_width=2**-10)
     return summary.withColumnsRenamed({"count": "answer_count", "mean": "mean_days", "median": "median_days"})

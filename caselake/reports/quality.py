@@ -1,6 +1,8 @@
 """How complete, consistent and anonymous the records are."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,10 +55,11 @@ def missing_rates(bronze: DataFrame, columns: Sequence[str] = REPORTED_FIELDS) -
 def inconsistent_records(bronze: DataFrame) -> DataFrame:
     """The records whose diagnosis count or flags contradict their diagnoses, or whose division and region
     are not the ones their state usually reports. A null contradicts nothing."""
-    diagnoses = [F.coalesce(name, F.lit(UNKNOWN)) for name in DIAGNOSIS_COLUMNS]
-    diagnosed = sum(code.between(1, len(FLAG_COLUMNS)).cast("int") for code in diagnoses)
+    diagnoses = [F.col(name) for name in DIAGNOSIS_COLUMNS]
+    diagnosed = sum(F.when(code.between(1, len(FLAG_COLUMNS)), 1).otherwise(0) for code in diagnoses)
     wrong_flags = [
-        F.col(flag) != F.lit(code).isin(diagnoses).cast("int") for code, flag in enumerate(FLAG_COLUMNS, start=1)
+        F.col(flag) != reduce(or_, (diagnosis.eqNullSafe(code) for diagnosis in diagnoses)).cast("int")
+        for code, flag in enumerate(FLAG_COLUMNS, start=1)
     ]
 
     area = F.struct("division", "region")

@@ -20,19 +20,29 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# One machine sees small inputs, which Spark's cluster-sized defaults would leave to a single core.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Whole-stage code for all 40 record columns passes more arguments than the JVM's optimizing compiler
+    # accepts. Stages that wide run faster on Spark's per-operator code.
+    "spark.sql.codegen.maxFields": "32",
+}
+
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One machine sees small inputs, which Spark's cluster-sized defaults would leave to a single core.
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "512k",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A local disk needs neither a job to list its folders nor a checksum file beside each Parquet file.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session without Spark's web page. With no ``master``, sizing is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("caselake").config("spark.ui.enabled", False)
+    builder = SparkSession.builder.appName("caselake").config(map=SESSION_SETTINGS)
     if master:
         builder = builder.master(master)
         if master.startswith("local"):
@@ -57,8 +67,8 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid4().hex}"
 
 
-def _write_and_reload(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_reload(rows: DataFrame, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -76,12 +86,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_table(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+def temporary_table(
+    rows: DataFrame, spark: SparkSession | None = None, partition_by: Sequence[str] = ()
+) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for the length of a ``with`` block, and read through ``spark`` if given."""
     spark = spark or rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "rows")
     try:
-        yield _write_and_reload(rows, spark, folder.path)
+        yield _write_and_reload(rows, spark, folder.path, partition_by)
     finally:
         folder.remove()
 

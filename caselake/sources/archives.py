@@ -46,7 +46,7 @@ class UnpackedArchives:
 
     def unpack_new(self, archive_folder: str) -> int:
         """Unpack the archives in the folder that have no receipt yet, and return how many these were."""
-        unseen = self._list(archive_folder).join(self._receipts.read_so_far(), _IDENTITY, "anti")
+        unseen = self._list(archive_folder).join(self._receipts.read_or_empty(), _IDENTITY, "anti")
         with temporary_table(unseen) as pending:
             count, oldest, largest = pending.agg(F.count("*"), F.min("modified"), F.max("length")).first()
             if count:
@@ -63,7 +63,7 @@ class UnpackedArchives:
     def rows(self, schema: StructType) -> DataFrame:
         """One typed row per data line of every readable archive. Each member's first line is its header."""
         readable = materialize(self._latest_receipts().where(F.isnull("error")).select("archive", "run"))
-        lines = self._lines.read_so_far().where((F.col("line_no") > 1) & ~is_blank(F.col("line_text")))
+        lines = self._lines.read_or_empty().where((F.col("line_no") > 1) & ~is_blank(F.col("line_text")))
         return lines.join(readable, ["archive", "run"], "semi").select(parse_line(F.col("line_text"), schema))
 
     def _list(self, archive_folder: str) -> DataFrame:
@@ -88,11 +88,11 @@ class UnpackedArchives:
         return large.mapInArrow(unzip.list_members, from_arrow_schema(unzip.PIECES)).repartition(4 * tasks)
 
     def _receipts_of(self, run: str, pending: DataFrame) -> DataFrame:
-        failures = self._lines.read_so_far().where((F.col("run") == run) & F.isnotnull("error"))
+        failures = self._lines.read_or_empty().where((F.col("run") == run) & F.isnotnull("error"))
         errors = failures.groupBy("archive").agg(F.min("error").alias("error"))
         error = F.when(F.col("length") == 0, "The file is empty").otherwise(F.col("error"))
         return pending.join(errors, "archive", "left").withColumns({"run": F.lit(run), "error": error})
 
     def _latest_receipts(self) -> DataFrame:
-        latest = self._receipts.read_so_far().groupBy("archive").agg(F.max(F.struct("run", "error")).alias("receipt"))
+        latest = self._receipts.read_or_empty().groupBy("archive").agg(F.max(F.struct("run", "error")).alias("receipt"))
         return latest.select("archive", "receipt.*")

@@ -9,6 +9,7 @@ A table has one writer at a time. Three small files, which Spark's readers ignor
 
 import json
 import logging
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -21,10 +22,12 @@ from caselake import files
 from caselake.functions.rows import column, one_of
 from caselake.operators.partitioning import DEFAULT_THRESHOLD, choose_partition_column
 from caselake.operators.validation import SchemaContract
+from caselake.runtime import literal_table
 
 logger = logging.getLogger(__name__)
 
-_WRITE_OPTIONS = {"compression": "snappy", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+MANY_FILES = 100
+SMALL_FILE_BYTES = 256 << 10
 
 
 class IncompleteTable(RuntimeError):
@@ -47,20 +50,22 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows, in the declared column order and types. Refuses a missing or half-written table."""
-        if not self.is_complete():
-            raise IncompleteTable(f"{self.path} is missing or only partly written")
-        return self.read_so_far()
-
-    def read_so_far(self) -> DataFrame:
-        """Whatever is stored, perhaps nothing. For jobs that add the rows a table does not have yet."""
-        if not files.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema).limit(0)
+        self._require_complete()
         stored = self._scan(self.path)
         if pending := self._pending():
             untouched = stored.where(~one_of(self.partition_by[0], pending["partitions"]))
             return untouched.unionByName(self._scan_staged(pending["folder"]))
         return stored
 
+    def read_or_empty(self) -> DataFrame:
+        """Like :meth:`read`, but a table that was never begun has no rows."""
+        return self.read() if files.exists(self.spark, self.path) else literal_table(self.spark, [], self.schema)
+
+    def is_fragmented(self) -> bool:
+        """Whether the table has so many small files that opening them is most of the cost of a scan."""
+        file_count, size = files.count_files_and_bytes(self.spark, self.path)
+        return file_count > MANY_FILES and size < file_count * SMALL_FILE_BYTES
+
     def stored_layout(self) -> tuple[str, ...]:
         """The partition columns of what is stored, or the declared ones if nothing is."""
         folder, layout = self.path, []
@@ -88,10 +93,13 @@ class Table:
             self._write_marker("_STAMP", stamp)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows in the layout that the table already has, leaving its files as they are."""
+        """Add rows in the layout that the table has, leaving its files as they are. A new table starts empty."""
         layout = self.stored_layout()
         writer = _writer(_gather(self.check(rows), layout), layout)
         logger.info("Appending to %s", self.path)
+        if not files.exists(self.spark, self.path):
+            self._write_marker("_SUCCESS", "")
+        self._require_complete()
         self.finish_pending()
         self._clear_marker("_STAMP")
         writer.mode("append").parquet(self.path)
@@ -150,6 +158,10 @@ class Table:
             _writer(rows.drop(name).limit(0), ()).mode("overwrite").parquet(f"{self.path}/{folder}")
         self._clear_marker("_PENDING")
 
+    def _require_complete(self) -> None:
+        if not self.is_complete():
+            raise IncompleteTable(f"{self.path} is missing or only partly written")
+
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).select(*map(column, self.schema.names))
 
@@ -181,7 +193,13 @@ def _gather(rows: DataFrame, layout: Sequence[str]) -> DataFrame:
 
 
 def _writer(rows: DataFrame, layout: Sequence[str]) -> DataFrameWriter:
-    return rows.write.options(**_WRITE_OPTIONS).partitionBy(*layout)
+    options = {
+        "compression": "snappy",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+        # Under the default attempt number, a commit would also publish what a killed write had left behind.
+        "mapreduce.job.application.attempt.id": secrets.randbits(31),
+    }
+    return rows.write.options(**options).partitionBy(*layout)
 
 
 def store(

@@ -26,7 +26,7 @@ from caselake.streaming.runner import StreamSettings, start
 
 def _append_unseen(table: Table, rows: DataFrame) -> None:
     table.finish_pending()
-    table.append(except_distinct(rows, possible_matches(table.read_so_far(), rows, DELIVERY_COLUMNS)))
+    table.append(except_distinct(rows, possible_matches(table.read_or_empty(), rows, DELIVERY_COLUMNS)))
 
 
 def ingest_bronze(lake: Lake, records: DataFrame, settings: StreamSettings) -> StreamingQuery:
@@ -58,7 +58,7 @@ def refine_silver(
                 _append_unseen(lookalikes, rows.where(reduce(or_, ambiguous)))
                 rows = rows.unionByName(lookalikes.read()).distinct()
             due = training.as_stored(training.check(decode(rows, codebook, STRATUM_COLUMNS)))
-            stored = possible_matches(union_all(lake.silver(s).read_so_far() for s in SPLITS), due, DELIVERY_COLUMNS)
+            stored = possible_matches(union_all(lake.silver(s).read_or_empty() for s in SPLITS), due, DELIVERY_COLUMNS)
             add_to_splits(lake, due.exceptAll(stored) if ambiguous else except_distinct(due, stored), rule)
 
     return start(drop_empty_rows(records), add, settings)

@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from caselake.plans.maintenance import latest_revisions, merge_cases, surviving_cases
 from caselake.records import RECORD_SCHEMA
 from caselake.sources.table import Table, store
-from caselake.streaming.runner import StreamSettings, start_stateful
+from caselake.streaming.runner import StreamSettings, first_arrivals, start_stateful
 
 LATE_AFTER_HOURS = 24
 
@@ -45,7 +45,7 @@ def track_daily_revisions(revisions: DataFrame, path: str, settings: StreamSetti
         (F.col("received_at") - F.col("changed_at") > F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))).alias("late"),
     )
     report = (
-        facts.dropDuplicates(["revision_id"])
+        first_arrivals(facts)
         .groupBy("change_date", "statefip")
         .agg(
             F.count("*").alias("revision_count"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caselake.sources.table import store
-from caselake.streaming.runner import StreamSettings, start_stateful
+from caselake.streaming.runner import StreamSettings, first_arrivals, start_stateful
 
 _GROUP = ("split", "year", "statefip")
 
@@ -17,7 +17,7 @@ def track_service_counts(cases: DataFrame, path: str, settings: StreamSettings)
     remembers only case numbers, feeds in each patient's first appearance in a group.
     """
     entries = cases.select(*_GROUP, "sphservice", "cmpservice")
-    first_visits = cases.select(*_GROUP, "caseid").where(F.col("caseid").isNotNull()).dropDuplicates()
+    first_visits = first_arrivals(cases.select(*_GROUP, "caseid").where(F.col("caseid").isNotNull()))
     report = (
         entries.unionByName(first_visits, allowMissingColumns=True)
         .groupBy(*_GROUP)

@@ -1,5 +1,6 @@
 """Every named query with a fixed result, against the same result stated in SQL and computed by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -7,14 +8,31 @@ import pytest
 from caselake.catalog import named_queries
 from tests.support import assert_matches_sql
 
+QUERIES = named_queries()
 
-def _stated_queries():
-    for name, query in named_queries().items():
-        statements = import_module(query.__module__.replace(".queries", ".expected_sql"))
-        if sql := getattr(statements, name.upper(), None):
-            yield pytest.param(query, sql, id=name)
 
+def _statement(name: str) -> str | None:
+    statements = import_module(QUERIES[name].__module__.replace(".queries", ".expected_sql"))
+    return getattr(statements, name.upper(), None)
 
-@pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))
-def test_query_matches_sql(spark, any_data, query, sql):
-    assert_matches_sql(query(spark, any_data), sql, any_data)
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started side by side: on so few rows, one query keeps only one core busy."""
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), _statement(name), data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["data"]): pool.submit(compare, case["name"], request.getfixturevalue(case["data"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["odd_data", "empty_data"])
+@pytest.mark.parametrize("name", list(filter(_statement, QUERIES)))
+def test_query_matches_sql(comparisons, name, data):
+    comparisons[name, data].result()

@@ -61,6 +61,8 @@ def test_a_failed_overwrite_is_never_read_as_complete(table, rows):
     assert not table.is_built_from("first")
     with pytest.raises(IncompleteTable):
         table.read()
+    with pytest.raises(IncompleteTable):
+        table.append(rows)
 
 
 def test_append_follows_the_stored_layout_and_voids_the_stamp(table, rows):
@@ -72,6 +74,13 @@ def test_append_follows_the_stored_layout_and_voids_the_stamp(table, rows):
     assert not table.is_built_from("first")
 
 
+def test_append_does_not_publish_what_a_killed_write_left_behind(table, rows):
+    finished_task = f"{table.path}/_temporary/0/task_202201010000_0001_m_000000"
+    rows.select("id").write.parquet(f"{finished_task}/label=007")
+    table.append(rows.limit(0))
+    assert_same_rows(table.read(), ROWS)
+
+
 def test_rewriting_partitions_can_empty_them_and_spares_the_others(spark, table):
     spared = data_files(f"{table.path}/label=007")
     table.rewrite_partitions({"a/b, c ", None, "x=y%"}, lambda stored: stored.where("id = 5"))
