@@ -11,6 +11,7 @@ from caselake.operators.cleaning import clean
 from caselake.operators.decoding import Codebook
 from caselake.operators.validation import SchemaContract, read_contracts
 from caselake.plans.lake import BRONZE, SILVER, Lake
+from caselake.runtime import tune_for_wide_rows
 from caselake.sources.csv_lines import CsvLines
 
 
@@ -19,7 +20,8 @@ def _has_layer(spark: SparkSession, data_dir: str, layer: str) -> bool:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One extract. A named query may be handed any session, so this is also where that gets tuned."""
+    return tune_for_wide_rows(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def case_records(spark: SparkSession, data_dir: str) -> DataFrame:

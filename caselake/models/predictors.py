@@ -1,9 +1,10 @@
 """Supervised models: fitted on the training split, stored as Spark ML pipelines, and applied to any rows."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -12,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselake.functions import outcomes
-from caselake.operators.combining import union_all
 from caselake.records import FLAG_COLUMNS, MAX_HEALTH_DAYS, SERVICE_COLUMNS, TRAINING, VALIDATION
 from caselake.runtime import literal_table, materialize, run_concurrently, temporary_table
 from caselake.sources.table import store
@@ -29,7 +29,7 @@ def _input_values(inputs: Sequence[str]) -> Column:
 
 
 @dataclass(frozen=True)
-class Predictor:
+class Predictor(ABC):
     """A linear model with one coefficient per input value. Rows whose ``label`` is null are not used.
 
     Each of ``penalties`` is a candidate weight of the ridge penalty, counted in rows, so its pull fades as
@@ -85,7 +85,7 @@ class Predictor:
         )
         # Faint rows without inputs keep the fit defined when training is empty or lacks a class.
         anchors = [(TRAINING, target, [], 0.01) for target in self._anchors()]
-        return union_all([examples, literal_table(cases.sparkSession, anchors, examples.schema).coalesce(1)])
+        return examples.union(literal_table(cases.sparkSession, anchors, examples.schema).coalesce(1))
 
     def _fit_encoder(self, training: DataFrame) -> tuple[CountVectorizerModel, float]:
         """The one-hot encoding of the values seen in training, and the number of training rows."""
@@ -96,12 +96,34 @@ class Predictor:
         return CountVectorizerModel.from_vocabulary(vocabulary, "values", "features"), max(row_count, 1.0)
 
     def _target(self) -> Column:
+        """The label as the number that the estimator learns."""
         return self.label()
 
+    @abstractmethod
+    def _anchors(self) -> Sequence[float]:
+        """Targets that every fit must have seen."""
+
+    @abstractmethod
+    def _estimator(self, penalty_per_row: float) -> Estimator:
+        """The Spark ML estimator of ``target`` from ``features``, weighted by ``weight``."""
+
+    @abstractmethod
+    def _loss(self) -> Column:
+        """The loss of one example that the fitted model has transformed."""
+
+    @abstractmethod
+    def _answer(self) -> Column:
+        """What :meth:`score` returns for one row that the fitted model has transformed."""
+
+
+@dataclass(frozen=True)
+class ChancePredictor(Predictor):
+    """Predicts the chance of label 1 by logistic regression. Its loss is the log loss."""
+
     def _anchors(self) -> Sequence[float]:
         return (0.0, 1.0)
 
-    def _estimator(self, penalty_per_row: float):
+    def _estimator(self, penalty_per_row: float) -> Estimator:
         return LogisticRegression(
             labelCol="target", weightCol="weight", regParam=penalty_per_row, standardization=False, tol=1e-4
         )
@@ -115,8 +137,8 @@ class Predictor:
 
 
 @dataclass(frozen=True)
-class ClassPredictor(Predictor):
-    """Predicts which of ``classes`` the label is, where the base class gives the chance of label 1."""
+class ClassPredictor(ChancePredictor):
+    """Predicts the likeliest of ``classes``."""
 
     classes: tuple[str, ...] = ()
 
@@ -139,7 +161,7 @@ class AmountPredictor(Predictor):
     def _anchors(self) -> Sequence[float]:
         return self.bounds
 
-    def _estimator(self, penalty_per_row: float):
+    def _estimator(self, penalty_per_row: float) -> Estimator:
         return LinearRegression(
             labelCol="target", weightCol="weight", regParam=penalty_per_row, standardization=False, solver="normal"
         )
@@ -159,8 +181,8 @@ def with_mental_health_days(cases: DataFrame, health_days: DataFrame) -> DataFra
     return cases.join(materialize(means), "caseid", "left")
 
 
-SERIOUS_ILLNESS = Predictor(outcomes.seriously_ill, _CLINICAL)
-HOMELESSNESS = Predictor(outcomes.homeless, (*_CLINICAL, "employ", "smised"), penalties=(1.0, 10.0, 100.0))
+SERIOUS_ILLNESS = ChancePredictor(outcomes.seriously_ill, _CLINICAL)
+HOMELESSNESS = ChancePredictor(outcomes.homeless, (*_CLINICAL, "employ", "smised"), penalties=(1.0, 10.0, 100.0))
 EMPLOYMENT = ClassPredictor(
     outcomes.employment_class, (*_CLINICAL, "educ", "smised"), classes=outcomes.EMPLOYMENT_CLASSES
 )

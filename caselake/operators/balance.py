@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caselake.functions.statistics import percent_text, sum_where
-from caselake.operators.combining import overall
+from caselake.operators.combining import overall, rows_of_keys
 from caselake.operators.profiling import value_counts
 from caselake.records import SPLITS, TESTING, TRAINING, VALIDATION
-from caselake.runtime import literal_table, materialize
+from caselake.runtime import literal_table
 
 
 def _in(split: str) -> Column:
@@ -100,13 +100,11 @@ def overlap_between_splits(rows: DataFrame, identifier: str) -> DataFrame:
     Two columns suffice to find them, so only their rows are compared in full.
     """
     place = F.array_position(F.lit(list(SPLITS)), F.col("split"))
-    in_several = (F.min(place) < F.max(place)).alias("_in_several")
-    spread = rows.where(F.col(identifier).isNotNull()).groupBy(identifier).agg(in_several)
-    shared = materialize(spread.where("_in_several").select(identifier))
+    in_several = F.min(place) < F.max(place)
     records = (
-        rows.join(shared, identifier, "semi")
+        rows_of_keys(rows, identifier, having=in_several)
         .groupBy(*(name for name in rows.columns if name != "split"))
-        .agg(*(F.count_if(_in(split)).alias(f"{split}_rows") for split in SPLITS), in_several)
+        .agg(*(F.count_if(_in(split)).alias(f"{split}_rows") for split in SPLITS), in_several.alias("_in_several"))
     )
     return records.groupBy(identifier).agg(
         *(F.sum(f"{split}_rows").alias(f"{split}_rows") for split in SPLITS),

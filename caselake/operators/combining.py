@@ -8,8 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselake.functions.rows import column, one_of, row_hash
-from caselake.runtime import collect_if_small
+from caselake.runtime import collect_if_small, materialize
 
+# A key with more rows than this is too much for one task.
+HOT_KEY_ROWS = 100_000
+
+MAX_HOT_KEYS = 10_000
 MAX_PRUNING_GROUPS = 10_000
 MAX_BROADCAST_HASHES = 2_000_000
 
@@ -33,6 +37,19 @@ def overall(rows: DataFrame, **aggregates: Column) -> Column:
     return rows.agg(F.struct(*(value.alias(name) for name, value in aggregates.items()))).scalar()
 
 
+def rows_of_keys(rows: DataFrame, key: str, having: Column) -> DataFrame:
+    """The rows of each non-null key whose group meets ``having``, an aggregate over a few of the columns.
+
+    The hottest keys bypass the join. Spark would not split them itself when the result is grouped by the key.
+    """
+    keyed = rows.where(F.isnotnull(key))
+    groups = keyed.groupBy(key).agg(F.count("*").alias("_rows"), having.alias("_wanted"))
+    wanted = materialize(groups.where("_wanted").drop("_wanted"))
+    hottest = wanted.where(F.col("_rows") > HOT_KEY_ROWS).orderBy(F.desc("_rows")).head(MAX_HOT_KEYS)
+    is_hot = F.col(key).isin([group[key] for group in hottest])
+    return keyed.where(is_hot).unionByName(keyed.where(~is_hot).join(wanted, key, "semi"))
+
+
 def except_where(rows: DataFrame, excluded: Column, columns: Sequence[str]) -> DataFrame:
     """The distinct values of ``columns`` that occur in no row where ``excluded`` holds.
 

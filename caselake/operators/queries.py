@@ -1,6 +1,7 @@
 """Named queries that apply one operator to the extracts of a data folder."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -100,10 +101,12 @@ def strata_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_strata(extracts.silver_cases(spark, data_dir), STRATUM_COLUMNS)
 
 
-def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a seeded sample of the silver records, taking the training fraction of every stratum."""
+def stratified_sample(
+    spark: SparkSession, data_dir: str, fractions: Mapping[tuple, float] | None = None, seed: int = DEFAULT_SPLIT.seed
+) -> DataFrame:
+    """Draw a seeded sample of the silver records: 80% of every stratum that has no fraction of its own."""
     records = extracts.silver_cases(spark, data_dir).select(*RECORD_COLUMNS)
-    return sample_by_stratum(records, STRATUM_COLUMNS, default_fraction=DEFAULT_SPLIT.train_fraction)
+    return sample_by_stratum(records, STRATUM_COLUMNS, fractions, DEFAULT_SPLIT.train_fraction, seed)
 
 
 def except_rows(spark: SparkSession, data_dir: str) -> DataFrame:

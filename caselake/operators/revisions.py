@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caselake.functions.rows import column, names_where
+from caselake.operators.combining import HOT_KEY_ROWS, rows_of_keys
 from caselake.runtime import materialize
 
-# A key with more changes than this is spread over several tasks.
-MAX_CHANGES_PER_TASK = 100_000
-
 
 def latest_changes(changes: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The last change of each non-null key, null sorting first in ``order``. Works on streams too.
@@ -26,8 +24,6 @@ def conflicting_records(rows: DataFrame, key: str) -> DataFrame:
 
     Repeated keys are found from the key column alone, so only their rows are compared in full.
     """
-    occurrences = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"))
-    repeated = materialize(occurrences.where(F.col("_rows") > 1).select(key))
     versions = F.count("*")
 
     def differs(values: Column) -> Column:
@@ -35,7 +31,7 @@ def conflicting_records(rows: DataFrame, key: str) -> DataFrame:
 
     differing = names_where({name: differs(column(name)) for name in rows.columns if name != key}, ",")
     return (
-        rows.join(repeated, key, "semi")
+        rows_of_keys(rows, key, having=F.count("*") > 1)
         .distinct()
         .groupBy(key)
         .agg(versions.alias("version_count"), differing.alias("differing_columns"))
@@ -48,12 +44,13 @@ def version_history(
     key: str,
     order: Sequence[str],
     content: Sequence[str],
-    max_changes_per_task: int = MAX_CHANGES_PER_TASK,
+    max_changes_per_task: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """The changes whose ``content`` differs from that of the key's previous change.
 
     ``order`` is the time of a change, then whatever breaks ties; changes without key or time are left out.
     Adds ``version_no``, from 1 within the key, ``valid_from`` and ``valid_to``, which is null for the last.
+    A key with more than ``max_changes_per_task`` changes is spread over several tasks.
     """
     columns = list(dict.fromkeys([key, *order, *content]))
     usable = changes.select(*columns).dropna(subset=[key, order[0]])

@@ -31,16 +31,18 @@ FROM {BRONZE} GROUP BY year, statefip
 """
 
 LAYER_GATE = f"""
-SELECT table_name, contract_name, count(issue) = 0 AS passed,
-    arg_min(issue, list_position(['missing', 'extra', 'type'], issue)) AS failure,
-    if(count(issue) = 0, n, 0) AS written_rows
-FROM (
+WITH attempts AS (
+    SELECT *, contract_name IN (SELECT contract_name FROM schema_contracts) AS declared
     FROM (
         SELECT 'case_records' AS table_name, count(*) AS n FROM case_records
         UNION ALL SELECT 'silver_cases', count(*) FROM silver_cases
     ), (VALUES ('bronze'), ('silver')) AS layers(contract_name)
-) LEFT JOIN ({SCHEMA_DIFF}) USING (table_name, contract_name)
-GROUP BY table_name, contract_name, n
+)
+SELECT table_name, contract_name, declared AND count(issue) = 0 AS passed,
+    if(declared, arg_min(issue, list_position(['missing', 'extra', 'type'], issue)), 'extra') AS failure,
+    if(passed, n, 0) AS written_rows
+FROM attempts LEFT JOIN ({SCHEMA_DIFF}) USING (table_name, contract_name)
+GROUP BY table_name, contract_name, declared, n
 """
 
 CURRENT_CASES = f"""

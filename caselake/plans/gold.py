@@ -1,6 +1,7 @@
 """Building the gold feature tables from silver, keeping them current, and reading them side by side."""
 
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import nullcontext
 from functools import reduce
 from itertools import product
 
@@ -11,7 +12,7 @@ from caselake.functions.rows import one_of
 from caselake.plans.datasets import GOLD_DATASETS, OUTCOMES
 from caselake.plans.lake import GOLD, Lake
 from caselake.records import SPLITS
-from caselake.runtime import run_concurrently
+from caselake.runtime import cached, run_concurrently
 
 ALL_DATASETS = tuple(GOLD_DATASETS)
 
@@ -40,12 +41,9 @@ def build_gold(
         table = lake.silver(split)
         rows = table.read()
         # Each dataset scans just its own columns, which beats a cache unless opening files is the main cost.
-        if len(datasets) > 1 and table.is_fragmented():
-            rows.persist()
-        try:
+        keep = cached if len(datasets) > 1 and table.is_fragmented() else nullcontext
+        with keep(rows):
             store_gold(lake, {split: rows}, datasets, stamp)
-        finally:
-            rows.unpersist()
 
     run_concurrently(lake.spark, build_split, due)
 

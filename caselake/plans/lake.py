@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from caselake.operators.combining import union_all
 from caselake.plans.datasets import GOLD_DATASETS
 from caselake.records import RECORD_SCHEMA, SPLITS, STRATUM_COLUMNS, TRAINING
-from caselake.runtime import literal_table, new_folder
+from caselake.runtime import literal_table, new_folder, run_concurrently
 from caselake.schemas import with_text_columns
 from caselake.sources.table import Table
 
@@ -71,7 +71,11 @@ class Lake:
     def load_all_splits(self, layer: str = SILVER, dataset: str | None = None) -> DataFrame:
         """The three tables of silver, or of one gold dataset, as one with a ``split`` column."""
         _require("split layer", layer, (SILVER, GOLD))
-        return union_all(self.load(layer, split, dataset).withColumn("split", F.lit(split)) for split in SPLITS)
+
+        def load_split(split: str) -> DataFrame:
+            return self.load(layer, split, dataset).withColumn("split", F.lit(split))
+
+        return union_all(run_concurrently(self.spark, load_split, SPLITS))
 
 
 def flat_lake(spark: SparkSession, root: str | None = None) -> Lake:

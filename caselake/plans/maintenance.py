@@ -35,14 +35,7 @@ def surviving_cases(table: Table, latest: DataFrame) -> DataFrame:
 def merge_cases(table: Table, latest: DataFrame) -> None:
     """Make each row of ``latest`` the only row of its case in the table, or remove the case if withdrawn."""
     with temporary_table(latest, table.spark) as changes:
-        revised = changes.select("caseid")
-        surviving = surviving_cases(table, changes)
-        # A case that moves affects both the state it leaves and the one it joins.
-        outgoing = table.read().join(revised, "caseid", "semi")
-        table.rewrite_partitions(
-            table.partitions_of(outgoing.unionByName(surviving)),
-            lambda stored: stored.join(revised, "caseid", "anti").unionByName(surviving),
-        )
+        table.replace_matching(changes.select("caseid"), surviving_cases(table, changes))
 
 
 def apply_revisions(table: Table, revisions: DataFrame) -> None:
@@ -60,10 +53,7 @@ def replace_deliveries(table: Table, records: DataFrame) -> DataFrame:
     """
     with temporary_table(clean(table.check(records).dropna(subset=DELIVERY_COLUMNS))) as delivered:
         deliveries = materialize(delivered.select(*DELIVERY_COLUMNS).distinct())
-        table.rewrite_partitions(
-            table.partitions_of(deliveries),
-            lambda stored: stored.join(deliveries, list(DELIVERY_COLUMNS), "anti").unionByName(delivered),
-        )
+        table.replace_matching(deliveries, delivered)
     return deliveries
 
 
@@ -89,15 +79,10 @@ def compact(table: Table, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> set:
     files_needed = dict(needs.collect())
 
     def deal(rows: DataFrame) -> DataFrame:
-        sized = join_null_safe(rows, literal_table(table.spark, files_needed.items(), needs.schema), [name])
-        share = F.pmod(row_hash(rows.columns), "_files")
-        tasks = min(sum(files_needed.values()), _task_budget(table))
-        return sized.repartition(tasks, name, share).drop("_files")
+        per_partition = F.broadcast(literal_table(table.spark, files_needed.items(), needs.schema))
+        file_no = F.pmod(row_hash(rows.columns), "_files")
+        sized = join_null_safe(rows, per_partition, [name])
+        return sized.repartition(sum(files_needed.values()), name, file_no).drop("_files")
 
     table.rewrite_partitions(files_needed, lambda stored: stored, deal, max_rows_per_file)
     return set(files_needed)
-
-
-def _task_budget(table: Table) -> int:
-    spark = table.spark
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -38,6 +38,11 @@ def _with_silver(lake: Lake, data_dir: str) -> Lake:
     return lake
 
 
+def _with_training(lake: Lake, data_dir: str) -> Lake:
+    lake.silver(TRAINING).overwrite(rows_of_split(extracts.silver_cases(lake.spark, data_dir), TRAINING))
+    return lake
+
+
 def csv_strict_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Ingest the CSV lines strictly, and list the lines set aside with the reason for each."""
     target = target or new_folder(spark, "strict")
@@ -171,8 +176,7 @@ def layer_load(spark: SparkSession, data_dir: str, target: str | None = None) ->
 
 def sql_service_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run the packaged SQL report of service entries and unique patients on the stored training split."""
-    lake = flat_lake(spark, target)
-    lake.silver(TRAINING).overwrite(rows_of_split(extracts.silver_cases(spark, data_dir), TRAINING))
+    lake = _with_training(flat_lake(spark, target), data_dir)
     return run_sql(lake, packaged_statement("service_counts"), SILVER, TRAINING)
 
 
@@ -181,7 +185,7 @@ def adhoc_layer_sql(
 ) -> DataFrame:
     """Run one SQL file on bronze, silver training and its gold demographics; by default, minors per state."""
     statement = files.read_text(spark, sql_file) if sql_file else packaged_statement("minors_by_state")
-    lake = _with_silver(_with_bronze(flat_lake(spark, target), data_dir), data_dir)
+    lake = _with_training(_with_bronze(flat_lake(spark, target), data_dir), data_dir)
     build_gold(lake, [DEMOGRAPHICS], [TRAINING])
     tables = [TableName(BRONZE), TableName(SILVER, TRAINING), TableName(GOLD, TRAINING, DEMOGRAPHICS)]
     return union_all(run_sql(lake, statement, *name).select(F.lit(name.layer).alias("layer"), "*") for name in tables)

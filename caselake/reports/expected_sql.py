@@ -9,11 +9,12 @@ from caselake.sources.expected_sql import BRONZE, NUMBER, each, stacked
 _CODE_COUNTS = "SELECT '{c}' AS column_name, TRY_CAST({c} AS INT) AS code, count(*) AS n FROM bronze GROUP BY 2"
 CODE_FREQUENCIES = f"""
 WITH bronze AS {BRONZE},
-seen AS (FROM {stacked(_CODE_COUNTS, RECORD_COLUMNS)} SEMI JOIN codebook USING (column_name))
+seen AS (FROM {stacked(_CODE_COUNTS, RECORD_COLUMNS)} SEMI JOIN codebook USING (column_name)),
+book AS (FROM codebook WHERE column_name IN ({each("'{c}'", RECORD_COLUMNS)}))
 SELECT coalesce(seen.column_name, book.column_name) AS column_name, coalesce(seen.code, book.code) AS code,
     coalesce(book.label, seen.code::TEXT) AS label, book.code IS NOT NULL AS listed,
     coalesce(n, 0) AS row_count, coalesce(n, 0) / (SELECT nullif(count(*), 0) FROM bronze) AS share
-FROM seen FULL JOIN codebook book ON seen.column_name = book.column_name AND seen.code = book.code
+FROM seen FULL JOIN book ON seen.column_name = book.column_name AND seen.code = book.code
 """
 
 _MISSING = """

@@ -20,13 +20,6 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-SESSION_SETTINGS = {
-    "spark.ui.enabled": "false",
-    # Whole-stage code for all 40 record columns passes more arguments than the JVM's optimizing compiler
-    # accepts. Stages that wide run faster on Spark's per-operator code.
-    "spark.sql.codegen.maxFields": "32",
-}
-
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -42,12 +35,24 @@ LOCAL_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session without Spark's web page. With no ``master``, sizing is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("caselake").config(map=SESSION_SETTINGS)
+    builder = SparkSession.builder.appName("caselake").config("spark.ui.enabled", False)
     if master:
         builder = builder.master(master)
         if master.startswith("local"):
             builder = builder.config(map=LOCAL_SETTINGS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return tune_for_wide_rows(builder.config(map=dict(settings or {})).getOrCreate())
+
+
+def tune_for_wide_rows(spark: SparkSession) -> SparkSession:
+    """Keep whole-stage code generation for narrow stages only, unless the session has its own limit.
+
+    For all 40 record columns it makes methods that the JVM optimizes late or never, and Spark's per-operator
+    code is faster. Results are the same either way.
+    """
+    setting = "spark.sql.codegen.maxFields"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, 32)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -98,6 +103,15 @@ def temporary_table(
         folder.remove()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a ``with`` block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
     """All of ``rows``, or None if there are more than ``limit``."""
     collected = rows.limit(limit + 1).collect()

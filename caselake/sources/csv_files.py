@@ -10,8 +10,14 @@ from caselake import files
 from caselake.functions.cells import header_names, is_blank
 from caselake.schemas import parse_schema
 
-# A quote inside a quoted cell is doubled. A bad cell becomes null and leaves its neighbours alone.
-DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
+DIALECT = {
+    # A quote inside a quoted cell is doubled.
+    "escape": '"',
+    # A bad cell becomes null and leaves its neighbours alone.
+    "mode": "PERMISSIVE",
+    # A line with more cells than this fails the job in any mode, and a long unquoted remark can have many.
+    "maxColumns": "250000",
+}
 _FILE_OPTIONS = {**DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
 

@@ -17,11 +17,6 @@ from caselake.runtime import literal_table, materialize
 from caselake.sources.csv_files import first_header, read_csv, text_schema
 
 
-def _with_names(by_ordinal: DataFrame, names: Sequence[str], how: str) -> DataFrame:
-    header = literal_table(by_ordinal.sparkSession, enumerate(names, start=1), "ordinal int, column_name string")
-    return header.join(by_ordinal, "ordinal", how)
-
-
 def infer_types(cells: DataFrame, names: Sequence[str]) -> DataFrame:
     """``ordinal``, ``column_name``, ``inferred_type`` and ``null_count`` for a table of text cells."""
     found = (
@@ -29,7 +24,8 @@ def infer_types(cells: DataFrame, names: Sequence[str]) -> DataFrame:
         .groupBy((F.col("place") + 1).alias("ordinal"))
         .agg(F.max(narrowest_type(F.col("cell"))).alias("widest"), F.count_if(F.isnull("cell")).alias("nulls"))
     )
-    return _with_names(found, names, "left").select(
+    header = literal_table(cells.sparkSession, enumerate(names, start=1), "ordinal int, column_name string")
+    return header.join(found, "ordinal", "left").select(
         "ordinal",
         "column_name",
         F.get(F.lit(list(CELL_TYPES)), F.coalesce("widest", F.lit(STRING))).alias("inferred_type"),
@@ -50,7 +46,7 @@ def typed_value_counts(cells: DataFrame, names: Sequence[str]) -> DataFrame:
         .groupBy("ordinal", canonical_text(F.col("value"), F.col("widest")).alias("value"))
         .agg(F.sum("row_count").alias("row_count"))
     )
-    return _with_names(counts, names, "inner")
+    return counts.withColumn("column_name", F.get(F.lit(list(names)), F.col("ordinal") - 1).cast("string"))
 
 
 def read_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,6 +104,21 @@ class Table:
         self._clear_marker("_STAMP")
         writer.mode("append").parquet(self.path)
 
+    def replace_matching(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Remove the stored rows that agree with a row of ``keys``, and add ``rows``, whose keys are among those.
+
+        Only partitions that lose rows are rewritten; the others are appended to. The append comes first, so
+        a stop in between loses nothing, and running the same replacement again completes it.
+        """
+        name = self._partition_column()
+        losing = self._partitions_of(self.read().join(keys, keys.columns, "semi"))
+        joins_them = one_of(name, losing)
+        if not rows.where(~joins_them).isEmpty():
+            self.append(rows.where(~joins_them))
+        self.rewrite_partitions(
+            losing, lambda stored: stored.join(keys, keys.columns, "anti").unionByName(rows.where(joins_them))
+        )
+
     def rewrite_partitions(
         self,
         partitions: Collection,
@@ -117,16 +132,15 @@ class Table:
         stops after that, :meth:`read` serves them from there and the next write puts them in place.
         ``arrange`` decides which rows share a task, and so a file.
         """
-        if len(self.partition_by) != 1 or self.stored_layout() != self.partition_by:
-            raise ValueError(f"{self.path} is not stored under one declared partition column")
+        name = self._partition_column()
         self.finish_pending()
         if not partitions:
             return
         logger.info("Rewriting %d partitions of %s", len(partitions), self.path)
-        rows = self.check(change(self.read().where(one_of(self.partition_by[0], partitions))))
+        rows = self.check(change(self.read().where(one_of(name, partitions))))
         staged = files.OwnFolder(self.spark, self.path, "_staged")
         _writer(rows, ()).parquet(f"{staged.path}/rows")
-        filled = self.partitions_of(self._scan_staged(staged.name))
+        filled = self._partitions_of(self._scan_staged(staged.name))
         if strays := filled - set(partitions):
             staged.remove()
             raise ValueError(f"The new rows fall into partitions that are not being rewritten: {strays}")
@@ -143,8 +157,8 @@ class Table:
             logger.warning("Finishing an interrupted rewrite; %s/%s can go afterwards", self.path, pending["folder"])
             self._publish(pending)
 
-    def partitions_of(self, rows: DataFrame) -> set:
-        """The top-level partitions that the rows belong to: no more values than the table has folders."""
+    def _partitions_of(self, rows: DataFrame) -> set:
+        """The partitions that the rows belong to: no more values than the table has folders."""
         return {value for (value,) in rows.select(column(self.partition_by[0])).distinct().collect()}
 
     def _publish(self, pending: dict, arrange: Callable | None = None, max_rows_per_file: int = 0) -> None:
@@ -158,6 +172,11 @@ class Table:
             _writer(rows.drop(name).limit(0), ()).mode("overwrite").parquet(f"{self.path}/{folder}")
         self._clear_marker("_PENDING")
 
+    def _partition_column(self) -> str:
+        if len(self.partition_by) != 1 or self.stored_layout() != self.partition_by:
+            raise ValueError(f"{self.path} is not stored under one declared partition column")
+        return self.partition_by[0]
+
     def _require_complete(self) -> None:
         if not self.is_complete():
             raise IncompleteTable(f"{self.path} is missing or only partly written")

@@ -62,16 +62,20 @@ def list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _member_lines(uri: str, archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[pa.RecordBatch]:
-    """Other members than CSV files give no lines, but are read all the same to verify their checksums."""
-    line_no = 1
-    with io.TextIOWrapper(archive.open(member), encoding="utf-8", errors="replace", newline="\n") as text:
+    with archive.open(member) as file:
+        if not member.filename.lower().endswith(".csv"):
+            # It gives no lines, but reading it to its end verifies its checksum.
+            while file.read(CHARACTERS_PER_BATCH):
+                pass
+            return
+        text = io.TextIOWrapper(file, encoding="utf-8", errors="replace", newline="\n")
+        line_no = 1
         while lines := text.readlines(CHARACTERS_PER_BATCH):
-            if member.filename.lower().endswith(".csv"):
-                size = len(lines)
-                bare = [line.removesuffix("\n").removesuffix("\r") for line in lines]
-                origin = [pa.repeat(uri, size), pa.repeat(member.filename, size), range(line_no, line_no + size)]
-                yield pa.record_batch([*origin, bare, pa.nulls(size, pa.string())], schema=LINES)
-                line_no += size
+            size = len(lines)
+            origin = [pa.repeat(uri, size), pa.repeat(member.filename, size), range(line_no, line_no + size)]
+            bare = [line.removesuffix("\n").removesuffix("\r") for line in lines]
+            yield pa.record_batch([*origin, bare, pa.nulls(size, pa.string())], schema=LINES)
+            line_no += size
 
 
 def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from caselake.operators.sampling import DEFAULT_SPLIT, SplitRule
 from caselake.plans.lake import Lake
 from caselake.plans.silver import add_to_splits
 from caselake.records import DELIVERY_COLUMNS, SPLITS, STRATUM_COLUMNS, TRAINING
-from caselake.runtime import temporary_table
+from caselake.runtime import cached
 from caselake.sources.table import Table
 from caselake.streaming.runner import StreamSettings, start
 
@@ -34,7 +34,7 @@ def ingest_bronze(lake: Lake, records: DataFrame, settings: StreamSettings) -> S
     bronze = lake.bronze()
 
     def add(batch: DataFrame) -> None:
-        with temporary_table(batch, lake.spark) as rows:
+        with cached(batch) as rows:
             _append_unseen(bronze, rows)
 
     return start(drop_empty_rows(bronze.check(records)), add, settings)
@@ -53,7 +53,7 @@ def refine_silver(
     lookalikes = Table(lake.spark, f"{settings.checkpoint}/lookalikes", lake.bronze_schema)
 
     def add(batch: DataFrame) -> None:
-        with temporary_table(batch, lake.spark) as rows:
+        with cached(batch) as rows:
             if ambiguous:
                 _append_unseen(lookalikes, rows.where(reduce(or_, ambiguous)))
                 rows = rows.unionByName(lookalikes.read()).distinct()

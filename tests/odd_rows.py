@@ -61,6 +61,7 @@ ODD_ROWS = {
             csv_line(record(8, year="#1", nummhs="-0", detnlf="1e400")) + ",",
             csv_line(record(9, region='"' + "long, remark " * 900 + '"')),
             "," * 39,
+            csv_line(record(13)) + ",more" * 25_000,
             "\t",
             "  ",
             HEADER,

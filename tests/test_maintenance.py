@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caselake.operators.validation import SchemaMismatch
 from caselake.plans.maintenance import apply_revisions, compact, file_statistics, replace_deliveries
+from caselake.sources.table import Table
 from tests.odd_rows import NIGHT, NOTHING, revision
 from tests.support import assert_same_rows, data_files, record, records, revisions
 
@@ -45,6 +46,25 @@ def test_a_delivery_replaces_its_state_years_only(spark, bronze):
         replace_deliveries(bronze, delivery.withColumn("remark", F.lit("")))
 
 
+def test_a_new_year_is_added_without_rewriting_the_state(spark, bronze):
+    before = data_files(bronze.path)
+    replace_deliveries(bronze, records(spark, [record(7, year=2021)]))
+    assert before.items() < data_files(bronze.path).items()
+
+
+def test_a_merge_that_stops_halfway_loses_no_case_and_can_be_repeated(spark, bronze, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    move = revisions(spark, [revision(1, NIGHT, record(2, statefip=3))])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "rewrite_partitions", stop)
+        apply_revisions(bronze, move)
+    assert bronze.read().where("caseid = 2 AND statefip = 2").count() == 1
+    apply_revisions(bronze, move)
+    assert_same_rows(bronze.read().where("caseid IN (2, 3)"), [record(2, statefip=3), record(3, statefip=3)])
+
+
 def test_compaction_bounds_files_from_both_sides_and_keeps_every_row(spark, lake):
     table = lake.bronze()
     large = [record(n) for n in range(330)] + [record(0)] * 120

@@ -140,6 +140,15 @@ def test_possible_matches_only_grow_beyond_the_limits(spark, monkeypatch, limit,
     assert ("Broadcast" in plan_of(matches)) == (limit is None)
 
 
+@pytest.mark.parametrize("hot_keys", [0, 1, 5])
+def test_hot_keys_bypass_the_join_without_changing_the_rows(spark, monkeypatch, hot_keys):
+    monkeypatch.setattr(combining, "HOT_KEY_ROWS", 2)
+    monkeypatch.setattr(combining, "MAX_HOT_KEYS", hot_keys)
+    values = list(enumerate([1] * 9 + [2] * 3 + [3] * 2 + [4] + [None] * 3))
+    rows = literal_table(spark, values, "number int, key int")
+    assert_same_rows(combining.rows_of_keys(rows, "key", having=F.count("*") > 1), values[:14])
+
+
 def test_distinct_counts_equal_a_plain_cube_with_a_hot_identifier(spark):
     draw = random.Random(1)
     identifiers = [draw.choice([0, None, draw.randrange(150)]) for _ in range(600)]

@@ -27,6 +27,13 @@ def test_a_cluster_gets_no_machine_local_folder():
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_without_the_setting_gets_one_folder_of_its_own():
+    chosen = []
+    context = SimpleNamespace(master="local", setCheckpointDir=chosen.append, getCheckpointDir=lambda: "".join(chosen))
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert [runtime.shared_folder(session), runtime.shared_folder(session)] == chosen * 2
+
+
 def test_a_large_table_is_not_taken_for_configuration(spark):
     with pytest.raises(ValueError, match="codebook"):
         runtime.collect_settings(spark.range(4), "codebook", limit=3)
