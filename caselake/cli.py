@@ -10,9 +10,11 @@ from pyspark.sql.types import StructField, StructType
 from caselake import files
 from caselake.catalog import named_queries
 from caselake.models import predictors
+from caselake.operators.cleaning import drop_empty_rows
 from caselake.operators.decoding import Codebook
 from caselake.operators.partitioning import DEFAULT_THRESHOLD
 from caselake.operators.sampling import DEFAULT_SPLIT, SplitRule
+from caselake.operators.validation import require_no_nulls
 from caselake.plans import bronze, gold, inventory, maintenance, silver
 from caselake.plans.adhoc import run_sql_file
 from caselake.plans.build import build_lake
@@ -46,6 +48,7 @@ OPTIONS = {
     "--seed": dict(type=int, default=DEFAULT_SPLIT.seed),
     "--keep-together": dict(metavar="COLUMN", help="rows that share this column's value share a split"),
     "--read": dict(choices=("by-position", "by-header", "strict", "zip"), default="by-position"),
+    "--all-or-nothing": dict(action="store_true", help="fail on any null instead of leaving its state year out"),
     "--datasets": dict(nargs="+", choices=gold.ALL_DATASETS, default=gold.ALL_DATASETS),
     "--splits": dict(nargs="+", choices=SPLITS, default=SPLITS),
     "--years": dict(nargs="+", type=int, required=True, help="the years that are new in silver"),
@@ -133,6 +136,16 @@ def _bronze(spark, args):
     return rejected
 
 
+@command("admit", "--input", *LAKE, "--all-or-nothing", *RESULT)
+def _admit(spark, args):
+    """Build bronze from only those state years of the CSV files that hold no null."""
+    lake = _lake(spark, args)
+    records = read_csv(spark, args.input, lake.bronze_schema)
+    if args.all_or_nothing:
+        require_no_nulls(drop_empty_rows(records))
+    return bronze.admit_complete_deliveries(lake, records)
+
+
 @command("silver", *LAKE, *SPLITTING)
 def _silver(spark, args):
     """Build silver alone, from stored bronze."""
@@ -220,7 +233,7 @@ def _stream_bronze(spark, args):
 
 @command("stream-silver", *STREAM, *LAKE, *SPLITTING)
 def _stream_silver(spark, args):
-    """Add Parquet files of typed records to silver as they arrive."""
+    """Add Parquet files of typed records, such as those of bronze, to silver as they arrive."""
     lake, settings = _lake(spark, args), StreamSettings(args.checkpoint, args.interval)
     arrivals = read_parquet_stream(spark, args.input, lake.bronze_schema, args.files_per_batch)
     layers.refine_silver(lake, arrivals, _codebook(spark, args), settings, _rule(args)).awaitTermination()

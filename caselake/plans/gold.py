@@ -102,7 +102,7 @@ def case_view(lake: Lake) -> DataFrame:
         rows = lake.load_all_splits(GOLD, dataset).where(F.col("caseid").isNotNull())
         if dataset == OUTCOMES:
             rows = rows.drop("age").withColumnRenamed("veteran", "veteran_code")
-        values = (F.first(name).alias(name) for name in rows.columns if name not in key)
+        values = (F.max(name).alias(name) for name in rows.columns if name not in key)
         return rows.groupBy(*key).agg(F.count("*").alias("_rows"), *values).where(F.col("_rows") == 1).drop("_rows")
 
     view = reduce(lambda left, right: left.join(right, key), map(single_rows, ALL_DATASETS))

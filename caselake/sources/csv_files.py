@@ -35,7 +35,9 @@ def read_csv_stream(
 ) -> DataFrame:
     """:func:`read_csv` for files as they arrive."""
     reader = spark.readStream.schema(schema).options(**_FILE_OPTIONS)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).csv(folder)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.csv(folder)
 
 
 def text_schema(names: Sequence[str]) -> StructType:

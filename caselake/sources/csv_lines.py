@@ -90,9 +90,9 @@ class CsvLines:
         # Files that are already in order get no list of places, and their lines are not taken apart.
         layouts = self.headers().select("file_id", F.nullif(places, F.lit(list(range(len(schema))))).alias("_places"))
 
-        shuffled = F.col("_places").isNotNull()
-        lines = self.data_lines().join(materialize(layouts), "file_id")
-        lines = lines.withColumn("_cells", F.explode(F.array(F.when(shuffled, split_cells(F.col("line_text"))))))
+        # As in ``parse_line``, a generator keeps the line from being split again for every column.
+        cells = F.explode(F.array(F.when(F.isnotnull("_places"), split_cells(F.col("line_text")))))
+        lines = self.data_lines().join(materialize(layouts), "file_id").withColumn("_cells", cells)
         reordered = F.array_join(F.transform("_places", lambda place: F.get("_cells", place)), ",", "")
         return lines.select("file_id", parse_line(F.coalesce(reordered, "line_text"), schema))
 

@@ -30,8 +30,11 @@ class StreamSettings:
 def read_parquet_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    """Parquet files as they arrive. The folder may be a partitioned table, such as bronze."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder).select(*schema.names)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -64,10 +64,22 @@ def test_bronze_readers(lake, tmp_path, folder_with, reader, ages):
     assert sorted(row.age for row in lake.load("bronze").collect()) == ages
 
 
+def test_a_null_keeps_out_its_state_year_or_the_whole_load(lake, folder_with):
+    raw = folder_with("raw", csv_text([record(1), record(2, statefip=2), record(3, statefip=2, educ=None)]))
+    with pytest.raises(ValueError, match="educ"):
+        main(["admit", "--input", raw, "--lake", lake.root, "--all-or-nothing"])
+    assert not lake.bronze().is_complete()
+    main(["admit", "--input", raw, "--lake", lake.root])
+    assert lake.load("bronze").select("caseid").collect() == [(1,)]
+
+
 def test_streams_work_off_what_has_arrived_and_end(spark, lake, tmp_path, folder_with):
-    raw = folder_with("raw", csv_text([record(1)]))
+    raw = folder_with("raw", csv_text([record(1, statefip=27)]))
     main(["stream-bronze", "--input", raw, "--lake", lake.root, "--checkpoint", f"{tmp_path}/progress"])
-    assert lake.load("bronze").count() == 1
+    (tmp_path / "codebook.json").write_text(CODEBOOK.to_json())
+    from_bronze = ["--input", lake.bronze().path, "--codebook", f"{tmp_path}/codebook.json"]
+    main(["stream-silver", *from_bronze, "--lake", lake.root, "--checkpoint", f"{tmp_path}/refined"])
+    assert lake.load_all_splits().select("caseid", "statefip", "gender").collect() == [(1, 27, "Male")]
 
     revisions(spark, [revision(1, NIGHT, record(1))]).write.parquet(f"{tmp_path}/revisions")
     paths = ["--input", f"{tmp_path}/revisions", "--target", f"{tmp_path}/daily", "--checkpoint", f"{tmp_path}/state"]

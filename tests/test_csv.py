@@ -1,9 +1,16 @@
 """Reading real CSV files. Their contents, the damaged lines too, are made up for the tests."""
 
+import csv
+import io
+import random
+
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caselake.functions.cells import split_cells, unquote
 from caselake.records import RECORD_SCHEMA
+from caselake.runtime import literal_table
 from caselake.sources.csv_files import load_schema, read_csv
 from caselake.sources.csv_lines import CsvLines, read_lines
 from caselake.sources.inference import advise_on_csv, read_csv_inferred
@@ -30,6 +37,17 @@ def test_file_reader_and_line_reader_agree_with_a_parse_by_hand(spark, tmp_path)
     assert_same_rows(CsvLines(read_lines(spark, str(tmp_path))).by_position(RECORD_SCHEMA), expected)
 
 
+def test_any_cells_that_a_csv_writer_joins_are_split_back(spark):
+    draw, buffer = random.Random(5), io.StringIO()
+    rows = [
+        ["".join(draw.choices('a1 ,"\\é', k=draw.randrange(5))) for _ in range(draw.randrange(1, 6))]
+        for _ in range(2000)
+    ]
+    csv.writer(buffer).writerows(rows)
+    lines = literal_table(spark, [(line,) for line in buffer.getvalue().splitlines()], "line string")
+    assert_same_rows(lines.select(F.transform(split_cells(lines.line), unquote)), [(cells,) for cells in rows])
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     for name, size in (("large.csv", 5000), ("small.csv", 3), ("tiny.csv", 1)):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, size + 1)))
