@@ -89,7 +89,7 @@ FROM breaches b GROUP BY contract_name, column_name
 CASEID_CONFLICTS = f"""
 SELECT caseid, count(*) AS version_count,
     concat_ws(',', {each("if(count(DISTINCT [{c}]) > 1, '{c}', NULL)", _CODED)}) AS differing_columns
-FROM {BRONZE} WHERE caseid IS NOT NULL GROUP BY caseid HAVING count(*) > 1
+FROM (FROM {BRONZE} WHERE caseid IS NOT NULL QUALIFY count(*) OVER (PARTITION BY caseid) > 1) GROUP BY caseid
 """
 
 STRATA_FRACTIONS = f"""

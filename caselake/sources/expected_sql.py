@@ -58,7 +58,10 @@ LINES = """(
 )"""
 HEADERS = f"(SELECT file_id, cells AS names FROM {LINES} WHERE is_header)"
 DATA_LINES = f"(SELECT * FROM {LINES} WHERE NOT is_header AND trim(line_text, ' ') <> '')"
-CSV_ROWS = f"(SELECT {typed_cells(lambda place, _: f'cells[{place}]')} FROM {DATA_LINES})"
+CSV_ROWS = f"""(
+    WITH typed AS MATERIALIZED (SELECT {typed_cells(lambda place, _: f"cells[{place}]")} FROM {DATA_LINES})
+    FROM typed
+)"""
 
 CSV_COLUMNS = f"""(
     SELECT generate_subscripts(names, 1)::INT AS ordinal, unnest(names) AS column_name
