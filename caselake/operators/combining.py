@@ -13,6 +13,7 @@ from caselake.runtime import collect_if_small, materialize
 # A key with more rows than this is too much for one task.
 HOT_KEY_ROWS = 100_000
 
+# Bounds on what is collected or broadcast. Beyond them an operator takes a slower way to the same result.
 MAX_HOT_KEYS = 10_000
 MAX_PRUNING_GROUPS = 10_000
 MAX_BROADCAST_HASHES = 2_000_000

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselake.functions.statistics import sum_where, total_within
@@ -48,9 +48,7 @@ def table_sizes(lake: Lake) -> DataFrame:
 
 def layer_sizes(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """The ``row_count`` of bronze and of each split of silver, empty ones too."""
-    splits = [
-        F.struct(F.lit(SILVER), F.lit(split), F.count_if(F.col("split") == split)) for split in SPLITS
-    ]
+    splits = [F.struct(F.lit(SILVER), F.lit(split), F.count_if(F.col("split") == split)) for split in SPLITS]
     whole = bronze.agg(F.lit(BRONZE).alias("layer"), F.lit("all").alias("split"), F.count("*").alias("row_count"))
     return whole.union(silver.agg(F.array(*splits).alias("splits")).select(F.inline("splits")))
 
@@ -63,7 +61,8 @@ def gold_tables(lake: Lake) -> DataFrame:
         nulls = sum(F.isnull(column).cast("int") for column in rows.columns)
         return rows.select(F.lit(GOLD_TABLES.index(name)).alias("table_no"), "caseid", nulls.alias("nulls"))
 
-    measured = union_all(run_concurrently(lake.spark, cells, GOLD_TABLES)).groupBy("table_no").agg(
+    all_tables = union_all(run_concurrently(lake.spark, cells, GOLD_TABLES))
+    measured = all_tables.groupBy("table_no").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("caseid").alias("case_count"),
         F.sum("nulls").alias("null_cells"),
@@ -79,6 +78,7 @@ def gold_tables(lake: Lake) -> DataFrame:
 
 def describe_tables(lake: Lake, requests: Sequence[TableName]) -> DataFrame:
     """Per request, numbered from 1: whether the lake has such a table and, if so, its size."""
+    fields = "request_no int, loaded boolean, row_count bigint, case_count bigint, column_count int"
 
     def describe(numbered: tuple[int, TableName]) -> DataFrame:
         request_no, name = numbered
@@ -93,7 +93,6 @@ def describe_tables(lake: Lake, requests: Sequence[TableName]) -> DataFrame:
             F.lit(len(rows.columns)).alias("column_count"),
         )
 
-    fields = "request_no int, loaded boolean, row_count bigint, case_count bigint, column_count int"
     return union_all(run_concurrently(lake.spark, describe, enumerate(requests, start=1)))
 
 
@@ -131,10 +130,12 @@ def stratum_sizes(lake: Lake) -> DataFrame:
 
 
 def count_rows(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``row_count`` of each group. Stored before a job, it is the ``before`` of the comparisons below."""
     return rows.groupBy(*by).agg(F.count("*").alias("row_count"))
 
 
 def _stack(**moments: DataFrame) -> DataFrame:
+    """The named tables as one, each row with its table's name in ``moment``."""
     first, *others = (rows.withColumn("moment", F.lit(name)) for name, rows in moments.items())
     for other in others:
         first = first.unionByName(other, allowMissingColumns=True)
@@ -142,7 +143,7 @@ def _stack(**moments: DataFrame) -> DataFrame:
 
 
 def delivery_changes(before: DataFrame, delivered: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Per state year, whether a load kept, added or replaced it, given :func:`count_rows` from ``before``."""
+    """Per state year, whether a load kept, added or replaced it, and its rows before and after."""
     moment = F.col("moment")
     rows_before = sum_where(moment == "before")
     action = F.when(~F.bool_or(moment == "delivered"), "kept").when(rows_before > 0, "replaced").otherwise("added")
@@ -159,9 +160,9 @@ def delivery_changes(before: DataFrame, delivered: DataFrame, bronze: DataFrame)
 
 
 def silver_growth(before: DataFrame, silver: DataFrame) -> DataFrame:
-    """Per year and split, the rows that silver held, given :func:`count_rows` from ``before``, and gained."""
+    """Per year and split, the rows that silver held before and those it has gained."""
 
-    def growth(split: str):
+    def growth(split: str) -> Column:
         held, holds = (sum_where((F.col("split") == split) & (F.col("moment") == at)) for at in ("before", "after"))
         return F.struct(F.lit(split).alias("split"), held.alias("rows_before"), (holds - held).alias("rows_added"))
 

@@ -26,6 +26,7 @@ from caselake.runtime import literal_table
 
 logger = logging.getLogger(__name__)
 
+# A table is fragmented if it has more files than this, and they are on average smaller than that.
 MANY_FILES = 100
 SMALL_FILE_BYTES = 256 << 10
 
@@ -112,11 +113,11 @@ class Table:
         """
         name = self._partition_column()
         losing = self._partitions_of(self.read().join(keys, keys.columns, "semi"))
-        joins_them = one_of(name, losing)
-        if not rows.where(~joins_them).isEmpty():
-            self.append(rows.where(~joins_them))
+        in_losing = one_of(name, losing)
+        if not rows.where(~in_losing).isEmpty():
+            self.append(rows.where(~in_losing))
         self.rewrite_partitions(
-            losing, lambda stored: stored.join(keys, keys.columns, "anti").unionByName(rows.where(joins_them))
+            losing, lambda stored: stored.join(keys, keys.columns, "anti").unionByName(rows.where(in_losing))
         )
 
     def rewrite_partitions(

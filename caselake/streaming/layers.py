@@ -45,6 +45,7 @@ def refine_silver(
 ) -> StreamingQuery:
     """Add each distinct, non-empty row of a stream of typed records to its silver split once, decoded."""
     training = lake.silver(TRAINING)
+    # A wrong schema or codebook should fail here, not in the first batch.
     training.check(decode(records, codebook, STRATUM_COLUMNS))
 
     # Where codes share a label, silver cannot tell which of them it has seen. Such rows are remembered
@@ -58,7 +59,8 @@ def refine_silver(
                 _append_unseen(lookalikes, rows.where(reduce(or_, ambiguous)))
                 rows = rows.unionByName(lookalikes.read()).distinct()
             due = training.as_stored(training.check(decode(rows, codebook, STRATUM_COLUMNS)))
-            stored = possible_matches(union_all(lake.silver(s).read_or_empty() for s in SPLITS), due, DELIVERY_COLUMNS)
+            silver = union_all(lake.silver(split).read_or_empty() for split in SPLITS)
+            stored = possible_matches(silver, due, DELIVERY_COLUMNS)
             add_to_splits(lake, due.exceptAll(stored) if ambiguous else except_distinct(due, stored), rule)
 
     return start(drop_empty_rows(records), add, settings)
