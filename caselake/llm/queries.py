@@ -4,23 +4,56 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake.llm.corpus import text_or_empty
+from caselake.llm.decontamination import contamination_report, split_items
+from caselake.llm.jaccard_join import Similarity, similarity_classes
 from caselake.llm.mixing import cycled_weights, plan_mix
 from caselake.llm.quality_rules import judge_quality
 from caselake.llm.secret_scan import BASE_RULES, BlobLedger
 from caselake.llm.sharding import assign_shards
+from caselake.llm.substring_dedup import remove_repeated_passages
+from caselake.llm.toxicity import score_toxicity, train_toxicity_model
 from caselake.llm.url_filter import ALLOW, BLOCK, judge_urls
 from caselake.runtime import new_folder
 
 # The crawl policy: host, path prefix and verdict.
-URL_RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 # The weights that the sources take in turn, in the order of their names.
 SOURCE_WEIGHTS = (3, 1, 2)
+TOXIC_FROM = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, which link at a Jaccard similarity of 0.9 on three-word shingles."""
+    return similarity_classes(read_table(spark, data_dir, "documents"), Similarity(shingle_words=3, threshold=0.9))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document leaks an item of the benchmark, with the evidence for its best match."""
+    items = split_items(read_table(spark, data_dir, "benchmark"))
+    return contamination_report(read_table(spark, data_dir, "documents"), items)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when passages of 50 bytes or more stay only in the first document that has them."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text signals, and whether the base rule and the certified cutoffs of its language keep it."""
     judged = judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")).documents
@@ -59,6 +92,15 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(manifest).select(*manifest.columns, law, "shard", "slot", grown_shard)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a quarter of the ids are held out, so the scores can be judged."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host and path, the rule of the crawl policy that fits best, and its verdict; allow if none does."""
     entries = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
