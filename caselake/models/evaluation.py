@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from caselake.functions.statistics import total_within
 from caselake.records import TESTING, TRAINING
 
+# Scores from 0 to 1 are ranked in so many bands side by side. The result does not depend on it.
+SCORE_BANDS = 100_000
+
 
 def score_quality(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """The exact area under the ROC curve and the Brier score of each group.
@@ -18,15 +21,28 @@ def score_quality(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     scores = counts.groupBy(*by, "score").agg(*(F.sum(name).alias(name) for name in ("row_count", "positives")))
     score, positives = F.col("score"), F.col("positives")
     negatives = (F.col("row_count") - positives).cast("double")
-    outranked = F.sum(negatives).over(Window.partitionBy(*by).orderBy("score")) - negatives / 2
+
+    def outranked(step: str, *within: str) -> Column:
+        return F.sum(negatives).over(Window.partitionBy(*by, *within).orderBy(step))
+
+    bands = (
+        scores.withColumn("band", F.floor(score * SCORE_BANDS))
+        .withColumn("outranked", outranked("score", "band") - negatives / 2)
+        .groupBy(*by, "band")
+        .agg(
+            F.sum(positives * F.col("outranked")).alias("wins"),
+            F.sum(positives * (1 - score) ** 2 + negatives * score**2).alias("squared_error"),
+            *(F.sum(name).alias(name) for name in ("row_count", "positives")),
+        )
+    )
     return (
-        scores.withColumn("outranked", outranked)
+        bands.withColumn("wins", F.col("wins") + positives * (outranked("band") - negatives))
         .groupBy(*by)
         .agg(
             F.sum("row_count").alias("row_count"),
             F.sum(positives).alias("positives"),
-            F.try_divide(F.sum(positives * F.col("outranked")), F.sum(positives) * F.sum(negatives)).alias("auc"),
-            (F.sum(positives * (1 - score) ** 2 + negatives * score**2) / F.sum("row_count")).alias("brier"),
+            F.try_divide(F.sum("wins"), F.sum(positives) * F.sum(negatives)).alias("auc"),
+            (F.sum("squared_error") / F.sum("row_count")).alias("brier"),
         )
     )
 

@@ -2,54 +2,59 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselake.functions.outcomes import GOOD_OUTCOMES
 from caselake.models.evaluation import score_quality
-from caselake.operators.profiling import value_counts
 from caselake.operators.sampling import DEFAULT_SEED
 from caselake.records import SERVICE_COLUMNS, TRAINING, VALIDATION
 from caselake.runtime import literal_table, run_concurrently, temporary_table
 
 FACTORS = ("age", "educ", "gender", "race", "ethnic", "marstat", "veteran", "mh1", "smised", "sap", *SERVICE_COLUMNS)
 
-# A factor's most frequent values are told apart. Rarer ones share one more category with null.
-MAX_CATEGORIES = 63
 
+def _category_encoder(training: DataFrame, factors: Sequence[str]) -> tuple[Callable[[DataFrame], DataFrame], int]:
+    """A function that adds ``features``, and the most categories that a factor has.
 
-def _category_encoder(training: DataFrame, factors: Sequence[str]) -> PipelineModel:
-    counts = value_counts(training, factors, weight="weight").dropna(subset=["value"])
-    place = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("row_count"), "value"))
-    categories: dict[str, list[str]] = {name: [] for name in factors}
-    for row in counts.withColumn("place", place).where(F.col("place") <= MAX_CATEGORIES).collect():
-        categories[row.column_name].append(row.value)
+    Every value seen in training is a category of its own. Any other is read as the most widespread one.
+    """
     indexes = [f"{name}_index" for name in factors]
-    labels = [sorted(values) or [""] for values in categories.values()]
-    indexer = StringIndexerModel.from_arrays_of_labels(labels, list(factors), indexes, handleInvalid="keep")
-    return PipelineModel([indexer, VectorAssembler(inputCols=indexes, outputCol="features")])
+    indexer = StringIndexer(inputCols=list(factors), outputCols=indexes, handleInvalid="keep").fit(training)
+    sizes = dict(zip(indexes, map(len, indexer.labelsArray), strict=True))
+    categories = [
+        (F.col(index) % size).alias(index, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
+        for index, size in sizes.items()
+    ]
+
+    def encode(rows: DataFrame) -> DataFrame:
+        indexed = indexer.transform(rows).select(*rows.columns, *categories)
+        return VectorAssembler(inputCols=indexes, outputCol="features").transform(indexed)
+
+    return encode, max(sizes.values())
 
 
 def _rank_factors(
     cases: DataFrame, label: Column, factors: Sequence[str], forest: RandomForestRegressor
 ) -> list[tuple]:
+    # The prefix makes null a value like any other, and tells it from empty text.
+    categories = [F.concat_ws("=", F.lit(name), F.col(name)).alias(name) for name in factors]
     counts = (
         cases.where(label.isNotNull() & F.col("split").isin(TRAINING, VALIDATION))
-        .groupBy("split", label.cast("double").alias("label"), *factors)
+        .groupBy("split", label.cast("double").alias("label"), *categories)
         .agg(F.count("*").alias("weight"))
     )
     with temporary_table(counts) as examples:
         training = examples.where(F.col("split") == TRAINING)
         if training.select("label").distinct().count() < 2:
             return []
-        encoder = _category_encoder(training, factors)
-        model = forest.copy().fit(encoder.transform(training))
-        scored = model.transform(encoder.transform(examples.where(F.col("split") == VALIDATION))).select(
+        encode, most_categories = _category_encoder(training, factors)
+        model = forest.copy().setMaxBins(max(2, most_categories)).fit(encode(training))
+        scored = model.transform(encode(examples.where(F.col("split") == VALIDATION))).select(
             "split",
-            F.round("prediction", 4).alias("score"),
+            F.col("prediction").alias("score"),
             F.col("weight").alias("row_count"),
             (F.col("weight") * F.col("label")).alias("positives"),
         )
@@ -78,7 +83,6 @@ def factor_importance(
         weightCol="weight",
         numTrees=trees,
         maxDepth=depth,
-        maxBins=MAX_CATEGORIES + 1,
         minWeightFractionPerNode=0.002,
         bootstrap=False,
         seed=seed,

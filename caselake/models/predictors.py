@@ -3,10 +3,11 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -17,12 +18,16 @@ from caselake.records import FLAG_COLUMNS, MAX_HEALTH_DAYS, SERVICE_COLUMNS, TRA
 from caselake.runtime import literal_table, materialize, run_concurrently, temporary_table
 from caselake.sources.table import store
 
-# The most frequent input values get a coefficient each. Any beyond are treated like values never seen.
-MAX_COEFFICIENTS = 4_000
+# Spark ML would cut the vocabulary at 262,144 values; this is the most that a vector can hold.
+EVERY_VALUE = (1 << 31) - 1
 
 _CLINICAL = ("age", "gender", "sap", *FLAG_COLUMNS, *SERVICE_COLUMNS)
 
 
+class NothingToLearn(ValueError):
+    """No training row has a label."""
+
+
 def _input_values(inputs: Sequence[str]) -> Column:
     """The row's inputs as terms like 'age=3'. Null gives the bare name, a value of its own."""
     return F.array(*(F.concat_ws("=", F.lit(name), F.col(name)) for name in inputs))
@@ -36,16 +41,24 @@ class Predictor(ABC):
     the data grows. The candidate with the lowest loss on the validation split is kept.
     """
 
+    ANSWER: ClassVar[tuple[str, str]]
+
     label: Callable[[], Column]
     inputs: tuple[str, ...]
     penalties: tuple[float, ...] = (1.0,)
 
     def train(self, cases: DataFrame, folder: str) -> PipelineModel:
-        """Fit, and store the chosen model under ``model/`` and all candidates' losses under ``candidates/``."""
+        """Fit, and store the chosen model under ``model/`` and all candidates' losses under ``candidates/``.
+
+        Raises :class:`NothingToLearn` without labelled training rows. If all have the same label, the model gives
+        that answer for every row.
+        """
         spark = cases.sparkSession
         with temporary_table(self._examples(cases)) as examples:
             training = examples.where(F.col("split") == TRAINING)
-            encoder, row_count = self._fit_encoder(training)
+            if not (row_count := training.agg(F.sum("weight")).first()[0]):
+                raise NothingToLearn("No training row has a label; do the outcome definitions fit the codebook?")
+            encoder = CountVectorizer(inputCol="values", outputCol="features", vocabSize=EVERY_VALUE).fit(training)
             encoded = encoder.transform(training)
             held_out = encoder.transform(examples.where(F.col("split") == VALIDATION))
 
@@ -74,35 +87,25 @@ class Predictor(ABC):
     def score(self, model: PipelineModel, cases: DataFrame) -> DataFrame:
         """``caseid``, ``label`` where it is known, and the model's answer for every row. Nothing is shuffled."""
         rows = cases.select("caseid", self.label().alias("label"), _input_values(self.inputs).alias("values"))
-        return model.transform(rows).select("caseid", "label", self._answer())
+        return model.transform(rows).select("caseid", "label", self._answer().alias(self.ANSWER[0]))
+
+    def no_scores(self, cases: DataFrame) -> DataFrame:
+        """The columns of :meth:`score` without any row, for which no model is needed."""
+        name, kind = self.ANSWER
+        return cases.limit(0).select("caseid", self.label().alias("label"), F.lit(None).cast(kind).alias(name))
 
     def _examples(self, cases: DataFrame) -> DataFrame:
         """Distinct inputs and targets with their ``weight``, from the splits that a fit may look at."""
         usable = cases.where(F.col("split").isin(TRAINING, VALIDATION) & self.label().isNotNull())
         counts = usable.groupBy("split", self._target().cast("double").alias("target"), *self.inputs).count()
-        examples = counts.select(
+        return counts.select(
             "split", "target", _input_values(self.inputs).alias("values"), F.col("count").cast("double").alias("weight")
         )
-        # Faint rows without inputs keep the fit defined when training is empty or lacks a class.
-        anchors = [(TRAINING, target, [], 0.01) for target in self._anchors()]
-        return examples.union(literal_table(cases.sparkSession, anchors, examples.schema).coalesce(1))
-
-    def _fit_encoder(self, training: DataFrame) -> tuple[CountVectorizerModel, float]:
-        """The one-hot encoding of the values seen in training, and the number of training rows."""
-        seen = training.select(F.explode("values").alias("value"), "weight").groupBy("value").sum("weight")
-        frequent = seen.orderBy(F.desc("sum(weight)"), "value").limit(MAX_COEFFICIENTS).collect()
-        vocabulary = [value for value, _ in frequent] or list(self.inputs)
-        row_count = sum(weight for _, weight in frequent) / len(self.inputs)
-        return CountVectorizerModel.from_vocabulary(vocabulary, "values", "features"), max(row_count, 1.0)
 
     def _target(self) -> Column:
         """The label as the number that the estimator learns."""
         return self.label()
 
-    @abstractmethod
-    def _anchors(self) -> Sequence[float]:
-        """Targets that every fit must have seen."""
-
     @abstractmethod
     def _estimator(self, penalty_per_row: float) -> Estimator:
         """The Spark ML estimator of ``target`` from ``features``, weighted by ``weight``."""
@@ -120,8 +123,7 @@ class Predictor(ABC):
 class ChancePredictor(Predictor):
     """Predicts the chance of label 1 by logistic regression. Its loss is the log loss."""
 
-    def _anchors(self) -> Sequence[float]:
-        return (0.0, 1.0)
+    ANSWER = ("probability", "double")
 
     def _estimator(self, penalty_per_row: float) -> Estimator:
         return LogisticRegression(
@@ -133,37 +135,35 @@ class ChancePredictor(Predictor):
         return -F.log(F.greatest(chance, F.lit(1e-15)))
 
     def _answer(self) -> Column:
-        return vector_to_array(F.col("probability"))[1].alias("probability")
+        return vector_to_array(F.col("probability"))[1]
 
 
 @dataclass(frozen=True)
 class ClassPredictor(ChancePredictor):
     """Predicts the likeliest of ``classes``."""
 
+    ANSWER = ("prediction", "string")
+
     classes: tuple[str, ...] = ()
 
     def _target(self) -> Column:
         return F.array_position(F.lit(list(self.classes)), self.label()) - 1
 
-    def _anchors(self) -> Sequence[float]:
-        return [float(place) for place in range(len(self.classes))]
-
     def _answer(self) -> Column:
-        return F.get(F.lit(list(self.classes)), F.col("prediction").cast("int")).alias("prediction")
+        return F.get(F.lit(list(self.classes)), F.col("prediction").cast("int"))
 
 
 @dataclass(frozen=True)
 class AmountPredictor(Predictor):
     """Predicts a number within ``bounds`` by least squares."""
 
-    bounds: tuple[float, float] = (0.0, 1.0)
+    ANSWER = ("prediction", "double")
 
-    def _anchors(self) -> Sequence[float]:
-        return self.bounds
+    bounds: tuple[float, float] = (0.0, 1.0)
 
     def _estimator(self, penalty_per_row: float) -> Estimator:
         return LinearRegression(
-            labelCol="target", weightCol="weight", regParam=penalty_per_row, standardization=False, solver="normal"
+            labelCol="target", weightCol="weight", regParam=penalty_per_row, standardization=False, solver="l-bfgs"
         )
 
     def _loss(self) -> Column:
@@ -171,7 +171,7 @@ class AmountPredictor(Predictor):
 
     def _answer(self) -> Column:
         lowest, highest = map(F.lit, self.bounds)
-        return F.least(F.greatest("prediction", lowest), highest).alias("prediction")
+        return F.least(F.greatest("prediction", lowest), highest)
 
 
 def with_mental_health_days(cases: DataFrame, health_days: DataFrame) -> DataFrame:

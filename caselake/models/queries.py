@@ -25,8 +25,11 @@ def _training_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_and_test(predictor: predictors.Predictor, cases: DataFrame, target: str | None) -> DataFrame:
+    labelled = cases.where(predictor.label().isNotNull())
+    if labelled.where(F.col("split").isin(TRAINING, TESTING)).isEmpty():
+        return predictor.no_scores(cases)
     model = predictor.train(cases, target or new_folder(cases.sparkSession, "model"))
-    return predictor.score(model, cases.where((F.col("split") == TESTING) & predictor.label().isNotNull()))
+    return predictor.score(model, labelled.where(F.col("split") == TESTING))
 
 
 def serious_illness_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

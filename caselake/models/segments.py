@@ -1,9 +1,9 @@
 """Demographic segments by k-modes: a row belongs to the prototype it differs from in the fewest columns."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +12,6 @@ from caselake.runtime import literal_table, materialize
 
 PROFILE_COLUMNS = ("age", "gender", "race", "ethnic", "marstat", "educ", "veteran")
 
-# The first prototypes are picked among the most frequent profiles. The fit itself uses all of them.
-SEED_PROFILES = 1_000
-MAX_ITERATIONS = 20
-
 Prototype = tuple[str | None, ...]
 
 
@@ -26,57 +22,57 @@ class Segmentation(NamedTuple):
     prototypes: DataFrame
 
 
-def _first_prototypes(profiles: DataFrame, columns: Sequence[str], segments: int) -> list[Prototype]:
-    """Pick frequent profiles one by one, each time the one that lowers the cost of the others most."""
-    frequent = profiles.orderBy(F.desc("row_count"), *columns).limit(SEED_PROFILES)
-    rows = frequent.select(F.array(*(F.col(name).cast("string") for name in columns)), "row_count").collect()
-    if len(rows) <= segments:
-        return [tuple(profile) for profile, _ in rows]
-    values = np.array([profile for profile, _ in rows], dtype=object)
-    weights = np.array([count for _, count in rows], dtype=float)
-    distances = (values[:, None, :] != values[None, :, :]).sum(axis=2)
-    picked, nearest = [], np.full(len(rows), len(columns) + 1)
-    for _ in range(segments):
-        picked.append(np.argmin(np.minimum(distances, nearest) @ weights))
-        nearest = np.minimum(nearest, distances[picked[-1]])
-    return [tuple(values[index]) for index in picked]
-
-
-def _nearest(prototypes: Sequence[Prototype], columns: Sequence[str]) -> Column:
-    """The number, from 1, of the prototype with the most equal columns; the lower number on a tie."""
+def _distances(prototypes: Sequence[Prototype], columns: Sequence[str]) -> Column:
+    """For each prototype, the number of columns in which a row differs from it."""
     texts = [F.col(name).cast("string") for name in columns]
-    agreements = F.array(
+    return F.array(
         *(
-            sum(text.eqNullSafe(value).cast("int") for text, value in zip(texts, prototype, strict=True))
+            sum((~text.eqNullSafe(value)).cast("int") for text, value in zip(texts, prototype, strict=True))
             for prototype in prototypes
         )
     ).cast("array<int>")
-    return F.array_position(agreements, F.array_max(agreements)).cast("int")
 
 
-def _modes(assigned: DataFrame, columns: Sequence[str]) -> dict[int, tuple[Prototype, int]]:
-    """Each segment's most frequent value per column, and its rows."""
+def _first_prototypes(profiles: DataFrame, columns: Sequence[str], segments: int) -> list[Prototype]:
+    """Pick among all profiles one by one, each time the one with the most rows times squared distance to the
+    nearest pick: what k-means++ would most likely draw."""
+    profile = F.array(*(F.col(name).cast("string") for name in columns))
+    picked: list[Prototype] = []
+    while len(picked) < segments:
+        distance = F.coalesce(F.array_min(_distances(picked, columns)), F.lit(1))
+        pull = F.struct(-F.col("row_count") * distance * distance, profile)
+        if (best := profiles.where(distance > 0).agg(F.min_by(profile, pull)).first()[0]) is None:
+            break
+        picked.append(tuple(best))
+    return picked
+
+
+def _modes(assigned: DataFrame, columns: Sequence[str]) -> tuple[dict[int, tuple[Prototype, int]], int]:
+    """Each segment's most frequent value per column and its rows, and the number of cells that differ from these."""
     counts = value_counts(assigned, columns, by=["segment"], weight="row_count")
     modes = counts.groupBy("segment", "column_name").agg(
-        F.min_by("value", F.struct(-F.col("row_count"), "value")), F.sum("row_count")
+        F.min_by("value", F.struct(-F.col("row_count"), "value")), F.sum("row_count"), F.max("row_count")
     )
-    values, sizes = {}, {}
-    for segment, name, value, size in modes.collect():
+    values, sizes, cost = {}, {}, 0
+    for segment, name, value, size, agreeing in modes.collect():
         values[segment, name], sizes[segment] = value, size
-    return {segment: (tuple(values[segment, name] for name in columns), size) for segment, size in sizes.items()}
+        cost += size - agreeing
+    return {no: (tuple(values[no, name] for name in columns), size) for no, size in sizes.items()}, cost
 
 
 def segment_profiles(cases: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS, segments: int = 8) -> Segmentation:
-    """Cluster the rows by their values in ``columns``. Nothing is random, so reruns agree."""
+    """Cluster the rows by their values in ``columns``, until the cost stops falling. A tie goes to the lower
+    segment. Nothing is random, so reruns agree."""
     profiles = materialize(cases.groupBy(*columns).agg(F.count("*").alias("row_count")))
-    prototypes = _first_prototypes(profiles, columns, segments)
-    for _ in range(MAX_ITERATIONS):
-        assigned = profiles.withColumn("segment", _nearest(prototypes, columns))
-        modes = _modes(assigned, columns)
-        moved = [modes[no][0] if no in modes else kept for no, kept in enumerate(prototypes, start=1)]
-        if moved == prototypes:
+    prototypes, lowest_cost = _first_prototypes(profiles, columns, segments), math.inf
+    while True:
+        distances = _distances(prototypes, columns)
+        assigned = profiles.withColumn("segment", F.array_position(distances, F.array_min(distances)).cast("int"))
+        modes, cost = _modes(assigned, columns)
+        if cost >= lowest_cost:
             break
-        prototypes = moved
+        prototypes = [modes[no][0] if no in modes else kept for no, kept in enumerate(prototypes, start=1)]
+        lowest_cost = cost
 
     fields = ", ".join(["segment int", *(f"{name} string" for name in columns), "row_count bigint"])
     described = literal_table(cases.sparkSession, [(no, *values, size) for no, (values, size) in modes.items()], fields)

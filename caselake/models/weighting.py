@@ -1,55 +1,48 @@
 """Raking: weights that make the rows with a known answer match all rows in each of several columns."""
 
+import json
 from collections.abc import Sequence
+from functools import reduce
+from operator import mul
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselake.operators.combining import join_null_safe
-from caselake.runtime import collect_if_small, literal_table, materialize
-
-MAX_CELLS_IN_MEMORY = 200_000
-
-
-def _rake_in_memory(cells: list[Row], columns: Sequence[str], sweeps: int) -> list[tuple]:
-    sizes = np.array([cell.size for cell in cells], dtype=float)
-    respondents = np.array([cell.respondents for cell in cells], dtype=float)
-    margins = [np.unique([repr(cell[name]) for cell in cells], return_inverse=True)[1] for name in columns]
-    weights = np.ones(len(cells))
-    for margin in margins * sweeps:
-        wanted, reached = np.bincount(margin, sizes), np.bincount(margin, respondents * weights)
-        weights *= np.divide(wanted, reached, out=np.ones(len(wanted)), where=reached > 0)[margin]
-    return [(*cell, weight) for cell, weight in zip(cells, weights, strict=True)]
-
-
-def _rake_with_joins(cells: DataFrame, columns: Sequence[str], sweeps: int) -> DataFrame:
-    factor = F.coalesce(F.try_divide(F.sum("size"), F.sum(F.col("respondents") * F.col("weight"))), F.lit(1.0))
-    for name in list(columns) * sweeps:
-        cells = materialize(cells)
-        factors = materialize(cells.groupBy(name).agg(factor.alias("factor")))
-        cells = join_null_safe(cells, factors, [name]).withColumn("weight", F.col("weight") * F.col("factor"))
-        cells = cells.drop("factor")
-    return cells
-
-
-def rake(
-    cases: DataFrame,
-    responded: Column,
-    columns: Sequence[str],
-    sweeps: int = 20,
-    max_cells_in_memory: int = MAX_CELLS_IN_MEMORY,
-) -> DataFrame:
+from caselake.runtime import cached, collect_settings, literal_table, materialize
+
+
+def _numbered_margins(cells: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, list[int]]]:
+    """Give the cells a column that numbers the values of each margin. Returns the rows per number, by that column."""
+    numbered, wanted = cells, {}
+    for name in columns:
+        totals = cells.groupBy(name).agg(F.sum("size").alias(f"_{name}"))
+        margin = collect_settings(totals, f"list of values of {name}")
+        numbers = literal_table(cells.sparkSession, [(row[0], no) for no, row in enumerate(margin)], totals.schema)
+        numbered = join_null_safe(numbered, F.broadcast(numbers), [name])
+        wanted[f"_{name}"] = [rows for _, rows in margin]
+    return materialize(numbered.where(F.col("respondents") > 0)), wanted
+
+
+def _lookup(factors: Sequence[float], margin: str) -> Column:
+    return F.from_json(F.lit(json.dumps(factors)), "array<double>")[F.col(margin).cast("int")]
+
+
+def rake(cases: DataFrame, responded: Column, columns: Sequence[str], sweeps: int = 20) -> DataFrame:
     """The ``respondents`` of each combination of ``columns``, and the ``weight`` of each of them.
 
     A sweep takes the columns in turn and scales the weights until every value has as much weight as it has
-    rows. Rows of one combination always share a weight, so the sweeps run on one cell per combination: in
-    memory while the cells are few, as they are for coded columns, and as Spark joins beyond that.
+    rows. A weight is the product of one factor per column and value. So the combinations, however many, stay
+    cached on the executors, each step aggregates them once, and only the factors travel.
     """
     cells = cases.groupBy(*columns).agg(F.count("*").alias("size"), F.count_if(responded).alias("respondents"))
-    unweighted = cells.withColumn("weight", F.lit(1.0))
-    if (few := collect_if_small(cells, max_cells_in_memory)) is None:
-        weighted = _rake_with_joins(unweighted, columns, sweeps)
-    else:
-        weighted = literal_table(cases.sparkSession, _rake_in_memory(few, columns, sweeps), unweighted.schema)
-    return weighted.where(F.col("respondents") > 0).drop("size")
+    cells, wanted = _numbered_margins(materialize(cells), columns)
+    factors = {margin: [1.0] * len(rows) for margin, rows in wanted.items()}
+    terms = {margin: F.lit(1.0) for margin in wanted}
+    with cached(cells):
+        for margin in [] if cells.isEmpty() else list(wanted) * sweeps:
+            weight = F.sum(reduce(mul, terms.values(), F.col("respondents")))
+            for number, reached in cells.groupBy(margin).agg(weight).collect():
+                factors[margin][number] *= wanted[margin][number] / reached
+            terms[margin] = _lookup(factors[margin], margin)
+    return cells.select(*columns, "respondents", reduce(mul, terms.values()).alias("weight"))

@@ -6,14 +6,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from caselake import extracts
 from caselake.functions import outcomes
 from caselake.models import predictors, queries
 from caselake.models.importance import factor_importance
 from caselake.models.segments import PROFILE_COLUMNS, segment_profiles
-from caselake.models.weighting import rake
 from caselake.records import FLAG_COLUMNS, SERVICE_COLUMNS
 from caselake.reports.effectiveness import matched_effects
 from caselake.reports.queries import service_matched_comparison
@@ -79,6 +77,43 @@ def test_unseen_inputs_are_scored_and_testing_labels_are_not_learned(spark, tmp_
     assert_same_rows(scored, chances(testing_label=3))
 
 
+def test_a_signal_in_the_rarest_of_thousands_of_values_is_learned(spark, tmp_path):
+    common = spark.range(10_000).selectExpr("id AS caseid", "id % 5000 AS age", "3 AS smised")
+    cases = common.union(spark.sql("SELECT -1, 9999, 1")).selectExpr("*", "'training' AS split")
+    for kind in (predictors.ChancePredictor, predictors.AmountPredictor):
+        predictor = kind(outcomes.seriously_ill, ("age",), (0.001,))
+        scored = predictor.score(predictor.train(cases, str(tmp_path)), cases).collect()
+        assert [caseid for caseid, _, answer in scored if answer > 0.5] == [-1]
+
+
+@pytest.mark.parametrize(
+    ("labels", "answers"),
+    [
+        (["Working"], ["working"]),
+        (["Outside the workforce"], ["outside"]),
+        (["Jobless", "Outside the workforce"], ["jobless", "outside"]),
+    ],
+)
+def test_only_classes_seen_in_training_are_predicted(spark, tmp_path, labels, answers):
+    cases = silver_records(spark, [silver_record(n, employ=label, age=n) for n, label in enumerate(labels)] * 5)
+    scored = predictors.EMPLOYMENT.score(predictors.EMPLOYMENT.train(cases, str(tmp_path)), cases)
+    assert_same_rows(scored.select("caseid", "prediction").distinct(), enumerate(answers))
+
+
+def test_an_outcome_that_never_occurs_gets_no_chance(spark, tmp_path):
+    cases = silver_records(spark, [silver_record(1, livarag=2), silver_record(2, "validation", livarag=1)])
+    scored = predictors.HOMELESSNESS.score(predictors.HOMELESSNESS.train(cases, str(tmp_path)), cases)
+    assert [row.probability for row in scored.collect()] == [0, 0]
+
+
+def test_no_model_is_made_without_labels(spark, tmp_path):
+    cases = silver_records(spark, [silver_record(1, employ="Full-time"), silver_record(2, "testing", employ="Jobless")])
+    cases.write.parquet(str(tmp_path / "silver_cases.parquet"))
+    with pytest.raises(predictors.NothingToLearn):
+        queries.employment_model(spark, str(tmp_path), str(tmp_path / "model"))
+    assert not (tmp_path / "model").exists()
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -176,11 +211,12 @@ def test_nonresponse_weights_equal_raking_row_by_row(spark, odd_data):
     assert_same_rows(queries.nonresponse_weights(spark, odd_data), _rake_row_by_row(rows, 20))
 
 
-def test_raking_too_many_cells_for_memory_gives_the_same_weights(spark, odd_data):
-    rows = duck(odd_data).execute("SELECT age, gender, livarag = 1 FROM silver_cases").fetchall()
-    cases = extracts.silver_cases(spark, odd_data)
-    weights = rake(cases, F.col("livarag") == 1, ["age", "gender"], sweeps=2, max_cells_in_memory=3)
-    assert_same_rows(weights, _rake_row_by_row(rows, 2))
+def test_importance_finds_a_signal_in_the_rarest_categories_and_in_null(spark):
+    housed = [silver_record(0, mh1=code, livarag=2) for code in [*range(70)] * 5 + [*range(70, 80)] * 2]
+    homeless = [silver_record(0, mh1=code, livarag=1) for code in (99, None)]
+    patients = [{**row, "split": split} for row in housed + homeless for split in ("training", "validation")]
+    best = factor_importance(silver_records(spark, patients), {"housed": outcomes.housed}, ["mh1"], trees=2).first()
+    assert (best.importance, best.validation_auc) == (1, 1)
 
 
 def test_importance_finds_a_planted_interaction(spark):
