@@ -1,8 +1,10 @@
 """Build, update and query a lake of case records. A failed job ends with its error and a non-zero status."""
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -13,13 +15,13 @@ from caselake.models import predictors
 from caselake.operators.cleaning import drop_empty_rows
 from caselake.operators.decoding import Codebook
 from caselake.operators.partitioning import DEFAULT_THRESHOLD
-from caselake.operators.sampling import DEFAULT_SPLIT, SplitRule
+from caselake.operators.sampling import SplitRule
 from caselake.operators.validation import require_no_nulls
 from caselake.plans import bronze, gold, inventory, maintenance, silver
 from caselake.plans.adhoc import run_sql_file
 from caselake.plans.build import build_lake
 from caselake.plans.lake import LAYERS, SILVER, Lake
-from caselake.records import RECORD_SCHEMA, REVISION_SCHEMA, SILVER_CASE_SCHEMA, SPLITS, STRATUM_COLUMNS
+from caselake.records import RECORD_SCHEMA, REVISION_SCHEMA, SILVER_CASE_SCHEMA, SPLITS
 from caselake.runtime import build_session, literal_table
 from caselake.sources.csv_files import load_schema, read_csv, read_csv_stream
 from caselake.sources.csv_lines import CsvLines, read_lines
@@ -40,18 +42,21 @@ PREDICTORS = {
 OPTIONS = {
     "--lake": dict(required=True, help="root folder of the lake"),
     "--input": dict(required=True, help="folder of input files"),
-    "--codebook": dict(required=True, help="labels, as a .json document or a Parquet table"),
+    "--codebook": dict(help="labels, as a .json document or a Parquet table; needed until silver is first built"),
     "--schema": dict(help="JSON document that declares the records, in place of the packaged one"),
-    "--silver-layout": dict(nargs="*", default=STRATUM_COLUMNS, metavar="COLUMN", help="silver's partition columns"),
-    "--train-fraction": dict(type=float, default=DEFAULT_SPLIT.train_fraction, help="share that is not testing"),
-    "--validation-fraction": dict(type=float, default=DEFAULT_SPLIT.validation_fraction, help="share of that share"),
-    "--seed": dict(type=int, default=DEFAULT_SPLIT.seed),
+    "--silver-schema": dict(help="JSON document that the silver tables must meet"),
+    "--decoded": dict(nargs="*", metavar="COLUMN", help="columns that silver holds as labels"),
+    "--strata": dict(nargs="+", metavar="COLUMN", help="columns by which the splits are compared"),
+    "--silver-layout": dict(nargs="*", metavar="COLUMN", help="silver's partition columns; default: the strata"),
+    "--train-fraction": dict(type=float, help="share that is not testing; default: 0.8"),
+    "--validation-fraction": dict(type=float, help="share of that share; default: 0.1"),
+    "--seed": dict(type=int),
     "--keep-together": dict(metavar="COLUMN", help="rows that share this column's value share a split"),
     "--read": dict(choices=("by-position", "by-header", "strict", "zip"), default="by-position"),
     "--all-or-nothing": dict(action="store_true", help="fail on any null instead of leaving its state year out"),
     "--datasets": dict(nargs="+", choices=gold.ALL_DATASETS, default=gold.ALL_DATASETS),
     "--splits": dict(nargs="+", choices=SPLITS, default=SPLITS),
-    "--years": dict(nargs="+", type=int, required=True, help="the years that are new in silver"),
+    **{f"--{split}": dict(required=True, help=f"Parquet table of the {split} rows") for split in SPLITS},
     "--file": dict(required=True, help="SQL statement that reads from 'table'"),
     "--layer": dict(required=True, choices=LAYERS),
     "--split": dict(choices=SPLITS, help="default: training"),
@@ -64,6 +69,8 @@ OPTIONS = {
     "--checkpoint": dict(required=True, help="folder in which the stream keeps its progress"),
     "--interval": dict(help="keep running with a batch this often, like '5 minutes'"),
     "--files-per-batch": dict(type=int),
+    "--state-partitions": dict(type=int, help="fixed at the first start; default: the session's shuffle partitions"),
+    "--set": dict(nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="an argument of the query"),
     "--data": dict(required=True, help="folder of Parquet extracts, or a lake's root"),
     "--output": dict(help="new folder to write the result to, instead of showing it"),
     "--show": dict(type=int, default=50, metavar="ROWS", help="rows of the result to show"),
@@ -71,7 +78,8 @@ OPTIONS = {
     "table": dict(choices=("current-cases", "daily-revisions", "service-counts")),
     "name": dict(choices=named_queries(), metavar="NAME"),
 }
-LAKE = ("--lake", "--schema", "--silver-layout")
+# Settings that are left out are those under which the lake's silver was last built.
+LAKE = ("--lake", "--schema", "--silver-schema", "--decoded", "--strata", "--silver-layout")
 SPLITTING = ("--codebook", "--train-fraction", "--validation-fraction", "--seed", "--keep-together")
 STREAM = ("--input", "--checkpoint", "--interval", "--files-per-batch")
 RESULT = ("--output", "--show")
@@ -87,20 +95,34 @@ def command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
+def _schema(spark: SparkSession, path: str | None) -> StructType | None:
+    if not path:
+        return None
+    declared = load_schema(spark, path)
+    return StructType([StructField(field.name.lower(), field.dataType, field.nullable) for field in declared])
+
+
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
-    declared = load_schema(spark, args.schema) if args.schema else RECORD_SCHEMA
-    schema = StructType([StructField(field.name.lower(), field.dataType, field.nullable) for field in declared])
-    return Lake(spark, args.lake, schema, args.silver_layout)
+    schemas = {"schema": _schema(spark, args.schema), "silver_schema": _schema(spark, args.silver_schema)}
+    columns = {"silver_layout": args.silver_layout, "decoded": args.decoded, "strata": args.strata}
+    return Lake.open(spark, args.lake, **schemas, **columns)
 
 
 def _codebook(spark: SparkSession, args: Namespace) -> Codebook:
+    if not args.codebook:
+        if stored := Lake(spark, args.lake).stored_codebook():
+            return stored
+        raise SystemExit("This lake has no codebook yet; name one with --codebook")
     if args.codebook.lower().endswith(".json"):
         return Codebook.from_json(files.read_text(spark, args.codebook))
     return Codebook.from_table(spark.read.parquet(args.codebook))
 
 
-def _rule(args: Namespace) -> SplitRule:
-    return SplitRule(args.train_fraction, args.validation_fraction, args.seed, args.keep_together)
+def _refining(spark: SparkSession, args: Namespace) -> dict:
+    """The ``codebook`` and the split ``rule`` of a job that makes silver rows."""
+    stored = asdict(Lake(spark, args.lake).stored_rule())
+    given = {name: value for name, value in vars(args).items() if name in stored and value is not None}
+    return {"codebook": _codebook(spark, args), "rule": SplitRule(**(stored | given))}
 
 
 def _with_answers(cases: DataFrame, args: Namespace) -> DataFrame:
@@ -115,7 +137,7 @@ def _with_answers(cases: DataFrame, args: Namespace) -> DataFrame:
 def _build(spark, args):
     """Build all layers from CSV files, or finish a build that stopped."""
     lake = _lake(spark, args)
-    build_lake(lake, args.input, _codebook(spark, args), _rule(args))
+    build_lake(lake, args.input, **_refining(spark, args))
     return inventory.table_sizes(lake)
 
 
@@ -149,7 +171,13 @@ def _admit(spark, args):
 @command("silver", *LAKE, *SPLITTING)
 def _silver(spark, args):
     """Build silver alone, from stored bronze."""
-    silver.build_silver(_lake(spark, args), _codebook(spark, args), _rule(args))
+    silver.build_silver(_lake(spark, args), **_refining(spark, args))
+
+
+@command("publish", "--training", "--testing", "--validation", *LAKE)
+def _publish(spark, args):
+    """Make three tables that are already split the silver layer, if all three meet its schema."""
+    silver.publish_splits(_lake(spark, args), **{split: spark.read.parquet(getattr(args, split)) for split in SPLITS})
 
 
 @command("gold", *LAKE, "--datasets", "--splits")
@@ -164,6 +192,20 @@ def _upsert(spark, args):
     maintenance.apply_revisions(_lake(spark, args).bronze(), spark.read.parquet(args.input))
 
 
+@command("revise", "--input", *LAKE, *SPLITTING)
+def _revise(spark, args):
+    """Carry a Parquet table of revisions through bronze, silver and gold."""
+    maintenance.revise_lake(_lake(spark, args), spark.read.parquet(args.input), **_refining(spark, args))
+
+
+@command("reconcile", *LAKE, "--codebook", *RESULT)
+def _reconcile(spark, args):
+    """Show per stratum which bronze records silver lacks or holds in excess, after the row totals."""
+    compared = silver.reconcile_silver(_lake(spark, args), _codebook(spark, args))
+    compared.totals.show()
+    return compared.strata
+
+
 @command("resubmit", "--input", *LAKE, *RESULT)
 def _resubmit(spark, args):
     """Load CSV files into bronze, replacing the state years that they cover."""
@@ -181,13 +223,13 @@ def _compact(spark, args):
 def _append(spark, args):
     """Add a release of CSV files to silver without moving any stored row."""
     lake = _lake(spark, args)
-    silver.append_release(lake, read_csv(spark, args.input, lake.bronze_schema), _codebook(spark, args), _rule(args))
+    silver.append_release(lake, read_csv(spark, args.input, lake.bronze_schema), **_refining(spark, args))
 
 
-@command("refresh", *LAKE, "--years", *RESULT)
+@command("refresh", *LAKE, *RESULT)
 def _refresh(spark, args):
-    """Bring gold up to date after new years reached silver."""
-    actions = gold.refresh_gold(_lake(spark, args), args.years)
+    """Bring gold up to date with silver, appending where that is enough."""
+    actions = gold.refresh_gold(_lake(spark, args))
     rows = [(*table, action) for table, action in actions.items()]
     return literal_table(spark, rows, "dataset string, split string, action string")
 
@@ -236,10 +278,10 @@ def _stream_silver(spark, args):
     """Add Parquet files of typed records, such as those of bronze, to silver as they arrive."""
     lake, settings = _lake(spark, args), StreamSettings(args.checkpoint, args.interval)
     arrivals = read_parquet_stream(spark, args.input, lake.bronze_schema, args.files_per_batch)
-    layers.refine_silver(lake, arrivals, _codebook(spark, args), settings, _rule(args)).awaitTermination()
+    layers.refine_silver(lake, arrivals, settings=settings, **_refining(spark, args)).awaitTermination()
 
 
-@command("track", "table", *STREAM, "--target")
+@command("track", "table", *STREAM, "--state-partitions", "--target")
 def _track(spark, args):
     """Keep a table current as Parquet files of revisions, or for service-counts of silver rows, arrive."""
     track, schema = {
@@ -248,13 +290,17 @@ def _track(spark, args):
         "service-counts": (services.track_service_counts, SILVER_CASE_SCHEMA),
     }[args.table]
     arrivals = read_parquet_stream(spark, args.input, schema, args.files_per_batch)
-    track(arrivals, args.target, StreamSettings(args.checkpoint, args.interval)).awaitTermination()
+    settings = StreamSettings(args.checkpoint, args.interval, args.state_partitions)
+    track(arrivals, args.target, settings).awaitTermination()
 
 
-@command("query", "name", "--data", *RESULT)
+@command("query", "name", "--data", "--set", *RESULT)
 def _query(spark, args):
     """Run a named check, report or model. 'query --help' lists them."""
-    return named_queries()[args.name](spark, args.data)
+    query, arguments = named_queries()[args.name], dict(args.set)
+    if not arguments.keys() <= (known := set(list(inspect.signature(query).parameters)[2:])):
+        raise SystemExit(f"{args.name} takes {', '.join(sorted(known)) or 'no arguments'}")
+    return query(spark, args.data, **arguments)
 
 
 def build_parser() -> ArgumentParser:

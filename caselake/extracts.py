@@ -1,7 +1,8 @@
 """A data folder, which is what the named queries read.
 
 It holds Parquet extracts, each under ``<name>.parquet``. A lake's root is a data folder too: its stored bronze
-and silver tables then stand in for the extracts ``case_records`` and ``silver_cases``.
+and silver tables then stand in for the extracts ``case_records`` and ``silver_cases``, and the codebook that silver
+was built with for ``codebook``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from caselake.operators.cleaning import clean
 from caselake.operators.decoding import Codebook
 from caselake.operators.validation import SchemaContract, read_contracts
 from caselake.plans.lake import BRONZE, SILVER, Lake
-from caselake.runtime import tune_for_wide_rows
+from caselake.runtime import materialize
 from caselake.sources.csv_lines import CsvLines
 
 
@@ -20,14 +21,13 @@ def _has_layer(spark: SparkSession, data_dir: str, layer: str) -> bool:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One extract. A named query may be handed any session, so this is also where that gets tuned."""
-    return tune_for_wide_rows(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def case_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records, which may hold empty and repeated rows."""
     if _has_layer(spark, data_dir, BRONZE):
-        return Lake(spark, data_dir).load(BRONZE)
+        return Lake.open(spark, data_dir).load(BRONZE)
     return load(spark, data_dir, "case_records")
 
 
@@ -37,10 +37,16 @@ def bronze_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return records if _has_layer(spark, data_dir, BRONZE) else clean(records)
 
 
+def stored_bronze_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`bronze_cases` for a job that reads them more than once."""
+    cases = bronze_cases(spark, data_dir)
+    return cases if _has_layer(spark, data_dir, BRONZE) else materialize(cases)
+
+
 def silver_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decoded records, with their ``split``."""
     if _has_layer(spark, data_dir, SILVER):
-        return Lake(spark, data_dir).load_all_splits(SILVER)
+        return Lake.open(spark, data_dir).load_all_splits(SILVER)
     return load(spark, data_dir, "silver_cases")
 
 
@@ -54,7 +60,7 @@ def csv_lines(spark: SparkSession, data_dir: str) -> CsvLines:
 
 
 def codebook(spark: SparkSession, data_dir: str) -> Codebook:
-    return Codebook.from_table(load(spark, data_dir, "codebook"))
+    return Lake(spark, data_dir).stored_codebook() or Codebook.from_table(load(spark, data_dir, "codebook"))
 
 
 def schema_contracts(spark: SparkSession, data_dir: str) -> dict[str, SchemaContract]:

@@ -1,5 +1,6 @@
 """Small-file access through the session's Hadoop file systems, so any path Spark can read works here."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -34,17 +35,28 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def first_visible_entry(spark: SparkSession, folder: str) -> str | None:
-    """The name of one file or folder that Spark would read under ``folder``, if there is any."""
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its file system, percent-encoded."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def visible_entries(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of the files and folders that Spark would read directly under ``folder``."""
     system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return None
-    entries = system.listStatusIterator(location)
-    while entries.hasNext():
+    entries = system.listStatusIterator(location) if system.exists(location) else None
+    while entries and entries.hasNext():
         name = entries.next().getPath().getName()
         if not name.startswith(("_", ".")):
-            return name
-    return None
+            yield name
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. It never replaces anything: a ``target`` that exists is an error."""
+    (system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise OSError(f"Cannot move {source} to {target}")
 
 
 def count_files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
@@ -53,12 +65,6 @@ def count_files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
-def partition_folder_name(spark: SparkSession, column: str, value: int | str | None) -> str:
-    """The name Spark gives the folder of a partition value, such as ``statefip=27``."""
-    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    return names.getPartitionPathString(column, None if value is None else str(value))
-
-
 class OwnFolder:
     """A uniquely named folder that this run makes, and therefore the only kind it may remove."""
 

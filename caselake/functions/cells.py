@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One cell and the comma after it. The quantifiers are possessive, so long remarks match in linear time.
-_CELL = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_QUOTED_CELL = r'"[^"]*+(?:""[^"]*+)*+"'
+_CELL = f"({_QUOTED_CELL}|[^,]*+),"
 _QUOTED = r'(?s)\A"(.*)"\z'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _PLAIN_NUMBER = r"\A *+[+-]?[0-9]++(?:\.[0-9]++)? *+\z"
@@ -20,12 +21,28 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line) == ""
 
 
+def is_white_space(line: Column) -> Column:
+    """True for a line that holds nothing but spaces, tabs and other control characters."""
+    return (F.ascii(line) <= ord(" ")) & ~line.rlike(r"[^\x00-\x20]")
+
+
 def split_cells(line: Column) -> Column:
     """The cells of a line as they are written, quotes included. Trailing empty cells count."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL))
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
+def first_cells(line: Column, count: int) -> Column:
+    """The line cut after ``count`` cells. A cell with stray quotes is quoted, so that no parser finds more."""
+
+    def sound(cell: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(cell.contains('"') & ~cell.rlike(rf"\A{_QUOTED_CELL}\z"), quoted).otherwise(cell)
+
+    with_quotes = F.array_join(F.transform(F.slice(split_cells(line), 1, count), sound), ",")
+    return F.when(line.contains('"'), with_quotes).otherwise(F.substring_index(line, ",", count))
+
+
 def unquote(cell: Column) -> Column:
     inner = F.replace(F.regexp_extract(cell, _QUOTED, 1), F.lit('""'), F.lit('"'))
     return F.when(cell.rlike(_QUOTED), inner).otherwise(cell)

@@ -1,6 +1,7 @@
 """Checks that the splits of a table, named in its ``split`` column, are alike and disjoint."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,21 +10,34 @@ from caselake.functions.statistics import percent_text, sum_where
 from caselake.operators.combining import overall, rows_of_keys
 from caselake.operators.profiling import value_counts
 from caselake.records import SPLITS, TESTING, TRAINING, VALIDATION
-from caselake.runtime import literal_table
+from caselake.runtime import literal_table, materialize
+
+SUBSET_SPLITS = {"train": TRAINING, "test": TESTING, "validation": VALIDATION}
+
+
+class Comparison(NamedTuple):
+    """A row per stratum, and one row of ``totals``. Both come from the same counts, so the rows are read once."""
+
+    strata: DataFrame
+    totals: DataFrame
 
 
 def _in(split: str) -> Column:
     return F.col("split") == split
 
 
-def _compare_subsets(
-    rows: DataFrame,
-    strata: Sequence[str],
-    subsets: Mapping[str, Column],
-    proportion: Callable[[Column, Column], Column],
+def _split_subsets() -> dict[str, Column]:
+    return {subset: _in(split) for subset, split in SUBSET_SPLITS.items()}
+
+
+def _count_subsets(rows: DataFrame, strata: Sequence[str], subsets: Mapping[str, Column]) -> DataFrame:
+    return rows.groupBy(*strata).agg(*(F.count_if(member).alias(name) for name, member in subsets.items()))
+
+
+def _with_proportions(
+    counts: DataFrame, strata: Sequence[str], subsets: Collection[str], proportion: Callable[[Column, Column], Column]
 ) -> DataFrame:
     """``<subset>_count`` and ``<subset>_proportion`` per stratum; null where a subset lacks the stratum."""
-    counts = rows.groupBy(*strata).agg(*(F.count_if(member).alias(name) for name, member in subsets.items()))
     totals = overall(counts, **{name: F.sum(name) for name in subsets})
     measures = []
     for name in subsets:
@@ -32,28 +46,54 @@ def _compare_subsets(
     return counts.select(*strata, *measures)
 
 
+def _totals(counts: DataFrame, whole: str, name: str) -> DataFrame:
+    """One row: the size of the whole, as ``<name>_rows``, and of each split."""
+    sums = {name: whole} | {split: subset for subset, split in SUBSET_SPLITS.items()}
+    return counts.agg(*(F.zeroifnull(F.sum(subset)).alias(f"{part}_rows") for part, subset in sums.items()))
+
+
 def stratum_shares(rows: DataFrame, strata: Sequence[str]) -> DataFrame:
     """Each stratum's ``row_count`` and ``row_proportion`` of the whole table, which needs no split."""
-    return _compare_subsets(rows, strata, {"row": F.lit(True)}, F.try_divide)
+    return _with_proportions(_count_subsets(rows, strata, {"row": F.lit(True)}), strata, ["row"], F.try_divide)
 
 
 def balance_between_splits(rows: DataFrame, strata: Sequence[str]) -> DataFrame:
     """Each stratum's count and percentage, as text, in training, testing and validation."""
-    subsets = {"train": _in(TRAINING), "test": _in(TESTING), "validation": _in(VALIDATION)}
-    return _compare_subsets(rows, strata, subsets, percent_text)
+    return _with_proportions(_count_subsets(rows, strata, _split_subsets()), strata, SUBSET_SPLITS, percent_text)
 
 
-def balance_against_source(rows: DataFrame, strata: Sequence[str]) -> DataFrame:
+def balance_against_source(rows: DataFrame, strata: Sequence[str]) -> Comparison:
     """Each stratum's count and share, from 0 to 1, in the whole table, in training and in testing."""
-    subsets = {"original": F.lit(True), "train": _in(TRAINING), "test": _in(TESTING)}
-    return _compare_subsets(rows, strata, subsets, F.try_divide)
+    counts = materialize(_count_subsets(rows, strata, {"original": F.lit(True), **_split_subsets()}))
+    shares = _with_proportions(counts, strata, ["original", "train", "test"], F.try_divide)
+    return Comparison(shares, _totals(counts, "original", "source"))
+
 
+def reconcile_splits(bronze: DataFrame, silver: DataFrame, strata: Sequence[str]) -> Comparison:
+    """Compare split rows with the rows that they should be a split of, which have the same columns but ``split``.
 
-def split_totals(rows: DataFrame) -> DataFrame:
-    """One row: the size of the whole table and of each split."""
-    return rows.agg(
-        F.count("*").alias("source_rows"), *(F.count_if(_in(split)).alias(f"{split}_rows") for split in SPLITS)
+    Besides counts and shares, each stratum gets ``missing_rows``, which only ``bronze`` has, and ``surplus_rows``,
+    which only ``silver`` has. Repeats count. One aggregation over both tables takes the place of any join.
+    """
+    subsets = {"bronze": F.isnull("split"), "silver": F.isnotnull("split"), **_split_subsets()}
+    records = _count_subsets(bronze.unionByName(silver, allowMissingColumns=True), bronze.columns, subsets)
+    lacking = F.col("bronze") - F.col("silver")
+    counts = materialize(
+        records.groupBy(*strata).agg(
+            *(F.nullif(F.sum(name), F.lit(0)).alias(name) for name in subsets),
+            F.sum(F.greatest(lacking, F.lit(0))).alias("missing_rows"),
+            F.sum(F.greatest(-lacking, F.lit(0))).alias("surplus_rows"),
+        )
+    )
+    sizes = overall(counts, **{name: F.sum(name) for name in subsets})
+    report = counts.select(
+        *strata,
+        *(F.col(name).alias(f"{name}_count") for name in subsets),
+        *((F.col(name) / sizes[name]).alias(f"{name}_proportion") for name in ("bronze", "train", "test")),
+        "missing_rows",
+        "surplus_rows",
     )
+    return Comparison(report, _totals(counts, "bronze", "bronze"))
 
 
 def balance_of_largest_strata(rows: DataFrame, strata: Sequence[str], top: int = 20) -> DataFrame:

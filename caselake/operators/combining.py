@@ -84,15 +84,17 @@ def except_keeping_repeats(rows: DataFrame, others: DataFrame) -> DataFrame:
 def possible_matches(stored: DataFrame, batch: DataFrame, clustered_by: Sequence[str]) -> DataFrame:
     """A part of ``stored`` that holds every row equal to one in ``batch``, so that the rest is not shuffled.
 
-    The batch's values in ``clustered_by`` prune folders and row groups. If the batch is small enough, its
-    row hashes are broadcast as a second filter. Either step is skipped beyond its limit, which only makes
-    the result larger. ``batch`` is read twice, so it should be cheap to read.
+    The batch's values in ``clustered_by`` prune folders and row groups, unless there are too many to list. Row
+    hashes are the second filter. A small batch broadcasts its own. For a larger one only hashes are shuffled, to
+    find those that both sides have. ``batch`` is read twice, so it should be cheap to read.
     """
     groups = collect_if_small(batch.groupBy(*clustered_by).agg(F.count("*").alias("_rows")), MAX_PRUNING_GROUPS)
-    if groups is None:
-        return stored
-    near = stored.where(reduce(and_, (one_of(name, {group[name] for group in groups}) for name in clustered_by)))
-    if sum(group["_rows"] for group in groups) > MAX_BROADCAST_HASHES:
-        return near
+    if groups is not None:
+        stored = stored.where(reduce(and_, (one_of(name, {group[name] for group in groups}) for name in clustered_by)))
     fingerprint = row_hash(batch.columns)
-    return near.join(F.broadcast(batch.select(fingerprint.alias("_hash"))), fingerprint == F.col("_hash"), "semi")
+    hashes = batch.select(fingerprint.alias("_hash"))
+    if groups is not None and sum(group["_rows"] for group in groups) <= MAX_BROADCAST_HASHES:
+        hashes = F.broadcast(hashes)
+    else:
+        hashes = materialize(hashes.distinct().intersect(stored.select(fingerprint).distinct()))
+    return stored.join(hashes, fingerprint == F.col("_hash"), "semi")

@@ -1,6 +1,5 @@
 """Named queries that apply one operator to the extracts of a data folder."""
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,8 @@ from caselake.operators.scaling import normalize, standardize
 from caselake.operators.sketches import frequent_combinations
 from caselake.operators.validation import compare_schemas, nullability_violations
 from caselake.records import DELIVERY_COLUMNS, HEALTH_DAY_COLUMNS, RECORD_COLUMNS, STRATUM_COLUMNS, TRAINING
-
-logger = logging.getLogger(__name__)
+from caselake.runtime import new_folder
+from caselake.sources.table import store
 
 SILVER_LAYOUTS = {
     "state": ("statefip",),
@@ -131,11 +130,11 @@ def largest_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance.balance_of_largest_strata(extracts.silver_cases(spark, data_dir), STRATUM_COLUMNS)
 
 
-def source_vs_split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that training and testing keep each stratum's share of the source, and log the row totals."""
-    cases = extracts.silver_cases(spark, data_dir)
-    logger.info("Row totals: %s", balance.split_totals(cases).first().asDict())
-    return balance.balance_against_source(cases, STRATUM_COLUMNS)
+def source_vs_split_balance(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Check that training and testing keep each stratum's share of the source, and store the row totals."""
+    compared = balance.balance_against_source(extracts.silver_cases(spark, data_dir), STRATUM_COLUMNS)
+    store(compared.totals, target or new_folder(spark, "totals"), partition_by=())
+    return compared.strata
 
 
 def split_balance_by_column(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,12 @@ class SchemaContract:
         }
         return cls(types, tuple(field.name for field in schema if not field.nullable))
 
+    def schema(self) -> StructType:
+        fields = [
+            {"name": name, "type": kind, "nullable": name not in self.required} for name, kind in self.types.items()
+        ]
+        return StructType.fromJson({"fields": fields})
+
     def differences(self, schema: StructType) -> list[Difference]:
         """All missing, then extra, then retyped columns. Letter case matters; order and nullability do not."""
         actual = SchemaContract.of(schema).types

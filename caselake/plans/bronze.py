@@ -54,8 +54,8 @@ def admit_complete_deliveries(lake: Lake, records: DataFrame) -> DataFrame:
 
     Returns the verdict on every delivery, which is also stored under ``admissions/`` in the lake.
     """
-    judged = null_verdicts(clean(lake.bronze().check(records)), DELIVERY_COLUMNS)
-    verdicts = store(judged, f"{lake.root}/admissions", partition_by=()).read()
-    passed = verdicts.where("passed").select(*DELIVERY_COLUMNS)
-    store_bronze(lake, join_null_safe(records, passed, DELIVERY_COLUMNS, "semi"))
+    with temporary_table(clean(lake.bronze().check(records))) as cleaned:
+        verdicts = store(null_verdicts(cleaned, DELIVERY_COLUMNS), f"{lake.root}/admissions", partition_by=()).read()
+        passed = verdicts.where("passed").select(*DELIVERY_COLUMNS)
+        lake.bronze().overwrite(join_null_safe(cleaned, passed, DELIVERY_COLUMNS, "semi"))
     return verdicts

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from caselake.operators.decoding import Codebook
 from caselake.operators.sampling import DEFAULT_SPLIT, SplitRule
 from caselake.plans.bronze import build_bronze
-from caselake.plans.gold import build_gold
+from caselake.plans.gold import refresh_gold
 from caselake.plans.lake import Lake
 from caselake.plans.silver import build_silver
 from caselake.sources.csv_files import list_files
@@ -28,8 +28,8 @@ def build_lake(lake: Lake, input_folder: str, codebook: Codebook, rule: SplitRul
     fingerprints = F.xxhash64("file", "length", "modified")
     inputs = list_files(lake.spark, input_folder).agg(F.count("*"), F.bit_xor(fingerprints)).first()
     raw = _stamp(__version__, *inputs, lake.bronze_schema.json())
-    refined = _stamp(raw, codebook.to_json(), rule, lake.silver_layout)
+    refined = _stamp(raw, codebook.to_json(), rule, lake.decoded, lake.silver_schema.json(), lake.silver_layout)
 
     build_bronze(lake, input_folder, stamp=raw)
     build_silver(lake, codebook, rule, stamp=refined)
-    build_gold(lake, stamp=refined)
+    refresh_gold(lake)

@@ -14,8 +14,8 @@ DIAGNOSIS = "mental_health_diagnosis"
 SERVICES = "service_utilization"
 OUTCOMES = "outcome_and_label"
 
-FEMALE = "Female"
-NOT_A_VETERAN = 2
+# The label and the code that the demographics encode as 0. Which applies depends on whether silver decodes the column.
+ZEROS = {"gender": ("Female", 2), "veteran": ("No", 2)}
 
 # The disorder flags that gold carries, in its column order. The substance flag is not among them.
 GOLD_FLAGS = """
@@ -37,9 +37,9 @@ class GoldDataset:
 
 
 def _encode_gender_and_veteran(split: DataFrame) -> DataFrame:
-    return split.withColumns(
-        {"gender": binary_encode("gender", [FEMALE]), "veteran": binary_encode("veteran", [NOT_A_VETERAN])}
-    )
+    types = dict(split.dtypes)
+    zeros = {name: label if types[name] == "string" else code for name, (label, code) in ZEROS.items()}
+    return split.withColumns({name: binary_encode(name, [zero]) for name, zero in zeros.items()})
 
 
 def _total_services(split: DataFrame) -> DataFrame:

@@ -160,12 +160,8 @@ SELECT year, statefip, 'SPHSERVICE' AS sph_service_type, count(sphservice) AS sp
 FROM silver_cases WHERE split = 'training' GROUP BY year, statefip
 """
 
-ADHOC_LAYER_SQL = f"""
-SELECT layer, statefip, count(*) AS row_count, count(DISTINCT caseid) AS case_count,
+ADHOC_LAYER_SQL = """
+SELECT statefip, count(*) AS row_count, count(DISTINCT caseid) AS case_count,
     avg((age <= 3)::INT) FILTER (age BETWEEN 1 AND 14) AS minor_share
-FROM (
-    SELECT 'bronze' AS layer, statefip, caseid, age FROM {BRONZE}
-    UNION ALL
-    SELECT unnest(['silver', 'gold']), statefip, caseid, age FROM silver_cases WHERE split = 'training'
-) GROUP BY layer, statefip
+FROM silver_cases WHERE split = 'training' GROUP BY statefip
 """

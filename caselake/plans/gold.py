@@ -1,92 +1,99 @@
 """Building the gold feature tables from silver, keeping them current, and reading them side by side."""
 
-from collections.abc import Collection, Mapping, Sequence
+import json
+import re
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
 from functools import reduce
 from itertools import product
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caselake.functions.rows import one_of
 from caselake.plans.datasets import GOLD_DATASETS, OUTCOMES
 from caselake.plans.lake import GOLD, Lake
 from caselake.records import SPLITS
 from caselake.runtime import cached, run_concurrently
+from caselake.version import __version__
 
 ALL_DATASETS = tuple(GOLD_DATASETS)
 
+# What differs between the names of the files of one write. The rest of a name is that write's unique id.
+_TASK_AND_COUNTER = r"^part-\d+-|[.-]c\d{3,}\..*$"
+
 
 def store_gold(
     lake: Lake, silver: Mapping[str, DataFrame], datasets: Sequence[str] = ALL_DATASETS, stamp: str | None = None
 ) -> None:
-    """Overwrite the datasets of each split in ``silver``, except tables already built under ``stamp``."""
+    """Overwrite the datasets of each split in ``silver``."""
     tables = {(dataset, split): lake.gold(dataset, split) for dataset, split in product(datasets, silver)}
 
     def write(name: tuple[str, str]) -> None:
         dataset, split = name
-        if not tables[name].is_built_from(stamp):
-            tables[name].overwrite(GOLD_DATASETS[dataset].build(silver[split]), stamp)
+        tables[name].overwrite(GOLD_DATASETS[dataset].build(silver[split]), stamp)
 
     run_concurrently(lake.spark, write, tables)
 
 
-def build_gold(
-    lake: Lake, datasets: Sequence[str] = ALL_DATASETS, splits: Sequence[str] = SPLITS, stamp: str | None = None
-) -> None:
-    """Overwrite the chosen gold tables from the stored silver splits. Other tables are not touched."""
-    due = {split for dataset, split in product(datasets, splits) if not lake.gold(dataset, split).is_built_from(stamp)}
+class _SilverSplit:
+    """A stored split and the files it consists of, as their number per write. A write's files can go, but no
+    later one joins them, so these counts tell exactly whether files were added or removed."""
 
-    def build_split(split: str) -> None:
-        table = lake.silver(split)
-        rows = table.read()
+    def __init__(self, lake: Lake, split: str):
+        self.lake, self.split = lake, split
+        lake.silver(split).finish_pending()
+        self.rows = lake.silver(split).read()
+        self.files = Counter(re.sub(_TASK_AND_COUNTER, "", uri.rpartition("/")[2]) for uri in self.rows.inputFiles())
+        self.stamp = json.dumps({"version": __version__, "files": self.files}, sort_keys=True)
+
+    def build(self, datasets: Sequence[str]) -> None:
         # Each dataset scans just its own columns, which beats a cache unless opening files is the main cost.
-        keep = cached if len(datasets) > 1 and table.is_fragmented() else nullcontext
-        with keep(rows):
-            store_gold(lake, {split: rows}, datasets, stamp)
+        keep = cached if len(datasets) > 1 and self.lake.silver(self.split).is_fragmented() else nullcontext
+        with keep(self.rows):
+            store_gold(self.lake, {self.split: self.rows}, datasets, self.stamp)
+
+    def catch_up(self, dataset: str) -> str:
+        """Append to a gold table if that is all it needs, and say where it stands."""
+        table = self.lake.gold(dataset, self.split)
+        if (stamp := table.stamp() or "") == self.stamp:
+            return "current"
+        built = json.loads(stamp) if stamp.startswith("{") else {}
+        if built.get("version") != __version__ or not built["files"].items() <= self.files.items():
+            return "rewritten"
+        is_new = ~F.regexp_replace("_metadata.file_name", _TASK_AND_COUNTER, "").isin(list(built["files"]))
+        if dataset == OUTCOMES:
+            old, new = table.read().select("age"), self.rows.where(is_new).select("age")
+            if len({ages.agg(F.min("age"), F.max("age")).first() for ages in (old, old.union(new))}) > 1:
+                return "rewritten"
+        table.append(GOLD_DATASETS[dataset].build(self.rows, only=is_new), self.stamp)
+        return "appended"
+
 
-    run_concurrently(lake.spark, build_split, due)
+def build_gold(lake: Lake, datasets: Sequence[str] = ALL_DATASETS, splits: Sequence[str] = SPLITS) -> None:
+    """Overwrite the chosen gold tables from the stored silver splits. Other tables are not touched."""
+    silver = run_concurrently(lake.spark, lambda split: _SilverSplit(lake, split), set(splits))
+    run_concurrently(lake.spark, lambda split: split.build(datasets), silver)
 
 
-def refresh_gold(lake: Lake, new_years: Collection[int | None]) -> dict[tuple[str, str], str]:
-    """Bring gold up to date after ``new_years`` reached silver; returns what was done to each table.
+def refresh_gold(lake: Lake) -> dict[tuple[str, str], str]:
+    """Bring gold up to date with whatever happened to silver; returns what was done to each table.
 
-    A table's row count tells where it stands, so the refresh can be repeated or resumed at any point:
+    A gold table records which silver files it has taken in, so the refresh can be repeated or resumed at any point:
 
-    - 'current': it has as many rows as its split, and is left alone;
-    - 'appended': it lacked just the new years, which were added;
-    - 'rewritten': the new years moved the age bounds it is scaled by, or an earlier write broke off.
+    - 'current': its split still consists of these files, and it is left alone;
+    - 'appended': its split has only gained files, whose rows were added;
+    - 'rewritten': a file is gone, the new rows moved the age bounds it is scaled by, or an earlier write broke off.
     """
-    is_new = one_of("year", new_years)
-    old_age = F.when(~is_new, F.col("age"))
-
-    def refresh_split(split: str) -> list[str]:
-        silver = lake.silver(split).read()
-        all_rows, old_rows, same_bounds = silver.agg(
-            F.count("*"),
-            F.count_if(~is_new),
-            F.min("age").eqNullSafe(F.min(old_age)) & F.max("age").eqNullSafe(F.max(old_age)),
-        ).first()
-
-        def refresh_table(dataset: str) -> str:
-            table = lake.gold(dataset, split)
-            stored_rows = table.read().count() if table.is_complete() else None
-            if stored_rows == all_rows:
-                return "current"
-            if stored_rows == old_rows and (same_bounds or dataset != OUTCOMES):
-                table.append(GOLD_DATASETS[dataset].build(silver, only=is_new))
-                return "appended"
-            table.overwrite(GOLD_DATASETS[dataset].build(silver))
-            return "rewritten"
 
-        return run_concurrently(lake.spark, refresh_table, ALL_DATASETS)
+    def refresh_split(split: str) -> dict[tuple[str, str], str]:
+        silver = _SilverSplit(lake, split)
+        actions = dict(zip(ALL_DATASETS, run_concurrently(lake.spark, silver.catch_up, ALL_DATASETS), strict=True))
+        silver.build([dataset for dataset, action in actions.items() if action == "rewritten"])
+        return {(dataset, split): action for dataset, action in actions.items()}
 
-    actions = run_concurrently(lake.spark, refresh_split, SPLITS)
-    return {
-        (dataset, split): action
-        for split, done in zip(SPLITS, actions, strict=True)
-        for dataset, action in zip(ALL_DATASETS, done, strict=True)
-    }
+    return reduce(or_, run_concurrently(lake.spark, refresh_split, SPLITS))
 
 
 def case_view(lake: Lake) -> DataFrame:

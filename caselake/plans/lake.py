@@ -1,19 +1,26 @@
 """The sixteen tables of a lake: ``bronze/``, ``silver/<split>/`` and ``gold/<dataset>/<split>/``."""
 
+import json
 from collections.abc import Collection, Sequence
+from dataclasses import asdict
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caselake import files
 from caselake.operators.combining import union_all
+from caselake.operators.decoding import Codebook
+from caselake.operators.sampling import SplitRule
 from caselake.plans.datasets import GOLD_DATASETS
-from caselake.records import RECORD_SCHEMA, SPLITS, STRATUM_COLUMNS, TRAINING
+from caselake.records import DELIVERY_COLUMNS, RECORD_SCHEMA, SPLITS, STRATUM_COLUMNS, TRAINING
 from caselake.runtime import literal_table, new_folder, run_concurrently
 from caselake.schemas import with_text_columns
 from caselake.sources.table import Table
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
+SETTINGS_FILE = "_settings.json"
 
 
 class UnknownTable(ValueError):
@@ -26,9 +33,16 @@ def _require(kind: str, name: str | None, known: Collection[str]) -> str:
     return name
 
 
+def _stored_settings(spark: SparkSession, root: str) -> dict:
+    path = f"{root}/{SETTINGS_FILE}"
+    return json.loads(files.read_text(spark, path) or "{}") if files.exists(spark, path) else {}
+
+
 class Lake:
     """Where each table lies, what schema it must have and how it is partitioned.
 
+    Silver holds labels in the ``decoded`` columns, and ``strata`` are the columns by which its splits are compared.
+    ``silver_schema`` declares its tables; without one they are declared as bronze with text in the decoded columns.
     ``silver_layout`` defaults to one folder per stratum. That makes thousands of folders, which pays off
     for a large lake; a small one, or one that is appended to often, is better served by fewer columns.
     """
@@ -38,21 +52,52 @@ class Lake:
         spark: SparkSession,
         root: str,
         schema: StructType = RECORD_SCHEMA,
-        silver_layout: Sequence[str] = STRATUM_COLUMNS,
+        silver_layout: Sequence[str] | None = None,
+        decoded: Sequence[str] = STRATUM_COLUMNS,
+        strata: Sequence[str] = STRATUM_COLUMNS,
+        silver_schema: StructType | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.bronze_schema = schema
-        self.silver_schema = with_text_columns(schema, STRATUM_COLUMNS)
-        self.silver_layout = tuple(silver_layout)
+        self.decoded, self.strata = tuple(decoded), tuple(strata)
+        self.silver_schema = with_text_columns(schema, decoded) if silver_schema is None else silver_schema
+        self.silver_layout = self.strata if silver_layout is None else tuple(silver_layout)
+        self._choices = {"silver_layout": silver_layout, "decoded": decoded, "strata": strata}
+        self._declared = {"schema": schema, "silver_schema": silver_schema}
         self._gold_schemas: dict[str, StructType] = {}
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, **changes) -> Self:
+        """The lake with the settings under which its silver was last built, but for ``changes`` that are not None."""
+        stored = _stored_settings(spark, root)
+        schemas = {name: StructType.fromJson(schema) for name, schema in stored.get("schemas", {}).items()}
+        given = {name: value for name, value in changes.items() if value is not None}
+        return cls(spark, root, **(stored.get("choices", {}) | schemas | given))
+
+    def save_settings(self, codebook: Codebook | None = None, rule: SplitRule | None = None) -> None:
+        """Record how silver is built, so that later jobs need only the lake's root."""
+        settings = {
+            "choices": self._choices,
+            "schemas": {name: schema.jsonValue() for name, schema in self._declared.items() if schema},
+            "codebook": codebook and codebook.to_json(),
+            "rule": asdict(rule) if rule else {},
+        }
+        files.write_text(self.spark, f"{self.root}/{SETTINGS_FILE}", json.dumps(settings))
+
+    def stored_codebook(self) -> Codebook | None:
+        document = _stored_settings(self.spark, self.root).get("codebook")
+        return Codebook.from_json(document) if document else None
+
+    def stored_rule(self) -> SplitRule:
+        return SplitRule(**_stored_settings(self.spark, self.root).get("rule", {}))
+
     def bronze(self) -> Table:
-        return Table(self.spark, f"{self.root}/{BRONZE}", self.bronze_schema, ("statefip",))
+        return Table(self.spark, f"{self.root}/{BRONZE}", self.bronze_schema, ("statefip",), ("year", "caseid"))
 
     def silver(self, split: str) -> Table:
         path = f"{self.root}/{SILVER}/{_require('split', split, SPLITS)}"
-        return Table(self.spark, path, self.silver_schema, self.silver_layout)
+        return Table(self.spark, path, self.silver_schema, self.silver_layout, DELIVERY_COLUMNS)
 
     def gold(self, dataset: str, split: str) -> Table:
         definition = GOLD_DATASETS[_require("dataset", dataset, GOLD_DATASETS)]
@@ -61,12 +106,15 @@ class Lake:
         path = f"{self.root}/{GOLD}/{dataset}/{_require('split', split, SPLITS)}"
         return Table(self.spark, path, self._gold_schemas[dataset], definition.partition_by)
 
-    def load(self, layer: str, split: str | None = None, dataset: str | None = None) -> DataFrame:
-        """Any stored table by name. The split defaults to training; gold needs a dataset."""
+    def table(self, layer: str, split: str | None = None, dataset: str | None = None) -> Table:
+        """Any table by name. The split defaults to training; gold needs a dataset."""
         if _require("layer", layer, LAYERS) == BRONZE:
-            return self.bronze().read()
+            return self.bronze()
         split = split or TRAINING
-        return (self.silver(split) if layer == SILVER else self.gold(dataset, split)).read()
+        return self.silver(split) if layer == SILVER else self.gold(dataset, split)
+
+    def load(self, layer: str, split: str | None = None, dataset: str | None = None) -> DataFrame:
+        return self.table(layer, split, dataset).read()
 
     def load_all_splits(self, layer: str = SILVER, dataset: str | None = None) -> DataFrame:
         """The three tables of silver, or of one gold dataset, as one with a ``split`` column."""

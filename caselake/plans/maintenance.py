@@ -1,4 +1,4 @@
-"""Changing the stored bronze table. Each job rewrites only the states it affects, and a stop loses no rows."""
+"""Changing stored tables. Each job rewrites only the files it affects, and a stop loses no rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 from caselake.functions.rows import row_hash
 from caselake.operators.cleaning import clean
 from caselake.operators.combining import join_null_safe
+from caselake.operators.decoding import Codebook
 from caselake.operators.revisions import latest_changes, version_history
-from caselake.records import DELIVERY_COLUMNS, RECORD_COLUMNS
-from caselake.runtime import literal_table, materialize, temporary_table
-from caselake.sources.table import Table
+from caselake.operators.sampling import DEFAULT_SPLIT, SplitRule
+from caselake.plans.gold import refresh_gold
+from caselake.plans.lake import Lake
+from caselake.plans.silver import refine, rows_of_split
+from caselake.records import DELIVERY_COLUMNS, RECORD_COLUMNS, SPLITS
+from caselake.runtime import materialize, run_concurrently, temporary_table
+from caselake.sources.table import FILE, Table
 
 # The order in which a case's revisions take effect. When they arrived does not matter.
 REVISION_ORDER = ("changed_at", "revision_id")
@@ -33,17 +38,53 @@ def surviving_cases(table: Table, latest: DataFrame) -> DataFrame:
 
 
 def merge_cases(table: Table, latest: DataFrame) -> None:
-    """Make each row of ``latest`` the only row of its case in the table, or remove the case if withdrawn."""
-    with temporary_table(latest, table.spark) as changes:
-        table.replace_matching(changes.select("caseid"), surviving_cases(table, changes))
+    """Make each of the stored rows ``latest`` the only row of its case, or remove the case if it is withdrawn."""
+    table.replace_matching(latest.select("caseid"), surviving_cases(table, latest))
 
 
 def apply_revisions(table: Table, revisions: DataFrame) -> None:
-    """Merge corrections, late cases and withdrawals. Only a case's latest revision counts.
+    """Merge corrections, late cases and withdrawals. Only a case's latest revision counts, across runs too.
 
-    The table does not remember which revision a row came from, so pass all revisions of a case together.
+    The revisions that took effect are logged inside the table's folder, until the table is next overwritten. They
+    are logged after the merge, so a run that stopped has to be repeated.
     """
-    merge_cases(table, latest_revisions(revisions))
+    latest, order = latest_revisions(revisions), F.struct(*REVISION_ORDER)
+    log = Table(table.spark, f"{table.path}/_applied/revisions", latest.select("caseid", *REVISION_ORDER).schema)
+    if log.is_complete():
+        applied = log.read().groupBy("caseid").agg(F.max(order).alias("_applied"))
+        latest = latest.join(applied, "caseid", "left").where(F.isnull("_applied") | (order > F.col("_applied")))
+    with temporary_table(latest.drop("_applied"), table.spark) as newer:
+        merge_cases(table, newer)
+        if not newer.isEmpty():
+            log.append(newer.select(*log.schema.names))
+
+
+def revise_lake(lake: Lake, revisions: DataFrame, codebook: Codebook, rule: SplitRule = DEFAULT_SPLIT) -> None:
+    """Carry revisions through bronze, silver and gold. Silver must be partitioned.
+
+    A revised case stays in a split that held it, and a new one is split by ``rule``. Silver takes the revised
+    cases from bronze and rewrites only those that differ, so repeating the job finishes a stopped run and
+    otherwise changes nothing.
+    """
+    for split in SPLITS:
+        lake.silver(split).check(refine(lake.bronze().read(), codebook, rule, lake.decoded).drop("split"))
+    apply_revisions(lake.bronze(), revisions)
+
+    revised = materialize(revisions.select("caseid").dropna().distinct())
+    held = materialize(lake.load_all_splits().join(revised, "caseid", "semi"))
+    homes = held.groupBy("caseid").agg(F.min("split").alias("_home"))
+    due = refine(lake.bronze().read().join(revised, "caseid", "semi"), codebook, rule, lake.decoded)
+    due = materialize(due.join(homes, "caseid", "left").withColumn("split", F.coalesce("_home", "split")).drop("_home"))
+    signed = due.withColumn("_sign", F.lit(1)).unionByName(held.withColumn("_sign", F.lit(-1)))
+    differing = signed.groupBy(*due.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0")
+    outdated = materialize(differing.select("caseid", "split").distinct())
+
+    def update(split: str) -> None:
+        cases = rows_of_split(outdated, split)
+        lake.silver(split).replace_matching(cases, rows_of_split(due, split).join(cases, "caseid", "semi"))
+
+    run_concurrently(lake.spark, update, SPLITS)
+    refresh_gold(lake)
 
 
 def replace_deliveries(table: Table, records: DataFrame) -> DataFrame:
@@ -65,24 +106,23 @@ def file_statistics(table: Table) -> DataFrame:
     )
 
 
-def compact(table: Table, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> set:
-    """Rewrite the partitions whose files are too large or on average under half full, and return them.
+def compact(table: Table, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> int:
+    """Rewrite the partitions whose files are too large or on average under half full, and count them.
 
     A partition that needs k files is dealt to k tasks by row hash, so a large state is written in parallel.
     However uneven the deal, that gives at most 2k - 1 files, which are again half full on average.
     """
-    table.finish_pending()
     (name,) = table.partition_by
     full_files = F.col("row_count") / max_rows_per_file
     untidy = (F.col("file_count") > F.ceil(2 * full_files)) | (F.col("largest_file") > max_rows_per_file)
-    needs = file_statistics(table).where(untidy).select(name, F.ceil(full_files).alias("_files"))
-    files_needed = dict(needs.collect())
+    stored_files = table.read_with_files().select(name, FILE).distinct()
+    files_needed = file_statistics(table).where(untidy).select(name, F.ceil(full_files).alias("_files"))
+    with temporary_table(files_needed) as needs:
+        partitions, tasks = needs.agg(F.count("*"), F.sum("_files")).first()
 
-    def deal(rows: DataFrame) -> DataFrame:
-        per_partition = F.broadcast(literal_table(table.spark, files_needed.items(), needs.schema))
-        file_no = F.pmod(row_hash(rows.columns), "_files")
-        sized = join_null_safe(rows, per_partition, [name])
-        return sized.repartition(sum(files_needed.values()), name, file_no).drop("_files")
+        def deal(rows: DataFrame) -> DataFrame:
+            file_no = F.pmod(row_hash(rows.columns), "_files")
+            return join_null_safe(rows, needs, [name]).repartition(tasks, name, file_no).drop("_files")
 
-    table.rewrite_partitions(files_needed, lambda stored: stored, deal, max_rows_per_file)
-    return set(files_needed)
+        table.rewrite_files(join_null_safe(stored_files, needs, [name]), lambda rows: rows, deal, max_rows_per_file)
+    return partitions

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake import extracts, files
-from caselake.operators.combining import union_all
 from caselake.operators.validation import SchemaContract, SchemaMismatch
 from caselake.plans import inventory
 from caselake.plans.adhoc import packaged_statement, run_sql
@@ -16,10 +15,12 @@ from caselake.plans.datasets import DEMOGRAPHICS, DIAGNOSIS, GOLD_DATASETS, OUTC
 from caselake.plans.gold import build_gold, case_view, store_gold
 from caselake.plans.inventory import TableName
 from caselake.plans.lake import BRONZE, GOLD, SILVER, Lake, flat_lake
-from caselake.plans.maintenance import apply_revisions, case_versions, replace_deliveries
-from caselake.plans.silver import append_release, build_silver, rows_of_split, store_silver
-from caselake.records import DELIVERY_COLUMNS, RECORD_SCHEMA, SPLITS, TESTING, TRAINING, VALIDATION
+from caselake.plans.maintenance import apply_revisions, case_versions, replace_deliveries, revise_lake
+from caselake.plans.silver import append_release, build_silver, reconcile_silver, rows_of_split, store_silver
+from caselake.records import DELIVERY_COLUMNS, RECORD_SCHEMA, SPLITS, STRATUM_COLUMNS, TESTING, TRAINING, VALIDATION
 from caselake.runtime import literal_table, materialize, new_folder, run_concurrently
+from caselake.schemas import packaged_schema
+from caselake.sources.csv_files import load_schema
 from caselake.sources.table import Table, store
 
 
@@ -38,11 +39,25 @@ def _with_silver(lake: Lake, data_dir: str) -> Lake:
     return lake
 
 
-def _with_training(lake: Lake, data_dir: str) -> Lake:
-    lake.silver(TRAINING).overwrite(rows_of_split(extracts.silver_cases(lake.spark, data_dir), TRAINING))
+def _with_table(lake: Lake, data_dir: str, name: TableName) -> Lake:
+    """Store only the named table."""
+    table = lake.table(*name)
+    if name.layer == BRONZE:
+        return _with_bronze(lake, data_dir)
+    rows = rows_of_split(extracts.silver_cases(lake.spark, data_dir), name.split or TRAINING)
+    table.overwrite(GOLD_DATASETS[name.dataset].build(rows) if name.layer == GOLD else rows)
     return lake
 
 
+def _with_silver_from_bronze(lake: Lake, data_dir: str) -> Lake:
+    build_silver(_with_bronze(lake, data_dir), extracts.codebook(lake.spark, data_dir))
+    return lake
+
+
+def _stored_dataset(lake: Lake, dataset: str) -> DataFrame:
+    return lake.load_all_splits(GOLD, dataset).select("split", *GOLD_DATASETS[dataset].columns)
+
+
 def csv_strict_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Ingest the CSV lines strictly, and list the lines set aside with the reason for each."""
     target = target or new_folder(spark, "strict")
@@ -100,11 +115,36 @@ def case_history(spark: SparkSession, data_dir: str, target: str | None = None)
 
 def silver_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Decode and split stored bronze into the three silver tables, and return their rows."""
-    lake = _with_bronze(Lake(spark, target or new_folder(spark, "lake")), data_dir)
-    build_silver(lake, extracts.codebook(spark, data_dir))
+    lake = _with_silver_from_bronze(Lake(spark, target or new_folder(spark, "lake")), data_dir)
     return lake.load_all_splits(SILVER)
 
 
+def lake_build_configured(
+    spark: SparkSession, data_dir: str, target: str | None = None, silver_schema: str | None = None
+) -> DataFrame:
+    """Build silver by region and education with seven columns decoded, then gold; return the demographics."""
+    declared = load_schema(spark, silver_schema) if silver_schema else packaged_schema("regional_silver_schema")
+    root, decoded = target or new_folder(spark, "lake"), (*STRATUM_COLUMNS, "educ", "veteran")
+    lake = Lake(spark, root, decoded=decoded, strata=("region", "educ"), silver_schema=declared)
+    build_gold(_with_silver_from_bronze(lake, data_dir))
+    return _stored_dataset(lake, DEMOGRAPHICS)
+
+
+def lake_apply_revisions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build the lake, carry the revisions through all its tables, and return the outcomes and labels."""
+    lake = _with_silver_from_bronze(Lake(spark, target or new_folder(spark, "lake")), data_dir)
+    build_gold(lake)
+    revise_lake(lake, extracts.load(spark, data_dir, "case_revisions"), extracts.codebook(spark, data_dir))
+    return _stored_dataset(lake, OUTCOMES)
+
+
+def bronze_silver_reconciliation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build silver, merge the revisions into bronze alone, and show per stratum how far silver is now behind."""
+    lake = _with_silver_from_bronze(Lake(spark, target or new_folder(spark, "lake")), data_dir)
+    apply_revisions(lake.bronze(), extracts.load(spark, data_dir, "case_revisions"))
+    return reconcile_silver(lake, extracts.codebook(spark, data_dir)).strata
+
+
 def silver_append_release(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add the new releases to stored silver, and count what each year and split gained."""
     lake = _with_silver(flat_lake(spark, target), data_dir)
@@ -123,7 +163,7 @@ def gold_build(spark: SparkSession, data_dir: str, target: str | None = None) ->
 def _gold_dataset(spark: SparkSession, data_dir: str, target: str | None, dataset: str) -> DataFrame:
     lake = flat_lake(spark, target)
     store_gold(lake, _silver_splits(spark, data_dir), [dataset])
-    return lake.load_all_splits(GOLD, dataset).select("split", *GOLD_DATASETS[dataset].columns)
+    return _stored_dataset(lake, dataset)
 
 
 def gold_demographics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -176,16 +216,20 @@ def layer_load(spark: SparkSession, data_dir: str, target: str | None = None) ->
 
 def sql_service_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run the packaged SQL report of service entries and unique patients on the stored training split."""
-    lake = _with_training(flat_lake(spark, target), data_dir)
+    lake = _with_table(flat_lake(spark, target), data_dir, TableName(SILVER, TRAINING))
     return run_sql(lake, packaged_statement("service_counts"), SILVER, TRAINING)
 
 
 def adhoc_layer_sql(
-    spark: SparkSession, data_dir: str, target: str | None = None, sql_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    sql_file: str | None = None,
+    layer: str = SILVER,
+    split: str | None = None,
+    dataset: str | None = None,
 ) -> DataFrame:
-    """Run one SQL file on bronze, silver training and its gold demographics; by default, minors per state."""
+    """Store one chosen table and run a SQL file on it; by default, minors per state in the training split."""
     statement = files.read_text(spark, sql_file) if sql_file else packaged_statement("minors_by_state")
-    lake = _with_training(_with_bronze(flat_lake(spark, target), data_dir), data_dir)
-    build_gold(lake, [DEMOGRAPHICS], [TRAINING])
-    tables = [TableName(BRONZE), TableName(SILVER, TRAINING), TableName(GOLD, TRAINING, DEMOGRAPHICS)]
-    return union_all(run_sql(lake, statement, *name).select(F.lit(name.layer).alias("layer"), "*") for name in tables)
+    name = TableName(layer, split, dataset)
+    return run_sql(_with_table(flat_lake(spark, target), data_dir, name), statement, *name)

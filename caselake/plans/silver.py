@@ -1,20 +1,35 @@
-"""Refining bronze into silver: labels in place of the stratum codes, and every row in one of three splits."""
+"""Refining bronze into silver: labels in place of some codes, and every row in one of three splits."""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caselake.operators.balance import Comparison, reconcile_splits
 from caselake.operators.cleaning import clean, drop_empty_rows
 from caselake.operators.combining import except_distinct, except_keeping_repeats, possible_matches
 from caselake.operators.decoding import Codebook, decode
 from caselake.operators.sampling import DEFAULT_SPLIT, SplitRule, assign_splits
+from caselake.operators.validation import SchemaContract, SchemaMismatch
 from caselake.plans.lake import Lake
 from caselake.records import DELIVERY_COLUMNS, SPLITS, STRATUM_COLUMNS, TRAINING
 from caselake.runtime import run_concurrently, temporary_table
+from caselake.sources.table import overwrite_together, store
+
+
+class SplitsRejected(ValueError):
+    """Some of the tables offered as silver break its schema. ``faults`` has the mismatch of each, by split."""
 
+    def __init__(self, faults: Mapping[str, SchemaMismatch]):
+        super().__init__(" ".join(f"{split}: {fault}." for split, fault in faults.items()))
+        self.faults = dict(faults)
 
-def refine(bronze: DataFrame, codebook: Codebook, rule: SplitRule = DEFAULT_SPLIT) -> DataFrame:
+
+def refine(
+    bronze: DataFrame, codebook: Codebook, rule: SplitRule = DEFAULT_SPLIT, decoded: Sequence[str] = STRATUM_COLUMNS
+) -> DataFrame:
     """Silver rows with their ``split``. Each depends on its bronze row alone, so nothing is shuffled."""
-    return assign_splits(decode(bronze, codebook, STRATUM_COLUMNS), rule)
+    return assign_splits(decode(bronze, codebook, decoded), rule)
 
 
 def rows_of_split(cases: DataFrame, split: str) -> DataFrame:
@@ -22,14 +37,43 @@ def rows_of_split(cases: DataFrame, split: str) -> DataFrame:
 
 
 def store_silver(lake: Lake, cases: DataFrame, stamp: str | None = None) -> None:
-    """Overwrite the silver tables, except those already built under ``stamp``, from rows with a ``split``."""
-    due = [split for split in SPLITS if not lake.silver(split).is_built_from(stamp)]
-    run_concurrently(lake.spark, lambda split: lake.silver(split).overwrite(rows_of_split(cases, split), stamp), due)
+    """Overwrite the silver tables that are not built under ``stamp``, in one pass over rows with a ``split``."""
+    if unknown := [name for name in (*lake.strata, *lake.silver_layout) if name not in cases.columns]:
+        raise ValueError(f"Silver has no column {unknown[0]!r} to form strata or folders by")
+    if due := {split: lake.silver(split) for split in SPLITS if not lake.silver(split).is_built_from(stamp)}:
+        wanted = cases if len(due) == len(SPLITS) else cases.where(F.col("split").isin(list(due)))
+        overwrite_together(due, wanted, "split", stamp)
 
 
 def build_silver(lake: Lake, codebook: Codebook, rule: SplitRule = DEFAULT_SPLIT, stamp: str | None = None) -> None:
-    """Overwrite the three silver tables from the stored bronze table."""
-    store_silver(lake, refine(lake.bronze().read(), codebook, rule), stamp)
+    """Overwrite the three silver tables from one scan of the stored bronze table."""
+    store_silver(lake, refine(lake.bronze().read(), codebook, rule, lake.decoded), stamp)
+    lake.save_settings(codebook, rule)
+
+
+def publish_splits(lake: Lake, training: DataFrame, testing: DataFrame, validation: DataFrame) -> None:
+    """Make three tables that are already split the silver layer, or raise :class:`SplitsRejected` and change none.
+
+    The tables must not read the silver layer that they replace.
+    """
+    offered, contract = dict(zip(SPLITS, (training, testing, validation))), SchemaContract.of(lake.silver_schema)
+    differences = {split: contract.differences(rows.schema) for split, rows in offered.items()}
+    if faults := {split: SchemaMismatch(found) for split, found in differences.items() if found}:
+        raise SplitsRejected(faults)
+    run_concurrently(lake.spark, lambda split: lake.silver(split).overwrite(offered[split]), SPLITS)
+    lake.save_settings(lake.stored_codebook(), lake.stored_rule())
+
+
+def reconcile_silver(lake: Lake, codebook: Codebook) -> Comparison:
+    """Compare stored silver with stored bronze per stratum, changing neither. An empty label counts as null.
+
+    The row totals are also stored under ``reconciliation/`` in the lake.
+    """
+    labels = {name: F.nullif(F.col(name), F.lit("")) for name in lake.decoded}
+    bronze = decode(lake.bronze().read(), codebook, lake.decoded).withColumns(labels)
+    compared = reconcile_splits(bronze, lake.load_all_splits().withColumns(labels), lake.strata)
+    store(compared.totals, f"{lake.root}/reconciliation", partition_by=())
+    return compared
 
 
 def add_to_splits(lake: Lake, decoded: DataFrame, rule: SplitRule = DEFAULT_SPLIT) -> None:
@@ -47,10 +91,10 @@ def append_release(lake: Lake, records: DataFrame, codebook: Codebook, rule: Spl
 
     def decoded(rows: DataFrame) -> DataFrame:
         table = lake.silver(TRAINING)
-        return table.as_stored(table.check(decode(rows, codebook, STRATUM_COLUMNS)))
+        return table.as_stored(table.check(decode(rows, codebook, lake.decoded)))
 
     stored = possible_matches(lake.load_all_splits().drop("split"), decoded(records), DELIVERY_COLUMNS)
-    if any(codebook.ambiguous_codes(name) for name in STRATUM_COLUMNS):
+    if any(codebook.ambiguous_codes(name) for name in lake.decoded):
         # Distinct records may decode alike, so repeats must be removed before decoding, in a shuffle of their own.
         new_rows = except_keeping_repeats(decoded(clean(records)), stored)
     else:

@@ -1,12 +1,10 @@
 """The layout of a case record: its declared schema, its column groups and the names of the splits."""
 
-from importlib.resources import files
-
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from caselake.schemas import parse_schema, with_text_columns
+from caselake.schemas import packaged_schema, with_text_columns
 
-RECORD_SCHEMA = parse_schema(files("caselake").joinpath("record_schema.json").read_text(encoding="utf-8"))
+RECORD_SCHEMA = packaged_schema("record_schema")
 RECORD_COLUMNS = tuple(RECORD_SCHEMA.names)
 
 # The code a state sends for a value it does not know. It is an ordinary value, not a null.

@@ -20,7 +20,7 @@ def missing_rates_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find bronze records whose diagnosis count, flags or geography contradict their other columns."""
-    return quality.inconsistent_records(extracts.bronze_cases(spark, data_dir))
+    return quality.inconsistent_records(extracts.stored_bronze_cases(spark, data_dir))
 
 
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:

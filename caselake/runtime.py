@@ -19,6 +19,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+CODEGEN_FIELDS_SETTING = "spark.sql.codegen.maxFields"
 
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
@@ -40,19 +41,27 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         builder = builder.master(master)
         if master.startswith("local"):
             builder = builder.config(map=LOCAL_SETTINGS)
-    return tune_for_wide_rows(builder.config(map=dict(settings or {})).getOrCreate())
-
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    # For all 40 record columns, whole-stage code generation makes methods that the JVM optimizes late or never.
+    if spark.conf.get(CODEGEN_FIELDS_SETTING, None) is None:
+        spark.conf.set(CODEGEN_FIELDS_SETTING, 32)
+    return spark
 
-def tune_for_wide_rows(spark: SparkSession) -> SparkSession:
-    """Keep whole-stage code generation for narrow stages only, unless the session has its own limit.
 
-    For all 40 record columns it makes methods that the JVM optimizes late or never, and Spark's per-operator
-    code is faster. Results are the same either way.
-    """
-    setting = "spark.sql.codegen.maxFields"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, 32)
-    return spark
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a ``with`` block, and then put back what the session had."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Collection
+from importlib.resources import files
 
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -19,6 +20,10 @@ def parse_schema(document: str) -> StructType:
     return StructType.fromJson(declared)
 
 
+def packaged_schema(name: str) -> StructType:
+    return parse_schema(files("caselake").joinpath(f"{name}.json").read_text(encoding="utf-8"))
+
+
 def with_text_columns(schema: StructType, columns: Collection[str]) -> StructType:
     """The schema with ``columns`` retyped as text, as decoding leaves them."""
     return StructType(

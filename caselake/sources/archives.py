@@ -1,4 +1,8 @@
-"""ZIP bundles of CSV files, unpacked once each into a table of lines."""
+"""ZIP bundles of CSV files, unpacked once each into a table of lines.
+
+Only paths are distributed. Tasks list the folders and stream the archives themselves, whatever their size, through
+PyArrow's file systems, so executors need the credentials for the download folder in their environment.
+"""
 
 import time
 from uuid import uuid4
@@ -9,18 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from caselake.functions.cells import is_blank
+from caselake import files
+from caselake.functions.cells import is_white_space
+from caselake.operators.combining import union_all
 from caselake.runtime import literal_table, materialize, temporary_table
 from caselake.sources import unzip
-from caselake.sources.csv_files import list_files
-from caselake.sources.csv_lines import parse_line
+from caselake.sources.csv_files import parse_line
 from caselake.sources.table import Table
 
 cloudpickle.register_pickle_by_value(unzip)
 
-# Up to this size an archive is read whole by Spark. Larger ones are streamed, each member by its own task.
-MAX_WHOLE_ARCHIVE_BYTES = 64 << 20
-
 _IDENTITY = ["archive", "length", "modified"]
 _RECEIPT_FIELDS = "archive string, length bigint, modified bigint, run string, error string"
 
@@ -37,9 +39,9 @@ class UnpackedArchives:
     again, and one that is deleted after unpacking keeps its lines.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_ARCHIVE_BYTES):
+    def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._max_whole_bytes = max_whole_bytes
+        self._tasks = spark.sparkContext.defaultParallelism
         self._lines = Table(spark, f"{folder}/lines", from_arrow_schema(unzip.LINES).add("run", "string"))
         self._receipts = Table(spark, f"{folder}/receipts", StructType.fromDDL(_RECEIPT_FIELDS))
         self.unreadable = Table(spark, f"{folder}/unreadable", StructType.fromDDL("archive string, error string"))
@@ -48,13 +50,12 @@ class UnpackedArchives:
         """Unpack the archives in the folder that have no receipt yet, and return how many these were."""
         unseen = self._list(archive_folder).join(self._receipts.read_or_empty(), _IDENTITY, "anti")
         with temporary_table(unseen) as pending:
-            count, oldest, largest = pending.agg(F.count("*"), F.min("modified"), F.max("length")).first()
+            count, size = pending.agg(F.count("*"), F.sum("length")).first()
             if count:
                 run = f"{time.time_ns()}-{uuid4().hex}"
-                pieces = self._whole_archives(archive_folder, pending, oldest)
-                if largest > self._max_whole_bytes:
-                    pieces = pieces.unionByName(self._members_of_large_archives(pending), allowMissingColumns=True)
-                lines = pieces.mapInArrow(unzip.unpack, from_arrow_schema(unzip.LINES))
+                tasks = max(self._tasks, size // unzip.BYTES_PER_PIECE)
+                pieces = pending.repartition(self._tasks).mapInArrow(unzip.list_pieces, from_arrow_schema(unzip.PIECES))
+                lines = pieces.repartition(tasks).mapInArrow(unzip.unpack, from_arrow_schema(unzip.LINES))
                 self._lines.append(lines.withColumn("run", F.lit(run)))
                 self._receipts.append(self._receipts_of(run, pending))
         self.unreadable.overwrite(self._latest_receipts().where(F.isnotnull("error")).select("archive", "error"))
@@ -63,29 +64,17 @@ class UnpackedArchives:
     def rows(self, schema: StructType) -> DataFrame:
         """One typed row per data line of every readable archive. Each member's first line is its header."""
         readable = materialize(self._latest_receipts().where(F.isnull("error")).select("archive", "run"))
-        lines = self._lines.read_or_empty().where((F.col("line_no") > 1) & ~is_blank(F.col("line_text")))
+        lines = self._lines.read_or_empty().where((F.col("line_no") > 1) & ~is_white_space(F.col("line_text")))
         return lines.join(readable, ["archive", "run"], "semi").select(parse_line(F.col("line_text"), schema))
 
     def _list(self, archive_folder: str) -> DataFrame:
-        """Spark scans no empty file, so those are added from its index: a failed download must be reported."""
-        scanned = list_files(self._spark, archive_folder).withColumnRenamed("file", "archive")
-        uris = [(uri.replace(":///", ":/", 1),) for uri in scanned.inputFiles()]
-        return literal_table(self._spark, uris, "archive string").join(scanned, "archive", "full").fillna(0)
-
-    def _whole_archives(self, archive_folder: str, pending: DataFrame, oldest: int) -> DataFrame:
-        found = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).load(archive_folder)
-        # Both conditions are decided before a file is opened.
-        small = F.col("length") <= self._max_whole_bytes
-        recent = F.col("modificationTime") >= F.timestamp_millis(F.lit(oldest))
-        pieces = found.where(small & recent).select(
-            F.col("_metadata.file_path").alias("archive"), F.lit(None).cast("int").alias("member_no"), "content"
-        )
-        return pieces.join(pending, "archive", "semi")
-
-    def _members_of_large_archives(self, pending: DataFrame) -> DataFrame:
-        tasks = self._spark.sparkContext.defaultParallelism
-        large = pending.where(F.col("length") > self._max_whole_bytes).repartition(tasks)
-        return large.mapInArrow(unzip.list_members, from_arrow_schema(unzip.PIECES)).repartition(4 * tasks)
+        """All files under the folder, level by level. Empty ones too: a failed download must be reported."""
+        root = files.full_uri(self._spark, archive_folder).rstrip("/")
+        folders, levels = literal_table(self._spark, [(root,)], "archive string"), []
+        while not folders.isEmpty():
+            levels.append(materialize(folders.mapInArrow(unzip.list_folders, from_arrow_schema(unzip.ENTRIES))))
+            folders = levels[-1].where("is_folder").repartition(self._tasks)
+        return union_all(levels).where("NOT is_folder").drop("is_folder")
 
     def _receipts_of(self, run: str, pending: DataFrame) -> DataFrame:
         failures = self._lines.read_or_empty().where((F.col("run") == run) & F.isnotnull("error"))

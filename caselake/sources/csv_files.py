@@ -1,13 +1,19 @@
-"""Headered CSV files whose cells bind by position. Large files are split across tasks by Spark's reader."""
+"""Headered CSV files whose cells bind by position. Large files are split across tasks.
 
-from collections.abc import Sequence
+Files are read as text and parsed line by line. Spark's own CSV file reader would take the first record for the
+header of a file that begins with a blank line, and fail the whole job on one line with very many cells.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from caselake import files
-from caselake.functions.cells import header_names, is_blank
+from caselake.functions.cells import first_cells, header_names, is_white_space
 from caselake.schemas import parse_schema
 
 DIALECT = {
@@ -15,29 +21,57 @@ DIALECT = {
     "escape": '"',
     # A bad cell becomes null and leaves its neighbours alone.
     "mode": "PERMISSIVE",
-    # A line with more cells than this fails the job in any mode, and a long unquoted remark can have many.
-    "maxColumns": "250000",
 }
-_FILE_OPTIONS = {**DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
 
 def load_schema(spark: SparkSession, path: str) -> StructType:
     return parse_schema(files.read_text(spark, path))
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """One row per data line. Headers and blank lines are skipped, short lines padded and long lines cut."""
-    return spark.read.schema(schema).options(**_FILE_OPTIONS).csv(folder)
+def parse_line(line: Column, schema: StructType, **options: str) -> Column:
+    """Select this to get the typed cells of a line as columns, bound by position.
+
+    The parser sees one surplus cell at most, which is enough to tell that a line is too long.
+    """
+    options = {**DIALECT, "maxColumns": str(len(schema) + 2), **options}
+    # As a generator, the parse cannot be copied into later filters, which would repeat it for every column.
+    return F.inline(F.array(F.from_csv(first_cells(line, len(schema) + 1), schema.toNullable().toDDL(), options)))
+
+
+def _records(text: DataFrame, schema: StructType, skipped: Callable[[Column], Column]) -> DataFrame:
+    """Parse a text scan without the first line of each file.
+
+    No SQL expression knows a line's place in its file, so the lines pass through Arrow once, in the order read.
+    """
+
+    def drop_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = 0
+        for batch in filter(len, batches):
+            opening = batch["opening"].to_numpy()
+            yield batch.select(["value"]).filter((opening == 0) | (opening == np.append(previous, opening[:-1])))
+            previous = opening[-1]
+
+    # An odd number that stands for the file in its first block, and 0 in all later blocks.
+    opening = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path").bitwiseOR(1))
+    lines = text.select("value", opening.otherwise(0).alias("opening")).mapInArrow(drop_headers, "value string")
+    return lines.where(~skipped(F.col("value"))).select(parse_line(F.col("value"), schema))
+
+
+def read_csv(
+    spark: SparkSession, folder: str, schema: StructType, skipped: Callable[[Column], Column] = is_white_space
+) -> DataFrame:
+    """One row per line, but for each file's first and the ``skipped``. Short lines are padded and long ones cut."""
+    return _records(spark.read.text(folder, recursiveFileLookup=True), schema, skipped)
 
 
 def read_csv_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """:func:`read_csv` for files as they arrive."""
-    reader = spark.readStream.schema(schema).options(**_FILE_OPTIONS)
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(folder)
+    return _records(reader.text(folder, recursiveFileLookup=True), schema, is_white_space)
 
 
 def text_schema(names: Sequence[str]) -> StructType:
@@ -60,5 +94,5 @@ def first_header(spark: SparkSession, folder: str) -> list[str]:
         return []
     lines = spark.read.text(folder, recursiveFileLookup=True)
     start = lines.where((F.col("_metadata.file_path") == first_file) & (F.col("_metadata.file_block_start") == 0))
-    header = start.where(~is_blank(F.col("value"))).select(header_names(F.col("value"))).first()
+    header = start.select(header_names(F.col("value"))).first()
     return header[0] if header else []

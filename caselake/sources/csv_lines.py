@@ -7,14 +7,14 @@ Lines are parsed where they lie; no step groups them by file, so one huge file i
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from caselake.functions.cells import header_names, is_blank, split_cells
 from caselake.functions.rows import column
 from caselake.runtime import materialize
-from caselake.sources.csv_files import DIALECT, text_schema
+from caselake.sources.csv_files import parse_line, text_schema
 
 _POSITION = ["file_id", "line_no"]
 
@@ -39,12 +39,6 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def parse_line(line: Column, schema: StructType, **options: str) -> Column:
-    """Select this to get the typed cells of a line as columns, bound by position."""
-    # As a generator, the parse cannot be copied into later filters, which would repeat it for every column.
-    return F.inline(F.array(F.from_csv(line, schema.toNullable().toDDL(), {**DIALECT, **options})))
-
-
 class CsvLines:
     """The ways to read a table of lines."""
 

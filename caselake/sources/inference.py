@@ -1,7 +1,7 @@
 """Column types for CSV files that come without a schema. Every cell is looked at, so one odd cell decides.
 
 Spark's own inference is more lenient: it takes padded numbers, 'NaN' and '10d' for doubles, and finds dates
-and decimals, which a schema contract cannot declare.
+and decimals, which a schema contract cannot declare. A line of tabs counts here, as it may be a text cell.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caselake.functions.cells import CELL_TYPES, STRING, canonical_text, narrowest_type
+from caselake.functions.cells import CELL_TYPES, STRING, canonical_text, is_blank, narrowest_type
 from caselake.operators.partitioning import DEFAULT_THRESHOLD, advise_from_counts
 from caselake.operators.profiling import value_counts
 from caselake.runtime import literal_table, materialize
@@ -53,11 +53,11 @@ def read_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """Read headered CSV files under the first file's column names and the types inferred from all cells."""
     names = first_header(spark, folder)
     positional = text_schema(names)
-    inferred = sorted(infer_types(read_csv(spark, folder, positional), names).collect())
+    inferred = sorted(infer_types(read_csv(spark, folder, positional, is_blank), names).collect())
     schema = StructType()
     for found in inferred:
         schema.add(positional.names[found.ordinal - 1], found.inferred_type)
-    return read_csv(spark, folder, schema).toDF(*names)
+    return read_csv(spark, folder, schema, is_blank).toDF(*names)
 
 
 def advise_on_csv(
@@ -65,5 +65,5 @@ def advise_on_csv(
 ) -> DataFrame:
     """Score every column of schema-less CSV files as a partition column; ``chosen`` marks the best."""
     names = first_header(spark, folder)
-    counts = typed_value_counts(read_csv(spark, folder, text_schema(names)), names)
+    counts = typed_value_counts(read_csv(spark, folder, text_schema(names), is_blank), names)
     return advise_from_counts(counts, threshold, max_folders)

@@ -4,25 +4,28 @@ A table has one writer at a time. Three small files, which Spark's readers ignor
 
 - ``_SUCCESS``, Spark's own mark that a write was committed;
 - ``_STAMP``, which names the inputs a build made the table from, until anything else changes it;
-- ``_PENDING``, which names a replacement of partitions that was begun and is not yet finished.
+- ``_PENDING``, which names a replacement of files that was begun and is not yet finished.
+
+Stored files go only when one of Spark's writers overwrites their folder; nothing here deletes them.
 """
 
 import json
 import logging
 import secrets
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from caselake import files
-from caselake.functions.rows import column, one_of
+from caselake.functions.rows import column
+from caselake.operators.combining import join_null_safe, union_all
 from caselake.operators.partitioning import DEFAULT_THRESHOLD, choose_partition_column
 from caselake.operators.validation import SchemaContract
-from caselake.runtime import literal_table
+from caselake.runtime import literal_table, run_concurrently, temporary_table
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +33,9 @@ logger = logging.getLogger(__name__)
 MANY_FILES = 100
 SMALL_FILE_BYTES = 256 << 10
 
+FILE = "_file"
+SUCCESS_MARK_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class IncompleteTable(RuntimeError):
     """The table was never written, or its last overwrite did not finish."""
@@ -37,26 +43,34 @@ class IncompleteTable(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
+    """Files are sorted by ``sort_by``, so that a filter on those columns skips most of them."""
+
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     def is_complete(self) -> bool:
         return files.exists(self.spark, f"{self.path}/_SUCCESS")
 
+    def stamp(self) -> str | None:
+        """What the last write named as the table's inputs, unless anything has changed the table since."""
+        return self._read_marker("_STAMP") or None if self.is_complete() else None
+
     def is_built_from(self, stamp: str | None) -> bool:
-        """Whether the table is still what :meth:`overwrite` stored under this stamp."""
-        return bool(stamp) and self._read_marker("_STAMP") == stamp and self.is_complete()
+        return bool(stamp) and self.stamp() == stamp
 
     def read(self) -> DataFrame:
         """All rows, in the declared column order and types. Refuses a missing or half-written table."""
         self._require_complete()
         stored = self._scan(self.path)
-        if pending := self._pending():
-            untouched = stored.where(~one_of(self.partition_by[0], pending["partitions"]))
-            return untouched.unionByName(self._scan_staged(pending["folder"]))
-        return stored
+        if not (pending := self._pending()):
+            return stored
+        file, folder = _file_and_folder(pending["layout"])
+        sound = stored.where(~folder.isin(pending["folders"]) | file.isin(pending["spared"]))
+        parts = [f"{self.path}/{pending['staged']}/{part}" for part in ("rows", "spared")]
+        return union_all([sound, *(self._scan(part) for part in parts if files.exists(self.spark, part))])
 
     def read_or_empty(self) -> DataFrame:
         """Like :meth:`read`, but a table that was never begun has no rows."""
@@ -70,7 +84,7 @@ class Table:
     def stored_layout(self) -> tuple[str, ...]:
         """The partition columns of what is stored, or the declared ones if nothing is."""
         folder, layout = self.path, []
-        while (entry := files.first_visible_entry(self.spark, folder)) and "=" in entry:
+        while (entry := next(files.visible_entries(self.spark, folder), None)) and "=" in entry:
             layout.append(unquote(entry.partition("=")[0]))
             folder = f"{folder}/{entry}"
         return tuple(layout) if entry else self.partition_by
@@ -86,17 +100,15 @@ class Table:
 
     def overwrite(self, rows: DataFrame, stamp: str | None = None) -> None:
         """Replace the table. ``stamp`` identifies the inputs, for :meth:`is_built_from`."""
-        writer = _writer(_gather(self.check(rows), self.partition_by), self.partition_by)
+        writer = _gathering_writer(self.check(rows), self.partition_by, self.sort_by)
         logger.info("Writing %s", self.path)
         self._clear_marker("_STAMP")
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
-        if stamp:
-            self._write_marker("_STAMP", stamp)
+        self._set_stamp(stamp)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, stamp: str | None = None) -> None:
         """Add rows in the layout that the table has, leaving its files as they are. A new table starts empty."""
-        layout = self.stored_layout()
-        writer = _writer(_gather(self.check(rows), layout), layout)
+        writer = _gathering_writer(self.check(rows), self.stored_layout(), self.sort_by)
         logger.info("Appending to %s", self.path)
         if not files.exists(self.spark, self.path):
             self._write_marker("_SUCCESS", "")
@@ -104,79 +116,115 @@ class Table:
         self.finish_pending()
         self._clear_marker("_STAMP")
         writer.mode("append").parquet(self.path)
+        self._set_stamp(stamp)
+
+    def begin_overwrite(self) -> None:
+        """Start the table anew without rows. It is incomplete until :meth:`finish_overwrite`."""
+        logger.info("Writing %s", self.path)
+        self._clear_marker("_STAMP")
+        writer = _writer(literal_table(self.spark, [], self.schema), self.partition_by).mode("overwrite")
+        writer.options(partitionOverwriteMode="static", **{SUCCESS_MARK_OPTION: False}).parquet(self.path)
+
+    def finish_overwrite(self, stamp: str | None = None) -> None:
+        self._write_marker("_SUCCESS", "")
+        self._set_stamp(stamp)
 
     def replace_matching(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that agree with a row of ``keys``, and add ``rows``, whose keys are among those.
 
-        Only partitions that lose rows are rewritten; the others are appended to. The append comes first, so
+        Only the files that lose rows are rewritten; other partitions are appended to. The append comes first, so
         a stop in between loses nothing, and running the same replacement again completes it.
         """
-        name = self._partition_column()
-        losing = self._partitions_of(self.read().join(keys, keys.columns, "semi"))
-        in_losing = one_of(name, losing)
-        if not rows.where(~in_losing).isEmpty():
-            self.append(rows.where(~in_losing))
-        self.rewrite_partitions(
-            losing, lambda stored: stored.join(keys, keys.columns, "anti").unionByName(rows.where(in_losing))
-        )
-
-    def rewrite_partitions(
+        layout, stored = self._layout_and_files()
+        rows = self.as_stored(self.check(rows))
+        with temporary_table(stored.join(keys, keys.columns, "semi").select(FILE, *layout).distinct()) as losing:
+            if not (elsewhere := join_null_safe(rows, losing, layout, "anti")).isEmpty():
+                self.append(elsewhere)
+            beside = join_null_safe(rows, losing, layout, "semi")
+            self.rewrite_files(losing, lambda old: old.join(keys, keys.columns, "anti").unionByName(beside))
+
+    def read_with_files(self) -> DataFrame:
+        """All rows of a partitioned table, each with its file's name within the table in the column ``FILE``."""
+        return self._layout_and_files()[1]
+
+    def rewrite_files(
         self,
-        partitions: Collection,
+        chosen: DataFrame,
         change: Callable[[DataFrame], DataFrame],
         arrange: Callable[[DataFrame], DataFrame] | None = None,
         max_rows_per_file: int = 0,
     ) -> None:
-        """Replace some values of the table's one partition column by ``change(their rows)``.
+        """Replace the files in the column ``FILE`` of ``chosen`` by ``change(their rows)``, within their partitions.
 
         The new rows are stored in full inside the table's folder before any old file is touched. If the job
-        stops after that, :meth:`read` serves them from there and the next write puts them in place.
-        ``arrange`` decides which rows share a task, and so a file.
+        stops after that, :meth:`read` serves them from there and the next write puts them in place. Other files
+        of these partitions are neither read nor written; they are renamed aside during the overwrite, and back.
+        ``arrange`` decides which rows share a task, and so a file. Only names of files are collected.
         """
-        name = self._partition_column()
-        self.finish_pending()
-        if not partitions:
+        layout, stored = self._layout_and_files()
+        if not (replaced := {name for (name,) in chosen.select(FILE).distinct().collect()}):
             return
-        logger.info("Rewriting %d partitions of %s", len(partitions), self.path)
-        rows = self.check(change(self.read().where(one_of(name, partitions))))
+        logger.info("Rewriting %d files of %s", len(replaced), self.path)
+        folders = sorted({name.rpartition("/")[0] for name in replaced})
+        folder = _file_and_folder(layout)[1]
         staged = files.OwnFolder(self.spark, self.path, "_staged")
-        _writer(rows, ()).parquet(f"{staged.path}/rows")
-        filled = self._partitions_of(self._scan_staged(staged.name))
-        if strays := filled - set(partitions):
-            staged.remove()
-            raise ValueError(f"The new rows fall into partitions that are not being rewritten: {strays}")
-
-        pending = {"folder": staged.name, "partitions": list(partitions), "emptied": list(set(partitions) - filled)}
+        old_rows = stored.where(F.col(FILE).isin(list(replaced))).drop(FILE)
+        _writer(self.as_stored(self.check(change(old_rows))), ()).parquet(f"{staged.path}/rows")
+
+        filled = self._scan(f"{staged.path}/rows").select(*layout).distinct()
+        with temporary_table(stored.where(folder.isin(folders)).select(FILE, *layout).distinct()) as present:
+            if strays := join_null_safe(filled, present, layout, "anti").head(5):
+                staged.remove()
+                raise ValueError(f"The new rows fall into partitions that are not being rewritten: {strays}")
+            spared = sorted({name for (name,) in present.select(FILE).collect()} - replaced)
+            unfilled = join_null_safe(present, filled, layout, "anti").select(FILE).collect()
+        emptied = sorted({name.rpartition("/")[0] for (name,) in unfilled})
+
+        pending = {"staged": staged.name, "layout": layout, "folders": folders, "spared": spared, "emptied": emptied}
         self._clear_marker("_STAMP")
         self._write_marker("_PENDING", json.dumps(pending))
         self._publish(pending, arrange, max_rows_per_file)
         staged.remove()
 
     def finish_pending(self) -> None:
-        """Complete the partition replacement of a job that stopped, if there is one."""
+        """Complete the replacement of files that a stopped job began, if there is one."""
         if pending := self._pending():
-            logger.warning("Finishing an interrupted rewrite; %s/%s can go afterwards", self.path, pending["folder"])
+            logger.warning("Finishing an interrupted rewrite; %s/%s can go afterwards", self.path, pending["staged"])
             self._publish(pending)
 
-    def _partitions_of(self, rows: DataFrame) -> set:
-        """The partitions that the rows belong to: no more values than the table has folders."""
-        return {value for (value,) in rows.select(column(self.partition_by[0])).distinct().collect()}
-
     def _publish(self, pending: dict, arrange: Callable | None = None, max_rows_per_file: int = 0) -> None:
-        (name,) = self.partition_by
-        rows = self._scan_staged(pending["folder"])
-        writer = _writer(arrange(rows) if arrange else _gather(rows, [name]), [name]).mode("overwrite")
+        """Every step can be repeated, and the marker goes only once all spared files are back."""
+        staged, layout = f"{self.path}/{pending['staged']}", pending["layout"]
+        rows = self._scan(f"{staged}/rows")
+        self._move_files(pending["spared"], self.path, f"{staged}/spared")
+        writer = _gathering_writer(rows, layout, self.sort_by, arrange).mode("overwrite")
         writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=max_rows_per_file).parquet(self.path)
+
         # A dynamic overwrite skips the partitions for which it has no rows.
-        for value in pending["emptied"]:
-            folder = files.partition_folder_name(self.spark, name, value)
-            _writer(rows.drop(name).limit(0), ()).mode("overwrite").parquet(f"{self.path}/{folder}")
+        def write_no_rows(folder: str) -> None:
+            _writer(nothing, ()).mode("overwrite").parquet(f"{self.path}/{unquote(folder)}")
+
+        nothing = literal_table(self.spark, [], rows.drop(*layout).schema)
+        run_concurrently(self.spark, write_no_rows, pending["emptied"])
+        self._move_files(pending["spared"], f"{staged}/spared", self.path)
         self._clear_marker("_PENDING")
 
-    def _partition_column(self) -> str:
-        if len(self.partition_by) != 1 or self.stored_layout() != self.partition_by:
-            raise ValueError(f"{self.path} is not stored under one declared partition column")
-        return self.partition_by[0]
+    def _move_files(self, names: Sequence[str], source: str, target: str) -> None:
+        def move(name: str) -> None:
+            if files.exists(self.spark, f"{source}/{name}"):
+                files.move(self.spark, f"{source}/{name}", f"{target}/{name}")
+
+        run_concurrently(self.spark, move, map(unquote, names))
+
+    def _layout_and_files(self) -> tuple[tuple[str, ...], DataFrame]:
+        self.finish_pending()
+        if not (layout := self.stored_layout()):
+            raise ValueError(f"{self.path} is not partitioned, so it can only be overwritten as a whole")
+        return layout, self.read().withColumn(FILE, _file_and_folder(layout)[0])
+
+    def _set_stamp(self, stamp: str | None) -> None:
+        if stamp:
+            self._write_marker("_STAMP", stamp)
 
     def _require_complete(self) -> None:
         if not self.is_complete():
@@ -185,9 +233,6 @@ class Table:
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).select(*map(column, self.schema.names))
 
-    def _scan_staged(self, folder: str) -> DataFrame:
-        return self._scan(f"{self.path}/{folder}/rows")
-
     def _pending(self) -> dict | None:
         # A marker that was cut off is no marker: nothing is touched until it has been written whole.
         try:
@@ -207,21 +252,61 @@ class Table:
             self._write_marker(name, "")
 
 
-def _gather(rows: DataFrame, layout: Sequence[str]) -> DataFrame:
+def _file_and_folder(layout: Sequence[str]) -> tuple[Column, Column]:
+    """A scanned row's file and its folder, as percent-encoded paths within the table. Filters on them skip files."""
+    file = F.substring_index("_metadata.file_path", "/", -len(layout) - 1)
+    return file, F.substring_index(file, "/", len(layout))
+
+
+def _gathering_writer(
+    rows: DataFrame, layout: Sequence[str], sort_by: Sequence[str], arrange: Callable | None = None
+) -> DataFrameWriter:
     """Bring each folder's rows together, so small folders get one file and large ones many tasks."""
-    return rows.hint("rebalance", *map(column, layout)) if layout else rows
+    if arrange:
+        rows = arrange(rows)
+    elif layout:
+        rows = rows.hint("rebalance", *map(column, layout))
+    if order := [name for name in sort_by if name in rows.columns and name not in layout]:
+        # Spark sorts by the folder names, in which empty text is null. Any other leading order would be discarded.
+        texts = {name: F.nullif(column(name), F.lit("")) for name in layout if dict(rows.dtypes)[name] == "string"}
+        rows = rows.withColumns(texts).sortWithinPartitions(*map(column, [*layout, *order]))
+    return _writer(rows, layout)
 
 
 def _writer(rows: DataFrame, layout: Sequence[str]) -> DataFrameWriter:
     options = {
         "compression": "snappy",
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+        SUCCESS_MARK_OPTION: True,
         # Under the default attempt number, a commit would also publish what a killed write had left behind.
         "mapreduce.job.application.attempt.id": secrets.randbits(31),
     }
     return rows.write.options(**options).partitionBy(*layout)
 
 
+def overwrite_together(tables: Mapping[str, Table], rows: DataFrame, by: str, stamp: str | None = None) -> None:
+    """Replace tables of one schema and layout in a single pass. The column ``by`` holds the plain name of each
+    row's table.
+
+    The rows are written once, inside the last table, and their folders are then moved into place. That table is
+    the last to become complete, so after a stop, overwriting it again also clears what was left behind.
+    """
+    *_, last = tables.values()
+    for table in tables.values():
+        table.check(rows.drop(by))
+    run_concurrently(last.spark, lambda table: table.begin_overwrite(), tables.values())
+    rows = rows.select(*map(column, [*last.schema.names, by]))
+    staged = files.OwnFolder(last.spark, last.path, "_staged")
+    try:
+        _gathering_writer(rows, (by, *last.partition_by), last.sort_by).parquet(staged.path)
+        for name, table in tables.items():
+            for entry in list(files.visible_entries(last.spark, written := f"{staged.path}/{by}={name}")):
+                files.move(last.spark, f"{written}/{entry}", f"{table.path}/{entry}")
+    finally:
+        staged.remove()
+    for table in tables.values():
+        table.finish_overwrite(stamp)
+
+
 def store(
     rows: DataFrame,
     path: str,

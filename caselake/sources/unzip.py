@@ -4,10 +4,12 @@ It imports nothing from this package and is shipped with the job, so executors n
 """
 
 import io
+import lzma
 import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate, groupby
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -15,12 +17,24 @@ import pyarrow as pa
 import pyarrow.fs
 
 CHARACTERS_PER_BATCH = 4 << 20
+# A task unpacks consecutive members of about this many stored bytes.
+BYTES_PER_PIECE = 32 << 20
+
+# How a damaged, encrypted or foreign file fails.
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
-# How a damaged, encrypted or foreign file fails. Storage errors are not among them: they must fail the
-# task so that it is retried, and not condemn a sound archive.
-DAMAGE = (zipfile.BadZipFile, zlib.error, struct.error, EOFError, OverflowError, RuntimeError, ValueError)
-
-PIECES = pa.schema([("archive", pa.string()), ("member_no", pa.int32())])
+ENTRIES = pa.schema({"archive": pa.string(), "is_folder": pa.bool_(), "length": pa.int64(), "modified": pa.int64()})
+PIECES = pa.schema({"archive": pa.string(), "first_member": pa.int32(), "members": pa.int32()})
 LINES = pa.schema(
     [
         ("archive", pa.string()),
@@ -32,33 +46,71 @@ LINES = pa.schema(
 )
 
 
-def _open_file(uri: str, content: bytes | None = None) -> BinaryIO:
-    if content is not None:
-        return io.BytesIO(content)
-    system, path = pyarrow.fs.FileSystem.from_uri(quote(uri, safe="%/:@").replace("s3a://", "s3://", 1))
-    return system.open_input_file(path)
+class StorageFailure(Exception):
+    """Bytes could not be fetched. That must fail the task so that it is retried, and not condemn a sound archive."""
+
+
+class _StoredFile(io.RawIOBase):
+    """A file of any size, read by ranges. Only fetching bytes can fail as storage; all else is the archive's fault."""
+
+    def __init__(self, uri: str):
+        system, path = _locate(uri)
+        self._file, self._position = system.open_input_file(path), 0
+        self._size = self._file.size()
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        if (position := offset + (0, self._position, self._size)[whence]) < 0:
+            raise OSError("The file is shorter than it claims")
+        self._position = position
+        return position
+
+    def read(self, size: int = -1) -> bytes:
+        left = max(0, self._size - self._position)
+        try:
+            data = self._file.read_at(left if size < 0 else min(size, left), self._position) if left else b""
+        except OSError as error:
+            raise StorageFailure(error) from error
+        self._position += len(data)
+        return data
 
+    def __exit__(self, *error) -> None:
+        self._file.close()
 
-def _members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
-    """The members, once it is clear that damage in them cannot pass for a storage error."""
-    for member in archive.infolist():
-        if member.compress_type not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED):
-            raise zipfile.BadZipFile(f"{member.filename} is neither stored nor deflated")
-        if not 0 <= member.header_offset <= archive.start_dir:
-            raise zipfile.BadZipFile(f"{member.filename} lies outside the archive")
-    return archive.infolist()
 
+def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
-def list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per member of each archive. A damaged archive stays whole, to be reported when unpacked."""
+
+def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries of each folder. Of the names that Spark hides, such as ``_SUCCESS``, only ZIP files count."""
+    for batch in batches:
+        for uri in batch["archive"].to_pylist():
+            system, path = _locate(uri)
+            entries = [
+                (f"{uri}/{quote(entry.base_name)}", not entry.is_file, entry.size, entry.mtime_ns)
+                for entry in system.get_file_info(pyarrow.fs.FileSelector(path))
+                if not (entry.is_file and entry.base_name.startswith(("_", ".")) and entry.extension.lower() != "zip")
+            ]
+            yield pa.RecordBatch.from_pylist([dict(zip(ENTRIES.names, row, strict=True)) for row in entries], ENTRIES)
+
+
+def list_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each archive's members, in runs for one task each. A damaged archive gets a piece too, to be reported."""
     for batch in batches:
+        pieces = []
         for uri in batch["archive"].to_pylist():
-            with _open_file(uri) as file:
+            with _StoredFile(uri) as file:
                 try:
-                    numbers = list(range(len(_members(zipfile.ZipFile(file)))))
+                    sizes = [member.compress_size for member in zipfile.ZipFile(file).infolist()]
                 except DAMAGE:
-                    numbers = [None]
-            yield pa.record_batch([[uri] * len(numbers), numbers], schema=PIECES)
+                    sizes = [0]
+            for _, run in groupby(enumerate(accumulate(sizes)), key=lambda member: member[1] // BYTES_PER_PIECE):
+                numbers = [number for number, _ in run]
+                pieces.append({"archive": uri, "first_member": numbers[0], "members": len(numbers)})
+        yield pa.RecordBatch.from_pylist(pieces, PIECES)
 
 
 def _member_lines(uri: str, archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[pa.RecordBatch]:
@@ -78,17 +130,18 @@ def _member_lines(uri: str, archive: zipfile.ZipFile, member: zipfile.ZipInfo) -
             line_no += size
 
 
+def lines_of(uri: str, file: BinaryIO, members: slice = slice(None)) -> Iterator[pa.RecordBatch]:
+    """The CSV lines of some members of an open archive. Damage adds a row with ``error``."""
+    try:
+        archive = zipfile.ZipFile(file)
+        for member in archive.infolist()[members]:
+            yield from _member_lines(uri, archive, member)
+    except DAMAGE as error:
+        yield pa.RecordBatch.from_pylist([{"archive": uri, "error": f"{type(error).__name__}: {error}"}], LINES)
+
+
 def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The CSV lines of each piece, which is one member or a whole archive. Damage adds a row with ``error``."""
     for batch in batches:
-        for piece in batch.to_pylist():
-            uri, member_no = piece["archive"], piece["member_no"]
-            with _open_file(uri, piece["content"]) as file:
-                try:
-                    archive = zipfile.ZipFile(file)
-                    members = _members(archive)
-                    for member in members if member_no is None else [members[member_no]]:
-                        yield from _member_lines(uri, archive, member)
-                except DAMAGE as error:
-                    failure = {"archive": uri, "error": f"{type(error).__name__}: {error}"}
-                    yield pa.RecordBatch.from_pylist([failure], schema=LINES)
+        for uri, first, count in zip(*batch.to_pydict().values(), strict=True):
+            with _StoredFile(uri) as file:
+                yield from lines_of(uri, file, slice(first, first + count))

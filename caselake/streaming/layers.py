@@ -18,7 +18,7 @@ from caselake.operators.decoding import Codebook, decode
 from caselake.operators.sampling import DEFAULT_SPLIT, SplitRule
 from caselake.plans.lake import Lake
 from caselake.plans.silver import add_to_splits
-from caselake.records import DELIVERY_COLUMNS, SPLITS, STRATUM_COLUMNS, TRAINING
+from caselake.records import DELIVERY_COLUMNS, SPLITS, TRAINING
 from caselake.runtime import cached
 from caselake.sources.table import Table
 from caselake.streaming.runner import StreamSettings, start
@@ -46,11 +46,11 @@ def refine_silver(
     """Add each distinct, non-empty row of a stream of typed records to its silver split once, decoded."""
     training = lake.silver(TRAINING)
     # A wrong schema or codebook should fail here, not in the first batch.
-    training.check(decode(records, codebook, STRATUM_COLUMNS))
+    training.check(decode(records, codebook, lake.decoded))
 
     # Where codes share a label, silver cannot tell which of them it has seen. Such rows are remembered
     # undecoded, and silver is due one row for each of them.
-    ambiguous = [one_of(name, codes) for name in STRATUM_COLUMNS if (codes := codebook.ambiguous_codes(name))]
+    ambiguous = [one_of(name, codes) for name in lake.decoded if (codes := codebook.ambiguous_codes(name))]
     lookalikes = Table(lake.spark, f"{settings.checkpoint}/lookalikes", lake.bronze_schema)
 
     def add(batch: DataFrame) -> None:
@@ -58,7 +58,7 @@ def refine_silver(
             if ambiguous:
                 _append_unseen(lookalikes, rows.where(reduce(or_, ambiguous)))
                 rows = rows.unionByName(lookalikes.read()).distinct()
-            due = training.as_stored(training.check(decode(rows, codebook, STRATUM_COLUMNS)))
+            due = training.as_stored(training.check(decode(rows, codebook, lake.decoded)))
             silver = union_all(lake.silver(split).read_or_empty() for split in SPLITS)
             stored = possible_matches(silver, due, DELIVERY_COLUMNS)
             add_to_splits(lake, due.exceptAll(stored) if ambiguous else except_distinct(due, stored), rule)

@@ -7,6 +7,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from caselake.plans.maintenance import latest_revisions, merge_cases, surviving_cases
 from caselake.records import RECORD_SCHEMA
+from caselake.runtime import temporary_table
 from caselake.sources.table import Table, store
 from caselake.streaming.runner import StreamSettings, first_arrivals, start_stateful
 
@@ -15,7 +16,8 @@ LATE_AFTER_HOURS = 24
 
 def current_cases(spark: SparkSession, path: str) -> Table:
     """The table of each case's current record and the revision it came from."""
-    return Table(spark, path, StructType([StructField("revision_id", LongType()), *RECORD_SCHEMA]), ("statefip",))
+    schema = StructType([StructField("revision_id", LongType()), *RECORD_SCHEMA])
+    return Table(spark, path, schema, ("statefip",), ("caseid",))
 
 
 def track_current_cases(revisions: DataFrame, path: str, settings: StreamSettings) -> StreamingQuery:
@@ -26,11 +28,13 @@ def track_current_cases(revisions: DataFrame, path: str, settings: StreamSetting
     """
     table = current_cases(revisions.sparkSession, path)
 
-    def merge(latest: DataFrame) -> None:
-        if table.is_complete():
-            merge_cases(table, latest)
-        else:
-            table.overwrite(surviving_cases(table, latest))
+    def merge(batch: DataFrame) -> None:
+        # A stream's own session runs without adaptive execution, so the batch is handed to the table's.
+        with temporary_table(batch, table.spark) as latest:
+            if table.is_complete():
+                merge_cases(table, latest)
+            else:
+                table.overwrite(surviving_cases(table, latest))
 
     return start_stateful(latest_revisions(revisions), merge, settings, "update")
 

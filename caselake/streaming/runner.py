@@ -1,7 +1,6 @@
 """Reading a folder as a stream, and starting a query that hands each batch to a function."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -9,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from caselake.runtime import session_settings
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # State that must never expire outgrows the heap, so it is kept on disk and checkpointed as a change log.
@@ -20,7 +21,8 @@ _STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """``state_partitions`` is fixed by a stream's first start; it defaults to one per core of the cluster."""
+    """``state_partitions`` is fixed by a stream's first start, so size it for the state to come. It defaults to
+    the session's number of shuffle partitions."""
 
     checkpoint: str
     interval: str | None = None
@@ -50,21 +52,6 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates()
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def start(
     stream: DataFrame, handle_batch: Callable[[DataFrame], None], settings: StreamSettings, mode: str = "append"
 ) -> StreamingQuery:
@@ -85,7 +72,8 @@ def start_stateful(
     """:func:`start` for a stream that keeps state. A state store chosen in the session is respected."""
     spark = stream.sparkSession
     wanted = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
-    wanted["spark.sql.shuffle.partitions"] = str(settings.state_partitions or spark.sparkContext.defaultParallelism)
+    if settings.state_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     # A query copies the session's settings as it starts, so they can be put back at once.
-    with _session_settings(spark, wanted):
+    with session_settings(spark, wanted):
         return start(stream, handle_batch, settings, mode)

@@ -29,9 +29,15 @@ def spark(tmp_path_factory):
     return session
 
 
+def _samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 def _derived_folder(folder, change: Callable[[str, pa.Table], pa.Table]) -> str:
     for name in EXTRACTS:
-        table = pq.read_table(f"{os.environ['TEST_DATA_DIR']}/sf0.001/{name}.parquet")
+        table = pq.read_table(f"{_samples('sf0.001')}/{name}.parquet")
         pq.write_table(change(name, table) if name in ODD_ROWS else table, folder / f"{name}.parquet")
     return str(folder)
 
@@ -55,7 +61,7 @@ def empty_data(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """Extracts that are large enough to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _samples("sf0.01")
 
 
 @pytest.fixture(params=["odd_data", "empty_data"])

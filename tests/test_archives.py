@@ -1,9 +1,9 @@
 """Unpacking ZIP bundles. The bundles, and the damage done to them, are made up for the tests."""
 
+import io
 import random
 import zipfile
 
-import pyarrow as pa
 import pytest
 
 from caselake.plans.bronze import build_bronze_from_archives
@@ -13,13 +13,13 @@ from caselake.sources.archives import UnpackedArchives
 from caselake.sources.table import Table
 from tests.support import HEADER, assert_same_rows, csv_line, csv_text, data_files, record, zip_bytes
 
-SOUND_ROWS = [record(1), record(2), record(3), record(3)]
+SOUND_ROWS = [record(1), record(2), record(3), record(3), record(6), record(7)]
 
 
 @pytest.fixture
 def downloads(tmp_path):
     folder = tmp_path / "down loads"
-    folder.mkdir()
+    (folder / "_2022").mkdir(parents=True)
     members = {
         "data/": "",
         "data/revisión.CSV": "\ufeff" + csv_text([record(1)]).replace("\n", "\r\n") + "  \r\n" + csv_line(record(2)),
@@ -35,6 +35,9 @@ def downloads(tmp_path):
         "cut_off.zip": two_members[:400],
         "page.zip": b"<html>Not found</html>",
         "nothing.zip": b"",
+        "_b.zip": zip_bytes({"b.csv": csv_text([record(6)])}),
+        "_2022/bzip2.zip": zip_bytes({"c.csv": csv_text([record(7)]), "note.txt": "x"}, zipfile.ZIP_BZIP2),
+        "_SUCCESS": b"",
     }
     for name, content in contents.items():
         (folder / name).write_bytes(content)
@@ -45,10 +48,11 @@ def _names(archives) -> set[str]:
     return {row.archive.rpartition("/")[2] for row in archives.collect()}
 
 
-@pytest.mark.parametrize("max_whole_bytes", [1 << 20, 0], ids=["whole", "member by member"])
-def test_only_archives_that_unpack_completely_give_rows(spark, tmp_path, downloads, max_whole_bytes):
-    archives = UnpackedArchives(spark, str(tmp_path / "unpacked"), max_whole_bytes)
-    assert archives.unpack_new(str(downloads)) == 6
+@pytest.mark.parametrize("bytes_per_piece", [1 << 20, 200], ids=["one task each", "several tasks each"])
+def test_only_archives_that_unpack_completely_give_rows(spark, tmp_path, downloads, monkeypatch, bytes_per_piece):
+    monkeypatch.setattr(unzip, "BYTES_PER_PIECE", bytes_per_piece)
+    archives = UnpackedArchives(spark, str(tmp_path / "unpacked"))
+    assert archives.unpack_new(str(downloads)) == 8
     assert_same_rows(archives.rows(RECORD_SCHEMA), SOUND_ROWS)
     assert _names(archives.unreadable.read()) == {"second_member_damaged.zip", "cut_off.zip", "page.zip", "nothing.zip"}
 
@@ -63,7 +67,7 @@ def test_a_rerun_unpacks_only_what_is_new_or_changed(lake, downloads):
     (downloads / "cut_off.zip").write_bytes(zip_bytes({"a.csv": csv_text([record(4)]) + HEADER}))
     assert archives.unpack_new(str(downloads)) == 1
     assert "cut_off.zip" not in _names(build_bronze_from_archives(lake, str(downloads)))
-    assert_same_rows(lake.bronze().read(), [record(1), record(2), record(3), record(4)])
+    assert_same_rows(lake.bronze().read(), map(record, (1, 2, 3, 4, 6, 7)))
 
 
 def test_lines_of_a_run_that_stopped_do_not_count(spark, tmp_path, downloads, monkeypatch):
@@ -81,8 +85,7 @@ def test_lines_of_a_run_that_stopped_do_not_count(spark, tmp_path, downloads, mo
 
 
 def _unpack(content: bytes) -> list[dict]:
-    piece = pa.RecordBatch.from_pylist([{"archive": "a", "member_no": None, "content": content}])
-    return [row for batch in unzip.unpack(iter([piece])) for row in batch.to_pylist()]
+    return [row for batch in unzip.lines_of("a", io.BytesIO(content)) for row in batch.to_pylist()]
 
 
 def test_long_members_are_numbered_across_batches(monkeypatch):
@@ -91,8 +94,9 @@ def test_long_members_are_numbered_across_batches(monkeypatch):
     assert [(line["line_no"], line["line_text"]) for line in lines] == [(n, str(n)) for n in range(1, 500)]
 
 
-def test_no_damaged_byte_raises_or_changes_a_line():
-    sound, draw = zip_bytes({"ü.csv": csv_text([record(1)]), "notes.txt": "x"}), random.Random(1)
+@pytest.mark.parametrize("compression", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2])
+def test_no_damaged_byte_raises_or_changes_a_line(compression):
+    sound, draw = zip_bytes({"ü.csv": csv_text([record(1)]), "notes.txt": "x"}, compression), random.Random(1)
     texts = {line["line_text"] for line in _unpack(sound)}
     for place in list(range(len(sound))) * 5:
         lines = _unpack(sound[:place] + bytes([draw.randrange(256)]) + sound[place + 1 :])

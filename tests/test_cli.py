@@ -10,7 +10,7 @@ from caselake.cli import main
 from caselake.records import RECORD_SCHEMA
 from caselake.sources.table import IncompleteTable
 from tests.odd_rows import NIGHT, revision
-from tests.support import CODEBOOK, csv_text, record, revisions
+from tests.support import CODEBOOK, csv_text, record, revisions, silver_record, silver_records
 
 
 @pytest.fixture
@@ -40,17 +40,20 @@ def test_a_lake_from_first_build_to_reports(spark, lake, tmp_path, folder_with):
 
     assert set(result_of("build", "--input", first, *at_lake, *splitting).dataset_rows) == {40}
     main(["resubmit", "--input", second, *at_lake])
-    main(["append", "--input", second, *at_lake, *splitting])
-    assert set(result_of("refresh", "--years", "2021", *at_lake).action) == {"appended", "current"}
+    main(["append", "--input", second, "--lake", lake.root])
+    assert set(result_of("refresh", *at_lake).action) == {"appended", "current"}
     assert set(result_of("inventory", *at_lake).dataset_rows) == {50}
 
     main(["upsert", "--input", f"{tmp_path}/revisions", *at_lake])
     main(["compact", *at_lake])
+    assert result_of("reconcile", "--lake", lake.root).missing_rows.sum() == 1
+    main(["revise", "--input", f"{tmp_path}/revisions", "--lake", lake.root])
+    assert lake.load("gold", "training", "outcome_and_label").count() == 51
     main(["silver", *at_lake, *splitting])
     main(["gold", *at_lake, "--datasets", "service_utilization", "--splits", "training"])
     on_gold = ["--layer", "gold", "--dataset", "service_utilization"]
     assert result_of("sql", *at_lake, *on_gold, "--file", f"{tmp_path}/count.sql").patients[0] == 51
-    assert result_of("query", "service_mix", "--data", lake.root).row_count.sum() == 51
+    assert result_of("query", "code_frequencies", "--data", lake.root).query("label == 'Male'").row_count.sum() == 51
 
     main(["train", "serious-illness", *at_lake, "--model", f"{tmp_path}/model"])
     assert len(result_of("score", "serious-illness", *at_lake, "--model", f"{tmp_path}/model")) == 51
@@ -87,6 +90,16 @@ def test_streams_work_off_what_has_arrived_and_end(spark, lake, tmp_path, folder
     assert list(pd.read_parquet(tmp_path / "daily").revision_count) == [1]
 
 
+def test_ready_splits_are_published_and_a_query_takes_arguments(spark, lake, tmp_path):
+    silver_records(spark, [silver_record(1)]).drop("split").write.parquet(rows := f"{tmp_path}/rows")
+    main(["publish", "--training", rows, "--testing", rows, "--validation", rows, "--lake", lake.root])
+    choice = ["--set", "layer", "gold", "--set", "dataset", "patient_demographics", "--set", "split", "testing"]
+    main(["query", "adhoc_layer_sql", "--data", lake.root, *choice, "--output", f"{tmp_path}/result"])
+    assert list(pd.read_parquet(tmp_path / "result").row_count) == [1]
+    with pytest.raises(SystemExit, match="no arguments"):
+        main(["query", "service_mix", "--data", lake.root, *choice])
+
+
 def test_advice_is_shown(spark, folder_with, capsys):
     main(["advise", "--input", folder_with("raw", "id,state\n1,5\n2,5\n"), "--threshold", "0.6"])
     assert "|state" in capsys.readouterr().out

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caselake.functions.cells import split_cells, unquote
+from caselake.functions.cells import is_blank, split_cells, unquote
 from caselake.records import RECORD_SCHEMA
-from caselake.runtime import literal_table
-from caselake.sources.csv_files import load_schema, read_csv
+from caselake.runtime import literal_table, session_settings
+from caselake.sources.csv_files import load_schema, read_csv, read_csv_stream
 from caselake.sources.csv_lines import CsvLines, read_lines
 from caselake.sources.inference import advise_on_csv, read_csv_inferred
+from caselake.streaming.runner import StreamSettings, start
 from tests.odd_rows import ODD_ROWS
 from tests.support import assert_same_rows, parse_line_by_hand
 
@@ -29,6 +30,24 @@ def test_bad_cells_become_null_and_no_line_is_lost(spark, tmp_path):
     )
 
 
+def test_only_the_first_line_is_a_header_and_no_line_is_too_long(spark, tmp_path):
+    folder, schema = tmp_path / "raw", StructType.fromDDL(PAIR)
+    folder.mkdir()
+    (folder / "blank_header.csv").write_text("\n1,2\n\t\n\t3,4\n")
+    surplus = ",x" * 260_000
+    (folder / "long.csv").write_text(f'a,b\n5,6{surplus}\n"7",8{surplus}\n9,0,"a,"x{surplus}"\n')
+    (folder / "many.csv").write_text("".join(f"{number},\n" for number in range(100, 9000)))
+    expected = [(1, 2), (None, 4), (5, 6), (7, 8), (9, 0), *((number, None) for number in range(101, 9000))]
+    small = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
+    with session_settings(spark, small):
+        assert_same_rows(read_csv(spark, str(folder), schema), expected)
+    assert_same_rows(read_csv(spark, str(folder), schema, is_blank), [*expected, (None, None)])
+
+    streamed, stream = [], read_csv_stream(spark, str(folder), schema)
+    start(stream, lambda rows: streamed.extend(rows.collect()), StreamSettings(f"{tmp_path}/state")).awaitTermination()
+    assert_same_rows(streamed, expected)
+
+
 def test_file_reader_and_line_reader_agree_with_a_parse_by_hand(spark, tmp_path):
     lines = [row["line_text"] for row in ODD_ROWS["csv_lines"] if row["file_id"] == 901 and row["line_text"].strip()]
     (tmp_path / "odd.csv").write_text("\n".join(lines), encoding="utf-8")

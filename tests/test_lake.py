@@ -13,7 +13,7 @@ from caselake.plans.bronze import store_bronze
 from caselake.plans.datasets import DEMOGRAPHICS, DIAGNOSIS, GOLD_DATASETS, OUTCOMES, SERVICES
 from caselake.plans.gold import refresh_gold
 from caselake.plans.lake import UnknownTable, flat_lake
-from caselake.plans.silver import append_release, store_silver
+from caselake.plans.silver import append_release, rows_of_split, store_silver
 from caselake.records import SPLITS, STRATUM_COLUMNS
 from caselake.sources.expected_sql import BRONZE, DATA_LINES
 from caselake.sources.table import IncompleteTable, Table
@@ -52,17 +52,15 @@ def _decoded_by_hand(rows, codebook: Codebook, columns) -> list[dict]:
 
 
 def test_a_stopped_build_is_finished_without_redoing_what_was_done(lake, raw, tmp_path, monkeypatch):
-    overwrite = Table.overwrite
+    finish = Table.finish_overwrite
 
-    def stop_in_testing(table, rows, stamp=None):
-        if not table.path.endswith("silver/testing"):
-            return overwrite(table, rows, stamp)
-        writer = rows.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.partitionBy(*table.partition_by).parquet(table.path)
-        raise InterruptedError
+    def stop_in_testing(table, stamp):
+        if table.path.endswith("silver/testing"):
+            raise InterruptedError
+        finish(table, stamp)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "overwrite", stop_in_testing)
+        patch.setattr(Table, "finish_overwrite", stop_in_testing)
         build_lake(lake, raw, CODEBOOK)
     assert not data_files(f"{lake.root}/gold")
     with pytest.raises(IncompleteTable):
@@ -124,6 +122,23 @@ def test_a_result_stays_bound_to_its_table(spark):
     assert (training.collect(), testing.collect()) == ([(1, "a", "b")], [(2, "a", "b")])
 
 
+@pytest.mark.parametrize(
+    ("table", "rows"),
+    [
+        (("bronze", None, None), BRONZE),
+        (("silver", "validation", None), "silver_cases WHERE split = 'validation'"),
+        (("gold", "testing", SERVICES), "silver_cases WHERE split = 'testing'"),
+    ],
+    ids=["bronze", "silver", "gold"],
+)
+def test_a_statement_from_a_file_runs_on_the_chosen_table_alone(spark, lake, tmp_path, odd_data, table, rows):
+    statement = "SELECT 'a' AS KIND, COUNT(SPHSERVICE) AS TOTAL, 'b' AS KIND, COUNT(CMPSERVICE) AS TOTAL FROM"
+    (tmp_path / "report.sql").write_text(f"{statement} table;")
+    result = queries.adhoc_layer_sql(spark, odd_data, lake.root, str(tmp_path / "report.sql"), *table)
+    assert result.collect() == duck(odd_data).execute(f"{statement} {rows}").fetchall()
+    assert data_files(lake.root) == data_files(lake.table(*table).path)
+
+
 def test_silver_holds_every_bronze_row_once_decoded(spark, any_data):
     silver = sorted_rows(queries.silver_build(spark, any_data))
     bronze, codebook = extracts.bronze_cases(spark, any_data), extracts.codebook(spark, any_data)
@@ -169,23 +184,44 @@ def test_rebuilding_chosen_gold_tables_leaves_the_others(spark, lake):
     assert {str(path.parent) for path, _ in changed} == {lake.gold(SERVICES, "validation").path}
 
 
+def _append_to_silver(lake: Lake, rows: list[dict]) -> None:
+    for split in {row["split"] for row in rows}:
+        lake.silver(split).append(rows_of_split(silver_records(lake.spark, rows), split))
+
+
+def test_refresh_appends_rows_without_a_year_each_time_and_notices_a_changed_row(spark, lake):
+    rows = [silver_record(1, age=2), silver_record(2, age=6, year=None)]
+    store_silver(lake, silver_records(spark, rows))
+    build_gold(lake)
+    for caseid in (3, 4):
+        rows.append(silver_record(caseid, age=caseid, year=None))
+        _append_to_silver(lake, rows[-1:])
+        assert Counter(refresh_gold(lake).values()) == {"appended": 4, "current": 8}
+    scaled = lake.load("gold", dataset=OUTCOMES).select("caseid", "age_normalized")
+    assert_same_rows(scaled, [(1, 0.0), (2, 1.0), (3, 0.25), (4, 0.5)])
+
+    store_silver(lake, silver_records(spark, [{**rows[0], "mh1": 9}, *rows[1:]]))
+    refresh_gold(lake)
+    assert lake.load("gold", dataset=DIAGNOSIS).where("mh1 = 9").count() == 1
+
+
 def test_refresh_rewrites_only_where_bounds_moved_or_a_write_broke_off(spark, lake):
     old = [silver_record(age, split, year=2019, age=age) for split in SPLITS for age in (2, 6)]
     new = [silver_record(7, age=4), silver_record(8, year=None, age=None), silver_record(9, "testing", age=10)]
     store_silver(lake, silver_records(spark, old))
     build_gold(lake)
-    store_silver(lake, silver_records(spark, old + new))
+    _append_to_silver(lake, new)
     lake.gold(DIAGNOSIS, "training").append(GOLD_DATASETS[DIAGNOSIS].build(silver_records(spark, new[:1])))
     before = data_files(f"{lake.root}/gold")
 
-    actions = refresh_gold(lake, [2020, None])
+    actions = refresh_gold(lake)
     rewritten = {name for name, action in actions.items() if action == "rewritten"}
     assert rewritten == {(DIAGNOSIS, "training"), (OUTCOMES, "testing")}
     gone = before.items() - data_files(lake.root).items()
     assert {str(path.parent) for path, _ in gone} == {lake.gold(*name).path for name in rewritten}
     for dataset, split in actions:
         assert_same_rows(lake.gold(dataset, split).read(), GOLD_DATASETS[dataset].build(lake.silver(split).read()))
-    assert set(refresh_gold(lake, [2020, None]).values()) == {"current"}
+    assert set(refresh_gold(lake).values()) == {"current"}
 
 
 def test_only_passed_deliveries_reach_bronze(spark, lake, odd_data):

@@ -1,5 +1,6 @@
 """Upserts, resubmissions and compaction of a stored bronze table."""
 
+from datetime import timedelta
 from math import ceil
 
 import pytest
@@ -35,6 +36,42 @@ def test_a_case_that_moves_leaves_its_old_state_and_other_states_are_not_touched
     assert data_files(f"{bronze.path}/statefip=3") == untouched
 
 
+def test_a_revision_rewrites_only_the_file_that_holds_its_case(spark, bronze):
+    bronze.append(records(spark, [record(20), record(21)]))
+    others = data_files(bronze.path)
+    bronze.append(records(spark, [record(10), record(11)]))
+    before = data_files(bronze.path)
+    change = revisions(spark, [revision(1, NIGHT, record(10, age=9))])
+    apply_revisions(bronze, change)
+    after = data_files(bronze.path)
+    assert before.items() & after.items() == others.items()
+    assert_same_rows(bronze.read().where("caseid >= 10"), [record(10, age=9), record(11), record(20), record(21)])
+    apply_revisions(bronze, change)
+    assert data_files(bronze.path) == after
+
+
+@pytest.mark.parametrize("order", [1, -1], ids=["oldest first", "newest first"])
+def test_separate_runs_in_either_order_give_the_same_table(spark, bronze, order):
+    may = NIGHT + timedelta(days=60)
+    older = [revision(7, NIGHT, record(1, age=5)), revision(8, None, record(2)), revision(1, None, record(3, age=4))]
+    newer = [
+        revision(2, may, record(1, age=6)),
+        revision(3, may, {**NOTHING, "caseid": 2}, withdrawn=True),
+        revision(4, None, record(3, age=7)),
+    ]
+    for run in [older, newer][::order]:
+        apply_revisions(bronze, revisions(spark, run))
+    assert_same_rows(bronze.read().dropna(subset="caseid"), [record(1, age=6), record(3, age=7)])
+
+
+def test_a_rebuilt_table_takes_its_revisions_again(spark, bronze):
+    change = revisions(spark, [revision(1, NIGHT, record(1, age=9))])
+    apply_revisions(bronze, change)
+    bronze.overwrite(records(spark, [record(1)]))
+    apply_revisions(bronze, change)
+    assert_same_rows(bronze.read(), [record(1, age=9)])
+
+
 def test_a_delivery_replaces_its_state_years_only(spark, bronze):
     delivery = records(spark, [record(7, statefip=2)] * 2 + [record(8, year=None), record(9, statefip=4)])
     untouched = data_files(f"{bronze.path}/statefip=1")
@@ -58,7 +95,7 @@ def test_a_merge_that_stops_halfway_loses_no_case_and_can_be_repeated(spark, bro
 
     move = revisions(spark, [revision(1, NIGHT, record(2, statefip=3))])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "rewrite_partitions", stop)
+        patch.setattr(Table, "rewrite_files", stop)
         apply_revisions(bronze, move)
     assert bronze.read().where("caseid = 2 AND statefip = 2").count() == 1
     apply_revisions(bronze, move)
@@ -73,9 +110,9 @@ def test_compaction_bounds_files_from_both_sides_and_keeps_every_row(spark, lake
     for row in scattered:
         table.append(records(spark, [row]))
 
-    assert compact(table, max_rows_per_file=100) == {1, None}
+    assert compact(table, max_rows_per_file=100) == 2
     assert_same_rows(table.read(), [*large, *scattered, record(1, statefip=2)])
     for partition in file_statistics(table).collect():
         assert partition.largest_file <= 100
         assert partition.file_count <= ceil(partition.row_count / 50)
-    assert compact(table, max_rows_per_file=100) == set()
+    assert compact(table, max_rows_per_file=100) == 0

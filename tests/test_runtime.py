@@ -34,6 +34,13 @@ def test_a_local_session_without_the_setting_gets_one_folder_of_its_own():
     assert [runtime.shared_folder(session), runtime.shared_folder(session)] == chosen * 2
 
 
+def test_a_query_leaves_the_settings_of_its_session_alone(spark, odd_data):
+    session = spark.newSession()
+    before = session.conf.getAll
+    named_queries()["service_mix"](session, odd_data)
+    assert session.conf.getAll == before and runtime.CODEGEN_FIELDS_SETTING not in before
+
+
 def test_a_large_table_is_not_taken_for_configuration(spark):
     with pytest.raises(ValueError, match="codebook"):
         runtime.collect_settings(spark.range(4), "codebook", limit=3)

@@ -2,14 +2,17 @@
 
 from collections.abc import Callable
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from caselake import Codebook
+from caselake.operators import combining
 from caselake.operators.cleaning import clean
-from caselake.plans.silver import refine
-from caselake.records import STRATUM_COLUMNS
+from caselake.plans.silver import refine, store_silver
+from caselake.records import DELIVERY_COLUMNS, STRATUM_COLUMNS
+from caselake.runtime import session_settings
 from caselake.sources.csv_files import read_csv_stream
 from caselake.sources.table import Table
 from caselake.streaming.layers import ingest_bronze, refine_silver
@@ -114,7 +117,7 @@ def test_late_revisions_neither_overwrite_nor_revive(spark, tmp_path, settings,
         first[0],
     ]
     path, batches = str(tmp_path / "current"), [revisions(spark, first), revisions(spark, second)]
-    deliver(batches, lambda stream: track_current_cases(stream, path, settings), "rewrite_partitions")
+    deliver(batches, lambda stream: track_current_cases(stream, path, settings), "rewrite_files")
     assert_same_rows(
         current_cases(spark, path).read(),
         [{"revision_id": 1, **record(1)}, {"revision_id": 7, **record(3, statefip=None)}],
@@ -139,3 +142,36 @@ def test_a_patient_in_several_batches_counts_once(spark, tmp_path, settings, del
     deliver(batches, lambda stream: track_service_counts(stream, path, settings), "overwrite")
     assert_same_rows(spark.read.parquet(path), [("training", 2020, 1, 4, 4, 2), ("testing", None, 1, 1, 1, 1)])
     assert spark.conf.getAll == before
+
+
+def test_state_partitions_follow_the_session_unless_they_are_given(spark, tmp_path):
+    rows = revisions(spark, [revision(1, NIGHT, record(1))])
+    rows.write.parquet(inbox := str(tmp_path / "inbox"))
+    for given, expected in ((None, int(spark.conf.get("spark.sql.shuffle.partitions"))), (1, 1)):
+        settings = StreamSettings(str(tmp_path / f"checkpoint-{given}"), state_partitions=given)
+        stream = read_parquet_stream(spark, inbox, rows.schema)
+        track_current_cases(stream, str(tmp_path / f"current-{given}"), settings).awaitTermination()
+        assert len(list(Path(settings.checkpoint, "state", "0").glob("[0-9]*"))) == expected
+
+
+def _rows_scanned(rows) -> int:
+    """The rows that the file scan of a plan hands on, before any filter."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+@pytest.mark.parametrize("layer", ["bronze", "silver"])
+def test_a_batch_reads_no_stored_rows_of_other_years(spark, lake, layer):
+    years = [2019 + n % 3 for n in range(60)]
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "10"}):
+        lake.bronze().overwrite(records(spark, [record(n, year=year) for n, year in enumerate(years)]))
+        store_silver(lake, silver_records(spark, [silver_record(n, year=year) for n, year in enumerate(years)]))
+    stored = lake.load(layer)
+    assert _rows_scanned(combining.possible_matches(stored, stored.where("caseid = 2"), DELIVERY_COLUMNS)) == 20
+
+
+def test_a_batch_too_large_to_broadcast_still_meets_only_its_own_rows(spark, monkeypatch):
+    monkeypatch.setattr(combining, "MAX_BROADCAST_HASHES", 1)
+    stored, batch = (records(spark, [record(n) for n in ids]) for ids in (range(20), (5, 5, 6, 30)))
+    assert_same_rows(combining.possible_matches(stored, batch, DELIVERY_COLUMNS), [record(5), record(6)])

@@ -6,9 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from caselake import files
 from caselake.operators.validation import SchemaMismatch
 from caselake.runtime import literal_table
-from caselake.sources.table import IncompleteTable, Table, store
+from caselake.sources.table import FILE, IncompleteTable, Table, store
 from tests.support import assert_same_rows, data_files
 
 ROWS = [("a/b, c ", 1), ("007", 2), (None, 3), ("x=y%", 4), ("x=y%", 5), ("007", 6), ("007", 7), (None, 8)]
@@ -81,9 +82,13 @@ def test_append_does_not_publish_what_a_killed_write_left_behind(table, rows):
     assert_same_rows(table.read(), ROWS)
 
 
+def _files(table: Table, condition: str):
+    return table.read_with_files().where(condition).select(FILE)
+
+
 def test_rewriting_partitions_can_empty_them_and_spares_the_others(spark, table):
     spared = data_files(f"{table.path}/label=007")
-    table.rewrite_partitions({"a/b, c ", None, "x=y%"}, lambda stored: stored.where("id = 5"))
+    table.rewrite_files(_files(table, "NOT label <=> '007'"), lambda stored: stored.where("id = 5"))
     assert_same_rows(spark.read.parquet(table.path).select("id"), [(2,), (5,), (6,), (7,)])
     assert data_files(f"{table.path}/label=007") == spared
     assert not list(Path(table.path).glob("_staged*"))
@@ -91,10 +96,38 @@ def test_rewriting_partitions_can_empty_them_and_spares_the_others(spark, table)
 
 def test_rewriting_refuses_rows_that_would_replace_another_partition(table):
     with pytest.raises(ValueError, match="007"):
-        table.rewrite_partitions({None}, lambda stored: stored.withColumn("label", F.lit("007")))
+        table.rewrite_files(_files(table, "label IS NULL"), lambda stored: stored.withColumn("label", F.lit("007")))
     assert_same_rows(table.read(), ROWS)
 
 
+@pytest.mark.parametrize("moves_before_the_stop", [1, 5], ids=["while setting files aside", "while moving them back"])
+def test_files_beside_a_rewritten_one_survive_a_stop_unchanged(spark, table, rows, monkeypatch, moves_before_the_stop):
+    first_files, move, allowed = data_files(table.path), files.move, iter(range(moves_before_the_stop))
+    table.append(rows.withColumn("id", F.col("id") + 10))
+    spared = data_files(table.path).items() - first_files.items()
+
+    def move_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", move_or_stop)
+        table.rewrite_files(_files(table, "id < 10"), lambda stored: stored.where("id > 4"))
+    expected = [*ROWS[4:], *((label, number + 10) for label, number in ROWS)]
+    assert_same_rows(table.read(), expected)
+
+    table.finish_pending()
+    assert_same_rows(spark.read.schema(table.schema).parquet(table.path).select("label", "id"), expected)
+    assert len(spared) == 4 and spared <= data_files(table.path).items()
+
+
+def test_files_are_sorted_within_their_folders(spark, table, rows):
+    Table(spark, table.path, table.schema, ("label",), ("id",)).overwrite(rows.withColumn("id", -F.col("id")))
+    (file,) = data_files(f"{table.path}/label=007")
+    assert pq.ParquetFile(file).read()["id"].to_pylist() == [-7, -6, -2]
+
+
 def test_a_rewrite_that_stops_with_its_partition_gone_loses_nothing(spark, table, rows, monkeypatch):
     def lose_the_partition(*_):
         rows.select("id").limit(0).write.mode("overwrite").parquet(f"{table.path}/label=007")
@@ -102,7 +135,7 @@ def test_a_rewrite_that_stops_with_its_partition_gone_loses_nothing(spark, table
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "_publish", lose_the_partition)
-        table.rewrite_partitions({"007"}, lambda stored: stored.where("id <> 6"))
+        table.rewrite_files(_files(table, "id = 6"), lambda stored: stored.where("id <> 6"))
     expected = [row for row in ROWS if row[1] != 6]
     assert_same_rows(table.read(), expected)
 
