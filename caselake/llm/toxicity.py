@@ -1,10 +1,9 @@
 """Toxicity scores of texts whose disguises have been undone first.
 
-One abusive word makes a text toxic however long it is, so the classifier is a decision list: a text scores what
-its most telling cue does. Cues are whole words and word beginnings, learned from labels; there is no word list.
+One abusive word makes a text toxic however long it is, so the classifier is a noisy OR: each cue in a text has its
+own chance of making it toxic. Cues are whole words and word beginnings, learned from labels; there is no word list.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,25 +15,33 @@ from pyspark.sql import functions as F
 from caselake.llm.arrays import lists_of, numbers, owners_of, run_heads, slices_by_size
 from caselake.llm.corpus import text_digest, text_or_empty
 from caselake.llm.deobfuscation import CHUNK_BYTES, restore, train_character_model
-from caselake.llm.words import split_terms
+from caselake.llm.words import Words, split_terms
 from caselake.llm.work import Workspace
 
 PREFIX_LENGTHS = (4, 5, 6)
-# So many cues are expected to pass the test of significance by chance.
-CHANCE_CUES = 1
-# A cue must have at least this share of the evidence of the strongest cue in some text. One that never does has
-# only kept bad company, like the other words of a toxic text with many near copies.
-LEAST_RELATIVE_EVIDENCE = 0.25
+# The log likelihood ratio by which a cue's texts must be more toxic than others.
+LEAST_EVIDENCE = 5
+# The cues of a toxic text share the blame by what they earned so far, times their precision to this power. After a
+# few passes little is left for those that only keep bad company, like the other words of a text with many copies.
+BLAME_PASSES, PRECISION_POWER = 3, 8
 
 
-def _cues(terms: pa.Array) -> list[pa.Array]:
+def _cues(terms: pa.Array) -> pa.Array:
     """For each kind of cue, that of every term; null where a term is too short. A whole word ends with a space."""
     lengths = pc.utf8_length(terms)
     prefixes = [
         pc.if_else(pc.greater_equal(lengths, length), pc.utf8_slice_codeunits(terms, 0, length), None)
         for length in PREFIX_LENGTHS
     ]
-    return [pc.binary_join_element_wise(terms, "", " "), *prefixes]
+    return pa.concat_arrays([pc.binary_join_element_wise(terms, "", " "), *prefixes])
+
+
+def _cues_present(words: Words, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and the place in ``known`` of a cue that it holds."""
+    places = numbers(pc.index_in(_cues(words.vocabulary), known).fill_null(-1))
+    places = places.reshape(len(PREFIX_LENGTHS) + 1, -1)[:, words.codes]
+    pairs = np.sort((owners_of(words.counts) << 32 | places)[places >= 0])
+    return np.divmod(pairs[run_heads(pairs)], 1 << 32)
 
 
 def _in_chunks(function, result_type: str, text: Column) -> Column:
@@ -46,11 +53,11 @@ def _in_chunks(function, result_type: str, text: Column) -> Column:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``characters`` restores texts. A text scores the highest of the ``scores`` of its ``cues``, or else ``base``."""
+    """``characters`` restores texts. Each of the ``cues`` has its chance in ``chances``, and any text has ``base``."""
 
     characters: np.ndarray
     cues: pa.Array
-    scores: np.ndarray
+    chances: np.ndarray
     base: float
 
     def restored(self, text: Column) -> Column:
@@ -62,23 +69,16 @@ class ToxicityModel:
         return _in_chunks(self._score, "double", text)
 
     def _score(self, texts: pa.Array) -> pa.Array:
-        words = split_terms(restore(texts, self.characters))
-        scores = np.append(self.scores, self.base)
-        known = [numbers(pc.index_in(cues, self.cues).fill_null(-1)) for cues in _cues(words.vocabulary)]
-        per_word = scores[np.stack(known)].max(axis=0)[words.codes]
-        highest = np.full(len(texts), self.base)
-        np.maximum.at(highest, owners_of(words.counts), per_word)
-        return pa.array(highest)
+        owners, cues = _cues_present(split_terms(restore(texts, self.characters)), self.cues)
+        harmless = np.exp(np.bincount(owners, np.log1p(-self.chances[cues]), len(texts)))
+        return pa.array(1 - (1 - self.base) * harmless)
 
 
 def _distinct_cues(characters: np.ndarray) -> Column:
     def cues_of(texts: pa.Array) -> pa.Array:
         words = split_terms(restore(texts, characters))
-        coded = pc.dictionary_encode(pa.concat_arrays(_cues(words.vocabulary)))
-        cues = numbers(coded.indices.fill_null(-1)).reshape(len(PREFIX_LENGTHS) + 1, -1)[:, words.codes]
-        pairs = np.sort((owners_of(words.counts) << 32 | cues)[cues >= 0])
-        pairs = pairs[run_heads(pairs)]
-        return lists_of(coded.dictionary.take(pairs & 0xFFFFFFFF), np.bincount(pairs >> 32, minlength=len(texts)))
+        owners, cues = _cues_present(words, known := pc.unique(_cues(words.vocabulary)).drop_null())
+        return lists_of(known.take(cues), np.bincount(owners, minlength=len(texts)))
 
     return _in_chunks(cues_of, "array<string>", F.col("text"))
 
@@ -92,14 +92,14 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _significant(counts: DataFrame) -> DataFrame:
-    """The cues that are toxic more often than not, and more often than chance would make any of so many cues."""
-    cues, texts, toxic_texts = counts.agg(F.count("*"), F.sum("texts"), F.sum("toxic_texts")).first()
+    """The cues that are toxic more often than not, and clearly more often than the usual cue."""
+    texts, toxic_texts = counts.agg(F.sum("texts"), F.sum("toxic_texts")).first()
     usual = ((toxic_texts or 0) + 1) / ((texts or 0) + 2)
     toxic, clean = F.col("toxic_texts"), F.col("texts") - F.col("toxic_texts")
     precision = (toxic + usual) / (F.col("texts") + 1)
     evidence = toxic * F.log(precision / usual) + clean * F.log((1 - precision) / (1 - usual))
-    tested = counts.select("cue", precision.alias("precision"), evidence.alias("evidence"))
-    return tested.where((F.col("precision") > 0.5) & (F.col("evidence") >= math.log(max(cues, 1) / CHANCE_CUES)))
+    tested = counts.select("cue", clean.alias("clean"), precision.alias("precision"), evidence.alias("evidence"))
+    return tested.where((F.col("precision") > 0.5) & (F.col("evidence") >= LEAST_EVIDENCE))
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000) -> ToxicityModel:
@@ -117,21 +117,20 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_labelled: int =
         seen = examples.select("example", "toxic", F.explode("cues").alias("cue"))
         totals = [F.count("*").alias("texts"), F.zeroifnull(F.sum("toxic")).alias("toxic_texts")]
         counts = work.store(seen.groupBy("cue").agg(*totals).where("texts > 2"))
-        seen = work.store(seen.join(work.store(_significant(counts)), "cue"))
-
-        relative = F.col("evidence") / F.max("evidence").over(Window.partitionBy("example"))
-        telling = seen.withColumn("relative", relative).where(F.col("relative") >= LEAST_RELATIVE_EVIDENCE)
-        telling = work.store(telling.select("cue", "precision").distinct())
-        best = F.max(F.struct("precision", "cue"))["cue"].alias("cue")
-        decided = seen.join(telling, "cue", "semi").groupBy("example", "toxic").agg(best).groupBy("cue").agg(*totals)
-        rules = telling.join(decided, "cue", "left").fillna(0).toArrow()
-        texts, toxic_texts = examples.agg(*totals).first()
-
-    # A cue scores the toxic share of the texts that it decides, with its precision counted as one more text.
-    decided, decided_toxic = numbers(rules["texts"]), numbers(rules["toxic_texts"])
-    scores = (decided_toxic + rules["precision"].to_numpy()) / (decided + 1)
-    base = (toxic_texts - decided_toxic.sum()) / (texts - decided.sum() + 1)
-    return ToxicityModel(characters, rules["cue"].combine_chunks(), scores, float(base))
+        candidates = work.store(_significant(counts))
+        seen = work.store(seen.join(candidates, "cue"))
+
+        blame = candidates.select("cue", F.col("evidence").alias("blame"))
+        for _ in range(BLAME_PASSES):
+            claim = F.col("blame") * F.col("precision") ** PRECISION_POWER
+            share = claim / F.sum(claim).over(Window.partitionBy("example"))
+            shared = seen.where("toxic = 1").join(blame, "cue").select("cue", share.alias("share"))
+            blame = work.store(shared.groupBy("cue").agg(F.sum("share").alias("blame")))
+        chance = F.col("blame") / (F.col("blame") + F.col("clean") + 1)
+        learned = candidates.join(blame, "cue").select("cue", chance.alias("chance")).toArrow().sort_by("cue")
+        texts, toxic_texts = examples.select("example", "toxic").join(seen, "example", "anti").agg(*totals).first()
+    base = toxic_texts / (texts + 1)
+    return ToxicityModel(characters, learned["cue"].combine_chunks(), learned["chance"].to_numpy(), base)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
