@@ -138,10 +138,12 @@ def read_back(rendered: DataFrame, template: Template = Template()) -> DataFrame
 
     def masked(span: Column) -> Column:
         first, last = F.floor(span.start / PIECE).cast("int"), F.floor(span.end / PIECE).cast("int")
-        around = F.array_join(F.slice("pieces", first + 1, last - first + 1), "")
+        around = F.array_join(F.transform(F.sequence(first, last), lambda place: F.get("pieces", place)), "")
         start, length = span.start % PIECE + 1, span.end - span.start
         return template.unescape(F.substr(around, start.cast("int"), length.cast("int")))
 
-    pieces = rendered.withColumn("pieces", F.regexp_extract_all("formatted", F.lit(f"(?s).{{1,{PIECE}}}"), 0))
+    # As a generator, the cutting cannot be copied into ``masked``, which would repeat it for every span.
+    cut = F.explode(F.array(F.regexp_extract_all("formatted", F.lit(f"(?s).{{1,{PIECE}}}"), 0)))
+    pieces = rendered.withColumn("pieces", cut)
     loss_text = F.array_join(F.transform("loss_spans", masked), "")
     return pieces.withColumns({"turns": template.parse(F.col("formatted")), "loss_text": loss_text}).drop("pieces")
