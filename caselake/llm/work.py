@@ -1,34 +1,18 @@
 """Work tables in the shared folder. They cut lineage, and losing an executor never loses one."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from caselake.files import OwnFolder
-from caselake.runtime import shared_folder
+from caselake.runtime import session_settings, shared_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Small row groups keep a table of long texts splittable, and the memory of its writers low.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 16 << 20}
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free the shuffle files of a write as soon as it ends, since nothing reads them again."""
-    before = spark.conf.get(SHUFFLE_CLEANUP, None)
-    spark.conf.set(SHUFFLE_CLEANUP, True)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(SHUFFLE_CLEANUP)
-        else:
-            spark.conf.set(SHUFFLE_CLEANUP, before)
-
-
 def _write(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    with _releasing_shuffles(rows.sparkSession):
+    # Nothing reads the shuffles of a stored plan again, so Spark may free their files as soon as the write ends.
+    with session_settings(rows.sparkSession, {SHUFFLE_CLEANUP: "true"}):
         rows.write.options(**PARQUET_OPTIONS).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 

@@ -58,8 +58,8 @@ def test_any_text_survives_the_round_trip(spark, template):
         return "".join(generator.choices(bits, k=generator.randint(0, most)))
 
     turns = {
-        conv_id: [(generator.choice(["assistant", noise(2)]), noise(generator.choice([0, 9, 900]))) for _ in range(size)]
-        for conv_id, size in enumerate([1, 2, 3, 5, 8, 200])
+        conv: [(generator.choice(["assistant", noise(2)]), noise(generator.choice([0, 9, 900]))) for _ in range(size)]
+        for conv, size in enumerate([1, 2, 3, 5, 8, 200])
     }
     log = [(conv, seq, str(seq), "start", *turn) for conv, own in turns.items() for seq, turn in enumerate(own)]
     read = read_back(format_conversations(_events(spark, log), template), template)

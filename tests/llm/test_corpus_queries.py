@@ -10,9 +10,10 @@ import pytest
 
 import corpus_pipeline
 from caselake.llm import queries
+from caselake.llm.__main__ import main
 from caselake.llm.expected_sql import URL_VERDICTS
 from caselake.llm.work import SHUFFLE_CLEANUP
-from tests.llm.support import classes_by_hand, counted, passages_by_hand, words_of
+from tests.llm.support import classes_by_hand, counted, documents, passages_by_hand, words_of
 
 
 def _rows(folder: str, table: str, *columns: str) -> list[tuple]:
@@ -43,6 +44,14 @@ def test_repeated_passages(spark, sample_data, texts):
     assert counted(queries.repeated_passages(spark, sample_data)) == counted(expected)
 
 
+def test_quality_verdicts_from_the_command_line(spark, sample_data, tmp_path):
+    main(["quality_verdicts", "--data", sample_data, "--output", str(tmp_path / "verdicts.parquet")])
+    labels = dict(_rows(sample_data, "labels", "doc_id", "quality"))
+    verdicts = _rows(str(tmp_path), "verdicts", "doc_id", "base_failed", "kept")
+    outcomes = counted((labels.get(doc_id), kept) for doc_id, base_failed, kept in verdicts if not base_failed)
+    assert outcomes[1, False] <= 0.05 * outcomes[1, True] and outcomes[0, False] > outcomes[0, True]
+
+
 def test_secret_findings(spark, sample_data, texts):
     found = queries.secret_findings(spark, sample_data).collect()
     assert {row.doc_id: row.n_assign for row in found} == {doc_id: text.count('token = "') for doc_id, text in texts}
@@ -85,3 +94,10 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_data, tmp_path):
     assert all(links == 0 for *_, links in classes_by_hand(list(times), 5, "0.8"))
     assert not any(item in text for (item,) in _rows(sample_data, "benchmark", "text") for _, text in times)
     assert counted(result.select("slot", "shard")) == counted(divmod(place, 16) for place in range(times.total()))
+
+
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))
+def test_an_empty_table_passes_through_a_stage(spark, sample_data, stage):
+    docs = documents(spark, [], "lang string, source string")
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, sample_data)
+    assert (result.drop("shard", "slot").columns, result.collect()) == (docs.columns, [])
