@@ -21,7 +21,7 @@ from caselake.plans import bronze, gold, inventory, maintenance, silver
 from caselake.plans.adhoc import run_sql_file
 from caselake.plans.build import build_lake
 from caselake.plans.lake import LAYERS, SILVER, Lake
-from caselake.records import RECORD_SCHEMA, REVISION_SCHEMA, SILVER_CASE_SCHEMA, SPLITS
+from caselake.records import REVISION_SCHEMA, SILVER_CASE_SCHEMA, SPLITS
 from caselake.runtime import build_session, literal_table
 from caselake.sources.csv_files import load_schema, read_csv, read_csv_stream
 from caselake.sources.csv_lines import CsvLines, read_lines

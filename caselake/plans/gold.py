@@ -57,7 +57,7 @@ class _SilverSplit:
     def catch_up(self, dataset: str) -> str:
         """Append to a gold table if that is all it needs, and say where it stands."""
         table = self.lake.gold(dataset, self.split)
-        if (stamp := table.stamp() or "") == self.stamp:
+        if (stamp := table.stamp()) == self.stamp:
             return "current"
         built = json.loads(stamp) if stamp.startswith("{") else {}
         if built.get("version") != __version__ or not built["files"].items() <= self.files.items():

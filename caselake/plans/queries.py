@@ -4,7 +4,6 @@
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caselake import extracts, files
 from caselake.operators.validation import SchemaContract, SchemaMismatch

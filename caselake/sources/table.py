@@ -54,9 +54,9 @@ class Table:
     def is_complete(self) -> bool:
         return files.exists(self.spark, f"{self.path}/_SUCCESS")
 
-    def stamp(self) -> str | None:
-        """What the last write named as the table's inputs, unless anything has changed the table since."""
-        return self._read_marker("_STAMP") or None if self.is_complete() else None
+    def stamp(self) -> str:
+        """What the last write named as the table's inputs; empty if anything has changed the table since."""
+        return self._read_marker("_STAMP") if self.is_complete() else ""
 
     def is_built_from(self, stamp: str | None) -> bool:
         return bool(stamp) and self.stamp() == stamp
