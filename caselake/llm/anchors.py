@@ -1,7 +1,7 @@
 """Minimizers of byte windows, inside tasks.
 
-A window's anchor is the substring of half its length with the smallest hash. It depends on the window's bytes
-alone, so equal windows have equal anchors wherever they stand. Neighbouring windows mostly share one.
+A window's anchor is the substring of about half its length with the smallest hash. It depends on the window's
+bytes alone, so equal windows have equal anchors wherever they stand. Neighbouring windows mostly share one.
 """
 
 from collections.abc import Iterator
@@ -15,12 +15,12 @@ HASHED_AT_ONCE = 8
 # The windows that share an anchor must fit the bits of a long.
 MOST_WINDOWS = 62
 # So many windows keep the working arrays in the processor's cache.
-WINDOWS_PER_STEP = 1 << 15
+WINDOWS_PER_STEP = 1 << 16
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 def anchor_length(window: int) -> int:
-    return max(HASHED_AT_ONCE, (window + 1) // 2, window + 1 - MOST_WINDOWS)
+    return max(HASHED_AT_ONCE, window // 2 // HASHED_AT_ONCE * HASHED_AT_ONCE, window + 1 - MOST_WINDOWS)
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -35,16 +35,26 @@ def binaries_of(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def substring_hashes(data: np.ndarray, length: int, starts: np.ndarray | slice = slice(None)) -> np.ndarray:
-    """A 64-bit hash of the ``length`` bytes, eight or more, at each of ``starts`` or at every position."""
-    words = np.ndarray(len(data) - HASHED_AT_ONCE + 1, "<u8", data, strides=1).copy()
-    count = len(data) - length + 1
-    hashes = np.uint64(length)
+def words_of(data: np.ndarray) -> np.ndarray:
+    """The eight bytes at each position, as one number."""
+    return np.ndarray(max(0, len(data) - HASHED_AT_ONCE + 1), "<u8", data, strides=1).copy()
+
+
+def fingerprints(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int, longest: int) -> np.ndarray:
+    """A 64-bit hash of the bytes at each of ``starts``. There are at least eight, and at most ``longest``."""
+    hashes, last = np.uint64(lengths), starts + lengths - HASHED_AT_ONCE
+    for offset in range(0, longest, HASHED_AT_ONCE):
+        hashes = scramble(hashes + words[np.minimum(starts + offset, last)])
+    return hashes.view(np.int64)
+
+
+def _anchor_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A quick hash of the ``length`` bytes at every position. A collision costs work, but no result."""
+    hashes = np.zeros(len(words) + HASHED_AT_ONCE - length, np.uint64)
     for offset in [*range(0, length - HASHED_AT_ONCE, HASHED_AT_ONCE), length - HASHED_AT_ONCE]:
-        hashes = hashes + words[offset : offset + count][starts]
-        hashes ^= hashes >> 32
-        hashes *= MULTIPLIER
         hashes ^= hashes >> 29
+        hashes += words[offset : offset + len(hashes)]
+        hashes *= MULTIPLIER
     return hashes
 
 
@@ -59,7 +69,8 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def _runs_in_steps(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator[list[np.ndarray]]:
     length = anchor_length(window)
     for first in range(0, len(data) - window + 1, WINDOWS_PER_STEP):
-        hashes = substring_hashes(data[first : first + WINDOWS_PER_STEP + window - 1], length)
+        words = words_of(data[first : first + WINDOWS_PER_STEP + window - 1])
+        hashes = _anchor_hashes(words, length)
         # The place stands in for the low bits, so the minimum says where it is and ties go to the left.
         ranked = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64)
         least = _sliding_minimum(ranked, window - length + 1)
@@ -68,10 +79,15 @@ def _runs_in_steps(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterat
         owners = np.searchsorted(offsets, first + places, "right") - 1
         low = np.maximum(starts, offsets[owners])
         high = np.minimum(starts + run_lengths(heads), offsets[owners + 1] - window + 1)
-        yield [column[low < high] for column in (scramble(hashes[places]), owners, low - offsets[owners], high - low)]
+        places, owners, low, counts = (column[low < high] for column in (places, owners, low, high - low))
+        names = fingerprints(words, low - first, counts + window - 1, 2 * window - length)
+        yield [scramble(hashes[places]), owners, low - offsets[owners], counts, names]
 
 
 def anchored_runs(texts: pa.Array, window: int) -> list[np.ndarray]:
-    """Cut all windows of the texts into runs with one anchor: its hash, the text, the first start and the count."""
-    nothing = [np.zeros(0, np.uint64), *np.zeros((3, 0), np.int64)]
+    """Cut all windows of the texts into runs with one anchor.
+
+    Returns each run's anchor hash, text, first start, number of windows, and a fingerprint of all its bytes.
+    """
+    nothing = [np.zeros(0, np.uint64), *np.zeros((4, 0), np.int64)]
     return [np.concatenate(column) for column in zip(nothing, *_runs_in_steps(*bytes_of(texts), window), strict=True)]

@@ -11,6 +11,7 @@ Equal suffixes of different strings tie. The depth of the recursion is the logar
 """
 
 from collections.abc import Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from caselake.llm.packing import pack, unpack
 from caselake.llm.sample_sort import Columns, Sort, each_row, sort_blocks
 from caselake.llm.work import Workspace
 
-BLOCKS = "group long, block long, strings binary"
+BLOCKS = "group long, block long, strings binary, sample binary"
 # Zeros after each string, so that a triple never reaches into the next one.
 PADDING = 2
 KEY_BITS = 63
@@ -104,7 +105,7 @@ def suffix_records(block: Mapping) -> Columns:
     strings = Strings.of(block)
     text, starts = strings.padded()
     ranks = np.zeros_like(text)
-    (ranks[_sample_positions(starts, strings.reach)],) = unpack(block["answers"])
+    (ranks[_sample_positions(starts, strings.reach)],) = unpack(block["ranks"])
     at, residue = ranges(starts, strings.wanted), ranges(0, strings.wanted) % 3
     after_one, after_two = ranks[at + (residue != 2)], ranks[at + 2 * (residue != 1)]
     return [residue, text[at], np.where(residue == 1, 0, text[at + 1]), after_one, after_two]
@@ -129,36 +130,48 @@ def merge_suffixes(records: Columns) -> np.ndarray:
     return offsets_of(np.bincount(smaller) > 0)[smaller]
 
 
-def _name_samples(blocks: DataFrame, symbol_bits: int | None, work: Workspace) -> DataFrame:
-    """The reduced blocks: each string becomes two, the names of its triples at 1 and at 2 modulo 3.
+NAMING = Sort(_sampled_triples, rank_tuples)
+MERGING = Sort(suffix_records, merge_suffixes)
+# In strings of up to three symbols a suffix is its triple, which ends the recursion.
+SHORT_SUFFIXES = Sort(_wanted_triples, rank_tuples)
 
-    Triples of ``symbol_bits`` that fit a sort key need no sort, since their packed value is a name in order.
+
+def _reduced(upcoming: Sort, block: Mapping, names: np.ndarray) -> pa.Table:
+    """Each string becomes two: the names of its triples at 1 modulo 3, and those at 2."""
+    strings = Strings.of(block)
+    reduced = pack(names, _sample_counts(strings.lengths), _sample_counts(strings.reach))
+    return upcoming.prepare({**block, "strings": reduced})
+
+
+def with_sample_ranks(
+    blocks: DataFrame, longest: int, merge: Sort, work: Workspace, symbol_bits: int | None = None
+) -> DataFrame:
+    """Rank the sampled suffixes of stored blocks whose strings have at most ``longest`` symbols, and prepare the
+    blocks for a ``merge`` that builds on :func:`suffix_records` and :func:`merge_suffixes`.
+
+    The blocks must be prepared for ``NAMING``, unless three symbols of ``symbol_bits`` fit one number. Such triples
+    need no sort, since that number is already a name in the right order.
     """
+    longest = (longest + 1) // 3
+    upcoming = NAMING if longest > 3 else SHORT_SUFFIXES
+    bare = blocks.select("group", "block", "strings")
 
-    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def name_by_value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_row(batches):
-            strings = Strings.of(block)
-            if symbol_bits:
-                first, second, third = _sampled_triples(block)
-                names = (first << symbol_bits | second) << symbol_bits | third
-            else:
-                (names,) = unpack(block["answers"])
-            reduced = pack(names, _sample_counts(strings.lengths), _sample_counts(strings.reach))
-            yield pa.record_batch({"group": [block["group"]], "block": [block["block"]], "strings": [reduced]})
-
-    if not symbol_bits:
-        blocks = blocks.join(sort_blocks(blocks, Sort(_sampled_triples, rank_tuples), work), "block")
-    return work.store(blocks.mapInArrow(reduce, BLOCKS))
-
-
-def with_sample_ranks(blocks: DataFrame, longest: int, work: Workspace, symbol_bits: int | None = None) -> DataFrame:
-    """Add ``answers``, the ranks of the sampled suffixes, to stored blocks whose strings have at most ``longest``
-    symbols. :func:`suffix_records` and :func:`merge_suffixes` then order all wanted suffixes."""
+            first, second, third = _sampled_triples(block)
+            yield from _reduced(upcoming, block, (first << symbol_bits | second) << symbol_bits | third).to_batches()
+
+    def add_ranks(block: Mapping, ranks: np.ndarray) -> pa.Table:
+        return merge.prepare({**block, "ranks": pack(ranks)})
+
     with Workspace() as level:
-        reduced = _name_samples(blocks.select("group", "block", "strings"), symbol_bits, level)
-        longest = (longest + 1) // 3
-        if longest <= 3:
-            ranks = sort_blocks(reduced, Sort(_wanted_triples, rank_tuples), level)
+        if symbol_bits:
+            reduced = level.store(bare.mapInArrow(name_by_value, BLOCKS))
         else:
-            ranks = sort_blocks(with_sample_ranks(reduced, longest, level), Sort(suffix_records, merge_suffixes), level)
-        return blocks.join(work.store(ranks), "block")
+            reduced = level.store(sort_blocks(blocks, NAMING, bare, partial(_reduced, upcoming), BLOCKS, level))
+        ranking = MERGING if upcoming is NAMING else SHORT_SUFFIXES
+        if upcoming is NAMING:
+            reduced = with_sample_ranks(reduced, longest, MERGING, level)
+        receivers = blocks.drop("sample")
+        schema = f"{receivers.schema.toDDL()}, ranks binary, sample binary"
+        return work.store(sort_blocks(reduced, ranking, receivers, add_ranks, schema, level))

@@ -77,7 +77,8 @@ def _shared_signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     count, size = texts.agg(F.count("*"), F.zeroifnull(F.sum("n_bytes"))).first()
     expected = PARTS * count + math.ceil(size / USUAL_WORD_BYTES * signatures_per_element(threshold))
-    return repeated_postings(texts.select("text_id", "text"), extract, ["text_id", "band", "group", "spare"], expected)
+    columns = ["key", "text_id", "band", "group", "spare"]
+    return repeated_postings(texts.select("text_id", "text"), extract, columns, expected)
 
 
 def _without_commonest(signatures: DataFrame, work: Workspace) -> DataFrame:

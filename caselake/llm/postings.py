@@ -1,7 +1,7 @@
 """Finding the few hash keys that occur more than once among very many, at a few bytes of shuffle per key.
 
 Postings are radix-partitioned into buckets that fit a task, as packets and in passes of bounded fan-out. A key
-that already repeats within one chunk sends a single posting on to its bucket, and its other postings bypass the
+that is frequent within one chunk sends a single posting on to its bucket, and its other postings bypass the
 bucket. So a key that a third of the corpus shares makes no bucket large.
 """
 
@@ -15,25 +15,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from caselake.llm.arrays import run_heads
+from caselake.llm.arrays import run_heads, run_lengths
 from caselake.llm.packing import join_columns, pack, unpack
 
 Columns = list[np.ndarray]
 
 POSTINGS_PER_BUCKET = 1 << 20
 FAN_OUT = 1024
+FREQUENT = 32
 # A key keeps this many bits beside its bucket, so about one lone key in 4,000 is taken for a repeated one.
 KEY_BITS = 32
 PACKETS = "bucket long, packet binary"
 
 
-def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where a key occurs more than once, and the same but for one occurrence of each key."""
+def _repeats(keys: np.ndarray, times: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where a key occurs at least so many ``times``, and the same but for one occurrence of each key."""
     order = np.argsort(keys)
-    again = ~run_heads(keys[order])
+    heads = run_heads(keys[order])
+    often = np.repeat((lengths := run_lengths(heads)) >= times, lengths)
     repeated, surplus = np.zeros((2, len(keys)), bool)
-    surplus[order[again]] = True
-    repeated[order[again | np.roll(again, -1)]] = True
+    repeated[order[often]] = True
+    surplus[order[often & ~heads]] = True
     return repeated, surplus
 
 
@@ -43,10 +45,10 @@ def _packets(rows: Sequence[tuple[int, bytes]]) -> pa.RecordBatch:
 
 
 def _scatter(columns: Columns, span: int) -> pa.RecordBatch:
-    """One packet for every ``span`` buckets. The surplus of repeated keys gets a negative bucket of its own."""
-    keys, known, *payload = columns
-    repeated, surplus = _repeats(keys)
-    columns = [keys, known | repeated, *payload]
+    """One packet for every ``span`` buckets. The surplus of frequent keys gets a negative bucket of its own."""
+    keys, scattered, *payload = columns
+    frequent, surplus = _repeats(keys, FREQUENT)
+    columns = [keys, scattered | frequent, *payload]
     targets = np.where(surplus, -1, (keys >> KEY_BITS) // span)
     order = np.argsort(np.where(surplus, -1, targets % FAN_OUT).astype(np.int16), kind="stable")
     rows = []
@@ -76,20 +78,23 @@ def _scatter_again(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 def repeated_postings(
     rows: DataFrame,
     extract: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]],
-    payload: Sequence[str],
+    names: Sequence[str],
     expected: int,
+    settle: Callable[[Columns, np.ndarray], Columns] = lambda columns, _: columns,
 ) -> DataFrame:
-    """The postings whose hash occurs more than once, as ``key`` and the ``payload`` columns, all long.
+    """The postings whose hash occurs more than once, as a key and the payload, in long columns of these ``names``.
 
     ``extract`` turns batches of ``rows`` into chunks of postings: a column of unsigned 64-bit hashes, then the
     payload. Their ``expected`` number only sizes the buckets. Equal hashes get equal keys and no repeated posting
     is missed, but a few others come along, so callers must verify what they conclude from a shared key.
+
+    ``settle`` may turn a task's postings into other rows first. It sees all postings of a key together, except
+    where its second argument says that the key was frequent, and so scattered over several tasks.
     """
     buckets = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(expected / POSTINGS_PER_BUCKET))
     spans = [1]
     while buckets > spans[0] * FAN_OUT:
         spans.insert(0, spans[0] * FAN_OUT)
-    names = ["key", *payload]
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hashes, *columns in extract(batches):
@@ -97,9 +102,10 @@ def repeated_postings(
             yield _scatter([keys, np.zeros(len(keys), bool), *columns], spans[0])
 
     def select_repeated(bucket: pa.Table) -> pa.Table:
-        keys, known, *columns = join_columns([unpack(packet) for packet in bucket["packet"].to_pylist()])
-        chosen = (known > 0) | _repeats(keys)[0]
-        return pa.table([column[chosen] for column in (keys, *columns)], names)
+        keys, scattered, *columns = join_columns([unpack(packet) for packet in bucket["packet"].to_pylist()])
+        chosen = np.flatnonzero((scattered > 0) | _repeats(keys, 2)[0])
+        scattered = np.isin(keys[chosen], keys[scattered > 0])
+        return pa.table(settle([column[chosen] for column in (keys, *columns)], scattered), list(names))
 
     packets = rows.mapInArrow(scatter, PACKETS)
     for span in spans[1:]:

@@ -16,7 +16,8 @@ from caselake.llm.work import Workspace
 
 Columns = list[np.ndarray]
 
-SAMPLES_PER_BLOCK = 32
+RECORDS_PER_SAMPLE = 8192
+SAMPLES_PER_RANGE = 32
 PACKETS = "group long, range long, block long, packet binary"
 PACKET_FIELDS = pa.schema({"group": pa.int64(), "range": pa.int64(), "block": pa.int64(), "packet": pa.binary()})
 
@@ -45,6 +46,13 @@ class Sort:
     answer: Callable[[Columns, np.ndarray], tuple[Columns, np.ndarray]] = _ranks_in_range
     combine: Callable[[list[Columns], list[np.ndarray]], np.ndarray] = _ranks_in_group
 
+    def prepare(self, block: Mapping) -> pa.Table:
+        """The block as a row, with the ``sample`` of its records that this sort needs."""
+        records = self.records(block)
+        size = len(records[0])
+        chosen = np.random.default_rng(block["block"]).integers(max(size, 1), size=-(-size // RECORDS_PER_SAMPLE))
+        return pa.Table.from_pylist([{**block, "sample": pack(*(column[chosen] for column in records))}])
+
 
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
@@ -59,26 +67,29 @@ def _first_of_each_rank(ranks: np.ndarray) -> np.ndarray:
 
 
 def _splitters(blocks: DataFrame, sort: Sort) -> DataFrame:
-    """Per group, the records that cut it into about as many ranges as it has blocks."""
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in each_row(batches):
-            records = sort.records(row)
-            size = len(records[0])
-            chosen = np.random.default_rng(row["block"]).integers(max(size, 1), size=min(size, SAMPLES_PER_BLOCK))
-            yield pa.record_batch({"group": [row["group"]], "packet": [pack(*(column[chosen] for column in records))]})
+    """Per group, the records that cut it into ranges that fit a task."""
 
     def choose(samples: pa.Table) -> pa.Table:
-        records = join_columns([unpack(packet) for packet in samples["packet"].to_pylist()])
-        chosen = _first_of_each_rank(sort.rank(records))[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]
+        records = join_columns([unpack(sample) for sample in samples["sample"].to_pylist()])
+        chosen = _first_of_each_rank(sort.rank(records))[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
         return pa.table({"group": samples["group"][:1], "splitters": [pack(*(column[chosen] for column in records))]})
 
-    samples = blocks.mapInArrow(sample, "group long, packet binary")
-    return samples.groupBy("group").applyInArrow(choose, "group long, splitters binary")
+    return blocks.select("group", "sample").groupBy("group").applyInArrow(choose, "group long, splitters binary")
+
 
+def sort_blocks(
+    blocks: DataFrame,
+    sort: Sort,
+    receivers: DataFrame,
+    receive: Callable[[dict, np.ndarray], pa.Table],
+    schema: str,
+    work: Workspace,
+) -> DataFrame:
+    """Sort the records of all prepared ``blocks`` of each ``group`` together.
 
-def sort_blocks(blocks: DataFrame, sort: Sort, work: Workspace) -> DataFrame:
-    """Sort the records of all blocks of each ``group`` together. Returns ``block`` and its packed ``answers``."""
+    ``receivers`` has a row for each ``block``. ``receive`` gets it with the value of each of that block's records,
+    and returns rows of ``schema``.
+    """
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
@@ -103,11 +114,11 @@ def sort_blocks(blocks: DataFrame, sort: Sort, work: Workspace) -> DataFrame:
         replies = zip(*(np.split(column, ends[:-1]) for column in answers), strict=True)
         return received.drop_columns("packet").append_column("packet", [[pack(summary, *reply) for reply in replies]])
 
-    def gather(replies: pa.Table) -> pa.Table:
+    def gather(receiver: pa.Table, replies: pa.Table) -> pa.Table:
         (speakers,), *answers = map(unpack, replies.sort_by("range")["packet"].to_pylist())
         values = sort.combine([columns for _, *columns in answers], [summary for summary, *_ in answers])
-        return pa.table({"block": replies["block"][:1], "answers": [pack(values[speakers])]})
+        return receive(receiver.to_pylist()[0], values[speakers])
 
     sent = blocks.join(work.store(_splitters(blocks, sort)), "group").mapInArrow(scatter, PACKETS)
     answered = sent.groupBy("group", "range").applyInArrow(answer, PACKETS)
-    return answered.groupBy("block").applyInArrow(gather, "block long, answers binary")
+    return receivers.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(gather, schema)

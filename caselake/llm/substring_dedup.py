@@ -1,14 +1,14 @@
 """Removing passages that an earlier document already holds, found with a suffix array.
 
 Suffix sorting costs far more per byte than reading, so the corpus is first reduced without losing a match. A
-segment is a run of windows with the same anchor, and equal windows always have equal anchors. Copies of a text or
-of a segment are merged, and a segment whose anchor no different segment has cannot match one. The suffixes of all
-other segments are sorted by the distributed difference-cover algorithm. In that order equal windows are adjacent,
-so comparing each with the one before finds the earliest document that holds it.
+segment is a run of windows with the same anchor, and equal windows always have equal anchors. Later copies of a
+whole text or segment need no sorting, and neither do windows that differ in their anchor or at their ends from
+those of all other documents. The suffixes of what remains are sorted by the distributed difference-cover algorithm.
+In that order equal windows are adjacent, so comparing each with the one before finds its earliest document.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -18,20 +18,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caselake.llm import anchors
-from caselake.llm.arrays import lists_of, numbers, offsets_of, owners_of, ranges, run_heads, text_chunks
+from caselake.llm.arrays import dense_codes, lists_of, numbers, offsets_of, owners_of, ranges, run_heads, text_chunks
 from caselake.llm.corpus import LAST_ID, distinct_texts, id_order, text_digest, text_or_empty
 from caselake.llm.difference_cover import Strings, merge_suffixes, suffix_records, with_sample_ranks
 from caselake.llm.packing import pack, unpack
 from caselake.llm.postings import repeated_postings
-from caselake.llm.sample_sort import Columns, Sort, each_row, sort_blocks
+from caselake.llm.sample_sort import Columns, Sort, sort_blocks
 from caselake.llm.work import Workspace, keep
 
-SEGMENTS_PER_BLOCK = 10_000
+SEGMENTS_PER_BLOCK = 30_000
 # Anchors divide the segments into groups that cannot match each other. Each gets a suffix array of its own, which
 # keeps the number of ranges that a block talks to the same at any corpus size.
-SEGMENTS_PER_GROUP = 256 * SEGMENTS_PER_BLOCK
+SEGMENTS_PER_GROUP = 128 * SEGMENTS_PER_BLOCK
 # A byte is stored as its value plus one, since zero ends a string.
 SYMBOL_BITS = 9
+BLOCK_COLUMNS = ["group", "block", "strings", "origins"]
+BLOCKS = "group long, block long, strings binary, origins binary"
 RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -41,127 +43,154 @@ def _fields(lists: pa.Array, *names: str) -> Columns:
     return [owners_of(numbers(pc.list_value_length(lists).fill_null(0))), *(numbers(structs.field(n)) for n in names)]
 
 
-def _segments(texts: DataFrame, window: int, work: Workspace) -> DataFrame:
-    """Every occurrence of a segment with a repeated ``anchor``. With that, ``name`` identifies its bytes."""
+def _earliest_alike(kinds: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """For each place, the least of ``firsts`` among the places of its kind. Kinds are small numbers."""
+    earliest = np.full(kinds.max(initial=0) + 1, LAST_ID)
+    np.minimum.at(earliest, kinds, firsts)
+    return earliest[kinds]
+
+
+def _in_several_documents(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    kinds = dense_codes(values)
+    return np.bincount(kinds, _earliest_alike(kinds, firsts) < firsts)[kinds] > 0
+
+
+def _segments(texts: DataFrame, window: int) -> DataFrame:
+    """The segments that matter: each ``is_copy`` of an earlier one, or shares its ``anchor`` with a different one."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in text_chunks(batches, 8 << 20):
-            hashes, owners, starts, windows = anchors.anchored_runs(chunk["text"], window)
-            yield [hashes, numbers(chunk["text_id"])[owners], starts, windows]
+            hashes, owners, *run = anchors.anchored_runs(chunk["text"], window)
+            yield [hashes, numbers(chunk["text_id"])[owners], numbers(chunk["first"])[owners], *run]
+
+    def settle(postings: Columns, scattered: np.ndarray) -> Columns:
+        keys, text_ids, firsts, starts, windows, names = postings
+        is_copy = _earliest_alike(dense_codes(names ^ keys), firsts) < firsts
+        matters = is_copy | scattered
+        matters[~is_copy] |= _in_several_documents(keys[~is_copy], firsts[~is_copy])
+        return [column[matters] for column in (text_ids, starts, windows, is_copy.astype(np.int64), keys * ~is_copy)]
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, 512 << 10):
-            data, offsets = anchors.bytes_of(chunk["text"])
-            owners, keys, starts, windows = _fields(chunk["runs"], "key", "start", "windows")
+    size = texts.agg(F.zeroifnull(F.sum("n_bytes"))).first()[0]
+    expected = 2 * size // (window - anchors.anchor_length(window) + 2)
+    columns = ["text_id", "start", "windows", "is_copy", "anchor"]
+    return repeated_postings(texts.select("text_id", "first", "text"), extract, columns, expected, settle)
+
+
+def _cut_segments(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches, 1 << 20):
+        data, offsets = anchors.bytes_of(chunk["text"])
+        runs = _fields(chunk["runs"], "anchor", "start", "windows")
+        for first in range(0, len(runs[0]), SEGMENTS_PER_BLOCK):
+            owners, keys, starts, windows = (column[first : first + SEGMENTS_PER_BLOCK] for column in runs)
             lengths = windows + window - 1
             segments = anchors.binaries_of(data[ranges(offsets[owners] + starts, lengths)], offsets_of(lengths))
             origin = {name: chunk[name].take(owners) for name in ("text_id", "first")}
-            yield pa.record_batch(origin | {"start": starts, "windows": windows, "anchor": keys, "segment": segments})
+            yield pa.record_batch(origin | {"start": starts, "anchor": keys, "segment": segments})
 
-    size = texts.agg(F.zeroifnull(F.sum("n_bytes"))).first()[0]
-    expected = 2 * size // (window - anchors.anchor_length(window) + 2)
-    runs = repeated_postings(texts.select("text_id", "text"), extract, ["text_id", "start", "windows"], expected)
-    in_order = F.sort_array(F.collect_list(F.struct("start", "windows", "key")))
-    runs = work.store(runs.repartition("text_id").groupBy("text_id").agg(in_order.alias("runs")))
-    located = texts.select("text_id", id_order("first_id").alias("first"), "text").join(runs, "text_id")
-    schema = "text_id long, first long, start long, windows long, anchor long, segment binary"
-    return located.mapInArrow(cut, schema).withColumn("name", F.xxhash64("segment"))
-
-
-def _blocks(segments: DataFrame, window: int, work: Workspace) -> DataFrame:
-    """The distinct segments that share an anchor with another, in blocks. A block lists the earliest first."""
-
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            starts = np.flatnonzero(run_heads(numbers(batch["group"]), np.arange(len(batch)) // SEGMENTS_PER_BLOCK))
-            for start, end in zip(starts, [*starts[1:], len(batch)], strict=True):
-                rows = batch[start:end].sort_by("first")
-                data, offsets = anchors.bytes_of(rows["segment"])
-                strings = pack(data.astype(np.int64) + 1, np.diff(offsets), np.diff(offsets) - window + 1)
-                origins = pack(*(numbers(rows[name]) for name in ("first", "anchor", "name")))
-                yield pa.record_batch({"group": rows["group"][:1], "strings": [strings], "origins": [origins]})
-
-    contested = segments.groupBy("anchor").agg((F.min("name") < F.max("name")).alias("differ")).where("differ")
-    rivals = segments.join(work.store(contested.select("anchor")), "anchor")
-    distinct = work.store(rivals.groupBy("anchor", "name", "segment").agg(F.min("first").alias("first")))
-    groups = max(1, math.ceil(distinct.count() / SEGMENTS_PER_GROUP))
-    order = ["group", "anchor", "name"]
-    grouped = distinct.withColumn("group", F.col("anchor") % groups).repartitionByRange(*order)
-    blocks = grouped.sortWithinPartitions(*order).mapInArrow(bundle, "group long, strings binary, origins binary")
-    return blocks.withColumn("block", F.monotonically_increasing_id())
+
+def _bundle(window: int) -> Callable[[pa.Table], pa.Table]:
+    """Make one block of segments, the earliest first, each trimmed to the windows that could match.
+
+    All segments of an anchor are here unless it is ``crowded``, so a window needs a like among them at its ends.
+    """
+
+    def bundle(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("first")
+        data, offsets = anchors.bytes_of(rows["segment"].combine_chunks())
+        windows, ends = np.diff(offsets) - window + 1, data[:-1].astype(np.int64) << 8 | data[1:]
+        owners, places = owners_of(windows), ranges(offsets[:-1], windows)
+        outlines = (dense_codes(numbers(rows["anchor"]))[owners] << 16 | ends[places]) << 16 | ends[places + window - 2]
+        hopeful = _in_several_documents(outlines, numbers(rows["first"])[owners])
+        hopeful |= (numbers(rows["crowded"]) > 0)[owners]
+
+        heads = run_heads(owners[hopeful])
+        owners, low, high = owners[hopeful][heads], places[hopeful][heads], places[hopeful][np.roll(heads, -1)]
+        strings = pack(data[ranges(low, high - low + window)].astype(np.int64) + 1, high - low + window, high - low + 1)
+        firsts, text_ids, starts = (numbers(rows[name])[owners] for name in ("first", "text_id", "start"))
+        origins = pack(firsts, text_ids, starts + low - offsets[owners])
+        return pa.table([rows["group"][:1], rows["block"][:1], [strings], [origins]], BLOCK_COLUMNS)
+
+    return bundle
+
+
+def _blocks(texts: DataFrame, rivals: DataFrame, window: int, work: Workspace) -> DataFrame:
+    """The bytes of the segments in blocks, by anchor. An anchor too common for one block is spread over its group's."""
+    count = rivals.count()
+    groups = max(1, math.ceil(count / SEGMENTS_PER_GROUP))
+    per_group = max(1, math.ceil(count / groups / SEGMENTS_PER_BLOCK))
+    common = work.store(rivals.groupBy("anchor").count().where(F.col("count") > SEGMENTS_PER_BLOCK))
+
+    runs = F.collect_list(F.struct("anchor", "start", "windows")).alias("runs")
+    runs = rivals.repartition("text_id").groupBy("text_id").agg(runs)
+    located = texts.select("text_id", "first", "text").join(runs, "text_id")
+    schema = "text_id long, first long, start long, anchor long, segment binary"
+    segments = located.mapInArrow(partial(_cut_segments, window), schema).join(common, "anchor", "left")
+
+    group, crowded = F.col("anchor") % groups, F.isnotnull("count")
+    salt = F.when(crowded, F.struct("text_id", "start"))
+    block = group * per_group + F.pmod(F.xxhash64("anchor", salt), F.lit(per_group))
+    placed = segments.withColumns({"group": group, "block": block, "crowded": crowded}).drop("count")
+    return placed.groupBy("block").applyInArrow(_bundle(window), BLOCKS)
 
 
 def _window_records(window: int, block: Mapping) -> Columns:
-    """The suffix that each window starts, with a fingerprint of the window and its segment's first document."""
+    """The suffix that each window starts, with a fingerprint of the window and its document."""
     strings = Strings.of(block)
-    starts = ranges(offsets_of(strings.lengths)[:-1], strings.wanted)
-    prefixes = anchors.substring_hashes((strings.symbols - 1).astype(np.uint8), window, starts).view(np.int64)
+    words = anchors.words_of((strings.symbols - 1).astype(np.uint8))
+    prefixes = anchors.fingerprints(words, ranges(offsets_of(strings.lengths)[:-1], strings.wanted), window, window)
     return [*suffix_records(block), prefixes, np.repeat(unpack(block["origins"])[0], strings.wanted)]
 
 
-def _runs_of_equal(prefixes: np.ndarray, places: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Compare adjacent ``prefixes``. Returns the run at each of ``places``, and each run's least of ``firsts``."""
-    heads = run_heads(prefixes)
-    runs, earliest = (np.cumsum(heads) - 1)[places], np.full(heads.sum(), LAST_ID)
-    np.minimum.at(earliest, runs, firsts)
-    return runs, earliest
-
-
 def _earliest_in_range(records: Columns, ranks: np.ndarray) -> tuple[Columns, np.ndarray]:
     """Each window's earliest document within one range of the suffix array. The range's first and last run may go
     on in its neighbours, so their windows are marked 1 and 2, and the summary describes these two runs."""
     *_, prefixes, firsts = records
     in_order = np.zeros(ranks.max(initial=-1) + 1, np.int64)
     in_order[ranks] = prefixes
-    runs, earliest = _runs_of_equal(in_order, ranks, firsts)
-    edge = np.where(runs == 0, 1, 2 * (runs == len(earliest) - 1))
-    return [earliest[runs], edge], np.concatenate([in_order[:1], earliest[:1], in_order[-1:], earliest[-1:]])
+    runs = (np.cumsum(run_heads(in_order)) - 1)[ranks]
+    earliest, at_start, at_end = _earliest_alike(runs, firsts), runs == 0, runs == runs.max(initial=0)
+    summary = np.concatenate([in_order[:1], earliest[at_start][:1], in_order[-1:], earliest[at_end][:1]])
+    return [earliest, np.where(at_start, 1, 2 * at_end)], summary
 
 
 def _earliest_in_group(answers: list[Columns], summaries: list[np.ndarray]) -> np.ndarray:
-    filled = [answer for answer, summary in zip(answers, summaries, strict=True) if len(summary)]
     prefixes, firsts = np.concatenate(summaries).reshape(-1, 2).T
-    runs, earliest = _runs_of_equal(prefixes, np.arange(len(prefixes)), firsts)
-    at_edges = earliest[runs].reshape(-1, 2)
+    at_edges = np.append(_earliest_alike(np.cumsum(run_heads(prefixes)), firsts), LAST_ID)
+    edges_before = offsets_of([len(summary) // 2 for summary in summaries])
     return np.concatenate(
-        [np.where(edge > 0, ends[edge - 1], within) for (within, edge), ends in zip(filled, at_edges, strict=True)]
+        [
+            np.where(edge > 0, at_edges[before + edge - 1], within)
+            for (within, edge), before in zip(answers, edges_before, strict=False)
+        ]
     )
 
 
 def _seen_before(blocks: DataFrame, window: int, work: Workspace) -> DataFrame:
-    """Per distinct segment, a ``mask`` of the windows that a document before the segment's first one holds."""
+    """``text_id``, ``start`` and a ``mask`` of the windows from there on that an earlier document holds."""
 
-    def masks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in each_row(batches):
-            windows, (firsts, keys, names) = Strings.of(block).wanted, unpack(block["origins"])
-            earlier = unpack(block["answers"])[0] < np.repeat(firsts, windows)
-            mask = np.add.reduceat(earlier << ranges(0, windows), offsets_of(windows)[:-1])
-            yield pa.record_batch({"anchor": keys, "name": names, "mask": mask}).filter(mask > 0)
+    def masks(block: Mapping, earliest: np.ndarray) -> pa.Table:
+        windows, (firsts, text_ids, starts) = Strings.of(block).wanted, unpack(block["origins"])
+        bits = (earliest < np.repeat(firsts, windows)) << ranges(0, windows)
+        mask = np.add.reduceat(bits, offsets_of(windows)[:-1])
+        return pa.table({"text_id": text_ids, "start": starts, "mask": mask}).filter(mask > 0)
 
-    longest = 2 * window - anchors.anchor_length(window)
-    sort = Sort(partial(_window_records, window), merge_suffixes, _earliest_in_range, _earliest_in_group)
-    earliest = sort_blocks(with_sample_ranks(blocks, longest, work, SYMBOL_BITS), sort, work)
-    return blocks.join(earliest, "block").mapInArrow(masks, "anchor long, name long, mask long")
+    merge = Sort(partial(_window_records, window), merge_suffixes, _earliest_in_range, _earliest_in_group)
+    ranked = with_sample_ranks(blocks, 2 * window - anchors.anchor_length(window), merge, work, SYMBOL_BITS)
+    return sort_blocks(ranked, merge, blocks, masks, "text_id long, start long, mask long", work)
 
 
 def _marked_texts(docs: DataFrame, window: int) -> DataFrame:
     """Per distinct text: ``digest``, its ``first`` document, and ``marks``, the masks of windows to remove there."""
     with Workspace() as work:
         with Workspace() as steps:
-            texts = steps.store(distinct_texts(docs))
-            segments = work.store(_segments(texts, window, steps))
-            texts = work.store(texts.select("text_id", "digest", id_order("first_id").alias("first")))
-        with Workspace() as steps:
-            blocks = work.store(_blocks(segments, window, steps))
-        masks = work.store(_seen_before(blocks, window, work))
-
-        facts = segments.select("anchor", "name", "first").unionByName(masks, allowMissingColumns=True)
-        facts = facts.groupBy("anchor", "name").agg(F.min("first").alias("earliest"), F.max("mask").alias("mask"))
+            texts = steps.store(distinct_texts(docs).withColumn("first", id_order("first_id")))
+            segments = work.store(_segments(texts, window))
+            blocks = work.store(_blocks(texts, segments.where("is_copy = 0"), window, steps))
+            texts = work.store(texts.select("text_id", "digest", "first"))
         every_window = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("windows").cast("int")) - 1
-        mask = F.when(F.col("earliest") < F.col("first"), every_window).otherwise(F.col("mask"))
-        marks = segments.join(work.store(facts), ["anchor", "name"]).withColumn("mask", mask).where("mask > 0")
-        marks = marks.select("text_id", F.struct("start", "mask").alias("mark")).repartition("text_id")
-        marks = marks.groupBy("text_id").agg(F.collect_list("mark").alias("marks"))
+        copies = segments.where("is_copy = 1").select("text_id", "start", every_window)
+        marks = _seen_before(blocks, window, work).union(copies).repartition("text_id")
+        marks = marks.groupBy("text_id").agg(F.collect_list(F.struct("start", "mask")).alias("marks"))
         return keep(texts.join(marks, "text_id", "left").drop("text_id"))
 
 

@@ -80,5 +80,5 @@ def test_repeated_keys_survive_several_partitioning_passes(spark, monkeypatch):
             keys = np.where(ids % 3 == 0, 0, ids % 2400)
             yield [keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), ids]
 
-    found = postings.repeated_postings(spark.range(0, 3000, 1, 5), extract, ["id"], 3000)
+    found = postings.repeated_postings(spark.range(0, 3000, 1, 5), extract, ["key", "id"], 3000)
     assert sorted(row.id for row in found.collect()) == [n for n in range(3000) if n % 3 == 0 or n % 2400 < 600]

@@ -3,18 +3,25 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from caselake.llm import substring_dedup
-from caselake.llm.difference_cover import BLOCKS, merge_suffixes, rank_tuples, suffix_records, with_sample_ranks
+from caselake.llm import sample_sort, substring_dedup
+from caselake.llm.difference_cover import MERGING, rank_tuples, with_sample_ranks
 from caselake.llm.packing import pack, unpack
-from caselake.llm.sample_sort import Sort, sort_blocks
+from caselake.llm.sample_sort import sort_blocks
 from caselake.llm.substring_dedup import remove_repeated_passages
 from caselake.llm.work import Workspace
 from caselake.runtime import literal_table
 from tests.llm.support import counted, documents, edited, odd_documents, passages_by_hand, prose
 
 
+@pytest.fixture(autouse=True)
+def many_ranges(monkeypatch):
+    monkeypatch.setattr(sample_sort, "RECORDS_PER_SAMPLE", 40)
+    monkeypatch.setattr(sample_sort, "SAMPLES_PER_RANGE", 3)
+
+
 def _removed(spark, rows, window):
     cleaned = remove_repeated_passages(documents(spark, rows), window).collect()
     return [(row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in cleaned]
@@ -27,13 +34,18 @@ def test_suffixes_are_ranked_across_blocks(spark):
         (0, number, pack(np.concatenate(strings), lengths := np.array([*map(len, strings)]), lengths))
         for number, strings in enumerate(blocks)
     ]
+
+    def listed(block, ranks):
+        return pa.table({"block": [block["block"]], "ranks": [ranks]})
+
     with Workspace() as work:
-        ranked = with_sample_ranks(literal_table(spark, rows, BLOCKS), 40, work)
-        answers = dict(sort_blocks(ranked, Sort(suffix_records, merge_suffixes), work).collect())
+        table = literal_table(spark, rows, "group long, block long, strings binary")
+        ranked = with_sample_ranks(table, 40, MERGING, work, symbol_bits=2)
+        answers = dict(sort_blocks(ranked, MERGING, table, listed, "block long, ranks array<long>", work).collect())
     suffixes = [[tuple(string[at:]) for string in strings for at in range(len(string))] for strings in blocks]
     ranks = {suffix: rank for rank, suffix in enumerate(sorted(set().union(*suffixes)), 1)}
     for number, own in enumerate(suffixes):
-        assert unpack(answers[number])[0].tolist() == [ranks[suffix] for suffix in own]
+        assert answers[number] == [ranks[suffix] for suffix in own]
 
 
 def test_tuples_too_wide_for_one_key_are_ranked():
@@ -48,7 +60,7 @@ def test_packets_give_back_any_integers():
 
 def test_prose_loses_what_earlier_documents_hold(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "SEGMENTS_PER_BLOCK", 60)
-    monkeypatch.setattr(substring_dedup, "SEGMENTS_PER_GROUP", 400)
+    monkeypatch.setattr(substring_dedup, "SEGMENTS_PER_GROUP", 300)
     generator = random.Random(1)
     original, notice = prose(generator, 300), prose(generator, 60)
     texts = [edited(generator, original, edits) for edits in range(0, 40, 4)]
@@ -66,6 +78,12 @@ def test_short_windows_over_two_letters_where_runs_cross_ranges(spark, monkeypat
     assert counted(_removed(spark, rows, 16)) == counted(passages_by_hand(rows, 16))
 
 
+def test_a_shared_stretch_just_short_of_a_window_stays(spark):
+    shared = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVW"
+    rows = [(number, f"{number}" * 9 + shared + f"{number}" * 9) for number in (1, 2)]
+    assert counted(_removed(spark, rows, 50)) == counted((doc_id, 67, (), text.encode()) for doc_id, text in rows)
+
+
 def test_no_documents_lose_nothing(spark):
     assert _removed(spark, [], 8) == []
 
