@@ -109,6 +109,7 @@ def repeated_postings(
 
     packets = rows.mapInArrow(scatter, PACKETS)
     for span in spans[1:]:
-        gathered = packets.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        # A retried task must form the same chunks, or other postings would bypass their buckets.
+        gathered = packets.hint("rebalance", "bucket").sortWithinPartitions("bucket", "packet")
         packets = gathered.mapInArrow(partial(_scatter_again, span), PACKETS)
     return packets.groupBy("bucket").applyInArrow(select_repeated, ", ".join(f"{name} long" for name in names))

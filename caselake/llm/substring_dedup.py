@@ -114,7 +114,7 @@ def _bundle(window: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def _blocks(texts: DataFrame, rivals: DataFrame, window: int, work: Workspace) -> DataFrame:
-    """The bytes of the segments in blocks, by anchor. An anchor too common for one block is spread over its group's."""
+    """The bytes of the segments in blocks, by anchor. One that is too common for a block is spread over more."""
     count = rivals.count()
     groups = max(1, math.ceil(count / SEGMENTS_PER_GROUP))
     per_group = max(1, math.ceil(count / groups / SEGMENTS_PER_BLOCK))
@@ -128,7 +128,8 @@ def _blocks(texts: DataFrame, rivals: DataFrame, window: int, work: Workspace) -
 
     group, crowded = F.col("anchor") % groups, F.isnotnull("count")
     salt = F.when(crowded, F.struct("text_id", "start"))
-    block = group * per_group + F.pmod(F.xxhash64("anchor", salt), F.lit(per_group))
+    spread = per_group + F.ceil(F.zeroifnull("count") / SEGMENTS_PER_BLOCK)
+    block = group + groups * F.pmod(F.xxhash64("anchor", salt), spread)
     placed = segments.withColumns({"group": group, "block": block, "crowded": crowded}).drop("count")
     return placed.groupBy("block").applyInArrow(_bundle(window), BLOCKS)
 

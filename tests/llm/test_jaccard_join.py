@@ -73,6 +73,7 @@ def test_components_of_a_long_path_and_a_hub(spark):
 def test_repeated_keys_survive_several_partitioning_passes(spark, monkeypatch):
     monkeypatch.setattr(postings, "POSTINGS_PER_BUCKET", 100)
     monkeypatch.setattr(postings, "FAN_OUT", 4)
+    monkeypatch.setattr(postings, "FREQUENT", 3)
 
     def extract(batches):
         for batch in batches:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from caselake.llm import sample_sort, substring_dedup
+from caselake.llm import postings, sample_sort, substring_dedup
 from caselake.llm.difference_cover import MERGING, rank_tuples, with_sample_ranks
 from caselake.llm.packing import pack, unpack
 from caselake.llm.sample_sort import sort_blocks
@@ -17,7 +17,8 @@ from tests.llm.support import counted, documents, edited, odd_documents, passage
 
 
 @pytest.fixture(autouse=True)
-def many_ranges(monkeypatch):
+def small_limits(monkeypatch):
+    monkeypatch.setattr(postings, "FREQUENT", 8)
     monkeypatch.setattr(sample_sort, "RECORDS_PER_SAMPLE", 40)
     monkeypatch.setattr(sample_sort, "SAMPLES_PER_RANGE", 3)
 
