@@ -1,5 +1,6 @@
 """Sessions, the shared work folder, and the few ways in which jobs step outside a single lazy plan."""
 
+import sys
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -32,6 +33,9 @@ LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
+if sys.platform == "linux":
+    # Without its native library, Hadoop starts a ``chmod`` for every local file. This is the JVM's cheapest way to.
+    LOCAL_SETTINGS["spark.driver.defaultJavaOptions"] = "-Djdk.lang.Process.launchMechanism=vfork"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
