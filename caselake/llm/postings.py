@@ -22,7 +22,8 @@ Columns = list[np.ndarray]
 
 POSTINGS_PER_BUCKET = 1 << 20
 FAN_OUT = 1024
-FREQUENT = 32
+# A bucket is fed by about FAN_OUT chunks, so a key that stays below this in each of them cannot swell it much.
+FREQUENT = POSTINGS_PER_BUCKET // FAN_OUT
 # A key keeps this many bits beside its bucket, so about one lone key in 4,000 is taken for a repeated one.
 KEY_BITS = 32
 PACKETS = "bucket long, packet binary"
