@@ -42,7 +42,8 @@ def words_of(data: np.ndarray) -> np.ndarray:
 
 def fingerprints(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int, longest: int) -> np.ndarray:
     """A 64-bit hash of the bytes at each of ``starts``. There are at least eight, and at most ``longest``."""
-    hashes, last = np.uint64(lengths), starts + lengths - HASHED_AT_ONCE
+    # Unscrambled, a difference in length could cancel one in the first byte.
+    hashes, last = scramble(np.atleast_1d(lengths)), starts + lengths - HASHED_AT_ONCE
     for offset in range(0, longest, HASHED_AT_ONCE):
         hashes = scramble(hashes + words[np.minimum(starts + offset, last)])
     return hashes.view(np.int64)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from caselake.llm import postings, sample_sort, substring_dedup
+from caselake.llm import anchors, postings, sample_sort, substring_dedup
 from caselake.llm.difference_cover import MERGING, rank_tuples, with_sample_ranks
 from caselake.llm.packing import pack, unpack
 from caselake.llm.sample_sort import sort_blocks
@@ -59,6 +59,12 @@ def test_packets_give_back_any_integers():
     assert [column.tolist() for column in unpack(pack(*columns))] == [column.tolist() for column in columns]
 
 
+def test_periodic_segments_that_differ_in_length_and_first_byte_have_different_fingerprints():
+    segments = [bytes([first]) + b" sur" * times for first in range(256) for times in range(13, 19)]
+    data, offsets = anchors.bytes_of(pa.array(segments))
+    assert len(set(anchors.fingerprints(anchors.words_of(data), offsets[:-1], np.diff(offsets), 76))) == len(segments)
+
+
 def test_prose_loses_what_earlier_documents_hold(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "SEGMENTS_PER_BLOCK", 60)
     monkeypatch.setattr(substring_dedup, "SEGMENTS_PER_GROUP", 300)
