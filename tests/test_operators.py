@@ -19,7 +19,7 @@ from caselake.operators.profiling import skew_profile
 from caselake.operators.revisions import version_history
 from caselake.operators.scaling import normalize, standardize
 from caselake.operators.validation import SchemaContract, SchemaMismatch, require_no_nulls
-from caselake.runtime import literal_table
+from caselake.runtime import literal_table, session_settings
 from tests.support import assert_same_rows, plan_of
 
 
@@ -129,15 +129,16 @@ def test_set_differences_match_null_with_null(spark):
     assert_same_rows(combining.except_keeping_repeats(rows, others), [(1, 2), (1, 2), (None, 3)])
 
 
-@pytest.mark.parametrize(("limit", "kept"), [(None, 1), ("MAX_BROADCAST_HASHES", 2), ("MAX_PRUNING_GROUPS", 3)])
-def test_possible_matches_only_grow_beyond_the_limits(spark, monkeypatch, limit, kept):
+@pytest.mark.parametrize("limit", [None, "MAX_BROADCAST_HASHES", "MAX_PRUNING_GROUPS"])
+def test_possible_matches_stay_as_few_beyond_the_limits(spark, monkeypatch, limit):
     if limit:
         monkeypatch.setattr(combining, limit, 1)
     stored = [(None, 1), (None, 2), (5, 1)]
     batch = literal_table(spark, [(None, 1), (6, 1)], "state int, id int")
     matches = combining.possible_matches(literal_table(spark, stored, batch.schema), batch, ["state"])
-    assert_same_rows(matches, stored[:kept])
-    assert ("Broadcast" in plan_of(matches)) == (limit is None)
+    assert_same_rows(matches, stored[:1])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert ("Broadcast" in plan_of(matches.select("*"))) == (limit is None)
 
 
 @pytest.mark.parametrize("hot_keys", [0, 1, 5])

@@ -169,9 +169,3 @@ def test_a_batch_reads_no_stored_rows_of_other_years(spark, lake, layer):
         store_silver(lake, silver_records(spark, [silver_record(n, year=year) for n, year in enumerate(years)]))
     stored = lake.load(layer)
     assert _rows_scanned(combining.possible_matches(stored, stored.where("caseid = 2"), DELIVERY_COLUMNS)) == 20
-
-
-def test_a_batch_too_large_to_broadcast_still_meets_only_its_own_rows(spark, monkeypatch):
-    monkeypatch.setattr(combining, "MAX_BROADCAST_HASHES", 1)
-    stored, batch = (records(spark, [record(n) for n in ids]) for ids in (range(20), (5, 5, 6, 30)))
-    assert_same_rows(combining.possible_matches(stored, batch, DELIVERY_COLUMNS), [record(5), record(6)])
