@@ -3,6 +3,9 @@
 A URL can be fitted only by a few keys: a suffix of its host followed by a prefix of its path. Those of all pages
 are the key universe. A Bloom filter cascade over it tells exactly which keys are listed, and a second one over the
 listed keys tells which of them block. Pages are then judged where they lie, however common their host is.
+
+Most hosts have no rule below their root. A third cascade, over the host suffixes of all pages, tells which do, and
+only those try longer prefixes. So a list with paths of every length does not multiply the keys of every page.
 """
 
 import math
@@ -18,6 +21,8 @@ from caselake.runtime import collect_settings
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# A rule for a whole host has a path of at most this length.
+ROOT_REACH = len("/")
 
 
 def _lower(host: Column) -> Column:
@@ -25,7 +30,7 @@ def _lower(host: Column) -> Column:
 
 
 def _listed_keys(rules: DataFrame) -> DataFrame:
-    """``key``, ``blocks`` and the key's shape: the ``depth`` of its host in labels and the ``reach`` of its path."""
+    """``key``, ``blocks``, the key's ``host`` with its ``depth`` in labels, and the ``reach`` of its path."""
     verdict = F.col("verdict")
     blocks = F.when(verdict.isin(ALLOW, BLOCK), verdict == BLOCK).otherwise(
         F.raise_error(f"The verdict of a rule must be '{ALLOW}' or '{BLOCK}'")
@@ -35,6 +40,7 @@ def _listed_keys(rules: DataFrame) -> DataFrame:
         rules.where(F.col("host").rlike(r"\A[^/]+\z") & F.col("path").rlike(r"\A(/|\z)"))
         .groupBy(
             F.concat("host", "path").alias("key"),
+            "host",
             F.size(F.split("host", r"\.")).alias("depth"),
             F.length("path").alias("reach"),
         )
@@ -42,17 +48,35 @@ def _listed_keys(rules: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(listed: DataFrame) -> Column:
-    """The keys that could fit a ``host`` and ``path``: one for each shape that some rule has, best last if sorted."""
-    shapes = collect_settings(listed.select("depth", "reach").distinct(), "list of host depths and path lengths")
+def _lengths(listed: DataFrame, name: str) -> list[int]:
+    return sorted(length for (length,) in collect_settings(listed.select(name).distinct(), "list of rule lengths"))
+
+
+def _host_suffixes(listed: DataFrame) -> Column:
+    """The suffixes of a ``host`` that have as many labels as the host of some rule."""
+
+    def suffix(depth: Column) -> Column:
+        return F.call_function("substring_index", F.col("host"), F.lit("."), -depth.cast("int"))
+
+    return F.array_distinct(F.transform(long_array(_lengths(listed, "depth")), suffix))
+
+
+def _candidates(listed: DataFrame, suffixes: Column, all_suffixes: DataFrame) -> Column:
+    """The keys by which a listed rule could fit a ``host`` and ``path``, best last if sorted."""
+    reaches = _lengths(listed, "reach")
+    below_root = listed.where(F.col("reach") > ROOT_REACH).select(F.col("host").alias("key"))
+    has_paths = BloomCascade.of(below_root, all_suffixes)
+    at_root = long_array(reach for reach in reaches if reach <= ROOT_REACH)
+    along_path = F.filter(long_array(reaches), lambda reach: reach <= F.octet_length("path"))
+
+    def keys_under(host: Column) -> Column:
+        def candidate(reach: Column) -> Column:
+            key = F.concat(host, F.left("path", reach.cast("int")))
+            return F.struct(F.length(key).alias("length"), F.length(host).alias("host_length"), key.alias("key"))
 
-    def candidate(depth: Column, reach: Column) -> Column:
-        host = F.call_function("substring_index", F.col("host"), F.lit("."), -depth.cast("int"))
-        key = F.concat(host, F.left("path", reach.cast("int")))
-        return F.struct(F.length(key).alias("length"), F.length(host).alias("host_length"), key.alias("key"))
+        return F.transform(F.when(has_paths.contains(host), along_path).otherwise(at_root), candidate)
 
-    depths, reaches = long_array(shape.depth for shape in shapes), long_array(shape.reach for shape in shapes)
-    return F.zip_with(depths, reaches, candidate)
+    return F.flatten(F.transform(suffixes, keys_under))
 
 
 def _best_fit(candidates: Column, listed: BloomCascade, blocking: BloomCascade) -> Column:
@@ -83,12 +107,14 @@ def judge_urls(
     )
     with Workspace() as work:
         listed = work.store(_listed_keys(rules))
-        candidates = _candidates(listed)
-        universe = work.store(parsed.select(F.explode(candidates["key"]).alias("key")).distinct())
+        suffixes = _host_suffixes(listed)
+        all_suffixes = work.store(parsed.select(F.explode(suffixes).alias("key")).distinct())
         passes = max(1, math.ceil(listed.count() / rules_per_cascade))
         judged = parsed
         for turn in range(passes):
             share = listed.where(F.pmod(F.xxhash64("key"), F.lit(passes)) == turn)
+            candidates = _candidates(share, suffixes, all_suffixes)
+            universe = parsed.select(F.explode(candidates["key"]).alias("key"))
             fit = _best_fit(candidates, BloomCascade.of(share, universe), BloomCascade.of(share.where("blocks"), share))
             judged = keep(judged).withColumn("fit", F.greatest("fit", fit)) if turn else judged.withColumn("fit", fit)
     verdict = F.when(F.isnull("fit"), default).when(F.col("fit.blocks"), BLOCK).otherwise(ALLOW)

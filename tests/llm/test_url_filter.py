@@ -66,6 +66,24 @@ def test_the_longest_fitting_rule_decides(spark, rules_per_cascade):
     assert counted(judged.select("url", "host", "path", "rule", "verdict")) == expected
 
 
+def test_paths_of_many_lengths_add_keys_only_under_their_own_host(spark, monkeypatch):
+    build, universe_sizes = BloomCascade.of, []
+
+    def counting(members, universe):
+        universe_sizes.append(universe.count())
+        return build(members, universe)
+
+    monkeypatch.setattr(BloomCascade, "of", counting)
+    rules = [("a.org", "/" + "é" * length, ["allow", "block"][length % 2]) for length in range(100)]
+    rules.append(("site7.org", "/", "block"))
+    urls = [f"http://site{number}.org/{'é' * 120}" for number in range(300)]
+    urls += [f"http://www.a.org/{'é' * length}" for length in (0, 7, 120)]
+    judged = judge_urls(_pages(spark, urls), literal_table(spark, rules, RULES))
+    expected = counted(_by_hand(url, rules) for url in urls)
+    assert counted(judged.select("url", "host", "path", "rule", "verdict")) == expected
+    assert max(universe_sizes) < 2 * len(urls)
+
+
 def test_empty_tables_and_the_default_verdict(spark):
     judged = judge_urls(_pages(spark, ["http://a.net/"]), literal_table(spark, [], RULES), default="block")
     assert counted(judged.select("rule", "verdict")) == counted([(None, "block")])
