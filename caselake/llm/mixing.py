@@ -43,7 +43,7 @@ class Mix:
     ``documents`` has one row per input row: ``key``, ``doc_id``, ``source``, ``size``, ``source_size``, ``target``
     and ``taken``, the words that the mix takes of it. ``quotas`` has the number of ``blocks`` per ``shard`` and
     ``source``. ``spans`` says what fills each ``slot`` of a ``shard``: ``words`` words of a document from its
-    ``first_word`` on, placed at ``block_offset``.
+    ``first_word`` on, placed at ``block_offset``. Only reading ``spans`` joins documents to blocks.
     """
 
     documents: DataFrame
@@ -103,25 +103,34 @@ def _apportion(sources: DataFrame, rule: MixRule) -> DataFrame:
     return ranked.where(F.col("number") < seats).select("record.*", F.col("number").alias("seat")).drop("target")
 
 
-def _fill_seats(documents: DataFrame, seats: DataFrame, quotas: DataFrame, rule: MixRule) -> DataFrame:
+def _begins(rule: MixRule) -> list[Column]:
+    """Where a document stands on its source's line in each epoch."""
+    return [F.col("start") + epoch * F.col("source_size") for epoch in range(rule.max_epochs)]
+
+
+def _words_taken(rule: MixRule) -> Column:
+    """The words of a document that lie in the ``blocks`` that its source gives, whichever seats these get."""
+    end = F.col("blocks") * rule.block_words
+    return sum(F.least("size", F.greatest(end - begin, F.lit(0))) for begin in _begins(rule))
+
+
+def _fill_seats(documents: DataFrame, seats: DataFrame, totals: DataFrame, rule: MixRule) -> DataFrame:
     """The stretches of documents that make up the block of each seat."""
-    totals = quotas.groupBy("line").agg(F.sum("blocks").alias("blocks"))
     block = permute(F.col("won"), F.col("blocks"), F.xxhash64(F.lit(rule.seed), "source"))
     chosen = seats.join(totals, "line").select("line", "seat", block.alias("block"))
 
     size, begin, floor = F.col("size"), F.col("begin"), F.col("block") * rule.block_words
-    begins = F.array(*(F.col("start") + epoch * F.col("source_size") for epoch in range(rule.max_epochs)))
-    copies = documents.where(size > 0).withColumn("begin", F.explode(begins))
+    copies = documents.where(size > 0).withColumn("begin", F.explode(F.array(*_begins(rule))))
     touched = F.sequence(_div(begin, rule.block_words), _div(begin + size - 1, rule.block_words))
     low, high = F.greatest(begin, floor), F.least(begin + size, floor + rule.block_words)
     return (
         copies.withColumn("block", F.explode(touched))
-        .join(keep(chosen), ["line", "block"])
+        # Spark does not see how much the rows multiply, and might broadcast them.
+        .join(chosen.hint("merge"), ["line", "block"])
         .select(
             _div(F.col("seat"), rule.blocks_per_shard).alias("shard"),
             (F.col("seat") % rule.blocks_per_shard).alias("slot"),
             (low - floor).alias("block_offset"),
-            "number",
             "doc_id",
             "source",
             (low - begin).alias("first_word"),
@@ -149,11 +158,11 @@ def plan_mix(docs: DataFrame, weights: DataFrame, rule: MixRule = MixRule()) ->
     seats = _apportion(sources, rule)
     shard = _div(F.col("seat"), rule.blocks_per_shard).alias("shard")
     quotas = seats.groupBy(shard, "line", "source").agg(F.count("*").alias("blocks"))
-    spans = _fill_seats(documents, seats, quotas, rule)
-    taken = spans.groupBy("number").agg(F.sum("words").alias("taken"))
-    report = documents.join(sources.select("line", "target"), "line").join(taken, "number", "left")
-    columns = ["key", "doc_id", "source", "size", "source_size", "target", F.zeroifnull("taken").alias("taken")]
-    return Mix(report.select(*columns), quotas.drop("line"), spans.drop("number"))
+    totals = sources.join(quotas.groupBy("line").agg(F.sum("blocks").alias("blocks")), "line", "left")
+    totals = keep(totals.select("line", "target", F.zeroifnull("blocks").alias("blocks")))
+    columns = ["key", "doc_id", "source", "size", "source_size", "target", _words_taken(rule).alias("taken")]
+    report = documents.join(totals, "line").select(*columns)
+    return Mix(report, quotas.drop("line"), _fill_seats(documents, seats, totals, rule))
 
 
 def mix_documents(docs: DataFrame, weights: DataFrame, rule: MixRule = MixRule()) -> DataFrame:

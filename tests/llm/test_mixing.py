@@ -66,6 +66,11 @@ def test_every_slot_holds_one_full_block_of_one_source(mix):
     assert counted(blocks) == counted((*divmod(seat, 40), 10, 1) for seat in range(450))
 
 
+def test_the_words_taken_of_a_document_are_those_of_its_spans(mix):
+    taken = mix.documents.where("taken > 0").groupBy("doc_id", "source").agg(F.sum("taken"))
+    assert counted(taken) == counted(mix.spans.groupBy("doc_id", "source").agg(F.sum("words")))
+
+
 def test_partitioning_and_cell_size_change_nothing(spark, monkeypatch, mix):
     monkeypatch.setattr(mixing, "CELL", 7)
     docs = documents(spark, _rows()[::-1], "source string").repartition(3)
