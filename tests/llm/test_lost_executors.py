@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+import corpus_pipeline
 from caselake.llm import queries
 from tests.llm.support import counted
 
@@ -20,6 +21,7 @@ ORDER_SENSITIVE = [
     queries.source_mix,
     queries.near_duplicate_classes,
     queries.repeated_passages,
+    corpus_pipeline.run,
 ]
 
 
@@ -50,6 +52,8 @@ def _losing_shuffles(spark: SparkSession) -> Iterator[set[int]]:
 def corpus(sample_data, tmp_path_factory) -> str:
     """The sample corpus in several files and with repeated rows, whose order a repeated stage may change."""
     folder = tmp_path_factory.mktemp("corpus")
+    for name in ("labels", "benchmark"):
+        pq.write_table(pq.read_table(f"{sample_data}/{name}.parquet"), folder / f"{name}.parquet")
     docs = pq.read_table(f"{sample_data}/documents.parquet")
     docs = pa.concat_tables([docs, docs[:100]])
     pq.write_to_dataset(docs, folder / "documents.parquet", max_rows_per_file=400, row_group_size=400)
