@@ -19,6 +19,10 @@ def word_count() -> Column:
     return F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
 
 
+def is_wordless() -> Column:
+    return ~text_or_empty().rlike(WORD)
+
+
 def text_digest() -> Column:
     """128 bits that stand for a text in joins."""
     return F.substring(F.unhex(F.sha2(text_or_empty(), 256)), 1, 16)

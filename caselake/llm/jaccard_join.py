@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from caselake.llm.arrays import lists_of, numbers, slices_by_size, text_chunks
 from caselake.llm.components import connected_components
-from caselake.llm.corpus import distinct_texts, document_key, id_order, one_row_per_key, text_digest
+from caselake.llm.corpus import distinct_texts, document_key, id_order, is_wordless, one_row_per_key, text_digest
 from caselake.llm.partenum import PARTS, sign, signatures_per_element
 from caselake.llm.postings import repeated_postings
+from caselake.llm.salting import join_salted
 from caselake.llm.shingles import first_reachable, intersection_sizes, link_matrix, shingle_sets
 from caselake.llm.work import Workspace, keep
 
@@ -225,7 +226,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), c
     work even in a huge group of near copies, but counting has to test every pair of different texts in it.
     """
     texts = _classify_texts(docs, similarity, count_links)
-    rows = docs.select("doc_id", text_digest().alias("digest")).join(texts, "digest")
+    copies = texts.select("digest", F.col("copies").alias("count"))
+    rows = join_salted(docs.select("doc_id", text_digest().alias("digest")), texts, "digest", copies)
     has_words = F.col("n_shingles") > 0
     columns = {"component_id": F.when(has_words, F.col("leader.doc_id")).otherwise(F.col("doc_id"))}
     if count_links:
@@ -239,7 +241,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Documents without words belong to no class and stay, once per id and text.
     """
     texts = _classify_texts(docs, similarity, count_links=False)
-    rows = docs.select("doc_id", text_digest().alias("digest")).join(texts, "digest")
-    leads = (F.col("digest") == F.col("leader.digest")) & F.col("doc_id").eqNullSafe(F.col("leader.doc_id"))
-    staying = rows.where(leads | (F.col("n_shingles") == 0)).select(document_key(digest=F.col("digest")).alias("key"))
+    leaders = texts.where(F.col("digest") == F.col("leader.digest")).select("leader.*")
+    wordless = docs.where(is_wordless()).select(document_key().alias("key"))
+    staying = wordless.union(leaders.select(document_key(digest=F.col("digest"))))
     return one_row_per_key(docs, document_key()).join(keep(staying.distinct()), "key", "semi").select("document.*")

@@ -5,14 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from caselake.files import OwnFolder
 from caselake.runtime import session_settings, shared_folder
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+WRITE_SETTINGS = {
+    # Nothing reads the shuffles of a stored plan again, so Spark may free their files as soon as the write ends.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # By default Spark leaves a hot join key whole if the next step groups or joins by that key too.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 # Small row groups keep a table of long texts splittable, and the memory of its writers low.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 16 << 20}
 
 
 def _write(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    # Nothing reads the shuffles of a stored plan again, so Spark may free their files as soon as the write ends.
-    with session_settings(rows.sparkSession, {SHUFFLE_CLEANUP: "true"}):
+    with session_settings(rows.sparkSession, WRITE_SETTINGS):
         rows.write.options(**PARQUET_OPTIONS).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
