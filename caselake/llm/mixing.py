@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from caselake.llm.corpus import document_key, one_row_per_key, word_count
 from caselake.llm.numbering import number_rows, permute
+from caselake.llm.salting import join_salted
 from caselake.llm.work import Workspace, keep
 
 # A source's documents and bids are handled in cells of this many, so a large source spreads over many tasks.
@@ -151,7 +152,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, rule: MixRule = MixRule()) ->
     with Workspace() as work:
         documents = keep(_lay_out(work.store(sizes), rule.seed))
     weights = weights.where("weight > 0").groupBy(F.col("source").alias("weighted")).agg(F.sum("weight").alias("sum"))
-    sources = documents.select("line", "source", "source_size").distinct()
+    sources = documents.groupBy("line", "source", "source_size").count()
     sources = sources.join(weights, F.col("source").eqNullSafe(F.col("weighted")), "left")
     sources = _with_targets(keep(sources.withColumn("weight", F.zeroifnull("sum").cast("double"))), rule)
 
@@ -161,7 +162,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, rule: MixRule = MixRule()) ->
     totals = sources.join(quotas.groupBy("line").agg(F.sum("blocks").alias("blocks")), "line", "left")
     totals = keep(totals.select("line", "target", F.zeroifnull("blocks").alias("blocks")))
     columns = ["key", "doc_id", "source", "size", "source_size", "target", _words_taken(rule).alias("taken")]
-    report = documents.join(totals, "line").select(*columns)
+    report = join_salted(documents, totals, "line", sources).select(*columns)
     return Mix(report, quotas.drop("line"), _fill_seats(documents, seats, totals, rule))
 
 
