@@ -235,9 +235,10 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """
     if min_bytes < anchors.HASHED_AT_ONCE:
         raise ValueError(f"A passage needs at least {anchors.HASHED_AT_ONCE} bytes")
-    rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), text_digest().alias("digest"))
-    is_copy = id_order() > F.col("first")
-    marked = rows.join(_marked_texts(docs, min_bytes), "digest").select(
-        "doc_id", "text", is_copy.alias("is_copy"), F.when(~is_copy, F.col("marks")).alias("marks")
-    )
+    # With the id in the join key, only the first holder of a text finds a match, and its copies spread over all tasks.
+    key = {"digest": text_digest(), "first": id_order()}
+    rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).withColumns(key)
+    originals = _marked_texts(docs, min_bytes).withColumn("original", F.lit(True))
+    is_copy = F.isnull("original").alias("is_copy")
+    marked = rows.join(originals, list(key), "left").select("doc_id", "text", is_copy, "marks")
     return marked.mapInArrow(partial(_cut_out, min_bytes), RESULT)
