@@ -12,7 +12,7 @@ import corpus_pipeline
 from caselake.llm import queries
 from caselake.llm.__main__ import main
 from caselake.llm.expected_sql import URL_VERDICTS
-from caselake.llm.work import SHUFFLE_CLEANUP
+from caselake.llm.work import WRITE_SETTINGS
 from tests.llm.support import classes_by_hand, counted, documents, passages_by_hand, words_of
 
 
@@ -62,7 +62,7 @@ def test_shard_assignments(spark, sample_data, texts):
     found = queries.shard_assignments(spark, sample_data).drop("shard", "slot")
     expected = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None) for doc_id, text in texts]
     assert counted(found) == counted(expected)
-    assert spark.conf.get(SHUFFLE_CLEANUP, None) is None
+    assert all(spark.conf.get(name, None) is None for name in WRITE_SETTINGS)
 
 
 def test_toxicity_scores_on_held_out_labels(spark, sample_data):
