@@ -8,14 +8,31 @@ from threading import Event
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from caselake.llm import queries
+from caselake.llm.chat import START, format_conversations
 from tests.llm.support import counted
 
-# The queries that number rows, send packets between tasks or append to a table, and so could be upset by a retry.
-ORDER_SENSITIVE = [
+
+def _rounded_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last bits of a sum of doubles depend on the order of its terms."""
+    return queries.toxicity_scores(spark, data_dir).withColumn("score", F.round("score", 6))
+
+
+def _formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    turns = queries.read_table(spark, data_dir, "conversations")
+    events = turns.withColumns({"seq": F.col("turn"), "message_id": F.col("turn"), "kind": F.lit(START)})
+    return format_conversations(events).withColumn("loss_spans", F.to_json("loss_spans"))
+
+
+# The pipeline also stands for the quality rules and the decontamination.
+QUERIES = [
+    _formatted_chats,
+    _rounded_toxicity,
+    queries.url_verdicts,
     queries.shard_assignments,
     queries.secret_findings,
     queries.source_mix,
@@ -52,7 +69,7 @@ def _losing_shuffles(spark: SparkSession) -> Iterator[set[int]]:
 def corpus(sample_data, tmp_path_factory) -> str:
     """The sample corpus in several files and with repeated rows, whose order a repeated stage may change."""
     folder = tmp_path_factory.mktemp("corpus")
-    for name in ("labels", "benchmark"):
+    for name in ("labels", "benchmark", "pages", "conversations"):
         pq.write_table(pq.read_table(f"{sample_data}/{name}.parquet"), folder / f"{name}.parquet")
     docs = pq.read_table(f"{sample_data}/documents.parquet")
     docs = pa.concat_tables([docs, docs[:100]])
@@ -60,7 +77,7 @@ def corpus(sample_data, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("query", ORDER_SENSITIVE)
+@pytest.mark.parametrize("query", QUERIES)
 def test_lost_shuffle_output_changes_no_row(spark, corpus, query):
     expected = counted(query(spark, corpus))
     with _losing_shuffles(spark) as repeated_stages:
