@@ -1,8 +1,9 @@
 """Finding the training documents that leak benchmark items: BM25 retrieval, then a check of the actual overlap.
 
 The items are indexed and the corpus is the queries, so no text is shuffled. Every document is cut into passages
-that overlap by half, and an item into index entries of at most half a passage. Wherever an entry stands in a
-document, some passage therefore holds all of it. Each passage retrieves all entries above a threshold.
+that overlap by half. An item is indexed whole, and so are its question and its answer if they can leak alone, each in
+overlapping entries of at most half a passage. Wherever an entry stands in a document, some passage therefore holds
+all of it. Each passage retrieves all entries whose threshold it reaches, which any long verbatim run of one does.
 """
 
 import math
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caselake.llm.arrays import lists_of, numbers, offsets_of, owners_of, ranges, run_heads, text_chunks
@@ -28,18 +29,27 @@ FULL_SCORE = 1 << 20
 # The end of a sentence or line, up to the next word.
 BOUNDARY = r"(?s)\A.*(?:[.?!:]\s|\n)\s*+(?=\S)"
 MATCH_FIELDS = pa.schema(
-    {"key": pa.binary(), "item": pa.int64(), "score": pa.float64(), "in_question": pa.int64(), "in_answer": pa.int64()}
+    {
+        "key": pa.binary(),
+        "item": pa.int64(),
+        "score": pa.float64(),
+        "in_question": pa.int64(),
+        "in_answer": pa.int64(),
+        "verbatim": pa.bool_(),
+    }
 )
-MATCHES = "key binary, item long, score double, in_question long, in_answer long"
+MATCHES = "key binary, item long, score double, in_question long, in_answer long, verbatim boolean"
 
 
 @dataclass(frozen=True)
 class LeakRule:
-    """A passage retrieves an entry if its BM25 score is at least ``min_score`` of what the entry's own text gets.
+    """A passage retrieves an entry if its BM25 score is at least ``min_score`` of what the entry's own text gets,
+    or at least what the entry's lightest run of ``min_words_alone`` words gets.
 
     An item's word counts as found if it lies in ``run_words`` consecutive ones that the document holds in or next
     to such a passage. A question or an answer is leaked if ``min_overlap`` of its words are found. An item is
     leaked if both are, with ``min_words`` found in all, or if one of them is, with ``min_words_alone`` found.
+    It is also leaked if the document holds ``min_words_alone`` of its words in a row, whatever share of it they are.
     """
 
     passage_words: int = 128
@@ -52,6 +62,8 @@ class LeakRule:
     def __post_init__(self):
         if self.passage_words < 2 or self.run_words < 1 or not 0 < self.min_score <= 1:
             raise ValueError("A passage needs two words, a run one, and the score must be above 0 and at most 1")
+        if not self.run_words <= self.min_words_alone <= self.stride:
+            raise ValueError("The words that leak alone must make up a run, and fit in half a passage")
 
     @property
     def stride(self) -> int:
@@ -84,13 +96,48 @@ def _tokenized(items: DataFrame) -> DataFrame:
     )
 
 
+def _entries(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """``item``, ``piece`` and ``terms``. Pieces overlap, so that each run of ``min_words_alone`` words lies in one."""
+    question = F.slice("terms", 1, F.col("question_words"))
+    answer = F.slice("terms", F.col("question_words") + 1, F.col("answer_words"))
+    overlap = rule.min_words_alone - 1
+
+    def leaks_alone(part: Column) -> Column:
+        return F.size(part).between(rule.min_words_alone, F.size("terms") - 1)
+
+    def pieces(part: Column) -> Column:
+        runs = F.size(part) - overlap
+        count = F.greatest(F.ceil(runs / (rule.stride - overlap)), F.lit(1))
+
+        def piece(number: Column) -> Column:
+            start, end = (F.floor(edge * runs / count).cast("int") for edge in (number, number + 1))
+            return F.slice(part, start + 1, end - start + overlap)
+
+        return F.transform(F.sequence(F.lit(0), count - 1), piece)
+
+    parts = F.concat(F.array("terms"), F.filter(F.array(question, answer), leaks_alone))
+    entries = F.posexplode(F.flatten(F.transform(parts, pieces))).alias("piece", "terms")
+    return items.where(F.size("terms") > 0).select("item", entries)
+
+
+def _threshold(rule: LeakRule) -> Column:
+    """The score that retrieves an entry, from its ``terms`` and ``impacts``. A term that repeats scores once."""
+    length, usual = rule.min_words_alone, math.ceil(rule.min_score * FULL_SCORE)
+
+    def run_score(start: Column) -> Column:
+        terms = F.array_distinct(F.slice("terms", start, length))
+        return F.aggregate(terms, F.lit(0).cast("long"), lambda score, term: score + F.col("impacts")[term])
+
+    runs = F.size("terms") - length + 1
+    lightest = F.when(runs > 0, F.array_min(F.transform(F.sequence(F.lit(1), runs), run_score)))
+    return F.least(lightest, F.lit(usual))
+
+
 def _postings(items: DataFrame, rule: LeakRule, work: Workspace) -> DataFrame:
-    """``item``, ``piece``, ``term`` and its BM25 ``impact``, with the statistics of all items."""
-    size = F.size("terms")
-    words = items.select("item", (size / F.ceil(size / rule.stride)).alias("span"), "terms").where(size > 0)
-    words = words.select("item", "span", F.posexplode("terms").alias("place", "term"))
-    piece = F.floor(F.col("place") / F.col("span")).alias("piece")
-    counts = work.store(words.groupBy("item", piece, "term").count())
+    """``item``, ``piece``, its ``threshold``, ``term`` and its BM25 ``impact``, with the statistics of all items."""
+    pieces = _entries(items, rule)
+    words = pieces.select("item", "piece", F.explode("terms").alias("term"))
+    counts = work.store(words.groupBy("item", "piece", "term").count())
     entries, total = counts.agg(F.count_distinct("item", "piece"), F.sum("count")).first()
     holders = work.store(counts.groupBy("term").agg(F.count("*").alias("holders")))
 
@@ -99,7 +146,38 @@ def _postings(items: DataFrame, rule: LeakRule, work: Workspace) -> DataFrame:
     length = F.sum(count).over(entry) * entries / (total or 1)
     weight = rarity * count * (BM25_K1 + 1) / (count + BM25_K1 * (1 - BM25_B + BM25_B * length))
     impact = F.ceil(FULL_SCORE * F.col("weight") / F.sum("weight").over(entry)).alias("impact")
-    return counts.join(holders, "term").withColumn("weight", weight).select("item", "piece", "term", impact)
+    scored = counts.join(holders, "term").withColumn("weight", weight).select("item", "piece", "term", impact)
+    impacts = F.map_from_entries(F.collect_list(F.struct("term", "impact"))).alias("impacts")
+    weighed = pieces.join(scored.groupBy("item", "piece").agg(impacts), ["item", "piece"])
+    gated = weighed.withColumn("threshold", _threshold(rule))
+    return gated.select("item", "piece", "threshold", F.explode("impacts").alias("term", "impact"))
+
+
+class _Runs:
+    """The runs of ``length`` consecutive terms in the items, numbered so that equal runs have equal numbers."""
+
+    def __init__(self, item_terms: np.ndarray, length: int):
+        self.length = length
+        self.known = pc.unique(self._spelled(item_terms)[1])
+        self.of_items = self.numbered(item_terms)
+
+    def _spelled(self, terms: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Where the runs without an unknown term start, and each of them as one binary value."""
+        unknown_before = offsets_of(terms < 0)
+        starts = np.flatnonzero(unknown_before[self.length :] == unknown_before[: -self.length])
+        runs = terms.astype(np.int32)[starts[:, None] + np.arange(self.length)]
+        return starts, pa.Array.from_buffers(pa.binary(4 * self.length), len(starts), [None, pa.py_buffer(runs)])
+
+    def numbered(self, terms: np.ndarray) -> np.ndarray:
+        """The number of the run that starts at each place, or -1 if the items have no such run."""
+        starts, runs = self._spelled(terms)
+        numbered = np.full(len(terms), -1)
+        numbered[starts] = numbers(pc.index_in(runs, self.known).fill_null(-1))
+        return numbered
+
+    def within(self, numbered: np.ndarray, low: int, high: int) -> np.ndarray:
+        """The numbers of the runs that lie wholly between two places."""
+        return numbered[low : max(low, high - self.length + 1)]
 
 
 class _Searcher:
@@ -111,27 +189,26 @@ class _Searcher:
         pieces = np.stack([numbers(pc.index_in(postings["item"], items["item"])), numbers(postings["piece"])])
         (self.item_of_entry, _), entries = np.unique(pieces, axis=1, return_inverse=True)
         self.index = BlockMaxIndex(self._numbered(postings["term"]), entries.ravel(), numbers(postings["impact"]))
+        self.thresholds = np.zeros(self.index.entry_count, np.int64)
+        self.thresholds[entries.ravel()] = numbers(postings["threshold"])
         self.items, self.question_words = numbers(items["item"]), numbers(items["question_words"])
         self.item_terms = self._numbered(pc.list_flatten(items["terms"]))
         self.item_offsets = offsets_of(numbers(pc.list_value_length(items["terms"])))
+        self.short_runs = _Runs(self.item_terms, rule.run_words)
+        self.long_runs = _Runs(self.item_terms, rule.min_words_alone)
 
     def _numbered(self, terms: pa.Array) -> np.ndarray:
         return numbers(pc.index_in(terms, self.vocabulary).fill_null(-1))
 
-    def _found(self, item: int, stretches: list[np.ndarray]) -> np.ndarray:
+    def _item_runs(self, runs: _Runs, item: int) -> np.ndarray:
+        return runs.within(runs.of_items, self.item_offsets[item], self.item_offsets[item + 1])
+
+    def _found(self, runs: _Runs, item: int, numbered: np.ndarray, stretches: list[tuple[int, int]]) -> np.ndarray:
         """Which words of an item lie in a run that one of the stretches of a document holds too."""
-        length = self.rule.run_words
-
-        def runs(terms: np.ndarray) -> Iterator[tuple]:
-            listed = terms.tolist()
-            return zip(*(listed[step:] for step in range(length)), strict=False)
-
-        present = {run for stretch in stretches for run in runs(stretch)}
-        terms = self.item_terms[self.item_offsets[item] : self.item_offsets[item + 1]]
-        found = np.zeros(len(terms), bool)
-        for start, run in enumerate(runs(terms)):
-            if run in present:
-                found[start : start + length] = True
+        present = np.concatenate([runs.within(numbered, *stretch) for stretch in stretches])
+        starts = np.flatnonzero(np.isin(self._item_runs(runs, item), present))
+        found = np.zeros(self.item_offsets[item + 1] - self.item_offsets[item], bool)
+        found[starts[:, None] + np.arange(runs.length)] = True
         return found
 
     def _matches(self, chunk: pa.RecordBatch) -> Iterator[tuple]:
@@ -141,21 +218,27 @@ class _Searcher:
         texts = owners_of(per_text)
         floors, ceilings = words.offsets[texts], words.offsets[texts + 1]
         starts = floors + stride * ranges(0, per_text)
+        lows, highs = np.maximum(starts - stride, floors), np.minimum(starts + 3 * stride, ceilings)
+        short_runs, long_runs = self.short_runs.numbered(terms), self.long_runs.numbered(terms)
 
-        known_before = offsets_of(terms >= 0)
+        known_before, runs_before = offsets_of(terms >= 0), offsets_of(short_runs >= 0)
         counts = known_before[np.minimum(starts + 2 * stride, ceilings)] - known_before[starts]
+        # With no run of any item in or next to it, a passage finds no word whatever it retrieves.
+        counts[runs_before[highs] == runs_before[lows]] = 0
         pairs = np.sort(owners_of(counts) * width + terms[terms >= 0][ranges(known_before[starts], counts)])
-        threshold = math.ceil(self.rule.min_score * FULL_SCORE)
         retrieved = defaultdict(list)
-        for passage, entry, score in self.index.search(*np.divmod(pairs[run_heads(pairs)], width), threshold):
-            retrieved[texts[passage], self.item_of_entry[entry]].append((passage, score))
+        for passage, entry, score in self.index.search(*np.divmod(pairs[run_heads(pairs)], width), self.thresholds):
+            item, near = self.item_of_entry[entry], self.short_runs.within(short_runs, lows[passage], highs[passage])
+            if not set(near[near >= 0].tolist()).isdisjoint(self._item_runs(self.short_runs, item).tolist()):
+                retrieved[texts[passage], item].append((passage, score))
 
-        lows, highs = np.maximum(starts - stride, floors), np.minimum(starts + 3 * stride, ceilings)
         for (text, item), hits in retrieved.items():
-            found = self._found(item, [terms[lows[passage] : highs[passage]] for passage, _ in hits])
+            stretches = [(lows[passage], highs[passage]) for passage in dict(hits)]
+            found = self._found(self.short_runs, item, short_runs, stretches)
             in_question, in_answer = (int(part.sum()) for part in np.split(found, [self.question_words[item]]))
+            verbatim = bool(self._found(self.long_runs, item, long_runs, stretches).any())
             best = min(1.0, max(score for _, score in hits) / FULL_SCORE)
-            yield chunk["key"][text].as_py(), self.items[item], best, in_question, in_answer
+            yield chunk["key"][text].as_py(), self.items[item], best, in_question, in_answer, verbatim
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, 4 << 20):
@@ -166,8 +249,9 @@ class _Searcher:
 def find_leaks(
     docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), words_per_index: int = 1_000_000
 ) -> DataFrame:
-    """Each item that a document retrieves: the document's ``key``, ``item_id``, the best ``score``, the shares
-    ``question_overlap`` and ``answer_overlap`` (null for a part without words), and whether it is ``leaked``.
+    """Each item that a document retrieves and shares a run with: the document's ``key``, ``item_id``, the best
+    ``score``, the shares ``question_overlap`` and ``answer_overlap`` (null for a part without words), and whether it
+    is ``leaked``.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. Case and punctuation are ignored. Null texts have no
     words, an item that is listed twice counts once, and without items or documents nothing is found.
@@ -191,7 +275,8 @@ def find_leaks(
     found = F.col("in_question") + F.col("in_answer")
     both = (F.least(question, answer) >= rule.min_overlap) & (found >= rule.min_words)
     either = (F.greatest(question, answer) >= rule.min_overlap) & (found >= rule.min_words_alone)
-    overlaps = [question.alias("question_overlap"), answer.alias("answer_overlap"), (both | either).alias("leaked")]
+    leaked = both | either | F.col("verbatim")
+    overlaps = [question.alias("question_overlap"), answer.alias("answer_overlap"), leaked.alias("leaked")]
     return matches.distinct().join(items.drop("terms"), "item").select("key", "item_id", "score", *overlaps)
 
 

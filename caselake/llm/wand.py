@@ -1,8 +1,8 @@
-"""Block-max WAND (Ding and Suel, 2011) with a fixed threshold, for many queries at once inside a task.
+"""Block-max WAND (Ding and Suel, 2011) with a fixed threshold per entry, for many queries at once inside a task.
 
 Posting lists are cut at the same entry numbers, so a block is a short range of entries with a known highest impact
-for each term. As the threshold never rises, blocks can be searched independently: the cursors of all queries in all
-blocks that could reach it move in lockstep, one pivot step per array operation.
+for each term. As no threshold ever rises, blocks can be searched independently: the cursors of all queries in all
+blocks that could reach one move in lockstep, one pivot step per array operation.
 """
 
 from collections.abc import Iterator
@@ -34,23 +34,29 @@ class BlockMaxIndex:
         self.term_lists = offsets_of(np.bincount(terms[heads]))
         self.seek_keys = (np.cumsum(heads) - 1) * (self.entry_count + 1) + self.entries
 
-    def search(self, queries: np.ndarray, terms: np.ndarray, threshold: int) -> Iterator[tuple[int, int, int]]:
-        """Every query, entry and score that reaches ``threshold``, for distinct pairs sorted by query."""
-        hopeful = (np.bincount(queries, self.term_maxima[terms]) >= threshold)[queries]
+    def search(
+        self, queries: np.ndarray, terms: np.ndarray, thresholds: np.ndarray | int
+    ) -> Iterator[tuple[int, int, int]]:
+        """Every query, entry and score that reaches the entry's threshold, for distinct pairs sorted by query."""
+        by_entry = np.broadcast_to(thresholds, self.entry_count)
+        by_block = np.minimum.reduceat(by_entry, np.arange(0, self.entry_count, ENTRIES_PER_BLOCK))
+        hopeful = (np.bincount(queries, self.term_maxima[terms]) >= by_block.min())[queries]
         queries, terms = queries[hopeful], terms[hopeful]
         cuts = np.flatnonzero(run_heads(queries))[:: max(1, LANES_AT_ONCE // self.block_count)]
         for some_queries, their_terms in zip(np.split(queries, cuts)[1:], np.split(terms, cuts)[1:], strict=True):
-            yield from self._pivot(*self._live_lists(some_queries, their_terms, threshold), threshold)
+            yield from self._pivot(*self._live_lists(some_queries, their_terms, by_block), by_block, by_entry)
 
-    def _live_lists(self, queries: np.ndarray, terms: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
-        """Skip each block whose maxima for a query's terms sum to less than the threshold."""
+    def _live_lists(self, queries: np.ndarray, terms: np.ndarray, by_block: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Skip each block whose maxima for a query's terms sum to less than its lowest threshold."""
         counts = self.term_lists[terms + 1] - self.term_lists[terms]
         lists = ranges(self.term_lists[terms], counts)
         lanes = np.repeat((np.cumsum(run_heads(queries)) - 1) * self.block_count, counts) + self.list_blocks[lists]
-        live = (np.bincount(lanes, self.list_maxima[lists]) >= threshold)[lanes]
+        live = np.bincount(lanes, self.list_maxima[lists])[lanes] >= by_block[self.list_blocks[lists]]
         return np.repeat(queries, counts)[live], lists[live]
 
-    def _pivot(self, queries: np.ndarray, lists: np.ndarray, threshold: int) -> Iterator[tuple[int, int, int]]:
+    def _pivot(
+        self, queries: np.ndarray, lists: np.ndarray, by_block: np.ndarray, by_entry: np.ndarray
+    ) -> Iterator[tuple[int, int, int]]:
         cursors = self.list_starts[lists]
         while len(cursors):
             order = np.argsort(queries * self.entry_count + self.entries[cursors])
@@ -59,14 +65,14 @@ class BlockMaxIndex:
             heads = run_heads(queries, at // ENTRIES_PER_BLOCK)
             firsts, sizes = np.flatnonzero(heads), run_lengths(heads)
 
-            # The pivot is the first cursor at which the maxima reach the threshold; no earlier entry can.
+            # The pivot is the first cursor at which the maxima reach the block's threshold; no earlier entry can.
             bounds = offsets_of(self.list_maxima[lists])
-            pivots = np.searchsorted(bounds, bounds[firsts] + threshold) - 1
+            pivots = np.searchsorted(bounds, bounds[firsts] + by_block[at[firsts] // ENTRIES_PER_BLOCK]) - 1
             alive = pivots < firsts + sizes
             target = at[np.where(alive, pivots, firsts)]
             aligned = alive & (at[firsts] == target)
             scores = np.add.reduceat(self.impacts[cursors] * (at == np.repeat(target, sizes)), firsts)
-            hits = aligned & (scores >= threshold)
+            hits = aligned & (scores >= by_entry[target])
             yield from zip(queries[firsts[hits]].tolist(), target[hits].tolist(), scores[hits].tolist(), strict=True)
 
             going = np.repeat(alive, sizes)

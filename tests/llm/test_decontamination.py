@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from caselake.llm.decontamination import contamination_report, drop_contaminated, find_leaks, split_items
+from caselake.llm.decontamination import LeakRule, contamination_report, drop_contaminated, find_leaks, split_items
 from caselake.llm.wand import BlockMaxIndex
 from caselake.runtime import literal_table
 from tests.llm.support import counted, documents, edited, odd_documents, prose
@@ -25,6 +25,17 @@ def test_wand_retrieves_exactly_what_reaches_the_threshold(threshold):
     assert sorted(index.search(*np.nonzero(holds), threshold)) == expected
 
 
+def test_wand_holds_each_entry_to_its_own_threshold():
+    generator = np.random.default_rng(0)
+    impacts = generator.integers(1, 100, (60, 45)) * (generator.random((60, 45)) < 0.2)
+    impacts[np.arange(60), np.arange(60) % 45] = 50
+    holds, thresholds = generator.random((300, 60)) < generator.random((300, 1)), generator.integers(1, 700, 45)
+    index = BlockMaxIndex(*np.nonzero(impacts), impacts[impacts > 0])
+    scores = holds @ impacts
+    expected = [(query, entry, scores[query, entry]) for query, entry in np.argwhere(scores >= thresholds)]
+    assert sorted(index.search(*np.nonzero(holds), thresholds)) == expected
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     """Items, documents, and the item that each contaminated document leaks."""
@@ -56,6 +67,47 @@ def test_planted_items_are_found_and_clean_documents_are_not(spark, planted):
     assert counted(report) == counted((doc, doc in leaks, int(doc in leaks), leaks.get(doc)) for doc, _ in rows)
 
 
+@pytest.fixture(scope="module")
+def uneven():
+    """Made-up items, as the words of a question and of an answer that differ much in length."""
+    generator = random.Random(1)
+    sizes = [(13, 45), (45, 14), (6, 50), (150, 90), (20, 40)]
+    return [tuple(prose(generator, size).split() for size in pair) for pair in sizes]
+
+
+def _leaked(spark, parts: list[tuple], copies: list[list[str]]) -> list[tuple]:
+    """The number of each copy that leaks when set in made-up prose, with the item that it leaks."""
+    generator = random.Random(2)
+    items = literal_table(spark, [(item, *map(" ".join, pair)) for item, pair in enumerate(parts)], ITEMS)
+    # No item has the words around a copy, so the prose cannot lengthen it by chance.
+    quotes = [f"quote {' '.join(copy)} unquote" for copy in copies]
+    texts = [f"{prose(generator, generator.randrange(200))} {quote} {prose(generator, 90)}" for quote in quotes]
+    report = contamination_report(documents(spark, list(enumerate(texts))), items)
+    return sorted(map(tuple, report.where("contaminated").select("doc_id", "item_id").collect()))
+
+
+def test_the_lighter_half_of_an_item_leaks_alone(spark, uneven):
+    reworded = [word if place % 7 != 6 else "other" for place, word in enumerate(uneven[4][0])]
+    assert _leaked(spark, uneven, [uneven[0][0], uneven[1][1], reworded, uneven[2][0]]) == [(0, 0), (1, 1), (2, 4)]
+
+
+def test_every_run_of_thirteen_words_leaks_and_none_of_twelve(spark, uneven):
+    texts = [question + answer for question, answer in uneven]
+    runs = [(item, words[at : at + 13]) for item, words in enumerate(texts) for at in range(len(words) - 12)]
+    copies = [run for _, run in runs] + [run[:12] for _, run in runs]
+    assert _leaked(spark, uneven, copies) == [(copy, item) for copy, (item, _) in enumerate(runs)]
+
+
+def test_a_run_of_few_distinct_words_leaks(spark, uneven):
+    refrain = ["la"] * 6 + ["di"] + ["la"] * 6
+    assert _leaked(spark, [(refrain, uneven[0][1])], [refrain]) == [(0, 0)]
+
+
+def test_a_run_that_leaks_alone_must_fit_in_an_entry():
+    with pytest.raises(ValueError, match="half a passage"):
+        LeakRule(passage_words=24)
+
+
 def test_clean_rows_stay_whole(spark, planted):
     items, rows, leaks = planted
     kept = drop_contaminated(docs := documents(spark, rows), items)
