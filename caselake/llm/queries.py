@@ -84,12 +84,11 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = Non
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard of 16 and slot, with its size and a checksum. Shards hold equally many rows."""
+    sharded = assign_shards(read_table(spark, data_dir, "documents"))
     content = text_or_empty().cast("binary")
-    manifest = read_table(spark, data_dir, "documents").select(
-        "doc_id", (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
-    )
+    size, checksum = (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return assign_shards(manifest).select(*manifest.columns, law, "shard", "slot", grown_shard)
+    return sharded.select("doc_id", size, checksum, law, "shard", "slot", grown_shard)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

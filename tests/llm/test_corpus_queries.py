@@ -12,6 +12,7 @@ import corpus_pipeline
 from caselake.llm import queries
 from caselake.llm.__main__ import main
 from caselake.llm.expected_sql import URL_VERDICTS
+from caselake.llm.sharding import assign_shards
 from caselake.llm.work import WRITE_SETTINGS
 from tests.llm.support import classes_by_hand, counted, documents, passages_by_hand, words_of
 
@@ -65,6 +66,12 @@ def test_shard_assignments(spark, sample_data, texts):
     assert all(spark.conf.get(name, None) is None for name in WRITE_SETTINGS)
 
 
+def test_shard_assignments_are_those_of_the_whole_documents(spark, sample_data):
+    place = ["doc_id", "shard", "slot"]
+    sharded = assign_shards(queries.read_table(spark, sample_data, "documents"))
+    assert counted(queries.shard_assignments(spark, sample_data).select(*place)) == counted(sharded.select(*place))
+
+
 def test_toxicity_scores_on_held_out_labels(spark, sample_data):
     labels = dict(_rows(sample_data, "labels", "doc_id", "toxic"))
     scored = queries.toxicity_scores(spark, sample_data).collect()
