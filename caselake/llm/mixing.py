@@ -41,10 +41,10 @@ class MixRule:
 class Mix:
     """The plan of a mix.
 
-    ``documents`` has one row per input row: ``key``, ``doc_id``, ``source``, ``size``, ``source_size``, ``target``
-    and ``taken``, the words that the mix takes of it. ``quotas`` has the number of ``blocks`` per ``shard`` and
-    ``source``. ``spans`` says what fills each ``slot`` of a ``shard``: ``words`` words of a document from its
-    ``first_word`` on, placed at ``block_offset``. Only reading ``spans`` joins documents to blocks.
+    ``documents`` has one row per input row: its ``number``, ``key``, ``doc_id``, ``source``, ``size``,
+    ``source_size``, ``target`` and ``taken``, the words of its spans. ``quotas`` has the number of ``blocks`` per
+    ``shard`` and ``source``. ``spans`` says what fills each ``slot`` of a ``shard``: ``words`` words of the document
+    of that ``number`` from its ``first_word`` on, placed at ``block_offset``.
     """
 
     documents: DataFrame
@@ -109,16 +109,11 @@ def _begins(rule: MixRule) -> list[Column]:
     return [F.col("start") + epoch * F.col("source_size") for epoch in range(rule.max_epochs)]
 
 
-def _words_taken(rule: MixRule) -> Column:
-    """The words of a document that lie in the ``blocks`` that its source gives, whichever seats these get."""
-    end = F.col("blocks") * rule.block_words
-    return sum(F.least("size", F.greatest(end - begin, F.lit(0))) for begin in _begins(rule))
-
-
 def _fill_seats(documents: DataFrame, seats: DataFrame, totals: DataFrame, rule: MixRule) -> DataFrame:
     """The stretches of documents that make up the block of each seat."""
     block = permute(F.col("won"), F.col("blocks"), F.xxhash64(F.lit(rule.seed), "source"))
-    chosen = seats.join(totals, "line").select("line", "seat", block.alias("block"))
+    counts = totals.select("line", F.col("blocks").alias("count"))
+    chosen = join_salted(seats, totals, "line", counts).select("line", "seat", block.alias("block"))
 
     size, begin, floor = F.col("size"), F.col("begin"), F.col("block") * rule.block_words
     copies = documents.where(size > 0).withColumn("begin", F.explode(F.array(*_begins(rule))))
@@ -132,6 +127,7 @@ def _fill_seats(documents: DataFrame, seats: DataFrame, totals: DataFrame, rule:
             _div(F.col("seat"), rule.blocks_per_shard).alias("shard"),
             (F.col("seat") % rule.blocks_per_shard).alias("slot"),
             (low - floor).alias("block_offset"),
+            "number",
             "doc_id",
             "source",
             (low - begin).alias("first_word"),
@@ -159,11 +155,13 @@ def plan_mix(docs: DataFrame, weights: DataFrame, rule: MixRule = MixRule()) ->
     seats = _apportion(sources, rule)
     shard = _div(F.col("seat"), rule.blocks_per_shard).alias("shard")
     quotas = seats.groupBy(shard, "line", "source").agg(F.count("*").alias("blocks"))
-    totals = sources.join(quotas.groupBy("line").agg(F.sum("blocks").alias("blocks")), "line", "left")
-    totals = keep(totals.select("line", "target", F.zeroifnull("blocks").alias("blocks")))
-    columns = ["key", "doc_id", "source", "size", "source_size", "target", _words_taken(rule).alias("taken")]
-    report = join_salted(documents, totals, "line", sources).select(*columns)
-    return Mix(report, quotas.drop("line"), _fill_seats(documents, seats, totals, rule))
+    totals = keep(quotas.groupBy("line").agg(F.sum("blocks").alias("blocks")))
+    spans = _fill_seats(documents, seats, totals, rule)
+
+    taken = spans.groupBy("number").agg(F.sum("words").alias("taken"))
+    report = join_salted(documents, sources.select("line", "target"), "line", sources).join(taken, "number", "left")
+    columns = ["number", "key", "doc_id", "source", "size", "source_size", "target"]
+    return Mix(report.select(*columns, F.zeroifnull("taken").alias("taken")), quotas.drop("line"), spans)
 
 
 def mix_documents(docs: DataFrame, weights: DataFrame, rule: MixRule = MixRule()) -> DataFrame:

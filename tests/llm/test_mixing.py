@@ -71,6 +71,23 @@ def test_the_words_taken_of_a_document_are_those_of_its_spans(mix):
     assert counted(taken) == counted(mix.spans.groupBy("doc_id", "source").agg(F.sum("words")))
 
 
+def test_each_row_gives_its_words_at_the_start_of_the_line(mix):
+    blocks, starts = Counter(), Counter()
+    for _, source, count in mix.quotas.collect():
+        blocks[source] += count
+    for row in mix.documents.orderBy("number").collect():
+        left = blocks[row.source] * RULE.block_words - starts[row.source]
+        assert row.taken == sum(min(row.size, max(left - epoch * row.source_size, 0)) for epoch in range(2))
+        starts[row.source] += row.size
+
+
+def test_only_words_that_got_a_seat_count_as_taken(monkeypatch, docs):
+    fill_seats = mixing._fill_seats
+    monkeypatch.setattr(mixing, "_fill_seats", lambda *plan: fill_seats(*plan).where("shard = 0"))
+    planned = plan_mix(docs, cycled_weights(docs, (3, 1, 2)), RULE).documents
+    assert planned.agg(F.sum("taken")).first()[0] == RULE.blocks_per_shard * RULE.block_words
+
+
 def test_partitioning_and_cell_size_change_nothing(spark, monkeypatch, mix):
     monkeypatch.setattr(mixing, "CELL", 7)
     docs = documents(spark, _rows()[::-1], "source string").repartition(3)
