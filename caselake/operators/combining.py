@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselake.functions.rows import column, one_of, row_hash
+from caselake.operators.grouping import aggregate_records
 from caselake.runtime import collect_if_small, materialize
 
 # A key with more rows than this is too much for one task.
@@ -86,7 +87,7 @@ def possible_matches(stored: DataFrame, batch: DataFrame, clustered_by: Sequence
 
     The batch's values in ``clustered_by`` prune folders and row groups, unless there are too many to list. Row
     hashes are the second filter. A small batch broadcasts its own. For a larger one only hashes are shuffled, to
-    find those that both sides have. ``batch`` is read twice, so it should be cheap to read.
+    find those that both sides have. ``batch`` is read several times, so it should be cheap to read.
     """
     groups = collect_if_small(batch.groupBy(*clustered_by).agg(F.count("*").alias("_rows")), MAX_PRUNING_GROUPS)
     if groups is not None:
@@ -96,5 +97,8 @@ def possible_matches(stored: DataFrame, batch: DataFrame, clustered_by: Sequence
     if groups is not None and sum(group["_rows"] for group in groups) <= MAX_BROADCAST_HASHES:
         hashes = F.broadcast(hashes)
     else:
-        hashes = materialize(hashes.distinct().intersect(stored.select(fingerprint).distinct()))
+        # Not a join: Spark would size the stored hashes by a small share of their files, and broadcast them all.
+        sides = _tagged_union(hashes, stored.select(fingerprint.alias("_hash")))
+        compared = aggregate_records(sides, ["_hash"], _shared=F.bool_or("_other") & ~F.bool_and("_other"))
+        hashes = materialize(compared.where("_shared").select("_hash"))
     return stored.join(hashes, fingerprint == F.col("_hash"), "semi")

@@ -141,6 +141,16 @@ def test_possible_matches_stay_as_few_beyond_the_limits(spark, monkeypatch, limi
         assert ("Broadcast" in plan_of(matches.select("*"))) == (limit is None)
 
 
+def test_a_large_batch_does_not_broadcast_the_hashes_of_all_stored_rows(spark, tmp_path, monkeypatch):
+    plans, materialize = [], combining.materialize
+    monkeypatch.setattr(combining, "MAX_BROADCAST_HASHES", 1)
+    monkeypatch.setattr(combining, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    spark.range(1000).withColumn("state", F.lit(1)).write.parquet(path := str(tmp_path / "stored"))
+    batch = literal_table(spark, [(7, 1), (7, 1), (1000, 1), (1000, 1)], "id long, state int")
+    assert_same_rows(combining.possible_matches(spark.read.parquet(path), batch, ["state"]), [(7, 1)])
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("hot_keys", [0, 1, 5])
 def test_hot_keys_bypass_the_join_without_changing_the_rows(spark, monkeypatch, hot_keys):
     monkeypatch.setattr(combining, "HOT_KEY_ROWS", 2)
