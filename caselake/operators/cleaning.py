@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType
 
 from caselake.functions.cells import to_number
 from caselake.functions.rows import column
+from caselake.operators.grouping import aggregate_records
 
 
 def _is_empty(rows: DataFrame) -> Column:
@@ -20,8 +21,8 @@ def drop_empty_rows(rows: DataFrame) -> DataFrame:
 
 
 def clean(rows: DataFrame) -> DataFrame:
-    """Each distinct row that is not empty, once. Copies collapse before the shuffle, however many there are."""
-    return drop_empty_rows(rows).distinct()
+    """Each distinct row that is not empty, once. ``rows`` is read several times, so it should be cheap to read."""
+    return drop_empty_rows(aggregate_records(rows, rows.columns))
 
 
 def lowercase_columns(rows: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ def store_bronze(lake: Lake, records: DataFrame, stamp: str | None = None) -> No
 def build_bronze(lake: Lake, input_folder: str, stamp: str | None = None) -> None:
     """Overwrite bronze from a folder of headered CSV files, unless it is already built under ``stamp``."""
     if not lake.bronze().is_built_from(stamp):
-        store_bronze(lake, read_csv(lake.spark, input_folder, lake.bronze_schema), stamp)
+        with temporary_table(read_csv(lake.spark, input_folder, lake.bronze_schema)) as parsed:
+            store_bronze(lake, parsed, stamp)
 
 
 def build_bronze_from_archives(lake: Lake, archive_folder: str) -> DataFrame:
@@ -33,7 +34,8 @@ def build_bronze_from_archives(lake: Lake, archive_folder: str) -> DataFrame:
     """
     archives = UnpackedArchives(lake.spark, f"{lake.root}/unpacked")
     archives.unpack_new(archive_folder)
-    store_bronze(lake, archives.rows(lake.bronze_schema))
+    with temporary_table(archives.rows(lake.bronze_schema)) as parsed:
+        store_bronze(lake, parsed)
     return archives.unreadable.read()
 
 
