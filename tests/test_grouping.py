@@ -23,6 +23,7 @@ from tests.support import (
 
 QUERIES = [
     "dedupe_rows",
+    "layer_counts",
 ]
 
 
