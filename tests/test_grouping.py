@@ -24,6 +24,7 @@ from tests.support import (
 QUERIES = [
     "dedupe_rows",
     "layer_counts",
+    "null_gate",
 ]
 
 
