@@ -25,6 +25,7 @@ QUERIES = [
     "dedupe_rows",
     "layer_counts",
     "null_gate",
+    "null_profile",
 ]
 
 
