@@ -26,6 +26,7 @@ QUERIES = [
     "layer_counts",
     "null_gate",
     "null_profile",
+    "nullability_check",
 ]
 
 
