@@ -27,6 +27,7 @@ QUERIES = [
     "null_gate",
     "null_profile",
     "nullability_check",
+    "record_consistency",
 ]
 
 
