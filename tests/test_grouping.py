@@ -28,6 +28,7 @@ QUERIES = [
     "null_profile",
     "nullability_check",
     "record_consistency",
+    "three_way_split",
 ]
 
 
