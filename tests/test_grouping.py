@@ -29,6 +29,7 @@ QUERIES = [
     "nullability_check",
     "record_consistency",
     "three_way_split",
+    "code_frequencies",
 ]
 
 
