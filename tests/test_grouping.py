@@ -30,6 +30,7 @@ QUERIES = [
     "record_consistency",
     "three_way_split",
     "code_frequencies",
+    "group_proportions",
 ]
 
 
