@@ -31,6 +31,7 @@ QUERIES = [
     "three_way_split",
     "code_frequencies",
     "group_proportions",
+    "missing_rates_by_state",
 ]
 
 
