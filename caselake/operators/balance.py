@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from caselake.functions.statistics import percent_text, sum_where
 from caselake.operators.combining import overall, rows_of_keys
+from caselake.operators.grouping import aggregate_records
 from caselake.operators.profiling import value_counts
 from caselake.records import SPLITS, TESTING, TRAINING, VALIDATION
 from caselake.runtime import literal_table, materialize
@@ -76,7 +77,8 @@ def reconcile_splits(bronze: DataFrame, silver: DataFrame, strata: Sequence[str]
     which only ``silver`` has. Repeats count. One aggregation over both tables takes the place of any join.
     """
     subsets = {"bronze": F.isnull("split"), "silver": F.isnotnull("split"), **_split_subsets()}
-    records = _count_subsets(bronze.unionByName(silver, allowMissingColumns=True), bronze.columns, subsets)
+    both = bronze.unionByName(silver, allowMissingColumns=True)
+    records = aggregate_records(both, bronze.columns, **{name: F.count_if(member) for name, member in subsets.items()})
     lacking = F.col("bronze") - F.col("silver")
     counts = materialize(
         records.groupBy(*strata).agg(

@@ -32,6 +32,7 @@ QUERIES = [
     "code_frequencies",
     "group_proportions",
     "missing_rates_by_state",
+    "bronze_silver_reconciliation",
 ]
 
 
