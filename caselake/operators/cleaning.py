@@ -41,7 +41,7 @@ def cast_to_double(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def cleaning_losses(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, how many rows :func:`clean` drops as empty, drops as repeats, and keeps."""
-    copies = rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))
+    copies = aggregate_records(rows, rows.columns, _copies=F.count("*"))
     empty = _is_empty(rows)
     return copies.groupBy(*by).agg(
         F.sum("_copies").alias("raw_rows"),

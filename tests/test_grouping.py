@@ -33,6 +33,7 @@ QUERIES = [
     "group_proportions",
     "missing_rates_by_state",
     "bronze_silver_reconciliation",
+    "cleaning_report",
 ]
 
 
