@@ -55,10 +55,11 @@ def rows_of_keys(rows: DataFrame, key: str, having: Column) -> DataFrame:
 def except_where(rows: DataFrame, excluded: Column, columns: Sequence[str]) -> DataFrame:
     """The distinct values of ``columns`` that occur in no row where ``excluded`` holds.
 
-    One scan and one aggregation replace the anti join and the second shuffle of ``subtract``, and copies
-    collapse before they are shuffled.
+    One aggregation replaces the anti join and the second shuffle of ``subtract``. ``rows`` is read several times,
+    so it should be cheap to read.
     """
-    marked = rows.groupBy(*map(column, columns)).agg(F.count_if(excluded).alias("_excluded"))
+    judged = rows.select(*map(column, columns), excluded.alias("_excluded"))
+    marked = aggregate_records(judged, columns, _excluded=F.count_if("_excluded"))
     return marked.where(F.col("_excluded") == 0).drop("_excluded")
 
 
@@ -73,11 +74,8 @@ def except_distinct(rows: DataFrame, others: DataFrame) -> DataFrame:
 
 def except_keeping_repeats(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows that equal no row of ``others``, each as often as it came."""
-    counted = (
-        _tagged_union(rows, others)
-        .groupBy(*map(column, rows.columns))
-        .agg(F.count("*").alias("_copies"), F.bool_or("_other").alias("_other"))
-    )
+    both = _tagged_union(rows, others)
+    counted = aggregate_records(both, rows.columns, _copies=F.count("*"), _other=F.bool_or("_other"))
     repeated = counted.where(~F.col("_other")).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
     return repeated.drop("_copies", "_other", "_copy")
 

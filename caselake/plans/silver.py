@@ -13,7 +13,7 @@ from caselake.operators.sampling import DEFAULT_SPLIT, SplitRule, assign_splits
 from caselake.operators.validation import SchemaContract, SchemaMismatch
 from caselake.plans.lake import Lake
 from caselake.records import DELIVERY_COLUMNS, SPLITS, STRATUM_COLUMNS, TRAINING
-from caselake.runtime import run_concurrently, temporary_table
+from caselake.runtime import materialize, run_concurrently, temporary_table
 from caselake.sources.table import overwrite_together, store
 
 
@@ -93,10 +93,11 @@ def append_release(lake: Lake, records: DataFrame, codebook: Codebook, rule: Spl
         table = lake.silver(TRAINING)
         return table.as_stored(table.check(decode(rows, codebook, lake.decoded)))
 
-    stored = possible_matches(lake.load_all_splits().drop("split"), decoded(records), DELIVERY_COLUMNS)
-    if any(codebook.ambiguous_codes(name) for name in lake.decoded):
-        # Distinct records may decode alike, so repeats must be removed before decoding, in a shuffle of their own.
-        new_rows = except_keeping_repeats(decoded(clean(records)), stored)
-    else:
-        new_rows = except_distinct(decoded(drop_empty_rows(records)), stored)
-    add_to_splits(lake, new_rows, rule)
+    matches = possible_matches(lake.load_all_splits().drop("split"), decoded(records), DELIVERY_COLUMNS)
+    with temporary_table(matches) as stored:
+        if any(codebook.ambiguous_codes(name) for name in lake.decoded):
+            # Distinct records may decode alike, so repeats must be removed before decoding, in a shuffle of their own.
+            new_rows = except_keeping_repeats(decoded(materialize(clean(records))), stored)
+        else:
+            new_rows = except_distinct(decoded(drop_empty_rows(records)), stored)
+        add_to_splits(lake, new_rows, rule)

@@ -19,14 +19,15 @@ from caselake.operators.sampling import DEFAULT_SPLIT, SplitRule
 from caselake.plans.lake import Lake
 from caselake.plans.silver import add_to_splits
 from caselake.records import DELIVERY_COLUMNS, SPLITS, TRAINING
-from caselake.runtime import cached
+from caselake.runtime import cached, temporary_table
 from caselake.sources.table import Table
 from caselake.streaming.runner import StreamSettings, start
 
 
 def _append_unseen(table: Table, rows: DataFrame) -> None:
     table.finish_pending()
-    table.append(except_distinct(rows, possible_matches(table.read_or_empty(), rows, DELIVERY_COLUMNS)))
+    with temporary_table(possible_matches(table.read_or_empty(), rows, DELIVERY_COLUMNS)) as stored:
+        table.append(except_distinct(rows, stored))
 
 
 def ingest_bronze(lake: Lake, records: DataFrame, settings: StreamSettings) -> StreamingQuery:
@@ -60,7 +61,7 @@ def refine_silver(
                 rows = rows.unionByName(lookalikes.read()).distinct()
             due = training.as_stored(training.check(decode(rows, codebook, lake.decoded)))
             silver = union_all(lake.silver(split).read_or_empty() for split in SPLITS)
-            stored = possible_matches(silver, due, DELIVERY_COLUMNS)
-            add_to_splits(lake, due.exceptAll(stored) if ambiguous else except_distinct(due, stored), rule)
+            with temporary_table(possible_matches(silver, due, DELIVERY_COLUMNS)) as stored:
+                add_to_splits(lake, due.exceptAll(stored) if ambiguous else except_distinct(due, stored), rule)
 
     return start(drop_empty_rows(records), add, settings)

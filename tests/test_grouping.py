@@ -34,6 +34,7 @@ QUERIES = [
     "missing_rates_by_state",
     "bronze_silver_reconciliation",
     "cleaning_report",
+    "except_rows",
 ]
 
 
