@@ -35,6 +35,7 @@ QUERIES = [
     "bronze_silver_reconciliation",
     "cleaning_report",
     "except_rows",
+    "bronze_upsert",
 ]
 
 
