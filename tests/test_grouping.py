@@ -36,6 +36,7 @@ QUERIES = [
     "cleaning_report",
     "except_rows",
     "bronze_upsert",
+    "lake_build_configured",
 ]
 
 
