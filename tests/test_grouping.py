@@ -37,6 +37,7 @@ QUERIES = [
     "except_rows",
     "bronze_upsert",
     "lake_build_configured",
+    "silver_build",
 ]
 
 
