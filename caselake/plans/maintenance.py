@@ -92,7 +92,10 @@ def replace_deliveries(table: Table, records: DataFrame) -> DataFrame:
 
     Records without a year or a state belong to no delivery and are not loaded.
     """
-    with temporary_table(clean(table.check(records).dropna(subset=DELIVERY_COLUMNS))) as delivered:
+    with (
+        temporary_table(table.check(records).dropna(subset=DELIVERY_COLUMNS)) as parsed,
+        temporary_table(clean(parsed)) as delivered,
+    ):
         deliveries = materialize(delivered.select(*DELIVERY_COLUMNS).distinct())
         table.replace_matching(deliveries, delivered)
     return deliveries

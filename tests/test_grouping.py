@@ -38,6 +38,7 @@ QUERIES = [
     "bronze_upsert",
     "lake_build_configured",
     "silver_build",
+    "bronze_replace_resubmitted",
 ]
 
 
