@@ -56,7 +56,7 @@ def admit_complete_deliveries(lake: Lake, records: DataFrame) -> DataFrame:
 
     Returns the verdict on every delivery, which is also stored under ``admissions/`` in the lake.
     """
-    with temporary_table(clean(lake.bronze().check(records))) as cleaned:
+    with temporary_table(lake.bronze().check(records)) as received, temporary_table(clean(received)) as cleaned:
         verdicts = store(null_verdicts(cleaned, DELIVERY_COLUMNS), f"{lake.root}/admissions", partition_by=()).read()
         passed = verdicts.where("passed").select(*DELIVERY_COLUMNS)
         lake.bronze().overwrite(join_null_safe(cleaned, passed, DELIVERY_COLUMNS, "semi"))
