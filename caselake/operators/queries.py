@@ -87,7 +87,8 @@ def schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nullability_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns that a schema contract declares non-nullable but that hold nulls in bronze."""
-    return nullability_violations(extracts.bronze_cases(spark, data_dir), extracts.schema_contracts(spark, data_dir))
+    bronze = extracts.stored_bronze_cases(spark, data_dir)
+    return nullability_violations(bronze, extracts.schema_contracts(spark, data_dir))
 
 
 def caseid_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
