@@ -8,7 +8,7 @@ from caselake.operators.combining import join_null_safe
 from caselake.operators.validation import null_verdicts
 from caselake.plans.lake import Lake
 from caselake.records import DELIVERY_COLUMNS
-from caselake.runtime import temporary_table
+from caselake.runtime import sized_for_records, temporary_table
 from caselake.sources.archives import UnpackedArchives
 from caselake.sources.csv_files import read_csv
 from caselake.sources.csv_lines import CsvLines
@@ -17,7 +17,8 @@ from caselake.sources.table import Table, store
 
 def store_bronze(lake: Lake, records: DataFrame, stamp: str | None = None) -> None:
     """Clean typed records and overwrite bronze with them."""
-    lake.bronze().overwrite(clean(records), stamp)
+    with sized_for_records(lake.spark):
+        lake.bronze().overwrite(clean(records), stamp)
 
 
 def build_bronze(lake: Lake, input_folder: str, stamp: str | None = None) -> None:

@@ -13,7 +13,7 @@ from caselake.plans.gold import refresh_gold
 from caselake.plans.lake import Lake
 from caselake.plans.silver import refine, rows_of_split
 from caselake.records import DELIVERY_COLUMNS, RECORD_COLUMNS, SPLITS
-from caselake.runtime import materialize, run_concurrently, temporary_table
+from caselake.runtime import materialize, run_concurrently, sized_for_records, temporary_table
 from caselake.sources.table import FILE, Table
 
 # The order in which a case's revisions take effect. When they arrived does not matter.
@@ -53,7 +53,7 @@ def apply_revisions(table: Table, revisions: DataFrame) -> None:
     if log.is_complete():
         applied = log.read().groupBy("caseid").agg(F.max(order).alias("_applied"))
         latest = latest.join(applied, "caseid", "left").where(F.isnull("_applied") | (order > F.col("_applied")))
-    with temporary_table(latest.drop("_applied"), table.spark) as newer:
+    with sized_for_records(table.spark), temporary_table(latest.drop("_applied"), table.spark) as newer:
         merge_cases(table, newer)
         if not newer.isEmpty():
             log.append(newer.select(*log.schema.names))

@@ -4,7 +4,7 @@ import sys
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 from uuid import uuid4
 
@@ -22,6 +22,15 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CODEGEN_FIELDS_SETTING = "spark.sql.codegen.maxFields"
 
+RECORD_JOB_SETTINGS = {
+    # For all 40 record columns, whole-stage code generation makes methods that the JVM optimizes late or never.
+    CODEGEN_FIELDS_SETTING: "32",
+    # A record takes some forty times its size in Parquet, so Spark's usual 128 MB a task are 5 GB to sort.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    # Lowered along with it, so that a task still takes some dozens of small files.
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -46,9 +55,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         if master.startswith("local"):
             builder = builder.config(map=LOCAL_SETTINGS)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    # For all 40 record columns, whole-stage code generation makes methods that the JVM optimizes late or never.
     if spark.conf.get(CODEGEN_FIELDS_SETTING, None) is None:
-        spark.conf.set(CODEGEN_FIELDS_SETTING, 32)
+        spark.conf.set(CODEGEN_FIELDS_SETTING, RECORD_JOB_SETTINGS[CODEGEN_FIELDS_SETTING])
     return spark
 
 
@@ -68,6 +76,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def sized_for_records(spark: SparkSession) -> AbstractContextManager[None]:
+    """Fit the tasks of a ``with`` block to wide, well compressed records. What the session has chosen stays."""
+    unset = {name: value for name, value in RECORD_JOB_SETTINGS.items() if spark.conf.get(name, None) is None}
+    return session_settings(spark, unset)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext

@@ -23,6 +23,7 @@ from pyspark.sql.types import StringType, StructType
 from caselake import files
 from caselake.functions.rows import column
 from caselake.operators.combining import join_null_safe, union_all
+from caselake.operators.key_set import KeySet
 from caselake.operators.partitioning import DEFAULT_THRESHOLD, choose_partition_column
 from caselake.operators.validation import SchemaContract
 from caselake.runtime import literal_table, run_concurrently, temporary_table
@@ -136,12 +137,12 @@ class Table:
         a stop in between loses nothing, and running the same replacement again completes it.
         """
         layout, stored = self._layout_and_files()
-        rows = self.as_stored(self.check(rows))
-        with temporary_table(stored.join(keys, keys.columns, "semi").select(FILE, *layout).distinct()) as losing:
+        rows, replaced = self.as_stored(self.check(rows)), KeySet(keys)
+        with temporary_table(replaced.matching(stored).select(FILE, *layout).distinct()) as losing:
             if not (elsewhere := join_null_safe(rows, losing, layout, "anti")).isEmpty():
                 self.append(elsewhere)
             beside = join_null_safe(rows, losing, layout, "semi")
-            self.rewrite_files(losing, lambda old: old.join(keys, keys.columns, "anti").unionByName(beside))
+            self.rewrite_files(losing, lambda old: replaced.others(old).unionByName(beside))
 
     def read_with_files(self) -> DataFrame:
         """All rows of a partitioned table, each with its file's name within the table in the column ``FILE``."""
