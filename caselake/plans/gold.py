@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from caselake.plans.datasets import GOLD_DATASETS, OUTCOMES
 from caselake.plans.lake import GOLD, Lake
 from caselake.records import SPLITS
-from caselake.runtime import cached, run_concurrently
+from caselake.runtime import cached, run_concurrently, sized_for_records
 from caselake.version import __version__
 
 ALL_DATASETS = tuple(GOLD_DATASETS)
@@ -74,7 +74,8 @@ class _SilverSplit:
 def build_gold(lake: Lake, datasets: Sequence[str] = ALL_DATASETS, splits: Sequence[str] = SPLITS) -> None:
     """Overwrite the chosen gold tables from the stored silver splits. Other tables are not touched."""
     silver = run_concurrently(lake.spark, lambda split: _SilverSplit(lake, split), set(splits))
-    run_concurrently(lake.spark, lambda split: split.build(datasets), silver)
+    with sized_for_records(lake.spark):
+        run_concurrently(lake.spark, lambda split: split.build(datasets), silver)
 
 
 def refresh_gold(lake: Lake) -> dict[tuple[str, str], str]:
@@ -93,7 +94,8 @@ def refresh_gold(lake: Lake) -> dict[tuple[str, str], str]:
         silver.build([dataset for dataset, action in actions.items() if action == "rewritten"])
         return {(dataset, split): action for dataset, action in actions.items()}
 
-    return reduce(or_, run_concurrently(lake.spark, refresh_split, SPLITS))
+    with sized_for_records(lake.spark):
+        return reduce(or_, run_concurrently(lake.spark, refresh_split, SPLITS))
 
 
 def case_view(lake: Lake) -> DataFrame:
