@@ -32,6 +32,14 @@ def scans(monkeypatch) -> list[tuple[int, int]]:
     return found
 
 
+def test_silver_is_built_in_tasks_of_bounded_size_unless_the_session_chooses(spark, by_state, scans):
+    build_silver(by_state, CODEBOOK)
+    assert spark.conf.get(SCAN_BYTES, None) is None
+    with runtime.session_settings(spark, {SCAN_BYTES: "1g"}):
+        build_silver(by_state, CODEBOOK)
+    assert [tasks > files for tasks, files in scans] == [True, False]
+
+
 def test_gold_is_built_in_tasks_of_bounded_size(by_state, scans):
     build_silver(by_state, CODEBOOK)
     scans.clear()
