@@ -7,6 +7,7 @@ from caselake.functions.rows import row_hash
 from caselake.operators.cleaning import clean
 from caselake.operators.combining import join_null_safe
 from caselake.operators.decoding import Codebook
+from caselake.operators.key_set import KeySet
 from caselake.operators.revisions import latest_changes, version_history
 from caselake.operators.sampling import DEFAULT_SPLIT, SplitRule
 from caselake.plans.gold import refresh_gold
@@ -69,22 +70,25 @@ def revise_lake(lake: Lake, revisions: DataFrame, codebook: Codebook, rule: Spli
     for split in SPLITS:
         lake.silver(split).check(refine(lake.bronze().read(), codebook, rule, lake.decoded).drop("split"))
     apply_revisions(lake.bronze(), revisions)
+    with sized_for_records(lake.spark):
+        _revise_silver(lake, KeySet(materialize(revisions.select("caseid").dropna().distinct())), codebook, rule)
+    refresh_gold(lake)
+
 
-    revised = materialize(revisions.select("caseid").dropna().distinct())
-    held = materialize(lake.load_all_splits().join(revised, "caseid", "semi"))
+def _revise_silver(lake: Lake, revised: KeySet, codebook: Codebook, rule: SplitRule) -> None:
+    held = materialize(revised.matching(lake.load_all_splits()))
     homes = held.groupBy("caseid").agg(F.min("split").alias("_home"))
-    due = refine(lake.bronze().read().join(revised, "caseid", "semi"), codebook, rule, lake.decoded)
+    due = refine(revised.matching(lake.bronze().read()), codebook, rule, lake.decoded)
     due = materialize(due.join(homes, "caseid", "left").withColumn("split", F.coalesce("_home", "split")).drop("_home"))
     signed = due.withColumn("_sign", F.lit(1)).unionByName(held.withColumn("_sign", F.lit(-1)))
     differing = signed.groupBy(*due.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0")
     outdated = materialize(differing.select("caseid", "split").distinct())
+    incoming = materialize(due.join(outdated, ["caseid", "split"], "semi"))
 
     def update(split: str) -> None:
-        cases = rows_of_split(outdated, split)
-        lake.silver(split).replace_matching(cases, rows_of_split(due, split).join(cases, "caseid", "semi"))
+        lake.silver(split).replace_matching(rows_of_split(outdated, split), rows_of_split(incoming, split))
 
     run_concurrently(lake.spark, update, SPLITS)
-    refresh_gold(lake)
 
 
 def replace_deliveries(table: Table, records: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from caselake import files
-from caselake.functions.rows import column
+from caselake.functions.rows import column, row_hash
 from caselake.operators.combining import join_null_safe, union_all
 from caselake.operators.key_set import KeySet
 from caselake.operators.partitioning import DEFAULT_THRESHOLD, choose_partition_column
@@ -34,6 +34,9 @@ logger = logging.getLogger(__name__)
 MANY_FILES = 100
 SMALL_FILE_BYTES = 256 << 10
 
+# With this much to rewrite, a job of its own to clear a folder costs less than writing its rows a second time.
+LARGE_REWRITE_BYTES = 256 << 10
+
 FILE = "_file"
 SUCCESS_MARK_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -160,7 +163,8 @@ class Table:
         The new rows are stored in full inside the table's folder before any old file is touched. If the job
         stops after that, :meth:`read` serves them from there and the next write puts them in place. Other files
         of these partitions are neither read nor written; they are renamed aside during the overwrite, and back.
-        ``arrange`` decides which rows share a task, and so a file. Only names of files are collected.
+        ``arrange`` decides which rows share a task, and so a file. Without it, a partition with many rows to rewrite
+        is staged as finished files, which come in with the renamed ones. Only names of files are collected.
         """
         layout, stored = self._layout_and_files()
         if not (replaced := {name for (name,) in chosen.select(FILE).distinct().collect()}):
@@ -170,16 +174,23 @@ class Table:
         folder = _file_and_folder(layout)[1]
         staged = files.OwnFolder(self.spark, self.path, "_staged")
         old_rows = stored.where(F.col(FILE).isin(list(replaced))).drop(FILE)
-        _writer(self.as_stored(self.check(change(old_rows))), ()).parquet(f"{staged.path}/rows")
-
-        filled = self._scan(f"{staged.path}/rows").select(*layout).distinct()
-        with temporary_table(stored.where(folder.isin(folders)).select(FILE, *layout).distinct()) as present:
+        new_rows = self.as_stored(self.check(change(old_rows)))
+
+        first_rows = stored.where((F.col("_metadata.row_index") == 0) & folder.isin(folders))
+        sizes = first_rows.groupBy(FILE, *layout).agg(F.max("_metadata.file_size").alias("_bytes"))
+        with temporary_table(sizes) as present:
+            large = _large_partitions(present.join(chosen.select(FILE), FILE, "semi"), layout) if not arrange else []
+            is_large = row_hash(layout).isin(large)
+            _writer(new_rows.where(~is_large), ()).parquet(f"{staged.path}/rows")
+            filled = self._scan(f"{staged.path}/rows").select(*layout).distinct()
             if strays := join_null_safe(filled, present, layout, "anti").head(5):
                 staged.remove()
                 raise ValueError(f"The new rows fall into partitions that are not being rewritten: {strays}")
             spared = sorted({name for (name,) in present.select(FILE).collect()} - replaced)
             unfilled = join_null_safe(present, filled, layout, "anti").select(FILE).collect()
         emptied = sorted({name.rpartition("/")[0] for (name,) in unfilled})
+        if large:
+            spared += self._write_files(new_rows.where(is_large), layout, f"{staged.path}/spared", max_rows_per_file)
 
         pending = {"staged": staged.name, "layout": layout, "folders": folders, "spared": spared, "emptied": emptied}
         self._clear_marker("_STAMP")
@@ -210,6 +221,11 @@ class Table:
         self._move_files(pending["spared"], f"{staged}/spared", self.path)
         self._clear_marker("_PENDING")
 
+    def _write_files(self, rows: DataFrame, layout: Sequence[str], path: str, max_rows_per_file: int) -> list[str]:
+        """Store rows under ``path`` as the table would, and return the names of their files."""
+        _gathering_writer(rows, layout, self.sort_by).option("maxRecordsPerFile", max_rows_per_file).parquet(path)
+        return ["/".join(uri.split("/")[-len(layout) - 1 :]) for uri in self._scan(path).inputFiles()]
+
     def _move_files(self, names: Sequence[str], source: str, target: str) -> None:
         def move(name: str) -> None:
             if files.exists(self.spark, f"{source}/{name}"):
@@ -259,6 +275,12 @@ def _file_and_folder(layout: Sequence[str]) -> tuple[Column, Column]:
     return file, F.substring_index(file, "/", len(layout))
 
 
+def _large_partitions(sizes: DataFrame, layout: Sequence[str]) -> list[int]:
+    """The hashes of the partitions whose files, given with their ``_bytes``, are too large to write twice."""
+    totals = sizes.groupBy(row_hash(layout).alias("_hash")).agg(F.sum("_bytes").alias("_bytes"))
+    return [partition["_hash"] for partition in totals.where(F.col("_bytes") >= LARGE_REWRITE_BYTES).collect()]
+
+
 def _gathering_writer(
     rows: DataFrame, layout: Sequence[str], sort_by: Sequence[str], arrange: Callable | None = None
 ) -> DataFrameWriter:
