@@ -24,7 +24,8 @@ def store_bronze(lake: Lake, records: DataFrame, stamp: str | None = None) -> No
 def build_bronze(lake: Lake, input_folder: str, stamp: str | None = None) -> None:
     """Overwrite bronze from a folder of headered CSV files, unless it is already built under ``stamp``."""
     if not lake.bronze().is_built_from(stamp):
-        with temporary_table(read_csv(lake.spark, input_folder, lake.bronze_schema)) as parsed:
+        records = read_csv(lake.spark, input_folder, lake.bronze_schema)
+        with sized_for_records(lake.spark), temporary_table(records) as parsed:
             store_bronze(lake, parsed, stamp)
 
 

@@ -4,7 +4,6 @@ import json
 import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
 from functools import reduce
 from itertools import product
 from operator import or_
@@ -20,6 +19,9 @@ from caselake.version import __version__
 
 ALL_DATASETS = tuple(GOLD_DATASETS)
 
+# Below this size, opening a file once per dataset costs more than caching its rows.
+CACHED_FILE_BYTES = 32 << 10
+
 # What differs between the names of the files of one write. The rest of a name is that write's unique id.
 _TASK_AND_COUNTER = r"^part-\d+-|[.-]c\d{3,}\..*$"
 
@@ -50,8 +52,11 @@ class _SilverSplit:
 
     def build(self, datasets: Sequence[str]) -> None:
         # Each dataset scans just its own columns, which beats a cache unless opening files is the main cost.
-        keep = cached if len(datasets) > 1 and self.lake.silver(self.split).is_fragmented() else nullcontext
-        with keep(self.rows):
+        if len(datasets) > 1 and self.lake.silver(self.split).is_fragmented():
+            is_small = F.col("_metadata.file_size") < CACHED_FILE_BYTES
+            with cached(self.rows.where(is_small)) as small:
+                store_gold(self.lake, {self.split: self.rows.where(~is_small).union(small)}, datasets, self.stamp)
+        else:
             store_gold(self.lake, {self.split: self.rows}, datasets, self.stamp)
 
     def catch_up(self, dataset: str) -> str:
